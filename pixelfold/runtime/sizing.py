@@ -1,0 +1,77 @@
+"""Decisions that depend on the size of the cluster or of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any
+
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+MAX_BROADCAST_BYTES = 128 << 20
+MAX_MODEL_BYTES = 1 << 30
+
+# What one row costs in a broadcast hash table, beyond its values.
+_ROW_OVERHEAD_BYTES = 48
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Return how many tasks keep the cluster busy.
+
+    A cluster that scales on demand reports few cores before its first job, so an explicit
+    ``spark.sql.shuffle.partitions`` counts as a lower bound.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
+def is_tiny(df: DataFrame) -> bool:
+    """Tell, without running anything, whether Spark would broadcast ``df`` of its own accord.
+
+    For such a table a pass that measures or narrows it costs more than it can save.
+    """
+    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure a table of join keys and tell whether every executor can hold a copy."""
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Mark join keys for broadcast if they are measured to fit; otherwise the join shuffles."""
+    return F.broadcast(keys) if not is_tiny(keys) and fits_broadcast(keys) else keys
+
+
+def broadcast_model(spark: SparkSession, model: Any, size: int) -> Broadcast:
+    """Send every executor a model of ``size`` bytes, which depends on its shape alone."""
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"A model of {size} bytes is over the limit of {MAX_MODEL_BYTES}")
+    return spark.sparkContext.broadcast(model)
+
+
+def collect_bounded(df: DataFrame, max_rows: int) -> pa.Table | None:
+    """Fetch all of ``df`` if it has at most ``max_rows`` rows, and otherwise return None."""
+    rows = df.take(max_rows + 1)
+    if len(rows) > max_rows:
+        return None
+    return pa.Table.from_pylist([row.asDict() for row in rows], to_arrow_schema(df.schema))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, except those the user has set."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
