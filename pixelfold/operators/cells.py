@@ -1,0 +1,182 @@
+"""Partition the vector space into cells, so that only nearby points meet in a task.
+
+A point lives in the cell of its nearest centre. To find partners it also visits the cells whose
+border is within its reach: nothing in a cell is nearer than the plane halfway between that cell's
+centre and the point's own. Crowded cells are cut into tiles of bounded size.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pixelfold.functions.centres import settle
+from pixelfold.functions.distances import closest, squared_distances
+from pixelfold.functions.matrices import to_matrix
+from pixelfold.runtime.frames import empty_frame, small_frame
+from pixelfold.runtime.shipping import ship_package
+from pixelfold.runtime.sizing import broadcast_model
+
+MAX_CELLS = 8192
+
+# Every cell is known to hold this many points, unless there is only one cell.
+MIN_RESIDENTS = 8
+
+# A task compares about this many visitors with about this many residents at a time.
+TILE_ROWS = 16384
+
+_POINTS_PER_CELL = 64
+_SAMPLE_PER_CELL = 24
+_ROUNDING_ALLOWANCE = 1e-9
+
+
+@dataclass(frozen=True)
+class Surroundings:
+    """Where a block of points lies among the cells; matrices have one column per cell."""
+
+    home: np.ndarray
+    home_distance: np.ndarray
+    centre_gaps: np.ndarray
+    border_distances: np.ndarray
+
+
+# How far beyond its own cell each point of a block looks, given each point's ``radius``.
+Reach = Callable[[Surroundings, np.ndarray], np.ndarray]
+
+# Turns a block of visitors and a block of residents into result rows.
+Comparison = Callable[[pa.Table, pa.Table], pa.Table]
+
+
+def sample_points(points: DataFrame, spare: int = 0, seed: int = 0) -> tuple[np.ndarray, int]:
+    """Choose the number of cells, about the root of the row count, and draw a sample to fit them.
+
+    The sample, ``spare`` extra rows included, comes in random order.
+    """
+    total = points.count()
+    cells = max(1, min(MAX_CELLS, math.isqrt(total), total // _POINTS_PER_CELL))
+    wanted = cells * _SAMPLE_PER_CELL + _POINTS_PER_CELL + spare
+    drawn = points.select("vector").sample(min(1.0, wanted / max(1, total)), seed).toArrow()
+    sample = to_matrix(drawn["vector"]) if drawn.num_rows else np.empty((0, 0))
+    return np.random.default_rng(seed).permutation(sample), cells
+
+
+def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """Place up to ``cells`` centres, leaving out those with too few rows of the sample."""
+    if len(sample) == 0:
+        return sample
+    centres = settle(sample, np.ones(len(sample)), np.unique(sample[:cells], axis=0), steps=8)
+    residents = np.bincount(closest(sample, centres), minlength=len(centres))
+    return centres[residents >= min(MIN_RESIDENTS, residents.max())]
+
+
+def surroundings(squares: np.ndarray, centres: np.ndarray) -> Surroundings:
+    """Locate points from their squared distances to the centres."""
+    home = squares.argmin(axis=1)[:, None]
+    home_square = np.take_along_axis(squares, home, axis=1)
+    homes, position = np.unique(home.ravel(), return_inverse=True)
+    blocks = squared_distances(centres[homes], centres)
+    gaps = np.sqrt(np.vstack([block for _, block in blocks]))[position]
+    # Rounding may only ever shorten the way to a border, never hide a cell.
+    excess = np.maximum(squares * (1 - _ROUNDING_ALLOWANCE) - home_square, 0.0)
+    borders = np.divide(excess, 2 * gaps, out=np.zeros_like(gaps), where=gaps > 0)
+    return Surroundings(home, np.sqrt(home_square), gaps, borders)
+
+
+def route(
+    points: DataFrame,
+    centres: np.ndarray,
+    radius: Column | float = 0.0,
+    reach: Reach = lambda around, radius: radius,
+    min_cells: int = 1,
+) -> DataFrame:
+    """Add ``cell``, where a point lives, and ``visits``: that cell and the others within reach."""
+    ship_package(points.sparkSession)
+    shared = broadcast_model(points.sparkSession, centres, centres.nbytes)
+    last = min(min_cells, len(centres)) - 1
+
+    def place(squares: np.ndarray, radii: np.ndarray) -> pa.Array:
+        around = surroundings(squares, shared.value)
+        visited = around.border_distances <= reach(around, radii[:, None])
+        np.put_along_axis(visited, around.home, True, axis=1)
+        if last > 0:
+            np.put_along_axis(visited, squares.argpartition(last)[:, : last + 1], True, axis=1)
+        offsets = np.concatenate([[0], visited.sum(axis=1).cumsum()])
+        visits = pa.ListArray.from_arrays(offsets, visited.nonzero()[1].astype(np.int32))
+        home = around.home.ravel().astype(np.int32)
+        return pa.StructArray.from_arrays([home, visits], ["cell", "visits"])
+
+    @F.arrow_udf("struct<cell:int,visits:array<int>>")
+    def placement(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+        blocks = squared_distances(to_matrix(vectors), shared.value)
+        return pa.concat_arrays([place(squares, radii.to_numpy()[rows]) for rows, squares in blocks])
+
+    placed = points.withColumn("_placement", placement("vector", F.lit(radius).cast("double")))
+    return placed.select("*", "_placement.*").drop("_placement")
+
+
+def residents_of(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``cell`` alone."""
+    return route(points, centres).drop("visits")
+
+
+def visitors_of(routed: DataFrame) -> DataFrame:
+    """Copy each routed point to every cell that it visits."""
+    # The outer form implies no filter, which would make Spark route every point twice.
+    return routed.withColumn("cell", F.explode_outer("visits")).drop("visits")
+
+
+def compare_within_cells(
+    visitors: DataFrame,
+    residents: DataFrame,
+    compare: Comparison,
+    schema: StructType | str,
+) -> DataFrame:
+    """Let ``compare`` see every visitor of a cell together with every resident of that cell.
+
+    Both sides have ``cell``, ``vector`` and columns that tell their rows apart. They are counted
+    per cell and hashed into as many blocks as it takes to keep to ``TILE_ROWS``, so however
+    crowded a cell is, its work is spread over the cluster and no task runs out of memory.
+    """
+    spark = visitors.sparkSession
+    visitor_columns, resident_columns = visitors.drop("cell").columns, residents.drop("cell").columns
+    both = visitors.withColumn("_visiting", F.lit(True)).unionByName(
+        residents.withColumn("_visiting", F.lit(False)), allowMissingColumns=True
+    )
+    visiting = F.col("_visiting")
+    grid = both.groupBy("cell").agg(
+        F.ceil(F.count_if(visiting) / TILE_ROWS), F.ceil(F.count_if(~visiting) / TILE_ROWS)
+    )
+    # At most MAX_CELLS rows. A cell that lacks either side has nothing to compare.
+    grid_rows = [row for row in grid.collect() if row[1] and row[2]]
+    if not grid_rows:
+        return empty_frame(spark, schema)
+    grid = small_frame(spark, "cell int, _rows bigint, _columns bigint", *zip(*grid_rows))
+
+    identity = F.xxhash64(*both.drop("cell", "vector").columns)
+    own = F.pmod(identity, F.when(visiting, F.col("_rows")).otherwise(F.col("_columns")))
+    opposite = F.when(visiting, F.col("_columns")).otherwise(F.col("_rows"))
+    copies = both.join(F.broadcast(grid), "cell").select(
+        *both.columns, own.alias("_own"), F.explode(F.sequence(F.lit(0), opposite - 1)).alias("_met")
+    )
+    tiles = copies.select(
+        *both.columns,
+        F.when(visiting, F.col("_own")).otherwise(F.col("_met")).alias("_row"),
+        F.when(visiting, F.col("_met")).otherwise(F.col("_own")).alias("_column"),
+    )
+
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        is_visitor = tile["_visiting"].to_numpy()
+        if is_visitor.all() or not is_visitor.any():
+            return pa.table({})
+        return compare(
+            tile.select(visitor_columns).filter(is_visitor),
+            tile.select(resident_columns).filter(~is_visitor),
+        )
+
+    ship_package(spark)
+    return tiles.groupBy("cell", "_row", "_column").applyInArrow(compare_tile, schema)

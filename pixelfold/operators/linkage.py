@@ -1,0 +1,143 @@
+"""Single-linkage clusters: images joined by chains of close neighbours."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pixelfold.functions.distances import pairs_within
+from pixelfold.functions.matrices import to_matrix
+from pixelfold.functions.vectors import vector_digest
+from pixelfold.operators import cells
+from pixelfold.operators.skew import salted_lookup, top_per_group
+from pixelfold.runtime.scratch import checkpoint
+from pixelfold.runtime.shipping import ship_package
+
+# A link leads from a path to a lower path of the same cluster.
+LINK_SCHEMA = "path string, root string"
+
+# Links that a task merges in memory at one time.
+LINKS_PER_MERGE = 500_000
+
+
+def similarity_clusters(points: DataFrame, radius: float) -> DataFrame:
+    """Cluster images that chains of steps no longer than ``radius`` connect. The result is exact.
+
+    Gives ``path, cluster_path, cluster_size``; a cluster is named by its lowest path. Equal
+    vectors are compared once, as their first path, and rejoin at the end.
+    """
+    keyed = points.select("path", "vector", vector_digest("vector").alias("digest"))
+    centres = cells.fit_centres(*cells.sample_points(points))
+    distinct = top_per_group(keyed, ["digest"], ["path"], 1)
+    routed = checkpoint(cells.route(distinct, centres, radius, _shared_reach))
+    roots = connected_components(_close_links(routed.drop("digest"), radius))
+    clusters = routed.select("digest", "path").join(roots, "path", "left")
+    clusters = clusters.select("digest", F.coalesce("root", "path").alias("cluster_path"))
+    members = salted_lookup(keyed.drop("vector"), clusters, "digest", "path")
+    members = checkpoint(members.drop("digest"))
+    sizes = members.groupBy("cluster_path").agg(F.count("*").alias("cluster_size"))
+    sized = salted_lookup(members, sizes, "cluster_path", "path")
+    return sized.select("path", "cluster_path", "cluster_size")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Reduce links until each path points straight at the lowest path it is connected to.
+
+    Every pass lets tasks merge the links they hold, then applies a large-star and a small-star
+    step (Kiveris et al., 2014), so passes grow only with the logarithm of the longest chain.
+    """
+    ship_package(links.sparkSession)
+    while True:
+        links = checkpoint(links.hint("rebalance", "path").mapInArrow(_merge_held, LINK_SCHEMA))
+        if _is_settled(links):
+            return links
+        links = _small_star(checkpoint(_large_star(links)))
+
+
+def _shared_reach(around: cells.Surroundings, radius: np.ndarray) -> np.ndarray:
+    """Split ``radius`` between the two sides of each border.
+
+    The distances of a close pair from the border between them add up to at most ``radius``, so
+    if both sides reach half as far, one still visits the other. Between cells so near that nearly
+    everyone would visit, one side takes the whole reach and the other stays at home.
+    """
+    is_lower = np.arange(around.centre_gaps.shape[1]) < around.home
+    one_sided = np.where(is_lower, radius, -1.0)
+    # Near the threshold both rules apply, as the two sides may round the gap differently.
+    near = np.where(around.centre_gaps <= 1.01 * radius, one_sided, -1.0)
+    return np.maximum(near, np.where(around.centre_gaps >= 0.99 * radius, radius / 2, -1.0))
+
+
+def _close_links(routed: DataFrame, radius: float) -> DataFrame:
+    """Link close points. A tile emits at most one link per point, however many pairs are close."""
+
+    def link(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        paths, visitor, resident = _numbered(visitors["path"], residents["path"])
+        pairs = pairs_within(to_matrix(visitors["vector"]), to_matrix(residents["vector"]), radius)
+        return _links_to_lowest(paths, ((visitor[a], resident[b]) for a, b in pairs))
+
+    residents = routed.drop("visits")
+    return cells.compare_within_cells(cells.visitors_of(routed), residents, link, LINK_SCHEMA)
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Redirect each link to the lowest path that its root links to."""
+    onward = links.groupBy("path").agg(F.min("root")).toDF("root", "onward")
+    followed = salted_lookup(links, onward, "root", "path")
+    return followed.select("path", F.coalesce("onward", "root").alias("root")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a path with several roots, and all those roots, to the lowest of them."""
+    lowest = links.groupBy("path").agg(F.min("root").alias("lowest"))
+    higher = F.when(F.col("root") == F.col("lowest"), F.col("path")).otherwise(F.col("root"))
+    return salted_lookup(links, lowest, "path", "root").select(higher, "lowest").toDF("path", "root")
+
+
+def _is_settled(links: DataFrame) -> bool:
+    """Tell whether every path has one link at most, and no root has any."""
+    mentions = links.select("path").union(links.select("root").distinct())
+    return mentions.groupBy("path").count().where(F.col("count") > 1).isEmpty()
+
+
+def _merge_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        links = pa.Table.from_batches(held)
+        paths, higher, lower = _numbered(links["path"], links["root"])
+        return _links_to_lowest(paths, [(higher, lower)]).to_batches()
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= LINKS_PER_MERGE:
+            yield from merged(held)
+            held, rows = [], 0
+    if held:
+        yield from merged(held)
+
+
+def _numbered(
+    left: pa.ChunkedArray, right: pa.ChunkedArray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Return the sorted distinct paths of two columns, and both columns as positions in them."""
+    paths = pa.chunked_array(left.chunks + right.chunks).unique().sort()
+    return paths, pc.index_in(left, paths).to_numpy(), pc.index_in(right, paths).to_numpy()
+
+
+def _links_to_lowest(paths: pa.Array, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Union-find on whole arrays of pairs at a time."""
+    roots = np.arange(len(paths))
+    for left, right in pairs:
+        while (apart := roots[left] != roots[right]).any():
+            left, right = roots[left[apart]], roots[right[apart]]
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(roots, shortened := roots[roots]):
+                roots = shortened
+    linked = np.flatnonzero(roots != np.arange(len(paths)))
+    return pa.table({"path": paths.take(linked), "root": paths.take(roots[linked])})

@@ -1,0 +1,60 @@
+"""Aggregate a table into one fixed-size NumPy summary, such as a covariance matrix."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from pixelfold.runtime.shipping import ship_package
+from pixelfold.runtime.sizing import task_slots
+
+Summary = TypeVar("Summary")
+
+# What one merging step, the last one in the application included, takes in at most.
+MAX_MERGED_BYTES = 256 << 20
+MAX_FAN_IN = 64
+
+
+def aggregate_batches(
+    df: DataFrame,
+    summarize: Callable[[pa.RecordBatch], Summary],
+    merge: Callable[[Summary, Summary], Summary],
+    summary_bytes: int,
+) -> Summary | None:
+    """Summarize every Arrow batch of ``df`` and merge the summaries; None if it has no rows.
+
+    A summary can be as large as an input split, so each task folds many splits into one. The
+    tasks' summaries are then merged in a tree whose width follows from ``summary_bytes``.
+    """
+
+    def fold(summaries: Iterable[Summary]) -> Summary | None:
+        summaries = iter(summaries)
+        return reduce(merge, summaries, next(summaries, None))
+
+    def pack(summary: Summary | None) -> Iterator[pa.RecordBatch]:
+        if summary is not None:
+            yield pa.record_batch({"summary": [pickle.dumps(summary, pickle.HIGHEST_PROTOCOL)]})
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Summary]:
+        return (pickle.loads(item.as_buffer()) for batch in batches for item in batch["summary"])
+
+    def summarize_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pack(fold(summarize(batch) for batch in batches if batch.num_rows))
+
+    def merge_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pack(fold(unpack(batches)))
+
+    ship_package(df.sparkSession)
+    tasks = task_slots(df.sparkSession)
+    fan_in = max(2, min(MAX_FAN_IN, MAX_MERGED_BYTES // summary_bytes))
+    partials = df.coalesce(tasks).mapInArrow(summarize_task, "summary binary")
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
+        partials = partials.repartition(tasks).mapInArrow(merge_task, "summary binary")
+    return fold(unpack(partials.toArrow().to_batches()))

@@ -1,0 +1,47 @@
+"""Ranking and joining when one key may hold a large share of all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pixelfold.runtime.sizing import task_slots
+
+
+def top_per_group(
+    df: DataFrame,
+    by: Sequence[Column | str],
+    order: Sequence[Column | str],
+    n: int,
+    rank: str | None = None,
+) -> DataFrame:
+    """Keep the first ``n`` rows of each group, numbered from 1 in column ``rank`` if given.
+
+    No task ever sorts a whole group, only ``n`` of its rows per input partition. For small ``n``
+    Spark arranges that itself, with a group limit ahead of the shuffle. Beyond its threshold the
+    groups are first ranked in pieces.
+    """
+
+    def first_rows(rows: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("_place", place).where(F.col("_place") <= n)
+
+    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        pieces = df.withColumn("_piece", F.spark_partition_id())
+        df = first_rows(pieces, [*by, "_piece"]).drop("_piece", "_place")
+    ranked = first_rows(df, by)
+    return ranked.drop("_place") if rank is None else ranked.withColumnRenamed("_place", rank)
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join ``lookup``, which has one row per ``key``, without gathering a hot key's rows.
+
+    Rows are salted by ``spread_by``, and a lookup row is copied only to the salts that its key
+    occurs with. Adaptive skew handling cannot do this when ``lookup`` is an aggregate.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(task_slots(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
