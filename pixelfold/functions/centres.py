@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from pixelfold.functions.distances import closest, squared_distances
+from pixelfold.functions.distances import closest, squared_lengths
 
 
 def cluster_sums(vectors: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
@@ -21,11 +21,12 @@ def spread_seeds(
 ) -> np.ndarray:
     """Pick up to ``k`` far-apart rows: greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     trials = 2 + int(np.log(k))
+    lengths = squared_lengths(sample)
     seeds, gaps, odds = [], np.inf, weights
     while len(seeds) < k and odds.sum() > 0:
         candidates = random.choice(len(sample), trials, p=odds / odds.sum())
-        blocks = squared_distances(sample[candidates], sample)
-        outcomes = np.minimum(gaps, np.vstack([squares for _, squares in blocks]))
+        squares = lengths[candidates, None] + lengths - 2 * sample[candidates] @ sample.T
+        outcomes = squares.clip(0.0, gaps)
         best = (outcomes @ weights).argmin()
         seeds.append(candidates[best])
         gaps = outcomes[best]

@@ -10,15 +10,16 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_BLOCK_VALUES = 1 << 20
+_BLOCK_VALUES = 1 << 18
+_MIN_BLOCK_ROWS = 128
 
 # A generous bound on the error of a squared distance, relative to the squared lengths in it.
 _PRODUCT_ERROR = 1e-12
 
 
 def row_blocks(rows: int, row_length: int) -> Iterator[slice]:
-    """Cut ``rows`` into slices that keep a temporary matrix to a few megabytes."""
-    step = max(1, _BLOCK_VALUES // max(1, row_length))
+    """Cut ``rows`` into slices that keep temporary matrices small but BLAS efficient."""
+    step = max(_MIN_BLOCK_ROWS, _BLOCK_VALUES // max(1, row_length))
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
@@ -28,13 +29,20 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Yield slices of ``left`` with their approximate squared distances to all of ``right``."""
-    right_lengths = squared_lengths(right)
+    """Yield slices of ``left`` with their squared distances to all of ``right``.
+
+    Two extra columns make the product add the squared lengths too. Rounding can leave the square
+    of a very close pair just below zero.
+    """
+    right = np.column_stack([-2 * right, np.ones(len(right)), squared_lengths(right)])
     for block in row_blocks(len(left), len(right)):
-        squares = (-2 * left[block]) @ right.T
-        squares += right_lengths
-        squares += squared_lengths(left[block])[:, None]
-        yield block, np.maximum(squares, 0.0, out=squares)
+        rows = left[block]
+        yield block, np.column_stack([rows, squared_lengths(rows), np.ones(len(rows))]) @ right.T
+
+
+def squared_distance_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All squared distances between two small blocks, none below zero."""
+    return np.vstack([squares.clip(0.0) for _, squares in squared_distances(left, right)])
 
 
 def closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -56,10 +64,10 @@ def nearest_rows(
     tie_width = 0.0 if decimals is None else 10.0**-decimals
     found = []
     for block, squares in squared_distances(queries, corpus):
-        kth = np.partition(squares, k - 1, axis=1)[:, k - 1]
+        kth = _kth_smallest_bound(squares, k).clip(0.0)
         error = _PRODUCT_ERROR * (squared_lengths(queries[block]) + kth)
         reach = (np.sqrt(kth + error) + tie_width) ** 2 + error
-        query, row = np.nonzero(squares <= reach[:, None])
+        query, row = _positions(squares <= reach[:, None])
         query += block.start
         distance = _exact_distances(queries, corpus, query, row)
         compared = distance if decimals is None else np.rint(distance * 10.0**decimals)
@@ -76,7 +84,7 @@ def pairs_within(
     """Yield, a block at a time, the row numbers of the pairs at most ``radius`` apart."""
     for block, squares in squared_distances(left, right):
         error = _PRODUCT_ERROR * (squared_lengths(left[block]) + radius**2)
-        first, second = np.nonzero(squares <= (radius**2 + error)[:, None])
+        first, second = _positions(squares <= (radius**2 + error)[:, None])
         close = squares[first, second] < radius**2 - error[first]
         first += block.start
         unsure = ~close
@@ -84,6 +92,19 @@ def pairs_within(
         yield first[close], second[close]
 
 
+def _kth_smallest_bound(values: np.ndarray, k: int) -> np.ndarray:
+    """Bound each row's ``k``-th smallest value by that of the minima of its column groups."""
+    depth = max(1, values.shape[1] // max(256, 8 * k))
+    groups = values.shape[1] // depth
+    minima = values[:, : depth * groups].reshape(len(values), depth, groups).min(axis=1)
+    return np.partition(minima, k - 1, axis=1)[:, k - 1]
+
+
+def _positions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero``, which is several times faster on a flat array."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
 def _exact_distances(
     left: np.ndarray, right: np.ndarray, first: np.ndarray, second: np.ndarray
 ) -> np.ndarray:

@@ -16,12 +16,11 @@ INPUT_SIZE = (224, 224)
 IMAGENET_MEAN = (0.485, 0.456, 0.406)
 IMAGENET_STD = (0.229, 0.224, 0.225)
 
+_BAND_PIXELS = 56
 _ARROW_IMAGE = pa.struct([("height", pa.int32()), ("width", pa.int32()), ("pixels", pa.binary())])
 
 
-def unpack_images(
-    batches: Iterable[pa.Array], rows: int
-) -> Iterator[list[np.ndarray | None]]:
+def unpack_images(batches: Iterable[pa.Array], rows: int) -> Iterator[list[np.ndarray | None]]:
     """Yield the pictures of an image column as (3, height, width) arrays, ``rows`` at a time.
 
     Arrow batches are sized by their input. A picture can grow a thousandfold on its way to a
@@ -43,26 +42,30 @@ def pack_images(pictures: Iterable[np.ndarray | None]) -> pa.Array:
     return pa.array(images, _ARROW_IMAGE)
 
 
-def resize(planes: np.ndarray, size: tuple[int, int]) -> np.ndarray:
-    """Stretch a picture to ``size`` with an antialiased bilinear filter, to whole levels."""
-    levels = planes.astype(np.float32, order="C")
+def resize(planes: np.ndarray, size: tuple[int, int], out: np.ndarray | None = None) -> np.ndarray:
+    """Stretch a picture to ``size`` with an antialiased bilinear filter, to whole float levels."""
     _, height, width = planes.shape
-    if (height, width) == size:
-        return levels
-    levels = _triangle_filter(height, size[0]) @ (levels @ _triangle_filter(width, size[1]).T)
-    return np.rint(levels, out=levels)
-
-
-def normalize(
-    planes: np.ndarray, mean: Sequence[float], std: Sequence[float], out: np.ndarray | None = None
-) -> np.ndarray:
-    """Map each level ``v`` to the float32 ``(v / 255 - mean) / std`` of its channel."""
     if out is None:
-        out = np.empty(planes.shape, np.float32)
-    for channel, plane in enumerate(planes):
-        np.subtract(plane, 255 * mean[channel], out=out[channel])
-        out[channel] *= 1 / (255 * std[channel])
-    return out
+        out = np.empty((3, *size), np.float32)
+    if (height, width) == size:
+        out[:] = planes
+        return out
+    levels = planes.astype(np.float32, order="C").reshape(3 * height, width)
+    stretched = np.empty((3 * height, size[1]), np.float32)
+    for targets, sources, weights in _filter_bands(width, size[1]):
+        np.matmul(levels[:, sources], weights.T, out=stretched[:, targets])
+    stretched = stretched.reshape(3, height, size[1])
+    for targets, sources, weights in _filter_bands(height, size[0]):
+        np.matmul(weights, stretched[:, sources], out=out[:, targets])
+    return np.rint(out, out=out)
+
+
+def normalize(levels: np.ndarray, mean: Sequence[float], std: Sequence[float]) -> np.ndarray:
+    """Turn each float level ``v`` into ``(v / 255 - mean) / std`` of its channel, in place."""
+    for channel, plane in enumerate(levels):
+        plane -= 255 * mean[channel]
+        plane *= 1 / (255 * std[channel])
+    return levels
 
 
 def _planes(image: dict | None) -> np.ndarray | None:
@@ -73,9 +76,20 @@ def _planes(image: dict | None) -> np.ndarray | None:
 
 
 @lru_cache(maxsize=64)
-def _triangle_filter(source: int, target: int) -> np.ndarray:
-    """Weights from source to target pixel centres, widened when shrinking to avoid aliasing."""
+def _filter_bands(source: int, target: int) -> list[tuple[slice, slice, np.ndarray]]:
+    """Triangle weights from source to target pixels, widened when shrinking to avoid aliasing.
+
+    The matrix is zero away from its diagonal, so it is cut into bands of target positions, each
+    with just the source positions that it uses.
+    """
     scale = source / target
     offsets = (np.arange(source) + 0.5) - (np.arange(target)[:, None] + 0.5) * scale
     weights = np.maximum(0.0, 1 - np.abs(offsets) / max(1.0, scale))
-    return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
+    weights /= weights.sum(axis=1, keepdims=True)
+    bands = []
+    for start in range(0, target, _BAND_PIXELS):
+        targets = slice(start, start + _BAND_PIXELS)
+        used = np.flatnonzero(weights[targets].any(axis=0))
+        sources = slice(used[0], used[-1] + 1)
+        bands.append((targets, sources, weights[targets, sources].astype(np.float32)))
+    return bands

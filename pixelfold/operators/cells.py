@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixelfold.functions.centres import settle
-from pixelfold.functions.distances import closest, squared_distances
+from pixelfold.functions.distances import closest, squared_distance_matrix, squared_distances
 from pixelfold.functions.matrices import to_matrix
 from pixelfold.runtime.frames import empty_frame, small_frame
 from pixelfold.runtime.shipping import ship_package
@@ -28,7 +28,7 @@ MAX_CELLS = 8192
 MIN_RESIDENTS = 8
 
 # A task compares about this many visitors with about this many residents at a time.
-TILE_ROWS = 16384
+TILE_ROWS = 32768
 
 _POINTS_PER_CELL = 64
 _SAMPLE_PER_CELL = 24
@@ -77,10 +77,9 @@ def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
 def surroundings(squares: np.ndarray, centres: np.ndarray) -> Surroundings:
     """Locate points from their squared distances to the centres."""
     home = squares.argmin(axis=1)[:, None]
-    home_square = np.take_along_axis(squares, home, axis=1)
+    home_square = np.take_along_axis(squares, home, axis=1).clip(0.0)
     homes, position = np.unique(home.ravel(), return_inverse=True)
-    blocks = squared_distances(centres[homes], centres)
-    gaps = np.sqrt(np.vstack([block for _, block in blocks]))[position]
+    gaps = np.sqrt(squared_distance_matrix(centres[homes], centres))[position]
     # Rounding may only ever shorten the way to a border, never hide a cell.
     excess = np.maximum(squares * (1 - _ROUNDING_ALLOWANCE) - home_square, 0.0)
     borders = np.divide(excess, 2 * gaps, out=np.zeros_like(gaps), where=gaps > 0)

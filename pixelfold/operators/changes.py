@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pixelfold.functions.paths import has_bytes, has_image_name, parent_folder
 from pixelfold.operators.sampling import PER_LABEL
 from pixelfold.operators.skew import top_per_group
-from pixelfold.runtime.sizing import broadcast_if_small, is_tiny
+from pixelfold.runtime.sizing import fits_broadcast, is_tiny
 
 CHANGE_SCHEMA = (
     "path string, label string, content binary,"
@@ -65,8 +65,9 @@ def newer_than_stored(
         F.struct(*_VERSION).alias("stored_version"),
         *[F.col(name).alias(f"stored_{name}") for name in carry],
     )
-    if not is_tiny(previous):
-        previous = previous.join(broadcast_if_small(changes.select("path")), "path", "left_semi")
+    changed_paths = changes.select("path").distinct()
+    if not is_tiny(previous) and fits_broadcast(changed_paths):
+        previous = previous.join(F.broadcast(changed_paths), "path", "left_semi")
     # A compacted copy may hold the same row several times.
     previous = top_per_group(previous, ["path"], [F.desc("stored_version")], 1)
     is_newer = F.col("stored_version").isNull() | (F.struct(*_VERSION) > F.col("stored_version"))

@@ -75,13 +75,14 @@ def normalize_images(
 ) -> DataFrame:
     """Add ``tensor``: the normalized R, then G, then B plane of each RGB image."""
 
+    def tensor(planes: np.ndarray) -> np.ndarray:
+        levels = planes.astype(np.float64, order="C")
+        return pixels.normalize(levels, mean, std).astype(np.float32).ravel()
+
     @F.arrow_udf("array<float>")
     def normalize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for pictures in pixels.unpack_images(batches, _SLICE_ROWS):
-            tensors = [
-                None if planes is None else pixels.normalize(planes, mean, std).ravel()
-                for planes in pictures
-            ]
+            tensors = [None if planes is None else tensor(planes) for planes in pictures]
             yield pa.array(tensors, pa.list_(pa.float32()))
 
     ship_package(images.sparkSession)

@@ -50,7 +50,7 @@ def batch_infer(
         for shape, rows in rows_by_shape.items():
             tensors = np.empty((len(rows), 3, *shape), np.float32)
             for row, tensor in zip(rows, tensors):
-                pixels.normalize(pixels.resize(pictures[row], shape), mean, std, out=tensor)
+                pixels.normalize(pixels.resize(pictures[row], shape, out=tensor), mean, std)
             for row, output in zip(rows, shared.value.forward(tensors), strict=True):
                 features[row] = output.astype(np.float32, copy=False).ravel()
         return pa.array(features, pa.list_(pa.float32()))
@@ -80,4 +80,14 @@ def embed_images(
     Inference costs far more than moving a compressed image, so the rows are first dealt out
     evenly, and decoded only after that shuffle.
     """
-    return batch_infer(decode_images(rebalance(images, partitions)), network, batch_size, size)
+    return embed_in_place(rebalance(images, partitions), network, batch_size, size)
+
+
+def embed_in_place(
+    images: DataFrame,
+    network: Network,
+    batch_size: int = BATCH_SIZE,
+    size: tuple[int, int] = pixels.INPUT_SIZE,
+) -> DataFrame:
+    """Like :func:`embed_images`, for rows that an earlier shuffle has already spread."""
+    return batch_infer(decode_images(images), network, batch_size, size)

@@ -15,8 +15,10 @@ from pixelfold.functions.matrices import to_matrix
 from pixelfold.functions.vectors import vector_digest
 from pixelfold.operators import cells
 from pixelfold.operators.skew import salted_lookup, top_per_group
+from pixelfold.runtime.frames import cached
 from pixelfold.runtime.scratch import checkpoint
 from pixelfold.runtime.shipping import ship_package
+from pixelfold.runtime.sizing import spread
 
 # A link leads from a path to a lower path of the same cluster.
 LINK_SCHEMA = "path string, root string"
@@ -32,14 +34,15 @@ def similarity_clusters(points: DataFrame, radius: float) -> DataFrame:
     vectors are compared once, as their first path, and rejoin at the end.
     """
     keyed = points.select("path", "vector", vector_digest("vector").alias("digest"))
-    centres = cells.fit_centres(*cells.sample_points(points))
-    distinct = top_per_group(keyed, ["digest"], ["path"], 1)
-    routed = checkpoint(cells.route(distinct, centres, radius, _shared_reach))
-    roots = connected_components(_close_links(routed.drop("digest"), radius))
-    clusters = routed.select("digest", "path").join(roots, "path", "left")
-    clusters = clusters.select("digest", F.coalesce("root", "path").alias("cluster_path"))
-    members = salted_lookup(keyed.drop("vector"), clusters, "digest", "path")
-    members = checkpoint(members.drop("digest"))
+    with cached(spread(keyed)) as rows:
+        centres = cells.fit_centres(*cells.sample_points(rows))
+        distinct = top_per_group(rows, ["digest"], ["path"], 1)
+        routed = checkpoint(cells.route(distinct, centres, radius, _shared_reach))
+        roots = connected_components(_close_links(routed.drop("digest"), radius))
+        clusters = routed.select("digest", "path").join(roots, "path", "left")
+        clusters = clusters.select("digest", F.coalesce("root", "path").alias("cluster_path"))
+        members = salted_lookup(rows.drop("vector"), clusters, "digest", "path")
+        members = checkpoint(members.drop("digest"))
     sizes = members.groupBy("cluster_path").agg(F.count("*").alias("cluster_size"))
     sized = salted_lookup(members, sizes, "cluster_path", "path")
     return sized.select("path", "cluster_path", "cluster_size")

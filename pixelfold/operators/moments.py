@@ -47,6 +47,16 @@ class Moments:
             scatter,
         )
 
+    def __getstate__(self) -> dict:
+        """Send only one triangle of the symmetric matrix between tasks."""
+        return vars(self) | {"scatter": self.scatter[np.tri(len(self.mean), dtype=bool)]}
+
+    def __setstate__(self, state: dict) -> None:
+        lower = np.tri(len(state["mean"]), dtype=bool)
+        scatter = np.empty(lower.shape)
+        scatter[lower] = scatter.T[lower] = state["scatter"]
+        vars(self).update(state, scatter=scatter)
+
     @property
     def scaler(self) -> Scaler:
         """The scaler of these rows."""
@@ -60,8 +70,8 @@ class Moments:
 
 
 def moments_bytes(dim: int) -> int:
-    """The size of the moments of ``dim``-wide vectors."""
-    return 8 * dim * (dim + 3)
+    """The size in which the moments of ``dim``-wide vectors are sent."""
+    return 4 * dim * (dim + 7)
 
 
 def compute_moments(df: DataFrame, dim: int, column: str = "features") -> Moments | None:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pixelfold.runtime.shipping import ship_package
-from pixelfold.runtime.sizing import task_slots
+from pixelfold.runtime.sizing import fold_splits, task_slots
 
 Summary = TypeVar("Summary")
 
@@ -53,7 +53,7 @@ def aggregate_batches(
     ship_package(df.sparkSession)
     tasks = task_slots(df.sparkSession)
     fan_in = max(2, min(MAX_FAN_IN, MAX_MERGED_BYTES // summary_bytes))
-    partials = df.coalesce(tasks).mapInArrow(summarize_task, "summary binary")
+    partials = fold_splits(df).mapInArrow(summarize_task, "summary binary")
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
         partials = partials.repartition(tasks).mapInArrow(merge_task, "summary binary")

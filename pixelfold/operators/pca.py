@@ -19,8 +19,9 @@ from pixelfold.operators.features import valid_vectors
 from pixelfold.operators.moments import Moments, compute_moments
 from pixelfold.operators.partials import aggregate_batches
 from pixelfold.operators.scaling import NotEnoughData, Scaler, fit_scaler
+from pixelfold.runtime.frames import cached
 from pixelfold.runtime.shipping import ship_package
-from pixelfold.runtime.sizing import broadcast_model
+from pixelfold.runtime.sizing import broadcast_model, spread
 from pixelfold.runtime.storage import SPARK_ERRORS, brief
 from pixelfold.sources.tables import FEATURE_DIM
 
@@ -89,33 +90,35 @@ def fit_approx_pca(
     k: int = COMPONENTS,
     dim: int = FEATURE_DIM,
     column: str = "features",
-    tolerance: float = 0.01,
-    max_passes: int = 12,
+    tolerance: float = 0.005,
+    max_passes: int = 20,
     seed: int = 0,
 ) -> PCAModel:
     """Find nearly the best components without ever forming the covariance matrix.
 
-    This is randomized subspace iteration (Halko, Martinsson and Tropp, 2011): each pass
-    multiplies a block of about ``2 * k`` directions by the covariance, until a pass adds less than
-    ``tolerance`` to the variance kept. The variances are exact for the directions returned.
+    This is randomized subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass multiplies
+    a block of about ``2 * k`` directions by the covariance, until further passes promise to add
+    less than ``tolerance`` to the variance kept. The variances are exact for the directions found.
     """
-    scaler = require_variation(fit_scaler(df, dim, column))
-    rows = valid_vectors(df, dim, column).select(F.col(column).alias("vector"))
 
     def iterate(width: int) -> PCAModel:
         product = np.random.default_rng(seed).standard_normal((dim, min(dim, 2 * width + 16)))
-        kept = np.zeros(width)
+        kept = []
         for _ in range(max_passes):
             basis = np.linalg.qr(product).Q
             product = _covariance_times(rows, scaler, basis)
             variances, rotation = np.linalg.eigh(basis.T @ product)
             model = _leading(scaler, variances, basis @ rotation, width)
-            before, kept = kept, model.variances.cumsum()
-            if np.all(kept - before <= tolerance * kept):
-                break
+            kept.append(model.variances.cumsum())
+            if _has_converged(kept, tolerance):
+                return model
+        log.warning("The components were still improving after %d passes", max_passes)
         return model
 
-    return _fit_with_fallback(iterate, k, scaler)
+    valid = valid_vectors(df, dim, column).select(F.col(column).alias("vector"))
+    with cached(spread(valid)) as rows:
+        scaler = require_variation(fit_scaler(rows, dim, "vector"))
+        return _fit_with_fallback(iterate, k, scaler)
 
 
 def project_pca(
@@ -184,6 +187,14 @@ def _leading(scaler: Scaler, variances: np.ndarray, directions: np.ndarray, k: i
     return PCAModel(scaler, components, np.maximum(variances[::-1][:k], 0.0))
 
 
+def _has_converged(kept: list[np.ndarray], tolerance: float) -> bool:
+    """Judge by the last two gains, continued as a geometric series."""
+    if len(kept) < 3:
+        return False
+    earlier, latest = np.abs(np.diff(kept[-3:], axis=0) / kept[-1]).max(axis=1)
+    return latest < _ROUNDING_NOISE or latest**2 <= tolerance * (earlier - latest)
+
+
 def _covariance_times(rows: DataFrame, scaler: Scaler, basis: np.ndarray) -> np.ndarray:
     """Multiply the scaled rows' covariance by ``basis`` in one pass."""
     shared = broadcast_model(rows.sparkSession, basis, basis.nbytes)

@@ -15,11 +15,15 @@ from pixelfold.operators.features import score_points
 from pixelfold.operators.moments import Moments, compute_moments
 from pixelfold.operators.sampling import PER_LABEL, stratified_sample
 from pixelfold.runtime.frames import small_frame
+from pixelfold.runtime.sizing import fold_splits
 from pixelfold.sources.tree import is_image_file, label_from_path, labelled_images
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the rows, 99 times in 100.
+_QUANTILE_SKETCH_K = 8192
+
 
 def label_funnel(files: DataFrame, per_label: int = PER_LABEL) -> DataFrame:
     """Trace per label how many files survive the name filter, the sample and decoding.
@@ -46,7 +50,7 @@ def collection_profile(images: DataFrame, rank_error: float = 0.001) -> DataFram
     Gives ``row_count, distinct_paths, median_bytes, p99_bytes`` from one scan that shuffles only
     sketches of bounded size.
     """
-    sizes = images.select(
+    sizes = fold_splits(images).select(
         "label",
         F.xxhash64("path").alias("path_hash"),
         F.octet_length("content").cast("bigint").alias("bytes"),
@@ -65,23 +69,29 @@ def collection_profile(images: DataFrame, rank_error: float = 0.001) -> DataFram
     )
 
 
-def score_quantiles(
-    scores: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 0.0005
-) -> DataFrame:
-    """Sketch each component's finite values as ``component, finite_count, p01, ...``."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    finite = [f"if(abs({name}) < double('inf'), {name}, NULL)" for name in component_columns(scores)]
+def score_quantiles(scores: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+    """Sketch each component's finite values as ``component, finite_count, p01, ...``.
+
+    Every task sketches all columns, and the sketches are then merged per component, so that no
+    single task has to take them all in.
+    """
     sketches = [
-        f"struct(count({values}) AS finite_count,"
-        f" percentile_approx({values}, array({shares}), {round(1 / rank_error)}) AS quantiles)"
-        for values in finite
+        f"kll_sketch_agg_double(if(abs({name}) < double('inf'), {name}, NULL), {_QUANTILE_SKETCH_K})"
+        for name in component_columns(scores)
     ]
-    summary = scores.agg(F.expr(f"array({', '.join(sketches)})").alias("sketches"))
-    quantiles = [
-        F.col("sketch.quantiles")[i].alias(f"p{percent:02d}") for i, percent in enumerate(percents)
-    ]
-    by_component = summary.select(F.posexplode("sketches").alias("component", "sketch"))
-    return by_component.select("component", "sketch.finite_count", *quantiles)
+    per_task = fold_splits(scores).groupBy(F.spark_partition_id())
+    partials = per_task.agg(F.expr(f"array({', '.join(sketches)})").alias("sketches"))
+    by_component = partials.select(F.posexplode("sketches").alias("component", "sketch"))
+    merged = by_component.groupBy("component").agg(
+        F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_K).alias("sketch")
+    )
+    count = F.kll_sketch_get_n_double("sketch")
+    quantiles = {
+        f"p{percent:02d}": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))
+        for percent in percents
+    }
+    known = [F.when(count > 0, quantile).alias(name) for name, quantile in quantiles.items()]
+    return merged.select("component", count.alias("finite_count"), *known)
 
 
 def component_correlation(scores: DataFrame) -> DataFrame:

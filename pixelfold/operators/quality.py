@@ -63,25 +63,37 @@ def zero_vector_count(scores: DataFrame, eps: float = ZERO_TOLERANCE) -> DataFra
 
 def nan_report(scores: DataFrame) -> DataFrame:
     """Give ``column_name, nan_count, total_nans`` for every component, clean ones included."""
-    counts = scores.agg(_nans_by_column(scores))
-    return counts.select(
-        F.explode("nan_counts").alias("column_name", "nan_count"), _total_nans()
-    )
+    names = F.explode(_names(vectors.component_columns(scores))).alias("column_name")
+    by_column = audit_scores(scores).select(names, "nan_counts", "total_nans")
+    nan_count = F.coalesce(F.try_element_at("nan_counts", "column_name"), F.lit(0))
+    return by_column.select("column_name", nan_count.alias("nan_count"), "total_nans")
 
 
 def audit_scores(scores: DataFrame, eps: float = ZERO_TOLERANCE) -> DataFrame:
     """Run every check on an export in one scan.
 
     Gives one row of ``row_count, total_nans, nan_counts, zero_vector_rows``, where ``nan_counts``
-    maps each column that holds NaNs to their number.
+    maps each column that holds NaNs to their number. NaNs are rare, so rather than keep a counter
+    per column, only the rows that have any are taken apart.
     """
-    counts = row_l1_norm(scores, eps).agg(
-        F.count("*").alias("row_count"),
-        _nans_by_column(scores),
+    columns = vectors.component_columns(scores)
+    rows = row_l1_norm(scores, eps).select("is_zero", vectors.as_array(columns).alias("values"))
+    nan_columns = F.when(
+        F.array_contains("values", float("nan")),
+        F.filter(_names(columns), lambda _, position: F.isnan(F.col("values")[position])),
+    )
+    findings = rows.select("is_zero", F.posexplode_outer(nan_columns).alias("nth", "name"))
+    by_name = findings.groupBy("name").agg(
+        F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("row_count"),
+        F.count("name").alias("total_nans"),
         F.count_if("is_zero").alias("zero_vector_rows"),
     )
-    affected = F.map_filter("nan_counts", lambda _, count: count > 0).alias("nan_counts")
-    return counts.select("row_count", _total_nans(), affected, "zero_vector_rows")
+    row_count, total_nans, zero_vector_rows = (
+        F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in by_name.columns[1:]
+    )
+    affected = F.collect_list(F.when(F.col("name").isNotNull(), F.struct("name", "total_nans")))
+    nan_counts = F.map_from_entries(affected).alias("nan_counts")
+    return by_name.agg(row_count, total_nans, nan_counts, zero_vector_rows)
 
 
 def audit_by_label(scores: DataFrame, eps: float = ZERO_TOLERANCE) -> DataFrame:
@@ -114,13 +126,5 @@ def random_preview(
     return format_components(random_rows(shown, n, seed), components)
 
 
-def _nans_by_column(scores: DataFrame) -> Column:
-    entries = [
-        f"'{name}', count(if(isnan({name}), 1, NULL))" for name in vectors.component_columns(scores)
-    ]
-    return F.expr(f"map({', '.join(entries)})").alias("nan_counts")
-
-
-def _total_nans() -> Column:
-    total = F.aggregate(F.map_values("nan_counts"), F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return total.alias("total_nans")
+def _names(columns: Sequence[str]) -> Column:
+    return F.split(F.lit(",".join(columns)), ",")

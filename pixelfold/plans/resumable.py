@@ -12,11 +12,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators.inference import BATCH_SIZE, embed_images
+from pixelfold.operators.changes import live_rows
+from pixelfold.operators.inference import BATCH_SIZE, embed_in_place
 from pixelfold.runtime import storage
 from pixelfold.runtime.frames import empty_frame
+from pixelfold.runtime.sizing import default_settings
+from pixelfold.sources.compaction import IMAGE_COLUMNS, image_table
 from pixelfold.sources.network import Network
-from pixelfold.sources.tables import SCHEMAS, scan_parquet
+from pixelfold.sources.tables import scan_parquet
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +42,21 @@ def embed_collection(
     A corrupt image is stored with null features and is not tried again. ``max_chunks`` ends a
     run early, to fit a time slot. The commit marker of ``output`` is written after the last chunk.
     """
-    images = scan_parquet(spark, compacted, schema=SCHEMAS["packed_images"])
-    data_file = F.col("_metadata.file_path")
+    table = image_table(spark, compacted)
+    if not table.exists():
+        raise FileNotFoundError(f"No committed compacted copy at {compacted}")
+    images = live_rows(table.read_with_files())
     stored = read_embedded(spark, output)
     run_no = (stored.agg(F.max("run_no")).first()[0] or 0) + 1
-    missing = images.select("path", data_file).join(stored, "path", "left_anti")
-    files = sorted(row.file_path for row in missing.select("file_path").distinct().collect())
+    missing = images.select("path", "data_file").distinct().join(stored, "path", "left_anti")
+    files = sorted(row.data_file for row in missing.select("data_file").distinct().collect())
     chunks = [files[i : i + files_per_chunk] for i in range(0, len(files), files_per_chunk)]
     for done, chunk in enumerate(chunks):
         if done == max_chunks:
             log.info("Run %d stops with %d chunks left", run_no, len(chunks) - done)
             return False
-        rows = images.where(data_file.between(chunk[0], chunk[-1])).dropDuplicates(["path"])
-        pending = rows.join(read_embedded(spark, output), "path", "left_anti")
-        features = embed_images(pending, network, batch_size).withColumn("run_no", F.lit(run_no))
-        # Taking the first uncommitted number replaces whatever a stopped run left there.
-        folder = chunk_folder(output, len(_committed_chunks(spark, output)))
-        features.write.mode("overwrite").parquet(folder)
+        rows = images.where(F.col("data_file").between(chunk[0], chunk[-1])).select(*IMAGE_COLUMNS)
+        _store_chunk(rows.withColumn("run_no", F.lit(run_no)), output, network, batch_size)
         log.info("Run %d stored chunk %d of %d", run_no, done + 1, len(chunks))
     storage.mark_committed(spark, output)
     return True
@@ -72,6 +73,16 @@ def chunk_folder(output: str, number: int) -> str:
     return storage.child(output, f"chunk={number}")
 
 
+def _store_chunk(images: DataFrame, output: str, network: Network, batch_size: int) -> None:
+    spark = images.sparkSession
+    pending = images.dropDuplicates(["path"]).join(read_embedded(spark, output), "path", "left_anti")
+    # Taking the first uncommitted number replaces whatever a stopped run left there.
+    folder = chunk_folder(output, len(_committed_chunks(spark, output)))
+    # The shuffle by path spreads the images evenly, so long as Spark keeps all its partitions.
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        embed_in_place(pending, network, batch_size).write.mode("overwrite").parquet(folder)
+
+
 def _committed_chunks(spark: SparkSession, output: str) -> list[str]:
     chunks: list[str] = []
     while storage.is_committed(spark, folder := chunk_folder(output, len(chunks))):

@@ -58,7 +58,7 @@ def nan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 NAN_REPORT_SQL = """
 SELECT *, sum(nan_count) OVER ()::BIGINT AS total_nans
 FROM (
-    UNPIVOT (SELECT count(nullif(isnan(COLUMNS('^pca_')), false)) FROM image_scores)
+    UNPIVOT (SELECT count(if(isnan(COLUMNS('^pca_')), 1, NULL)) FROM image_scores)
     ON COLUMNS(*) INTO NAME column_name VALUE nan_count
 )
 """

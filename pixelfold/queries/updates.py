@@ -67,5 +67,5 @@ def incremental_embed(spark: SparkSession, data_dir: str) -> DataFrame:
     before = table.read()
     uploads = upload_changes(read_table(spark, data_dir, "image_uploads"))
     refresh.refresh_features(table, uploads, network)
-    current = refresh.describe_changes(before, table.read())
-    return current.select("path", "label", "change", l2_norm("features").alias("feature_norm"))
+    after = table.read().withColumn("feature_norm", l2_norm("features"))
+    return refresh.describe_changes(before, after).select("path", "label", "change", "feature_norm")

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 MAX_BROADCAST_BYTES = 128 << 20
 MAX_MODEL_BYTES = 1 << 30
@@ -18,6 +17,9 @@ MAX_MODEL_BYTES = 1 << 30
 # What one row costs in a broadcast hash table, beyond its values.
 _ROW_OVERHEAD_BYTES = 48
 
+# By default Spark cuts no file into smaller pieces than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def task_slots(spark: SparkSession) -> int:
     """Return how many tasks keep the cluster busy.
@@ -29,13 +31,26 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Return the size of the files that ``df`` reads, without running anything."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
 def is_tiny(df: DataFrame) -> bool:
-    """Tell, without running anything, whether Spark would broadcast ``df`` of its own accord.
+    """Tell whether a pass that measures or narrows ``df`` would cost more than it can save."""
+    return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-    For such a table a pass that measures or narrows it costs more than it can save.
-    """
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of an input too small to be split; leave a larger one in place."""
+    slots = task_slots(df.sparkSession)
+    return df.repartition(slots) if input_bytes(df) < slots * _MIN_SPLIT_BYTES else df
+
+
+def fold_splits(df: DataFrame) -> DataFrame:
+    """Let each task read many splits, so that partial results number by cores and not by bytes."""
+    return df.coalesce(task_slots(df.sparkSession))
 
 
 def fits_broadcast(keys: DataFrame) -> bool:
@@ -58,10 +73,8 @@ def broadcast_model(spark: SparkSession, model: Any, size: int) -> Broadcast:
 
 def collect_bounded(df: DataFrame, max_rows: int) -> pa.Table | None:
     """Fetch all of ``df`` if it has at most ``max_rows`` rows, and otherwise return None."""
-    rows = df.take(max_rows + 1)
-    if len(rows) > max_rows:
-        return None
-    return pa.Table.from_pylist([row.asDict() for row in rows], to_arrow_schema(df.schema))
+    table = df.limit(max_rows + 1).toArrow()
+    return table if table.num_rows <= max_rows else None
 
 
 @contextmanager

@@ -6,15 +6,12 @@ Hadoop ``FileSystem`` of the session. Nothing here deletes or renames.
 
 from __future__ import annotations
 
-import logging
 import re
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
 COMMIT_MARKER = "_SUCCESS"
 
 # The forms in which a failed Spark action or file system call reaches Python.
@@ -38,13 +35,9 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def is_committed(spark: SparkSession, location: str) -> bool:
-    """Tell whether a dataset was written to the end. A failed lookup counts as no."""
-    try:
-        fs, marker = _resolve(spark, child(location, COMMIT_MARKER))
-        return fs.exists(marker)
-    except SPARK_ERRORS as error:
-        log.warning("Could not check the commit marker of %s: %s", location, brief(error))
-        return False
+    """Tell whether a dataset was written to the end."""
+    fs, marker = _resolve(spark, child(location, COMMIT_MARKER))
+    return fs.exists(marker)
 
 
 def mark_committed(spark: SparkSession, location: str) -> None:

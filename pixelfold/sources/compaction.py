@@ -11,8 +11,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.operators.changes import CHANGE_SCHEMA, live_rows
-from pixelfold.runtime.sizing import default_settings
-from pixelfold.runtime.storage import SPARK_ERRORS, brief, is_committed
+from pixelfold.runtime.sizing import default_settings, fold_splits
+from pixelfold.runtime.storage import SPARK_ERRORS, brief
 from pixelfold.sources.tree import IMAGE_GLOB, label_from_path, scan_files
 from pixelfold.sources.versioned import VersionedTable
 
@@ -61,7 +61,7 @@ def load_or_compact(
     Only the marker is checked, so a copy may lag behind its tree; ``refresh`` forces a rebuild.
     The copy is only a cache: if it cannot be written, the run goes on from the tree.
     """
-    if not refresh and is_committed(spark, compacted):
+    if not refresh and _is_usable(spark, compacted):
         log.info("Reading the compacted copy %s", compacted)
         return LoadedImages(read_compacted(spark, compacted), "compacted")
     log.info("Compacting the image files of %s into %s", source, compacted)
@@ -70,5 +70,14 @@ def load_or_compact(
         compact_files(images, compacted)
     except SPARK_ERRORS as error:
         log.warning("No compacted copy was written to %s: %s", compacted, brief(error))
-        return LoadedImages(images, "source")
+        return LoadedImages(fold_splits(images), "source")
     return LoadedImages(read_compacted(spark, compacted), "source")
+
+
+def _is_usable(spark: SparkSession, compacted: str) -> bool:
+    """Look for a commit marker. A failed lookup counts as none, since the tree can stand in."""
+    try:
+        return image_table(spark, compacted).exists()
+    except SPARK_ERRORS as error:
+        log.warning("Could not check the commit marker of %s: %s", compacted, brief(error))
+        return False

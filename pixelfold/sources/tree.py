@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import IMAGE_SUFFIX, has_image_name, is_hidden, parent_folder
+from pixelfold.runtime.sizing import default_settings, task_slots
 from pixelfold.runtime.storage import escape_glob, qualified
 from pixelfold.sources.tables import ANY_FILE_AGE
 
@@ -22,9 +23,15 @@ def scan_files(
     Empty files and anything in or named like a hidden folder are skipped. Paths are full URIs,
     unless ``relative_to`` names a folder at or above ``source`` to cut off.
     """
-    files = spark.read.load(
-        escape_glob(source), "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True
-    )
+    # Block locations cost a lookup per file, and are worthless to a task that reads thousands.
+    listing_settings = {
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * task_slots(spark)),
+    }
+    with default_settings(spark, listing_settings):
+        files = spark.read.load(
+            escape_glob(source), "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True
+        )
     return _visible_files(files, source, relative_to)
 
 

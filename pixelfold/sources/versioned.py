@@ -51,9 +51,13 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """Return the current rows; none if the table does not exist yet."""
+        return self.read_with_files().drop("data_file")
+
+    def read_with_files(self) -> DataFrame:
+        """Like :meth:`read`, with the ``data_file`` of each row. A filter on it skips files."""
         snapshot, change_sets = self._current()
         if snapshot is None:
-            return empty_frame(self.spark, self.schema)
+            return empty_frame(self.spark, f"{self.schema}, data_file string")
         rows = self._scan(snapshot)
         if not change_sets:
             return rows
@@ -77,7 +81,7 @@ class VersionedTable:
         if changed_bytes > FOLD_SHARE * self._snapshot_bytes(snapshot):
             self.replace(self.read())
         elif len(change_sets) > MAX_CHANGE_SETS:
-            self._commit(self._latest(change_sets), "merged")
+            self._commit(self._latest(change_sets).drop("data_file"), "merged")
 
     def superseded(self) -> list[str]:
         """List the revision folders that new readers no longer open."""
@@ -115,14 +119,14 @@ class VersionedTable:
         return size
 
     def _scan(self, *folders: str) -> DataFrame:
-        return scan_parquet(self.spark, *folders, schema=self.schema)
+        rows = scan_parquet(self.spark, *folders, schema=self.schema)
+        return rows.withColumn("data_file", F.col("_metadata.file_path"))
 
     def _latest(self, change_sets: list[str]) -> DataFrame:
         changes = self._scan(*change_sets)
         if len(change_sets) == 1:
             return changes
-        changes = changes.withColumn("_file", F.col("_metadata.file_path"))
-        return top_per_group(changes, self.key, [F.desc("_file")], 1).drop("_file")
+        return top_per_group(changes, self.key, [F.desc("data_file")], 1)
 
     def _commit(self, rows: DataFrame, kind: str) -> str:
         earlier = self._revisions()

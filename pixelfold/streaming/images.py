@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pixelfold.functions.decoding import decoding_fault
-from pixelfold.functions.pixels import INPUT_SIZE
 from pixelfold.operators.changes import upload_changes, uploaded_images
-from pixelfold.operators.images import decode_images
-from pixelfold.operators.inference import BATCH_SIZE, batch_infer
+from pixelfold.operators.inference import BATCH_SIZE, embed_in_place
 from pixelfold.operators.quality import invalid_rates
 from pixelfold.operators.sampling import PER_LABEL, stratified_sample
 from pixelfold.plans.refresh import refresh_images
@@ -73,8 +71,8 @@ def embed_uploads(
     The shuffle that drops repeats also spreads the images evenly for the network.
     """
     images = uploaded_images(uploads).select("upload_id", "path", "label", "content")
-    decoded = decode_images(images.dropDuplicates(["upload_id"]))
-    return append_to(batch_infer(decoded, network, batch_size, INPUT_SIZE), output, checkpoint)
+    features = embed_in_place(images.dropDuplicates(["upload_id"]), network, batch_size)
+    return append_to(features, output, checkpoint)
 
 
 def monitor_invalid_rates(
