@@ -14,7 +14,7 @@ from pixelfold.operators.images import decode_images
 from pixelfold.operators.sampling import rebalance
 from pixelfold.runtime.shipping import ship_package
 from pixelfold.runtime.sizing import broadcast_model
-from pixelfold.sources.network import Network
+from pixelfold.sources.network import Forward, Network
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +39,10 @@ def batch_infer(
     if batch_size < 1:
         raise ValueError(f"The batch size must be positive, not {batch_size}")
     ship_package(images.sparkSession)
-    shared = broadcast_model(images.sparkSession, network, len(network.model))
+    model = broadcast_model(images.sparkSession, network.model, len(network.model))
+    loader = network.loader
 
-    def score(pictures: list[np.ndarray | None]) -> pa.Array:
+    def score(pictures: list[np.ndarray | None], forward: Forward | None) -> pa.Array:
         rows_by_shape = defaultdict(list)
         for row, planes in enumerate(pictures):
             if planes is not None:
@@ -51,14 +52,17 @@ def batch_infer(
             tensors = np.empty((len(rows), 3, *shape), np.float32)
             for row, tensor in zip(rows, tensors):
                 pixels.normalize(pixels.resize(pictures[row], shape, out=tensor), mean, std)
-            for row, output in zip(rows, shared.value.forward(tensors), strict=True):
+            for row, output in zip(rows, forward(tensors), strict=True):
                 features[row] = output.astype(np.float32, copy=False).ravel()
         return pa.array(features, pa.list_(pa.float32()))
 
     @F.arrow_udf("array<float>")
     def infer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        skipped = 0
-        for features in map(score, pixels.unpack_images(batches, batch_size)):
+        forward, skipped = None, 0
+        for pictures in pixels.unpack_images(batches, batch_size):
+            if forward is None and any(planes is not None for planes in pictures):
+                forward = loader(model.value)
+            features = score(pictures, forward)
             skipped += features.null_count
             yield features
         if skipped:

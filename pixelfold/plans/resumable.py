@@ -42,10 +42,7 @@ def embed_collection(
     A corrupt image is stored with null features and is not tried again. ``max_chunks`` ends a
     run early, to fit a time slot. The commit marker of ``output`` is written after the last chunk.
     """
-    table = image_table(spark, compacted)
-    if not table.exists():
-        raise FileNotFoundError(f"No committed compacted copy at {compacted}")
-    images = live_rows(table.read_with_files())
+    images = live_rows(image_table(spark, compacted).required().read_with_files())
     stored = read_embedded(spark, output)
     run_no = (stored.agg(F.max("run_no")).first()[0] or 0) + 1
     missing = images.select("path", "data_file").distinct().join(stored, "path", "left_anti")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import MISSING, dataclass, fields
+from dataclasses import MISSING, dataclass, field, fields
+from typing import Any
 
 from pixelfold.operators.inference import BATCH_SIZE
 from pixelfold.operators.pca import COMPONENTS
@@ -14,39 +15,27 @@ _INTEGERS = ("per_label", "k", "batch_size", "partitions")
 _SWITCH_WORDS = {"true": True, "yes": True, "1": True, "false": False, "no": False, "0": False}
 
 
+def _setting(description: str, default: Any = MISSING) -> Any:
+    return field(default=default, metadata={"help": description})
+
+
 @dataclass(frozen=True)
 class Settings:
-    """What one run reads, writes and keeps. Locations are URIs of any Hadoop file system.
-
-    Attributes:
-        source: Root of the folder tree of images.
-        compacted: The compacted copy, built on the first run and reused afterwards.
-        output: The table of scores, replaced on every run.
-        network: An ``.onnx`` file, or a Parquet table of convolution layers.
-        per_label: Images to keep of each label.
-        k: Components to keep; fewer are kept if the data supports fewer.
-        target_files: Most data files of the output; empty or ``auto`` for no limit.
-        batch_size: Images that the network scores at a time.
-        partitions: Tasks for inference; by default two per core.
-        glob: Pattern for the names of image files.
-        relative_to: Folder that stored paths are relative to; by default they are full URIs.
-        refresh: Whether to rebuild the compacted copy even if it is committed.
-        model: Where to save the fitted scaler and components, if anywhere.
-    """
+    """What one run reads, writes and keeps. Locations are URIs of any Hadoop file system."""
 
-    source: str
-    compacted: str
-    output: str
-    network: str
-    per_label: int = PER_LABEL
-    k: int = COMPONENTS
-    target_files: str | int | None = None
-    batch_size: int = BATCH_SIZE
-    partitions: int | None = None
-    glob: str = IMAGE_GLOB
-    relative_to: str | None = None
-    refresh: bool = False
-    model: str | None = None
+    source: str = _setting("root of the folder tree of images")
+    compacted: str = _setting("the compacted copy, built by the first run and reused afterwards")
+    output: str = _setting("the table of scores, replaced by every run")
+    network: str = _setting("an .onnx file, or a Parquet table of convolution layers")
+    per_label: int = _setting("images to keep of each label", PER_LABEL)
+    k: int = _setting("components to keep, if the data supports as many", COMPONENTS)
+    target_files: str | int | None = _setting("most data files of the output, or 'auto'", None)
+    batch_size: int = _setting("images that the network scores at a time", BATCH_SIZE)
+    partitions: int | None = _setting("tasks for inference; two per core if unset", None)
+    glob: str = _setting("pattern for the names of image files", IMAGE_GLOB)
+    relative_to: str | None = _setting("store paths relative to this folder, not as URIs", None)
+    refresh: bool = _setting("whether to rebuild the compacted copy even if committed", False)
+    model: str | None = _setting("where to save the fitted scaler and components", None)
 
     def __post_init__(self) -> None:
         for name in ("per_label", "batch_size", "partitions"):
@@ -58,9 +47,9 @@ class Settings:
     def from_text(cls, texts: Mapping[str, str | None]) -> Settings:
         """Read settings as a command line or a scheduler gives them; a blank one is unset."""
         given = {name: text for name, text in texts.items() if text and text.strip()}
-        if unknown := texts.keys() - {field.name for field in fields(cls)}:
+        if unknown := texts.keys() - {setting.name for setting in fields(cls)}:
             raise ValueError(f"Unknown settings: {', '.join(sorted(unknown))}")
-        required = {field.name for field in fields(cls) if field.default is MISSING}
+        required = {setting.name for setting in fields(cls) if setting.default is MISSING}
         if missing := required - given.keys():
             raise ValueError(f"Missing settings: {', '.join(sorted(missing))}")
         return cls(**{name: _parse(name, text) for name, text in given.items()})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.operators import listings, profiles, quality
 from pixelfold.plans import reduction
-from pixelfold.queries.sql_fragments import COMPONENTS, IS_ZERO, POINTS, SUM_ABS
+from pixelfold.queries.sql_fragments import COMPONENTS, IS_ZERO, POINTS, SCORE_LIST, SUM_ABS
 from pixelfold.runtime.frames import small_frame
 from pixelfold.runtime.scratch import scratch_location
 from pixelfold.sources import export
@@ -55,12 +55,14 @@ def nan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.nan_report(_scores(spark, data_dir))
 
 
-NAN_REPORT_SQL = """
-SELECT *, sum(nan_count) OVER ()::BIGINT AS total_nans
-FROM (
-    UNPIVOT (SELECT count(if(isnan(COLUMNS('^pca_')), 1, NULL)) FROM image_scores)
-    ON COLUMNS(*) INTO NAME column_name VALUE nan_count
-)
+# Going through a list keeps DuckDB from judging by Parquet statistics, which leave NaNs out.
+NAN_REPORT_SQL = f"""
+SELECT column_name, count(*) FILTER (isnan(x)) AS nan_count,
+    sum(nan_count) OVER ()::BIGINT AS total_nans
+FROM (SELECT unnest({COMPONENTS}) AS column_name)
+LEFT JOIN (SELECT unnest({COMPONENTS}) AS column_name, unnest({SCORE_LIST}) AS x FROM image_scores)
+    USING (column_name)
+GROUP BY column_name
 """
 
 

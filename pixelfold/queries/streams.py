@@ -22,7 +22,7 @@ def stream_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact image files as they land; give the stored images and bytes per label."""
     output, checkpoint = _locations(spark)
     files = stream_table(spark, data_dir, "image_files")
-    catch_up(images.compact_arrivals(files, output, checkpoint))
+    catch_up(spark, images.compact_arrivals(files, output, checkpoint))
     by_label = scan_parquet(spark, output, schema=SCHEMAS["packed_images"]).groupBy("label")
     return by_label.agg(
         F.count("*").alias("images"), F.sum(F.octet_length("content")).alias("total_bytes")
@@ -39,7 +39,7 @@ def stream_apply_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current images from late, repeated and out-of-order notices."""
     output, checkpoint = _locations(spark)
     table, uploads = image_table(spark, output), stream_table(spark, data_dir, "image_uploads")
-    catch_up(images.apply_uploads(uploads, table, checkpoint))
+    catch_up(spark, images.apply_uploads(uploads, table, checkpoint))
     return live_rows(table.read()).select(
         "path",
         "label",
@@ -62,7 +62,7 @@ def stream_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _locations(spark)
     table = images.sample_table(spark, output)
     arrivals = stream_table(spark, data_dir, "packed_images")
-    catch_up(images.maintain_sample(arrivals, table, checkpoint))
+    catch_up(spark, images.maintain_sample(arrivals, table, checkpoint))
     return table.read()
 
 
@@ -76,7 +76,8 @@ def stream_embed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed each uploaded image as it arrives; give the norm of every stored vector."""
     output, checkpoint = _locations(spark)
     uploads = stream_table(spark, data_dir, "image_uploads")
-    catch_up(images.embed_uploads(uploads, read_network(spark, data_dir), output, checkpoint))
+    network = read_network(spark, data_dir)
+    catch_up(spark, images.embed_uploads(uploads, network, output, checkpoint))
     stored = scan_parquet(spark, output, schema=images.UPLOAD_FEATURES_SCHEMA)
     return stored.select("upload_id", "path", "label", l2_norm("features").alias("feature_norm"))
 
@@ -86,7 +87,7 @@ def stream_invalid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _locations(spark)
     table = images.invalid_rate_table(spark, output)
     uploads = stream_table(spark, data_dir, "image_uploads")
-    catch_up(images.monitor_invalid_rates(uploads, table, checkpoint))
+    catch_up(spark, images.monitor_invalid_rates(uploads, table, checkpoint))
     return table.read()
 
 
@@ -95,7 +96,7 @@ def stream_fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _locations(spark)
     table = features.scaler_table(spark, output)
     arrivals = stream_table(spark, data_dir, "image_features")
-    catch_up(features.maintain_scaler(arrivals, table, checkpoint))
+    catch_up(spark, features.maintain_scaler(arrivals, table, checkpoint))
     return table.read()
 
 
@@ -110,7 +111,7 @@ def stream_refit_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _locations(spark)
     table = features.model_table(spark, output)
     arrivals = stream_table(spark, data_dir, "image_features")
-    catch_up(features.maintain_pca(arrivals, table, checkpoint))
+    catch_up(spark, features.maintain_pca(arrivals, table, checkpoint))
     return explained_variance(spark, features.current_pca(table)).drop("cumulative")
 
 
@@ -120,7 +121,7 @@ def stream_project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     training, _ = split_held_out(read_table(spark, data_dir, "image_features"))
     _, arrivals = split_held_out(stream_table(spark, data_dir, "image_features"))
     model = fit_pca(training)
-    catch_up(features.project_arrivals(arrivals, model, output, checkpoint))
+    catch_up(spark, features.project_arrivals(arrivals, model, output, checkpoint))
     return gather_components(scan_parquet(spark, output, schema=score_schema(model.k)))
 
 
@@ -129,7 +130,7 @@ def stream_audit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _locations(spark)
     table = features.audit_table(spark, output)
     arrivals = stream_table(spark, data_dir, "image_scores")
-    catch_up(features.monitor_scores(arrivals, table, checkpoint))
+    catch_up(spark, features.monitor_scores(arrivals, table, checkpoint))
     return table.read()
 
 

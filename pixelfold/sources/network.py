@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 from pyspark import TaskContext
@@ -21,8 +21,12 @@ MAX_LAYERS = 1024
 Forward = Callable[[np.ndarray], np.ndarray]
 
 
+@lru_cache(maxsize=1)
 def onnx_forward(model: bytes) -> Forward:
-    """Start ONNX Runtime on the cores and the GPU, if any, that Spark gave the running task."""
+    """Start ONNX Runtime on the cores and the GPU, if any, that Spark gave the running task.
+
+    Python workers outlive their tasks, so the cache makes that happen once per worker.
+    """
     import onnxruntime
 
     task = TaskContext.get()
@@ -45,20 +49,13 @@ def choose_providers(available: list[str], gpu_address: str | None) -> list:
 class Network:
     """A serialized network and the function that makes it runnable inside a worker.
 
-    The default loader takes an ONNX model. Pass another to use any other framework.
+    The default loader takes an ONNX model. Pass another to use any other framework; it is called
+    at most once per task.
     """
 
     model: bytes = field(repr=False)
     loader: Callable[[bytes], Forward] = onnx_forward
 
-    @cached_property
-    def forward(self) -> Forward:
-        """The loaded network. A worker keeps its broadcast copy, so it loads once for all tasks."""
-        return self.loader(self.model)
-
-    def __reduce__(self):
-        return Network, (self.model, self.loader)
-
 
 def network_from_layers(layers: DataFrame) -> Network:
     """Assemble a network from a table with one convolution layer per row."""

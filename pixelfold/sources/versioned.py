@@ -49,6 +49,12 @@ class VersionedTable:
         """Tell whether anything has been committed."""
         return self._current()[0] is not None
 
+    def required(self) -> VersionedTable:
+        """Return this table, for jobs to which a missing one is an error and not an empty input."""
+        if not self.exists():
+            raise FileNotFoundError(f"No committed table at {self.location}")
+        return self
+
     def read(self) -> DataFrame:
         """Return the current rows; none if the table does not exist yet."""
         return self.read_with_files().drop("data_file")

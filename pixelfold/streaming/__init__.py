@@ -1,6 +1,6 @@
 """Continuous versions of the batch jobs.
 
-Each function returns a configured ``DataStreamWriter``: give it a trigger and start it, or pass it
-to :func:`pixelfold.streaming.sinks.catch_up`. Restarted on the same checkpoint folder, a stream
-loses nothing and counts nothing twice.
+Each function returns a configured ``DataStreamWriter``, to be run by ``start`` or ``catch_up`` of
+:mod:`pixelfold.streaming.sinks`. Restarted on the same checkpoint folder, a stream loses nothing
+and counts nothing twice.
 """

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pixelfold.runtime.sizing import default_settings
 from pixelfold.sources.versioned import VersionedTable
 
+# State that grows with the stream, such as the ids already seen, belongs on disk and not on the
+# heap. Spark fixes the choice in a stream's checkpoint when it first starts.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_to(stream: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
     """Append to a Parquet dataset, whose log hides the files of unfinished batches from Spark."""
@@ -29,9 +39,15 @@ def upsert_totals(totals: DataFrame, table: VersionedTable, checkpoint: str) ->
     return writer.outputMode("update")
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream, with its state in RocksDB unless the session names another store."""
+    with default_settings(spark, _STATE_SETTINGS):
+        return writer.start()
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process all input that has arrived so far, then stop."""
-    query = writer.trigger(availableNow=True).start()
+    query = start(spark, writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:
