@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 from pixelfold.functions.centres import settle
 from pixelfold.functions.distances import closest, squared_distance_matrix, squared_distances
 from pixelfold.functions.matrices import to_matrix
+from pixelfold.runtime.bounded import broadcast_model
 from pixelfold.runtime.frames import empty_frame, small_frame
 from pixelfold.runtime.shipping import ship_package
-from pixelfold.runtime.sizing import broadcast_model
 
 MAX_CELLS = 8192
 

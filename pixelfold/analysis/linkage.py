@@ -10,15 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelfold.analysis import cells
 from pixelfold.functions.distances import pairs_within
 from pixelfold.functions.matrices import to_matrix
 from pixelfold.functions.vectors import vector_digest
-from pixelfold.operators import cells
-from pixelfold.operators.skew import salted_lookup, top_per_group
 from pixelfold.runtime.frames import cached
+from pixelfold.runtime.partitioning import spread
 from pixelfold.runtime.scratch import checkpoint
 from pixelfold.runtime.shipping import ship_package
-from pixelfold.runtime.sizing import spread
+from pixelfold.runtime.skew import salted_lookup, top_per_group
 
 # A link leads from a path to a lower path of the same cluster.
 LINK_SCHEMA = "path string, root string"

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from pixelfold.operators.changes import upload_changes
 from pixelfold.operators.inference import BATCH_SIZE
+from pixelfold.operators.pca import PCAModel
 from pixelfold.plans.image_pca import run_image_pca
 from pixelfold.plans.reduction import audit_export, score_table
 from pixelfold.plans.refresh import refresh_images
@@ -19,7 +20,6 @@ from pixelfold.plans.resumable import FILES_PER_CHUNK, embed_collection
 from pixelfold.plans.settings import Settings
 from pixelfold.sources.compaction import image_table
 from pixelfold.sources.export import write_features
-from pixelfold.sources.models import load_pca
 from pixelfold.sources.network import load_network
 from pixelfold.sources.tables import SCHEMAS, scan_parquet
 
@@ -66,7 +66,7 @@ def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
 def _project(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the scores of a feature table under a saved model."""
     features = scan_parquet(spark, options.features, schema=SCHEMAS["image_features"])
-    scores = score_table(features, load_pca(spark, options.model))
+    scores = score_table(features, PCAModel.load(spark, options.model))
     write_features(scores, options.output, options.target_files)
 
 

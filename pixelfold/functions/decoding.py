@@ -16,6 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.pixels import RGB_IMAGE_TYPE
+from pixelfold.runtime import jvm
 from pixelfold.runtime.shipping import store_archive
 
 # SQL name, implementing class and result type of each function.
@@ -45,25 +46,10 @@ def register_decoder(spark: SparkSession) -> None:
     with _lock:
         if spark.catalog.functionExists("pixelfold_fault"):
             return
-        context, jvm = spark.sparkContext, spark._jvm
+        context = spark.sparkContext
         if context not in _jars:
-            _jars[context] = _build_jar(spark)
+            source = resources.files(__package__).joinpath("ImageDecoder.java").read_text("utf-8")
+            _jars[context] = store_archive(spark, jvm.compile_java(spark, source), ".jar")
         spark.sql(f'ADD JAR "{_jars[context]}"')
-        loader = spark._jsparkSession.sharedState().jarClassLoader()
         for name, java_class, result_type in _FUNCTIONS:
-            # registerJavaFunction looks for generic signatures, which Janino does not write.
-            spark._jsparkSession.udf().register(
-                name,
-                loader.loadClass(java_class).newInstance(),
-                jvm.org.apache.spark.sql.types.DataType.fromDDL(result_type),
-            )
-
-
-def _build_jar(spark: SparkSession) -> str:
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("ImageDecoder.java").read_text("utf-8"))
-    classes = {
-        name.replace(".", "/") + ".class": bytes(code)
-        for name, code in compiler.getBytecodes().items()
-    }
-    return store_archive(spark, classes, ".jar")
+            jvm.register_java_udf(spark, name, java_class, result_type)

@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames or fitted models."""
+"""The steps from images to component scores, and the reports on each, over DataFrames."""

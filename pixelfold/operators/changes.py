@@ -1,8 +1,9 @@
 """Work out the current state of a collection from a file listing and change notices.
 
-Both become *changes*: rows of ``CHANGE_SCHEMA``. Per path the latest ``changed_at`` wins; a tie
-goes to a notice over the listing, and then to the higher ``upload_id``. A removal stays on record
-as a ``deleted`` row, so that an older upload which arrives late cannot bring the path back.
+Both become *changes*: rows of ``path, label, content, changed_at, upload_id, deleted``. Per path
+the latest ``changed_at`` wins; a tie goes to a notice over the listing, and then to the higher
+``upload_id``. A removal stays on record as a ``deleted`` row, so that an older upload which arrives
+late cannot bring the path back.
 """
 
 from __future__ import annotations
@@ -14,13 +15,9 @@ from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import has_bytes, has_image_name, parent_folder
 from pixelfold.operators.sampling import PER_LABEL
-from pixelfold.operators.skew import top_per_group
-from pixelfold.runtime.sizing import fits_broadcast, is_tiny
-
-CHANGE_SCHEMA = (
-    "path string, label string, content binary,"
-    " changed_at timestamp, upload_id bigint, deleted boolean"
-)
+from pixelfold.runtime.bounded import fits_broadcast
+from pixelfold.runtime.partitioning import is_tiny
+from pixelfold.runtime.skew import top_per_group
 
 # Compared in this order, with null lowest, these tell which of two changes is the later.
 _VERSION = ("changed_at", "upload_id")
@@ -42,11 +39,6 @@ def uploaded_images(uploads: DataFrame) -> DataFrame:
     return uploads.where(_puts_bytes() & has_image_name()).withColumn("label", parent_folder())
 
 
-def live_rows(rows: DataFrame) -> DataFrame:
-    """Leave out the records of removed paths."""
-    return rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
-
-
 def latest_per_path(changes: DataFrame) -> DataFrame:
     """Keep each path's winning change; repeats and arrival order make no difference."""
     return top_per_group(changes, ["path"], [F.desc(name) for name in _VERSION], 1)

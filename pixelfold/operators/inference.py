@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pixelfold.functions import pixels
 from pixelfold.operators.images import decode_images
 from pixelfold.operators.sampling import rebalance
+from pixelfold.runtime.bounded import broadcast_model
 from pixelfold.runtime.shipping import ship_package
-from pixelfold.runtime.sizing import broadcast_model
 from pixelfold.sources.network import Forward, Network
 
 log = logging.getLogger(__name__)

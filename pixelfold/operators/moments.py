@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from pixelfold.functions.matrices import to_matrix
-from pixelfold.operators.partials import aggregate_batches
 from pixelfold.operators.scaling import Scaler
+from pixelfold.runtime.partials import aggregate_batches
 
 
 @dataclass(frozen=True)

@@ -8,21 +8,24 @@ import logging
 import operator
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.matrices import to_matrix, to_vectors
 from pixelfold.operators.features import valid_vectors
 from pixelfold.operators.moments import Moments, compute_moments
-from pixelfold.operators.partials import aggregate_batches
 from pixelfold.operators.scaling import NotEnoughData, Scaler, fit_scaler
+from pixelfold.runtime.bounded import broadcast_model
 from pixelfold.runtime.frames import cached
+from pixelfold.runtime.partials import aggregate_batches
+from pixelfold.runtime.partitioning import spread
 from pixelfold.runtime.shipping import ship_package
-from pixelfold.runtime.sizing import broadcast_model, spread
 from pixelfold.runtime.storage import SPARK_ERRORS, brief
+from pixelfold.sources.models import load_matrices, save_matrices
 from pixelfold.sources.tables import FEATURE_DIM
 
 log = logging.getLogger(__name__)
@@ -58,6 +61,25 @@ class PCAModel:
         """Each component's share of all variance; every dimension that varies contributes 1."""
         return self.variances / np.count_nonzero(self.scaler.std)
 
+    def to_matrices(self) -> dict[str, np.ndarray | float]:
+        """Take the model apart into named matrices, to store alone or within a larger model."""
+        return vars(self.scaler) | {"components": self.components, "variances": self.variances}
+
+    @classmethod
+    def from_matrices(cls, parts: dict[str, np.ndarray]) -> Self:
+        """Rebuild a model from its matrices as they are read from storage."""
+        scaler = Scaler(int(parts["row_count"].item()), parts["mean"][0], parts["std"][0])
+        return cls(scaler, parts["components"], parts["variances"][0])
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store scaler and components, so that later images are projected into the same space."""
+        save_matrices(spark, location, **self.to_matrices())
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """Load what :meth:`save` wrote."""
+        return cls.from_matrices(load_matrices(spark, location))
+
 
 def effective_k(k: int, dim: int, row_count: int) -> int:
     """Clamp a requested width to what the data can support, and to at least 1."""

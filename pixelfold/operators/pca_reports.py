@@ -13,12 +13,12 @@ from pixelfold.functions.matrices import to_matrix, to_vectors
 from pixelfold.functions.vectors import is_valid_vector
 from pixelfold.operators.features import valid_vectors
 from pixelfold.operators.moments import Moments, compute_moments, moments_bytes
-from pixelfold.operators.partials import aggregate_batches
 from pixelfold.operators.pca import COMPONENTS, PCAModel, pca_from_moments, require_variation
 from pixelfold.operators.sampling import stratified_sample
+from pixelfold.runtime.bounded import broadcast_model
 from pixelfold.runtime.frames import small_frame
+from pixelfold.runtime.partials import aggregate_batches
 from pixelfold.runtime.shipping import ship_package
-from pixelfold.runtime.sizing import broadcast_model
 from pixelfold.sources.tables import FEATURE_DIM
 
 

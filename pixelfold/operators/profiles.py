@@ -15,7 +15,7 @@ from pixelfold.operators.features import score_points
 from pixelfold.operators.moments import Moments, compute_moments
 from pixelfold.operators.sampling import PER_LABEL, stratified_sample
 from pixelfold.runtime.frames import small_frame
-from pixelfold.runtime.sizing import fold_splits
+from pixelfold.runtime.partitioning import fold_splits
 from pixelfold.sources.tree import is_image_file, label_from_path, labelled_images
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.

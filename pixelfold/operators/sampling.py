@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold.operators.skew import top_per_group
+from pixelfold.runtime.bounded import broadcast_if_small, fits_broadcast
+from pixelfold.runtime.partitioning import is_tiny
 from pixelfold.runtime.scratch import checkpoint
-from pixelfold.runtime.sizing import broadcast_if_small, fits_broadcast, is_tiny, task_slots
+from pixelfold.runtime.session import task_slots
+from pixelfold.runtime.skew import top_per_group
 
 PER_LABEL = 45
 

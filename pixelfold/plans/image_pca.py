@@ -18,7 +18,6 @@ from pixelfold.plans.settings import Settings
 from pixelfold.runtime.frames import cached, side_by_side, small_frame
 from pixelfold.sources.compaction import load_or_compact
 from pixelfold.sources.export import write_features
-from pixelfold.sources.models import save_pca
 from pixelfold.sources.network import load_network
 from pixelfold.sources.tables import scan_parquet
 
@@ -92,7 +91,7 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
         model = fit_pca(features, settings.k, dim)
         write_features(score_table(features, model), settings.output, settings.target_files)
     if settings.model is not None:
-        save_pca(spark, model, settings.model)
+        model.save(spark, settings.model)
     _log_variance(model)
     audit, preview = _inspect_output(spark, settings.output)
     return RunReport(route, census, invalid, worst, model, audit, preview)

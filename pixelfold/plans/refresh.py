@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators.changes import listing_changes, live_rows, newer_than_stored
+from pixelfold.operators.changes import listing_changes, newer_than_stored
 from pixelfold.operators.inference import BATCH_SIZE, embed_images
 from pixelfold.runtime.scratch import checkpoint
-from pixelfold.runtime.sizing import default_settings
+from pixelfold.runtime.session import default_settings
 from pixelfold.sources.compaction import SMALL_FILE_SETTINGS
 from pixelfold.sources.network import Network
-from pixelfold.sources.versioned import VersionedTable
+from pixelfold.sources.versioned import VersionedTable, live_rows
 
 FEATURE_TABLE_SCHEMA = (
     "path string, label string, features array<float>, content_sha256 string,"

@@ -12,14 +12,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators.changes import live_rows
 from pixelfold.operators.inference import BATCH_SIZE, embed_in_place
 from pixelfold.runtime import storage
 from pixelfold.runtime.frames import empty_frame
-from pixelfold.runtime.sizing import default_settings
+from pixelfold.runtime.session import default_settings
 from pixelfold.sources.compaction import IMAGE_COLUMNS, image_table
 from pixelfold.sources.network import Network
 from pixelfold.sources.tables import scan_parquet
+from pixelfold.sources.versioned import live_rows
 
 log = logging.getLogger(__name__)
 

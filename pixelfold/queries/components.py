@@ -9,7 +9,6 @@ from pixelfold.operators.sampling import flag_sampled, stratified_sample
 from pixelfold.plans import reduction
 from pixelfold.queries.sql_fragments import VALID_FEATURES
 from pixelfold.runtime.scratch import scratch_location
-from pixelfold.sources.models import load_pca, save_pca
 from pixelfold.sources.tables import read_table, scan_parquet
 
 
@@ -67,8 +66,8 @@ def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the balanced sample, save the model, and project every row with it as loaded."""
     features, location = _features(spark, data_dir), scratch_location(spark, "model")
-    save_pca(spark, pca.fit_pca(stratified_sample(features)), location)
-    projected = pca.project_pca(flag_sampled(features), load_pca(spark, location))
+    pca.fit_pca(stratified_sample(features)).save(spark, location)
+    projected = pca.project_pca(flag_sampled(features), pca.PCAModel.load(spark, location))
     return projected.select("path", "label", "in_sample", "scores")
 
 

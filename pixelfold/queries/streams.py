@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.analysis.classification import split_held_out
 from pixelfold.functions.vectors import l2_norm
-from pixelfold.operators.changes import live_rows
-from pixelfold.operators.classification import split_held_out
 from pixelfold.operators.features import gather_components
 from pixelfold.operators.pca import fit_pca
 from pixelfold.operators.pca_reports import explained_variance
@@ -14,6 +13,7 @@ from pixelfold.runtime.scratch import scratch_location
 from pixelfold.sources.compaction import image_table
 from pixelfold.sources.network import read_network
 from pixelfold.sources.tables import SCHEMAS, read_table, scan_parquet, score_schema, stream_table
+from pixelfold.sources.versioned import live_rows
 from pixelfold.streaming import features, images
 from pixelfold.streaming.sinks import catch_up
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.vectors import l2_norm
-from pixelfold.operators.changes import live_rows, staleness, upload_changes
+from pixelfold.operators.changes import staleness, upload_changes
 from pixelfold.plans import refresh
 from pixelfold.queries.sql_fragments import IMAGE_NAME, LABEL
 from pixelfold.runtime.scratch import scratch_location
 from pixelfold.sources.compaction import image_table
 from pixelfold.sources.network import read_network
 from pixelfold.sources.tables import read_table
+from pixelfold.sources.versioned import live_rows
 
 
 def refresh_compacted(spark: SparkSession, data_dir: str) -> DataFrame:

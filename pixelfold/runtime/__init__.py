@@ -1 +1 @@
-"""What every job needs from its Spark session: storage, scratch space, sizing and code shipping."""
+"""Spark helpers that know nothing of images: storage, scratch space, partitioning and hot keys."""

@@ -11,8 +11,9 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pixelfold.runtime.partitioning import fold_splits
+from pixelfold.runtime.session import task_slots
 from pixelfold.runtime.shipping import ship_package
-from pixelfold.runtime.sizing import fold_splits, task_slots
 
 Summary = TypeVar("Summary")
 

@@ -6,12 +6,12 @@ lazily, so the library never clears it; give the folder an expiry rule.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelfold.runtime.session import is_single_machine
 from pixelfold.runtime.storage import child, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pixelfold-")
     if context.getCheckpointDir() is None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelfold.runtime.sizing import task_slots
+from pixelfold.runtime.session import task_slots
 
 
 def top_per_group(

@@ -12,6 +12,8 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from pixelfold.runtime.jvm import hadoop_path
+
 COMMIT_MARKER = "_SUCCESS"
 
 # The forms in which a failed Spark action or file system call reaches Python.
@@ -30,13 +32,13 @@ def escape_glob(location: str) -> str:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """Return ``location`` as Spark reports it: absolute, and with its scheme."""
-    fs, path = _resolve(spark, location)
+    fs, path = hadoop_path(spark, location)
     return fs.makeQualified(path).toString()
 
 
 def is_committed(spark: SparkSession, location: str) -> bool:
     """Tell whether a dataset was written to the end."""
-    fs, marker = _resolve(spark, child(location, COMMIT_MARKER))
+    fs, marker = hadoop_path(spark, child(location, COMMIT_MARKER))
     return fs.exists(marker)
 
 
@@ -47,7 +49,7 @@ def mark_committed(spark: SparkSession, location: str) -> None:
 
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """List the names directly inside a folder, sorted; a missing folder is empty."""
-    fs, path = _resolve(spark, location)
+    fs, path = hadoop_path(spark, location)
     if not fs.exists(path):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(path))
@@ -55,13 +57,13 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
 
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """Return the size of a file, or of everything below a folder."""
-    fs, path = _resolve(spark, location)
+    fs, path = hadoop_path(spark, location)
     return fs.getContentSummary(path).getLength()
 
 
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """Read one small file whole."""
-    fs, path = _resolve(spark, location)
+    fs, path = hadoop_path(spark, location)
     stream = fs.open(path)
     try:
         return bytes(stream.readAllBytes())
@@ -71,7 +73,7 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small file, creating its folders."""
-    fs, path = _resolve(spark, location)
+    fs, path = hadoop_path(spark, location)
     stream = fs.create(path)
     try:
         stream.write(content)
@@ -82,8 +84,3 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
 def brief(error: Exception) -> str:
     """Return the message of a Spark error without its JVM stack trace."""
     return " ".join(str(error).split("\n\tat ")[0].split())
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

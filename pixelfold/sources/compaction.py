@@ -10,16 +10,22 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelfold.operators.changes import CHANGE_SCHEMA, live_rows
-from pixelfold.runtime.sizing import default_settings, fold_splits
+from pixelfold.runtime.partitioning import fold_splits
+from pixelfold.runtime.session import default_settings
 from pixelfold.runtime.storage import SPARK_ERRORS, brief
 from pixelfold.sources.tree import IMAGE_GLOB, label_from_path, scan_files
-from pixelfold.sources.versioned import VersionedTable
+from pixelfold.sources.versioned import VersionedTable, live_rows
 
 log = logging.getLogger(__name__)
 
 IMAGE_COLUMNS = ("path", "label", "content")
 
+# The last three columns are null until changes are merged into a copy.
+_TABLE_SCHEMA = (
+    "path string, label string, content binary,"
+    " changed_at timestamp, upload_id bigint, deleted boolean"
+)
+
 # Spark books every file as at least 4 MB, which would put 32 images in each task and so in each
 # output file. A realistic cost packs full-sized files without shuffling any image.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
@@ -34,7 +40,7 @@ class LoadedImages(NamedTuple):
 
 def image_table(spark: SparkSession, location: str) -> VersionedTable:
     """Open a compacted copy for reading or for merging changes into it."""
-    return VersionedTable(spark, location, CHANGE_SCHEMA, ["path"])
+    return VersionedTable(spark, location, _TABLE_SCHEMA, ["path"])
 
 
 def read_compacted(spark: SparkSession, compacted: str) -> DataFrame:

@@ -8,8 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.functions.matrices import to_matrix, to_vectors
-from pixelfold.operators.pca import PCAModel
-from pixelfold.operators.scaling import Scaler
 from pixelfold.runtime.frames import small_frame
 from pixelfold.runtime.storage import is_committed
 from pixelfold.sources.tables import scan_parquet
@@ -38,29 +36,13 @@ def read_matrices(stored: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
+def save_matrices(spark: SparkSession, location: str, **matrices: np.ndarray | float) -> None:
+    """Overwrite ``location`` with the named matrices."""
+    matrices_frame(spark, **matrices).write.mode("overwrite").parquet(location)
+
+
 def load_matrices(spark: SparkSession, location: str) -> dict[str, np.ndarray]:
     """Read the matrices of a saved model, refusing one whose write did not finish."""
     if not is_committed(spark, location):
         raise FileNotFoundError(f"No complete model at {location}")
     return read_matrices(scan_parquet(spark, location, schema=MATRICES_SCHEMA))
-
-
-def pca_matrices(model: PCAModel) -> dict[str, np.ndarray | float]:
-    """Take a reduction apart into named matrices."""
-    return vars(model.scaler) | {"components": model.components, "variances": model.variances}
-
-
-def pca_from_matrices(parts: dict[str, np.ndarray]) -> PCAModel:
-    """Undo :func:`pca_matrices`."""
-    scaler = Scaler(int(parts["row_count"].item()), parts["mean"][0], parts["std"][0])
-    return PCAModel(scaler, parts["components"], parts["variances"][0])
-
-
-def save_pca(spark: SparkSession, model: PCAModel, location: str) -> None:
-    """Save scaler and components, so that later images are projected into the same space."""
-    matrices_frame(spark, **pca_matrices(model)).write.mode("overwrite").parquet(location)
-
-
-def load_pca(spark: SparkSession, location: str) -> PCAModel:
-    """Load what :func:`save_pca` wrote."""
-    return pca_from_matrices(load_matrices(spark, location))

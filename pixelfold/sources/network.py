@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.runtime import storage
-from pixelfold.runtime.sizing import MAX_MODEL_BYTES, collect_bounded
+from pixelfold.runtime.bounded import MAX_MODEL_BYTES, collect_bounded
 from pixelfold.sources.onnx_graph import convolution_model
 from pixelfold.sources.tables import SCHEMAS, read_table, scan_parquet
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import IMAGE_SUFFIX, has_image_name, is_hidden, parent_folder
-from pixelfold.runtime.sizing import default_settings, task_slots
+from pixelfold.runtime.session import default_settings, task_slots
 from pixelfold.runtime.storage import escape_glob, qualified
 from pixelfold.sources.tables import ANY_FILE_AGE
 

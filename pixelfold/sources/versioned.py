@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators.skew import top_per_group
 from pixelfold.runtime import storage
+from pixelfold.runtime.bounded import broadcast_if_small
 from pixelfold.runtime.frames import empty_frame
-from pixelfold.runtime.sizing import broadcast_if_small
+from pixelfold.runtime.skew import top_per_group
 from pixelfold.sources.tables import scan_parquet
 
 # Readers open at most this many sets of changes; more are merged into one.
@@ -140,3 +140,8 @@ class VersionedTable:
         folder = storage.child(self._folder, f"{last + 1:010d}-{kind}")
         rows.write.parquet(folder)
         return folder
+
+
+def live_rows(rows: DataFrame) -> DataFrame:
+    """Leave out the rows that only record, in a ``deleted`` column, that their key was removed."""
+    return rows.where(~F.col("deleted").eqNullSafe(True)).drop("deleted")

@@ -70,7 +70,7 @@ def maintain_pca(
             moments += earlier
         parts = vars(moments) | {"batch_id": batch_id}
         try:
-            parts |= models.pca_matrices(pca_from_moments(moments, k))
+            parts |= pca_from_moments(moments, k).to_matrices()
         except NotEnoughData as reason:
             log.info("No model yet: %s", reason)
         table.replace(models.matrices_frame(table.spark, **parts))
@@ -84,7 +84,7 @@ def current_pca(table: VersionedTable) -> PCAModel:
     parts = models.read_matrices(stored.where(stored.name != "scatter"))
     if "components" not in parts:
         raise NotEnoughData("The stream has not yet delivered two valid rows that differ")
-    return models.pca_from_matrices(parts)
+    return PCAModel.from_matrices(parts)
 
 
 def project_arrivals(

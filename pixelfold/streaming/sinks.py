@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pixelfold.runtime.sizing import default_settings
+from pixelfold.runtime.session import default_settings
 from pixelfold.sources.versioned import VersionedTable
 
 # State that grows with the stream, such as the ids already seen, belongs on disk and not on the

@@ -5,13 +5,13 @@ import pytest
 from pyspark.ml.feature import PCA, StandardScaler
 
 from pixelfold.functions.matrices import to_vectors
-from pixelfold.operators import partials, pca
+from pixelfold.operators import pca
 from pixelfold.operators.features import split_valid, to_vector, widen_vector
 from pixelfold.operators.moments import compute_moments
 from pixelfold.operators.scaling import NotEnoughData, fit_scaler, scale_features
 from pixelfold.queries import components
+from pixelfold.runtime import partials
 from pixelfold.runtime.frames import small_frame
-from pixelfold.sources.models import load_pca, save_pca
 from pixelfold.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.brute_force import matrix
@@ -105,13 +105,13 @@ def test_a_failed_fit_is_retried_narrower_and_at_last_raised(spark, monkeypatch)
 
 def test_a_model_survives_storage_exactly(spark, tmp_path):
     model = pca.fit_pca(frame(spark, np.random.default_rng(3).normal(size=(30, 12))), 11, dim=12)
-    save_pca(spark, model, str(tmp_path))
-    loaded = load_pca(spark, str(tmp_path))
+    model.save(spark, str(tmp_path))
+    loaded = pca.PCAModel.load(spark, str(tmp_path))
     np.testing.assert_equal(vars(loaded.scaler), vars(model.scaler))
     np.testing.assert_equal([loaded.components, loaded.variances], [model.components, model.variances])
     (tmp_path / "_SUCCESS").unlink()
     with pytest.raises(FileNotFoundError):
-        load_pca(spark, str(tmp_path))
+        pca.PCAModel.load(spark, str(tmp_path))
 
 
 def test_faulty_rows_are_set_aside_with_their_status(spark, odd_dir):

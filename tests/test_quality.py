@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pixelfold.operators import profiles, quality
 from pixelfold.plans.reduction import audit_export

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixelfold.operators.sampling import dataset_summary, random_rows, stratified_sample
-from pixelfold.operators.skew import salted_lookup, top_per_group
 from pixelfold.queries import collection
-from pixelfold.runtime import sizing
+from pixelfold.runtime import bounded
+from pixelfold.runtime.session import default_settings, task_slots
+from pixelfold.runtime.skew import salted_lookup, top_per_group
 from pixelfold.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows, physical_plan, tuples
@@ -24,7 +25,7 @@ def images(spark, odd_dir):
 def test_every_route_takes_the_first_paths(
     images, odd_dir, at_scale, monkeypatch, per_label, broadcast_bytes
 ):
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", broadcast_bytes)
     expected = brute_force.sample(brute_force.rows_of(odd_dir, "packed_images"), per_label)
     assert_rows(stratified_sample(images, per_label), [tuple(row.values()) for row in expected])
 
@@ -54,7 +55,7 @@ def test_a_large_top_is_ranked_in_pieces_first(spark):
 def test_a_hot_key_is_looked_up_in_many_tasks(spark, at_scale):
     rows = spark.range(3000).withColumn("key", F.greatest(F.col("id") - 2990, F.lit(0)))
     lookup = spark.range(5).selectExpr("id AS key", "id + 10 AS value")
-    with sizing.default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_lookup(rows, lookup, "key", "id")
         found = tuples(joined.select("value", F.spark_partition_id()))
     assert Counter(value for value, _ in found) == {10: 2991, 11: 1, 12: 1, 13: 1, 14: 1, None: 5}
@@ -73,7 +74,7 @@ def test_a_summary_without_a_limit_counts_everything(images):
 def test_rebalancing_evens_out_a_single_file(spark, sample_dir):
     loads = [row.images for row in collection.rebalance(spark, sample_dir).collect()]
     assert sum(loads) == len(brute_force.rows_of(sample_dir, "packed_images"))
-    assert len(loads) == 2 * sizing.task_slots(spark) and max(loads) - min(loads) <= 1
+    assert len(loads) == 2 * task_slots(spark) and max(loads) - min(loads) <= 1
 
 
 def test_a_seeded_draw_ignores_partitioning_but_not_the_seed(spark):

@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pixelfold.operators import cells, linkage, search, similarity
-from pixelfold.operators.search import Ranking
+from pixelfold.analysis import cells, linkage, search, similarity
+from pixelfold.analysis.search import Ranking
 from pixelfold.queries import neighbours
 from pixelfold.runtime.frames import small_frame
-from pixelfold.runtime.sizing import default_settings
+from pixelfold.runtime.session import default_settings
 from tests.support import brute_force, clouds
 from tests.support.clouds import names, point_frame
 from tests.support.compare import assert_rows, physical_plan, tuples

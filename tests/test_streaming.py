@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from pixelfold.operators.changes import live_rows
 from pixelfold.operators.pca import fit_pca
 from pixelfold.operators.scaling import NotEnoughData
 from pixelfold.plans.reduction import score_table
@@ -14,6 +13,7 @@ from pixelfold.queries import streams
 from pixelfold.sources.compaction import image_table
 from pixelfold.sources.tables import read_table, scan_parquet, stream_table
 from pixelfold.sources.tree import stream_files
+from pixelfold.sources.versioned import live_rows
 from pixelfold.streaming import features, images
 from pixelfold.streaming.sinks import catch_up
 from tests.support import brute_force, networks, odd_tables

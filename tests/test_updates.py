@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pixelfold.operators.changes import live_rows, upload_changes
+from pixelfold.operators.changes import upload_changes
 from pixelfold.plans import refresh, resumable
 from pixelfold.queries import updates
 from pixelfold.runtime.storage import SPARK_ERRORS
 from pixelfold.sources.compaction import image_table, load_or_compact
 from pixelfold.sources.network import Network, onnx_forward
 from pixelfold.sources.tables import read_table
+from pixelfold.sources.versioned import live_rows
 from tests.support import brute_force, networks
 from tests.support.compare import assert_rows, tuples
 
