@@ -19,7 +19,6 @@ from pixelfold.functions.centres import settle
 from pixelfold.functions.distances import closest, squared_distance_matrix, squared_distances
 from pixelfold.functions.matrices import to_matrix
 from pixelfold.runtime.bounded import broadcast_model
-from pixelfold.runtime.frames import empty_frame, small_frame
 from pixelfold.runtime.shipping import ship_package
 
 MAX_CELLS = 8192
@@ -30,6 +29,7 @@ MIN_RESIDENTS = 8
 # A task compares about this many visitors with about this many residents at a time.
 TILE_ROWS = 32768
 
+_TILE = ["cell", "_visitor_block", "_resident_block"]
 _POINTS_PER_CELL = 64
 _SAMPLE_PER_CELL = 24
 _ROUNDING_ALLOWANCE = 1e-9
@@ -37,7 +37,14 @@ _ROUNDING_ALLOWANCE = 1e-9
 
 @dataclass(frozen=True)
 class Surroundings:
-    """Where a block of points lies among the cells; matrices have one column per cell."""
+    """Where a block of points lies among the cells. Each array has one row per point.
+
+    Attributes:
+        home: The point's own cell, as a single column.
+        home_distance: Its distance from that cell's centre, as a single column.
+        centre_gaps: The distance from that centre to each cell's centre.
+        border_distances: The least that the point can be from anything in each cell.
+    """
 
     home: np.ndarray
     home_distance: np.ndarray
@@ -91,19 +98,23 @@ def route(
     centres: np.ndarray,
     radius: Column | float = 0.0,
     reach: Reach = lambda around, radius: radius,
-    min_cells: int = 1,
+    min_points: int = 1,
 ) -> DataFrame:
-    """Add ``cell``, where a point lives, and ``visits``: that cell and the others within reach."""
+    """Add ``cell``, where a point lives, and ``visits``: that cell and the others within reach.
+
+    However short its reach, a point visits enough of the nearest cells to meet ``min_points``.
+    """
     ship_package(points.sparkSession)
     shared = broadcast_model(points.sparkSession, centres, centres.nbytes)
-    last = min(min_cells, len(centres)) - 1
+    min_cells = min(math.ceil(min_points / MIN_RESIDENTS), len(centres))
 
     def place(squares: np.ndarray, radii: np.ndarray) -> pa.Array:
         around = surroundings(squares, shared.value)
         visited = around.border_distances <= reach(around, radii[:, None])
         np.put_along_axis(visited, around.home, True, axis=1)
-        if last > 0:
-            np.put_along_axis(visited, squares.argpartition(last)[:, : last + 1], True, axis=1)
+        if min_cells > 1:
+            nearest = squares.argpartition(min_cells - 1)[:, :min_cells]
+            np.put_along_axis(visited, nearest, True, axis=1)
         offsets = np.concatenate([[0], visited.sum(axis=1).cumsum()])
         visits = pa.ListArray.from_arrays(offsets, visited.nonzero()[1].astype(np.int32))
         home = around.home.ravel().astype(np.int32)
@@ -112,15 +123,23 @@ def route(
     @F.arrow_udf("struct<cell:int,visits:array<int>>")
     def placement(vectors: pa.Array, radii: pa.Array) -> pa.Array:
         blocks = squared_distances(to_matrix(vectors), shared.value)
-        return pa.concat_arrays([place(squares, radii.to_numpy()[rows]) for rows, squares in blocks])
+        placed = [place(squares, radii.to_numpy()[rows]) for rows, squares in blocks]
+        return pa.concat_arrays(placed)
 
-    placed = points.withColumn("_placement", placement("vector", F.lit(radius).cast("double")))
-    return placed.select("*", "_placement.*").drop("_placement")
+    routed = points.withColumn("_placement", placement("vector", F.lit(radius).cast("double")))
+    return routed.select("*", "_placement.*").drop("_placement")
 
 
 def residents_of(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add ``cell`` alone."""
-    return route(points, centres).drop("visits")
+    ship_package(points.sparkSession)
+    shared = broadcast_model(points.sparkSession, centres, centres.nbytes)
+
+    @F.arrow_udf("int")
+    def home_cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(closest(to_matrix(vectors), shared.value), pa.int32())
+
+    return points.withColumn("cell", home_cell("vector"))
 
 
 def visitors_of(routed: DataFrame) -> DataFrame:
@@ -130,52 +149,44 @@ def visitors_of(routed: DataFrame) -> DataFrame:
 
 
 def compare_within_cells(
-    visitors: DataFrame,
-    residents: DataFrame,
-    compare: Comparison,
-    schema: StructType | str,
+    visitors: DataFrame, residents: DataFrame, compare: Comparison, schema: StructType | str
 ) -> DataFrame:
     """Let ``compare`` see every visitor of a cell together with every resident of that cell.
 
     Both sides have ``cell``, ``vector`` and columns that tell their rows apart. They are counted
-    per cell and hashed into as many blocks as it takes to keep to ``TILE_ROWS``, so however
-    crowded a cell is, its work is spread over the cluster and no task runs out of memory.
+    per cell and hashed into as many blocks as it takes to keep to ``TILE_ROWS``. A tile is one
+    block of each side, so however crowded a cell is, its work is spread over the cluster and no
+    task runs out of memory.
     """
-    spark = visitors.sparkSession
-    visitor_columns, resident_columns = visitors.drop("cell").columns, residents.drop("cell").columns
-    both = visitors.withColumn("_visiting", F.lit(True)).unionByName(
-        residents.withColumn("_visiting", F.lit(False)), allowMissingColumns=True
-    )
-    visiting = F.col("_visiting")
-    grid = both.groupBy("cell").agg(
-        F.ceil(F.count_if(visiting) / TILE_ROWS), F.ceil(F.count_if(~visiting) / TILE_ROWS)
-    )
-    # At most MAX_CELLS rows. A cell that lacks either side has nothing to compare.
-    grid_rows = [row for row in grid.collect() if row[1] and row[2]]
-    if not grid_rows:
-        return empty_frame(spark, schema)
-    grid = small_frame(spark, "cell int, _rows bigint, _columns bigint", *zip(*grid_rows))
-
-    identity = F.xxhash64(*both.drop("cell", "vector").columns)
-    own = F.pmod(identity, F.when(visiting, F.col("_rows")).otherwise(F.col("_columns")))
-    opposite = F.when(visiting, F.col("_columns")).otherwise(F.col("_rows"))
-    copies = both.join(F.broadcast(grid), "cell").select(
-        *both.columns, own.alias("_own"), F.explode(F.sequence(F.lit(0), opposite - 1)).alias("_met")
-    )
-    tiles = copies.select(
-        *both.columns,
-        F.when(visiting, F.col("_own")).otherwise(F.col("_met")).alias("_row"),
-        F.when(visiting, F.col("_met")).otherwise(F.col("_own")).alias("_column"),
-    )
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        is_visitor = tile["_visiting"].to_numpy()
-        if is_visitor.all() or not is_visitor.any():
+    def compare_tile(visiting: pa.Table, resident: pa.Table) -> pa.Table:
+        if visiting.num_rows == 0 or resident.num_rows == 0:
             return pa.table({})
-        return compare(
-            tile.select(visitor_columns).filter(is_visitor),
-            tile.select(resident_columns).filter(~is_visitor),
-        )
+        return compare(visiting.drop(_TILE), resident.drop(_TILE))
+
+    ship_package(visitors.sparkSession)
+    blocks = _count_blocks(visitors, residents)
+    left = _copy_to_tiles(visitors, blocks, own="_visitor_block", other="_resident_block")
+    right = _copy_to_tiles(residents, blocks, own="_resident_block", other="_visitor_block")
+    return left.groupBy(_TILE).cogroup(right.groupBy(_TILE)).applyInArrow(compare_tile, schema)
+
+
+def _count_blocks(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """Count the blocks on either side of each cell with both; at most ``MAX_CELLS`` rows."""
 
-    ship_package(spark)
-    return tiles.groupBy("cell", "_row", "_column").applyInArrow(compare_tile, schema)
+    def count(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+
+    counts = count(visitors, "_visitor_blocks").join(count(residents, "_resident_blocks"), "cell")
+    return visitors.sparkSession.createDataFrame(counts.toArrow())
+
+
+def _copy_to_tiles(side: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
+    """Hash each row into one of its side's blocks, and repeat it for every block of the other."""
+    identity = F.xxhash64(*side.drop("cell", "vector").columns)
+    # The aliases make new columns of them, since both sides may come from the same table.
+    return side.join(F.broadcast(blocks), "cell").select(
+        *[F.col(name).alias(name) for name in side.columns],
+        F.pmod(identity, F.col(f"{own}s")).alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+    )

@@ -17,6 +17,7 @@ from pixelfold.functions.vectors import vector_digest
 from pixelfold.runtime.frames import cached
 from pixelfold.runtime.partitioning import spread
 from pixelfold.runtime.scratch import checkpoint
+from pixelfold.runtime.session import default_settings
 from pixelfold.runtime.shipping import ship_package
 from pixelfold.runtime.skew import salted_lookup, top_per_group
 
@@ -26,6 +27,9 @@ LINK_SCHEMA = "path string, root string"
 # Links that a task merges in memory at one time.
 LINKS_PER_MERGE = 500_000
 
+# The more links meet in a task, the fewer passes are needed, so partitions are kept that large.
+_MERGE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m"}
+
 
 def similarity_clusters(points: DataFrame, radius: float) -> DataFrame:
     """Cluster images that chains of steps no longer than ``radius`` connect. The result is exact.
@@ -54,9 +58,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass lets tasks merge the links they hold, then applies a large-star and a small-star
     step (Kiveris et al., 2014), so passes grow only with the logarithm of the longest chain.
     """
-    ship_package(links.sparkSession)
+    spark = links.sparkSession
+    ship_package(spark)
+    links = checkpoint(links)
     while True:
-        links = checkpoint(links.hint("rebalance", "path").mapInArrow(_merge_held, LINK_SCHEMA))
+        with default_settings(spark, _MERGE_SETTINGS):
+            links = checkpoint(links.hint("rebalance", "path").mapInArrow(_merge_held, LINK_SCHEMA))
         if _is_settled(links):
             return links
         links = _small_star(checkpoint(_large_star(links)))
@@ -99,7 +106,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link a path with several roots, and all those roots, to the lowest of them."""
     lowest = links.groupBy("path").agg(F.min("root").alias("lowest"))
     higher = F.when(F.col("root") == F.col("lowest"), F.col("path")).otherwise(F.col("root"))
-    return salted_lookup(links, lowest, "path", "root").select(higher, "lowest").toDF("path", "root")
+    compared = salted_lookup(links, lowest, "path", "root")
+    return compared.select(higher.alias("path"), F.col("lowest").alias("root"))
 
 
 def _is_settled(links: DataFrame) -> bool:

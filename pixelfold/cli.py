@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import MISSING, fields
 
 from pyspark.sql import SparkSession
@@ -15,13 +15,20 @@ from pixelfold.operators.inference import BATCH_SIZE
 from pixelfold.operators.pca import PCAModel
 from pixelfold.plans.image_pca import run_image_pca
 from pixelfold.plans.reduction import audit_export, score_table
-from pixelfold.plans.refresh import refresh_images
+from pixelfold.plans.refresh import feature_table, refresh_images
 from pixelfold.plans.resumable import FILES_PER_CHUNK, embed_collection
 from pixelfold.plans.settings import Settings
+from pixelfold.queries.catalogue import all_queries
+from pixelfold.runtime.storage import require_apart
 from pixelfold.sources.compaction import image_table
 from pixelfold.sources.export import write_features
 from pixelfold.sources.network import load_network
 from pixelfold.sources.tables import SCHEMAS, scan_parquet
+from pixelfold.sources.tree import IMAGE_GLOB, stream_files
+from pixelfold.streaming import sinks
+from pixelfold.streaming.images import compact_arrivals
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,6 +51,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     run_image_pca(spark, options.settings)
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append image files to a compacted copy as they land in a folder tree."""
+    files = stream_files(spark, options.source, options.glob, options.relative_to)
+    writer = compact_arrivals(files, options.compacted, options.checkpoint)
+    if options.every is None:
+        sinks.catch_up(spark, writer)
+    else:
+        sinks.start(spark, writer.trigger(processingTime=options.every)).awaitTermination()
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a table of change notices into a compacted copy."""
     uploads = scan_parquet(spark, options.uploads, schema=SCHEMAS["image_uploads"])
@@ -64,8 +81,10 @@ def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _project(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Export the scores of a feature table under a saved model."""
-    features = scan_parquet(spark, options.features, schema=SCHEMAS["image_features"])
+    """Export the scores of a complete feature table under a saved model."""
+    inputs = {"features": options.features, "model": options.model}
+    require_apart(overwritten={"output": options.output}, kept=inputs)
+    features = feature_table(spark, options.features).required().read()
     scores = score_table(features, PCAModel.load(spark, options.model))
     write_features(scores, options.output, options.target_files)
 
@@ -75,14 +94,34 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     audit_export(spark, options.output).show(truncate=False, vertical=True)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one of the ready-made jobs over a folder of input tables."""
+    result = all_queries()[options.name](spark, options.data)
+    if options.output is None:
+        result.show()
+    else:
+        result.write.parquet(options.output)
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"must be a positive integer, not {text!r}")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog=__package__)
     levels = ["DEBUG", "INFO", "WARNING", "ERROR"]
     parser.add_argument("--log-level", type=str.upper, choices=levels, default="INFO")
     commands = parser.add_subparsers(required=True)
 
-    def add_command(name: str, command, *locations: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add_command(name: str, command: Command, *locations: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(command=command)
         for location in locations:
             added.add_argument(f"--{location}", required=True, metavar="LOCATION")
@@ -96,12 +135,26 @@ def _parser() -> argparse.ArgumentParser:
             required=setting.default is MISSING,
             help=setting.metadata["help"] + default,
         )
+
+    watch = add_command("watch", _watch, "source", "compacted", "checkpoint")
+    watch.add_argument("--glob", default=IMAGE_GLOB, help="pattern for the names of image files")
+    watch.add_argument("--relative-to", help="store paths relative to this folder, not as URIs")
+    watch.add_argument("--every", help="go on at this interval, such as '5 minutes', and never end")
+
     add_command("refresh", _refresh, "compacted", "uploads")
+
     embed = add_command("embed", _embed, "compacted", "network", "output")
-    embed.add_argument("--batch-size", type=int, default=BATCH_SIZE)
-    embed.add_argument("--files-per-chunk", type=int, default=FILES_PER_CHUNK)
-    embed.add_argument("--max-chunks", type=int, help="stop after this many chunks")
+    embed.add_argument("--batch-size", type=_positive, default=BATCH_SIZE)
+    embed.add_argument("--files-per-chunk", type=_positive, default=FILES_PER_CHUNK)
+    embed.add_argument("--max-chunks", type=_positive, help="stop after this many chunks")
+
     project = add_command("project", _project, "features", "model", "output")
-    project.add_argument("--target-files")
+    project.add_argument("--target-files", help="most data files of the output, or 'auto'")
+
     add_command("audit", _audit, "output")
+
+    query = add_command("query", _query, "data")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the jobs below")
+    query.add_argument("--output", metavar="LOCATION", help="a new folder to store the result in")
+    query.epilog = "\n".join(f"  {name:27}{job.__doc__}" for name, job in all_queries().items())
     return parser

@@ -1,26 +1,44 @@
 """Euclidean comparisons between two blocks of vectors inside one task.
 
-A matrix product finds the candidates at BLAS speed. It loses digits on close pairs, so every
-distance that is reported or decides something is recomputed from the differences.
+A matrix product screens all pairs at BLAS speed. It loses digits on close pairs, so every distance
+that is reported or decides something is recomputed from the differences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 _BLOCK_VALUES = 1 << 18
 _MIN_BLOCK_ROWS = 128
 
-# A generous bound on the error of a squared distance, relative to the squared lengths in it.
-_PRODUCT_ERROR = 1e-12
+# Squared lengths up to here stay well clear of overflow in single precision.
+_MAX_SINGLE_PRECISION = 1e30
 
 
-def row_blocks(rows: int, row_length: int) -> Iterator[slice]:
-    """Cut ``rows`` into slices that keep temporary matrices small but BLAS efficient."""
-    step = max(_MIN_BLOCK_ROWS, _BLOCK_VALUES // max(1, row_length))
-    return (slice(start, start + step) for start in range(0, rows, step))
+class Neighbours(NamedTuple):
+    """Ranked matches as parallel arrays; ``query`` and ``row`` are positions in the two blocks."""
+
+    query: np.ndarray
+    row: np.ndarray
+    rank: np.ndarray
+    distance: np.ndarray
+
+
+class _Screening(NamedTuple):
+    """Rough squared distances from the left rows that begin at ``start`` to all right rows."""
+
+    start: int
+    squares: np.ndarray
+    left_lengths: np.ndarray
+    dim: int
+
+    def error(self, square: np.ndarray | float) -> np.ndarray:
+        """Bound, per left row, the rounding error of squared distances up to ``square``."""
+        precision = np.finfo(self.squares.dtype)
+        return 5 * (self.dim + 4) * (precision.eps * (self.left_lengths + square) + precision.tiny)
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
@@ -28,16 +46,20 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def squared_distances(
+    left: np.ndarray, right: np.ndarray, dtype: type = np.float64
+) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield slices of ``left`` with their squared distances to all of ``right``.
 
     Two extra columns make the product add the squared lengths too. Rounding can leave the square
     of a very close pair just below zero.
     """
-    right = np.column_stack([-2 * right, np.ones(len(right)), squared_lengths(right)])
-    for block in row_blocks(len(left), len(right)):
+    ones, lengths = np.ones((len(right), 1)), squared_lengths(right)[:, None]
+    right = np.hstack([right, ones, lengths], dtype=dtype)
+    for block in _row_blocks(len(left), len(right)):
         rows = left[block]
-        yield block, np.column_stack([rows, squared_lengths(rows), np.ones(len(rows))]) @ right.T
+        ones, lengths = np.ones((len(rows), 1)), squared_lengths(rows)[:, None]
+        yield block, np.hstack([-2 * rows, lengths, ones], dtype=dtype) @ right.T
 
 
 def squared_distance_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -52,73 +74,103 @@ def closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def nearest_rows(
-    queries: np.ndarray, corpus: np.ndarray, k: int, decimals: int | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Find each query's ``k`` nearest rows, as arrays of query, row, rank and distance.
+    queries: np.ndarray, corpus: np.ndarray, k: int, decimals: int | None = None
+) -> Neighbours:
+    """Find each query's ``k`` nearest rows.
 
     Distances are compared at ``decimals`` places if given, and ties go to the earlier row.
     """
     eligible = _first_copies(corpus, k)
-    corpus = corpus[eligible]
+    if len(eligible) < len(corpus):
+        corpus = corpus[eligible]
     k = min(k, len(corpus))
     tie_width = 0.0 if decimals is None else 10.0**-decimals
     found = []
-    for block, squares in squared_distances(queries, corpus):
-        kth = _kth_smallest_bound(squares, k).clip(0.0)
-        error = _PRODUCT_ERROR * (squared_lengths(queries[block]) + kth)
-        reach = (np.sqrt(kth + error) + tie_width) ** 2 + error
-        query, row = _positions(squares <= reach[:, None])
-        query += block.start
+    for rough in _screen(queries, corpus):
+        kth = _kth_smallest_bound(rough.squares, k).astype(np.float64).clip(0.0)
+        reach = (np.sqrt(kth + rough.error(kth)) + tie_width) ** 2
+        query, row = _positions_up_to(rough.squares, reach + rough.error(reach))
+        query += rough.start
         distance = _exact_distances(queries, corpus, query, row)
-        compared = distance if decimals is None else np.rint(distance * 10.0**decimals)
-        order = np.lexsort((row, compared, query))
-        rank = _places_in_runs(query[order]) + 1
-        best = order[rank <= k]
-        found.append((query[best], eligible[row[best]], rank[rank <= k], distance[best]))
-    return tuple(np.concatenate(part) for part in zip(*found))
+        best, rank = best_per_list(query, distance, row, k, decimals)
+        found.append((query[best], eligible[row[best]], rank, distance[best]))
+    return Neighbours(*(np.concatenate(part) for part in zip(*found)))
+
+
+def best_per_list(
+    lists: np.ndarray, distance: np.ndarray, tie_break: np.ndarray, k: int, decimals: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the positions of the ``k`` nearest entries of each numbered list, and their ranks."""
+    compared = distance if decimals is None else np.rint(distance * 10.0**decimals)
+    order = np.lexsort((tie_break, compared, lists))
+    rank = _places_in_runs(lists[order]) + 1
+    return order[rank <= k], rank[rank <= k]
 
 
 def pairs_within(
     left: np.ndarray, right: np.ndarray, radius: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, a block at a time, the row numbers of the pairs at most ``radius`` apart."""
-    for block, squares in squared_distances(left, right):
-        error = _PRODUCT_ERROR * (squared_lengths(left[block]) + radius**2)
-        first, second = _positions(squares <= (radius**2 + error)[:, None])
-        close = squares[first, second] < radius**2 - error[first]
-        first += block.start
+    for rough in _screen(left, right):
+        error = rough.error(radius**2)
+        first, second = _positions_up_to(rough.squares, radius**2 + error)
+        close = rough.squares[first, second] < radius**2 - error[first]
+        first += rough.start
         unsure = ~close
         close[unsure] = _exact_distances(left, right, first[unsure], second[unsure]) <= radius
         yield first[close], second[close]
 
 
+def _screen(left: np.ndarray, right: np.ndarray) -> Iterator[_Screening]:
+    """Compare in single precision, which is twice as fast.
+
+    Its error grows with the lengths of the vectors, so the origin is moved in among them.
+    """
+    origin = np.median(right[:: 1 + len(right) // 16], axis=0)
+    left, right = left - origin, right - origin
+    lengths = squared_lengths(left)
+    fits = max(lengths.max(), squared_lengths(right).max()) < _MAX_SINGLE_PRECISION
+    for block, squares in squared_distances(left, right, np.float32 if fits else np.float64):
+        yield _Screening(block.start, squares, lengths[block], left.shape[1])
+
+
+def _row_blocks(rows: int, row_length: int) -> Iterator[slice]:
+    """Cut ``rows`` into slices that keep temporary matrices small but BLAS efficient."""
+    step = max(_MIN_BLOCK_ROWS, _BLOCK_VALUES // max(1, row_length))
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
 def _kth_smallest_bound(values: np.ndarray, k: int) -> np.ndarray:
     """Bound each row's ``k``-th smallest value by that of the minima of its column groups."""
-    depth = max(1, values.shape[1] // max(256, 8 * k))
+    depth = max(1, values.shape[1] // (16 * k))
     groups = values.shape[1] // depth
     minima = values[:, : depth * groups].reshape(len(values), depth, groups).min(axis=1)
     return np.partition(minima, k - 1, axis=1)[:, k - 1]
 
 
-def _positions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``np.nonzero``, which is several times faster on a flat array."""
-    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+def _positions_up_to(values: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the values that are within their row's limit."""
+    within = values <= limits.astype(values.dtype)[:, None]
+    # Several times faster than np.nonzero on the matrix.
+    return np.divmod(np.flatnonzero(within), values.shape[1])
 
 
 def _exact_distances(
     left: np.ndarray, right: np.ndarray, first: np.ndarray, second: np.ndarray
 ) -> np.ndarray:
     squares = np.empty(len(first))
-    for block in row_blocks(len(first), left.shape[1]):
+    # Blocks this small stay in the processor's cache.
+    for block in _row_blocks(len(first), 16 * left.shape[1]):
         squares[block] = squared_lengths(left[first[block]] - right[second[block]])
     return np.sqrt(squares)
 
 
 def _first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
     """Number the rows that are among the first ``k`` of their value; later copies cannot win."""
-    _, value = np.unique(
-        np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True
-    )
+    if np.unique_counts(squared_lengths(vectors)).counts.max() <= k:
+        return np.arange(len(vectors))
+    as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    value = np.unique_inverse(as_bytes).inverse_indices
     order = np.argsort(value, kind="stable")
     return np.sort(order[_places_in_runs(value[order]) < k])
 

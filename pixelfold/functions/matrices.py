@@ -1,9 +1,16 @@
 """Move a batch of vectors between Arrow and NumPy without touching single rows."""
 
-from __future__ import annotations
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from pixelfold.runtime.shipping import ship_package
+
+# Maps a matrix with one vector per row to another with as many rows.
+VectorMap = Callable[[np.ndarray], np.ndarray]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -17,14 +24,18 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64, copy=False).reshape(len(vectors), lengths[0])
 
 
-def to_vectors(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:
-    """Turn the rows of a matrix into a list column.
+def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """Turn the rows of a matrix into a list column."""
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(matrix.ravel()))
+
+
+def mapped_vectors(spark: SparkSession, column: str, function: VectorMap) -> Column:
+    """A column of valid vectors after ``function``, which gets them a batch at a time."""
+
+    @F.arrow_udf("array<double>")
+    def map_vectors(vectors: pa.Array) -> pa.Array:
+        return to_vectors(function(to_matrix(vectors)))
 
-    With ``present``, the rows go to its true positions in order and the others are null.
-    """
-    if present is None:
-        present = np.ones(len(matrix), dtype=bool)
-    offsets = np.concatenate([[0], np.cumsum(present) * matrix.shape[1]])
-    return pa.ListArray.from_arrays(
-        pa.array(offsets, pa.int32()), pa.array(matrix.ravel()), mask=pa.array(~present)
-    )
+    ship_package(spark)
+    return map_vectors(column)

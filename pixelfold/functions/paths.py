@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 IMAGE_SUFFIX = ".jpg"
 
+_WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
+
 
 def parent_folder(path: str = "path") -> Column:
     """The name of the folder a file lies in, exactly as spelled; null without one."""
@@ -18,6 +22,11 @@ def is_hidden(path: Column) -> Column:
     return path.startswith(".") | path.startswith("_") | path.contains("/.") | path.contains("/_")
 
 
+def name_matches(glob: str, path: str = "path") -> Column:
+    """Whether a file's name fits a pattern with ``*``, ``?``, ``[abc]`` and ``{one,other}``."""
+    return F.col(path).rlike(f"(^|/){_glob_to_regex(glob)}\\z")
+
+
 def has_image_name(path: str = "path") -> Column:
     """Whether a scan of the folder tree would pick up a file of this name."""
     return F.col(path).endswith(IMAGE_SUFFIX) & ~is_hidden(F.col(path))
@@ -26,3 +35,17 @@ def has_image_name(path: str = "path") -> Column:
 def has_bytes(content: str = "content") -> Column:
     """Whether content is neither null nor empty."""
     return F.col(content).isNotNull() & (F.octet_length(content) > 0)
+
+
+def _glob_to_regex(glob: str) -> str:
+    parts = []
+    for token in re.findall(r"\{[^}]*\}|\[[^\]]+\]|\\.|.", glob):
+        if token in _WILDCARDS:
+            parts.append(_WILDCARDS[token])
+        elif token[0] == "{" and token[-1] == "}":
+            parts.append(f"({'|'.join(map(_glob_to_regex, token[1:-1].split(',')))})")
+        elif token[0] == "[" and token[-1] == "]":
+            parts.append(token.replace("[!", "[^/", 1))
+        else:
+            parts.append(re.escape(token[-1]))
+    return "".join(parts)

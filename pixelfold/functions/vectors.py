@@ -7,6 +7,7 @@ several per column.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Iterable, Sequence
 
@@ -45,7 +46,8 @@ def all_finite(vector: Column | str) -> Column:
     ``forall`` would say the same but is interpreted element by element. ``array_contains`` is
     false only if there is neither a match nor a null, and NaN sorts above infinity.
     """
-    infinity = float("inf")
+    # Against a double, Spark would first copy an array of floats to doubles.
+    infinity = F.lit(math.inf).cast("float")
     return F.array_contains(vector, -infinity).eqNullSafe(False) & (F.array_max(vector) < infinity)
 
 
@@ -69,9 +71,19 @@ def l1_norm(columns: Sequence[str]) -> Column:
     return F.expr(_sum_of([f"abs({quoted(name)})" for name in columns]))
 
 
-def nan_count(columns: Sequence[str]) -> Column:
-    """How many of the columns are NaN in a row."""
-    return F.expr(_sum_of([f"int(isnan({quoted(name)}))" for name in columns]))
+def is_near_zero(vector: Column | str, eps: float) -> Column:
+    """Whether an array's absolute values sum to at most ``eps``; never null.
+
+    Its largest value rules out nearly every row before the slow sum is taken.
+    """
+    total = F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + F.abs(x))
+    return F.when(F.array_max(vector) <= eps, total <= eps).eqNullSafe(True)
+
+
+def nan_positions(vector: Column | str) -> Column:
+    """The positions of an array's NaNs, from 0. Only rows that hold one are taken apart."""
+    positions = F.array_compact(F.transform(vector, lambda x, i: F.when(F.isnan(x), i)))
+    return F.when(F.array_contains(vector, math.nan), positions).otherwise(F.array())
 
 
 def _sum_of(terms: Sequence[str]) -> str:

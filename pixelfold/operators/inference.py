@@ -1,18 +1,24 @@
 """Run an image network over a collection."""
 
 import logging
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from functools import cached_property
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions import pixels
 from pixelfold.operators.images import decode_images
 from pixelfold.operators.sampling import rebalance
 from pixelfold.runtime.bounded import broadcast_model
+from pixelfold.runtime.partitioning import full_splits
+from pixelfold.runtime.session import task_slots
 from pixelfold.runtime.shipping import ship_package
 from pixelfold.sources.network import Forward, Network
 
@@ -20,49 +26,37 @@ log = logging.getLogger(__name__)
 
 BATCH_SIZE = 128
 
+# Bounds the work that is lost with a task, and the size of a cached block of features.
+MAX_IMAGES_PER_TASK = 16384
+
+# With this many input splits for each core, the work is even enough without a shuffle.
+_EVEN_SPLITS_PER_SLOT = 4
+
 
 def batch_infer(
     images: DataFrame,
     network: Network,
     batch_size: int = BATCH_SIZE,
-    size: tuple[int, int] | None = None,
-    mean: Sequence[float] = pixels.IMAGENET_MEAN,
-    std: Sequence[float] = pixels.IMAGENET_STD,
+    resize: bool = False,
     column: str = "image",
 ) -> DataFrame:
     """Replace RGB images by ``features``, the network's output for each.
 
-    Pictures are stretched to ``size`` if one is given, normalized and scored ``batch_size`` at a
-    time in one step, so tensors never travel between Python and the JVM. A null image gives null
-    features and a warning; an error of the network fails the job.
+    Pictures keep their size unless ``resize`` stretches them to the network's. They are normalized
+    and scored ``batch_size`` at a time in the same step, so tensors never travel between Python and
+    the JVM. A null image gives null features and a warning; an error of the network fails the job.
     """
     if batch_size < 1:
         raise ValueError(f"The batch size must be positive, not {batch_size}")
     ship_package(images.sparkSession)
-    model = broadcast_model(images.sparkSession, network.model, len(network.model))
-    loader = network.loader
-
-    def score(pictures: list[np.ndarray | None], forward: Forward | None) -> pa.Array:
-        rows_by_shape = defaultdict(list)
-        for row, planes in enumerate(pictures):
-            if planes is not None:
-                rows_by_shape[size or planes.shape[1:]].append(row)
-        features = [None] * len(pictures)
-        for shape, rows in rows_by_shape.items():
-            tensors = np.empty((len(rows), 3, *shape), np.float32)
-            for row, tensor in zip(rows, tensors):
-                pixels.normalize(pixels.resize(pictures[row], shape, out=tensor), mean, std)
-            for row, output in zip(rows, forward(tensors), strict=True):
-                features[row] = output.astype(np.float32, copy=False).ravel()
-        return pa.array(features, pa.list_(pa.float32()))
+    weights = broadcast_model(images.sparkSession, network.model, len(network.model))
+    without_weights = replace(network, model=b"")
 
     @F.arrow_udf("array<float>")
     def infer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        forward, skipped = None, 0
-        for pictures in pixels.unpack_images(batches, batch_size):
-            if forward is None and any(planes is not None for planes in pictures):
-                forward = loader(model.value)
-            features = score(pictures, forward)
+        scorer = _Scorer(replace(without_weights, model=weights.value), batch_size)
+        skipped = 0
+        for features in scorer.score_resized(batches) if resize else scorer.score(batches):
             skipped += features.null_count
             yield features
         if skipped:
@@ -73,25 +67,87 @@ def batch_infer(
 
 
 def embed_images(
-    images: DataFrame,
-    network: Network,
-    batch_size: int = BATCH_SIZE,
-    size: tuple[int, int] = pixels.INPUT_SIZE,
-    partitions: int | None = None,
+    images: DataFrame, network: Network, batch_size: int = BATCH_SIZE, partitions: int | None = None
 ) -> DataFrame:
     """Replace encoded ``content`` by ``features``, which is null for a corrupt file.
 
-    Inference costs far more than moving a compressed image, so the rows are first dealt out
-    evenly, and decoded only after that shuffle.
+    A large table is embedded where it lies, since its splits are of equal size whatever the labels.
+    A smaller one is first dealt out evenly, with its images still compressed. Giving ``partitions``
+    forces that, which suits rows that are only a small part of the table they come from.
     """
-    return embed_in_place(rebalance(images, partitions), network, batch_size, size)
+    even_splits = _EVEN_SPLITS_PER_SLOT * task_slots(images.sparkSession)
+    if partitions is not None or full_splits(images) < even_splits:
+        images = rebalance(images, partitions)
+    return embed_in_place(images, network, batch_size)
 
 
-def embed_in_place(
-    images: DataFrame,
-    network: Network,
-    batch_size: int = BATCH_SIZE,
-    size: tuple[int, int] = pixels.INPUT_SIZE,
-) -> DataFrame:
+def embed_in_place(images: DataFrame, network: Network, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Like :func:`embed_images`, for rows that an earlier shuffle has already spread."""
-    return batch_infer(decode_images(images), network, batch_size, size)
+    return batch_infer(decode_images(images), network, batch_size, resize=True)
+
+
+def inference_tasks(spark: SparkSession, images: int, batch_size: int = BATCH_SIZE) -> int:
+    """Choose the tasks for a known number of images: equally many per core, each with a batch."""
+    slots = task_slots(spark)
+    tasks_per_slot = math.ceil(images / (slots * MAX_IMAGES_PER_TASK))
+    return max(1, min(slots * tasks_per_slot, math.ceil(images / batch_size)))
+
+
+class _Scorer:
+    """Turns the image column of one task into feature columns, row for row."""
+
+    def __init__(self, network: Network, batch_size: int) -> None:
+        self.network = network
+        self.batch_size = batch_size
+
+    def score(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """Score pictures at their own size, those of equal size together."""
+        for pictures in pixels.unpack_images(batches, self.batch_size):
+            rows_by_shape = defaultdict(list)
+            for row, planes in enumerate(pictures):
+                if planes is not None:
+                    rows_by_shape[planes.shape].append(row)
+            features = {}
+            for shape, rows in rows_by_shape.items():
+                tensors = np.empty((len(rows), *shape), np.float32)
+                for row, tensor in zip(rows, tensors):
+                    self._fill(tensor, pictures[row])
+                features |= self._features_by_row(rows, tensors)
+            yield _feature_column(features, len(pictures))
+
+    def score_resized(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """Score pictures at the network's size.
+
+        An Arrow batch may hold just one large photograph. Each is shrunk as it comes, so the
+        network gets full batches without a task ever holding a batch of originals.
+        """
+        tensors = np.empty((self.batch_size, 3, *self.network.input_size), np.float32)
+        pictures = chain.from_iterable(pixels.unpack_images(batches, self.batch_size))
+        while True:
+            taken, rows = 0, []
+            for planes in islice(pictures, self.batch_size):
+                if planes is not None:
+                    self._fill(tensors[len(rows)], planes)
+                    rows.append(taken)
+                taken += 1
+            if taken == 0:
+                return
+            yield _feature_column(self._features_by_row(rows, tensors[: len(rows)]), taken)
+
+    @cached_property
+    def _forward(self) -> Forward:
+        return self.network.loader(self.network.model)
+
+    def _fill(self, tensor: np.ndarray, planes: np.ndarray) -> None:
+        pixels.resize(planes, tensor.shape[1:], out=tensor)
+        pixels.normalize(tensor, self.network.mean, self.network.std)
+
+    def _features_by_row(self, rows: list[int], tensors: np.ndarray) -> dict[int, np.ndarray]:
+        if not rows:
+            return {}
+        outputs = np.asarray(self._forward(tensors), np.float32)
+        return {row: output.ravel() for row, output in zip(rows, outputs, strict=True)}
+
+
+def _feature_column(features: dict[int, np.ndarray], rows: int) -> pa.Array:
+    return pa.array([features.get(row) for row in range(rows)], pa.list_(pa.float32()))

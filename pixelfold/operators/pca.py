@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.functions.matrices import to_matrix, to_vectors
+from pixelfold.functions.matrices import mapped_vectors, to_matrix
 from pixelfold.operators.features import valid_vectors
 from pixelfold.operators.moments import Moments, compute_moments
 from pixelfold.operators.scaling import NotEnoughData, Scaler, fit_scaler
@@ -23,7 +23,6 @@ from pixelfold.runtime.bounded import broadcast_model
 from pixelfold.runtime.frames import cached
 from pixelfold.runtime.partials import aggregate_batches
 from pixelfold.runtime.partitioning import spread
-from pixelfold.runtime.shipping import ship_package
 from pixelfold.runtime.storage import SPARK_ERRORS, brief
 from pixelfold.sources.models import load_matrices, save_matrices
 from pixelfold.sources.tables import FEATURE_DIM
@@ -61,6 +60,11 @@ class PCAModel:
         """Each component's share of all variance; every dimension that varies contributes 1."""
         return self.variances / np.count_nonzero(self.scaler.std)
 
+    @property
+    def weights(self) -> np.ndarray:
+        """The ``dim`` by ``k`` matrix that scales and projects raw features in one product."""
+        return (self.components * self.scaler.factors).T
+
     def to_matrices(self) -> dict[str, np.ndarray | float]:
         """Take the model apart into named matrices, to store alone or within a larger model."""
         return vars(self.scaler) | {"components": self.components, "variances": self.variances}
@@ -150,20 +154,14 @@ def project_pca(
 
     As in Spark ML, no mean is subtracted, so scores do not average zero.
     """
-    weights = (model.components * model.scaler.factors).T
-    return multiply_vectors(valid_vectors(df, model.dim, column), weights, column, output)
+    return multiply_vectors(valid_vectors(df, model.dim, column), model.weights, column, output)
 
 
 def multiply_vectors(df: DataFrame, matrix: np.ndarray, column: str, output: str) -> DataFrame:
     """Replace a column of valid vectors by their product with ``matrix``."""
-    ship_package(df.sparkSession)
     shared = broadcast_model(df.sparkSession, matrix, matrix.nbytes)
-
-    @F.arrow_udf("array<double>")
-    def multiply(vectors: pa.Array) -> pa.Array:
-        return to_vectors(to_matrix(vectors) @ shared.value)
-
-    return df.withColumn(column, multiply(column)).withColumnRenamed(column, output)
+    product = mapped_vectors(df.sparkSession, column, lambda vectors: vectors @ shared.value)
+    return df.withColumn(column, product).withColumnRenamed(column, output)
 
 
 def require_variation(scaler: Scaler | None) -> Scaler:

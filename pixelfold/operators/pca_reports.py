@@ -1,8 +1,6 @@
 """Reports on a reduction: what it keeps, what it loses, and how wide and well fed it should be."""
 
-from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.matrices import to_matrix, to_vectors
-from pixelfold.functions.vectors import is_valid_vector
 from pixelfold.operators.features import valid_vectors
-from pixelfold.operators.moments import Moments, compute_moments, moments_bytes
-from pixelfold.operators.pca import COMPONENTS, PCAModel, pca_from_moments, require_variation
+from pixelfold.operators.moments import Moments, compute_moments
+from pixelfold.operators.pca import COMPONENTS, PCAModel, fit_pca, require_variation
 from pixelfold.operators.sampling import stratified_sample
 from pixelfold.runtime.bounded import broadcast_model
-from pixelfold.runtime.frames import small_frame
-from pixelfold.runtime.partials import aggregate_batches
+from pixelfold.runtime.frames import cached, small_frame
 from pixelfold.runtime.shipping import ship_package
 from pixelfold.sources.tables import FEATURE_DIM
 
@@ -101,20 +97,18 @@ def sample_size_sweep(
     """Fit on balanced samples of several sizes and measure each fit on the whole collection.
 
     Gives ``per_label, sampled, fitted, k, explained_sample, explained_all``. The samples nest, so
-    one pass over the largest yields them all. The variance of any scores follows from the
-    collection's moments, so one more pass judges every fit.
+    only the largest is drawn. The variance of any scores follows from the collection's moments,
+    so one pass over it judges every fit.
     """
-    sizes = sorted(sizes)
-    sampled, layers = _sample_layers(df, sizes, dim)
     whole = compute_moments(valid_vectors(df, dim), dim)
+    ranked = stratified_sample(df, max(sizes), rank="place")
     rows = []
-    for size in sizes:
-        parts = [moments for limit, moments in layers.items() if limit <= size]
-        model = pca_from_moments(reduce(Moments.__add__, parts) if parts else None, k)
-        covariance = whole.scaled_covariance(model.scaler)
-        explained = np.sum(model.components @ covariance * model.components) / covariance.trace()
-        taken = sum(count for limit, count in sampled.items() if limit <= size)
-        rows.append((size, taken, model.scaler.row_count, model.k, model.ratios.sum(), explained))
+    with cached(ranked.select("place", "features")) as largest:
+        for size in sorted(sizes):
+            sample = largest.where(F.col("place") <= size)
+            model = fit_pca(sample, k, dim)
+            explained = model.ratios.sum(), _explained_share(model, whole)
+            rows.append((size, sample.count(), model.scaler.row_count, model.k, *explained))
     schema = (
         "per_label int, sampled bigint, fitted bigint, k int,"
         " explained_sample double, explained_all double"
@@ -122,24 +116,10 @@ def sample_size_sweep(
     return small_frame(df.sparkSession, schema, *zip(*rows))
 
 
-def _sample_layers(df: DataFrame, sizes: list[int], dim: int) -> tuple[Counter, dict[int, Moments]]:
-    """Count and summarize the rows that each sample size adds to the size before it."""
-    sample = stratified_sample(df, sizes[-1], rank="place").select(
-        "place", F.when(is_valid_vector("features", dim), F.col("features")).alias("features")
-    )
-
-    def summarize(batch: pa.RecordBatch) -> tuple[Counter, dict[int, Moments]]:
-        limits = np.take(sizes, np.searchsorted(sizes, batch["place"]))
-        valid = {size: batch["features"].filter(limits == size).drop_null() for size in sizes}
-        layers = {size: Moments.of(to_matrix(rows)) for size, rows in valid.items() if len(rows)}
-        return Counter(limits.tolist()), layers
-
-    def merge(left: tuple, right: tuple) -> tuple[Counter, dict[int, Moments]]:
-        both = {size: left[1][size] + right[1][size] for size in left[1].keys() & right[1].keys()}
-        return left[0] + right[0], left[1] | right[1] | both
-
-    summary = aggregate_batches(sample, summarize, merge, len(sizes) * moments_bytes(dim))
-    return summary or (Counter(), {})
+def _explained_share(model: PCAModel, moments: Moments) -> float:
+    """The share of the variance of any rows, under the model's scaling, that their scores keep."""
+    covariance = moments.scaled_covariance(model.scaler)
+    return np.trace(model.components @ covariance @ model.components.T) / covariance.trace()
 
 
 def _zero_below(values: np.ndarray, noise: float) -> np.ndarray:

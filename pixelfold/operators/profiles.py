@@ -16,7 +16,7 @@ from pixelfold.operators.moments import Moments, compute_moments
 from pixelfold.operators.sampling import PER_LABEL, stratified_sample
 from pixelfold.runtime.frames import small_frame
 from pixelfold.runtime.partitioning import fold_splits
-from pixelfold.sources.tree import is_image_file, label_from_path, labelled_images
+from pixelfold.sources.tree import is_image_file, label_from_path
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -30,8 +30,9 @@ def label_funnel(files: DataFrame, per_label: int = PER_LABEL) -> DataFrame:
 
     Gives ``files, counted, sampled, invalid, exported``. Only sampled files are decoded.
     """
-    listed = label_from_path(files).select("label", is_image_file().alias("is_image"))
-    sampled = stratified_sample(labelled_images(files), per_label).select(
+    files = label_from_path(files)
+    listed = files.select("label", is_image_file().alias("is_image"))
+    sampled = stratified_sample(files.where(is_image_file()), per_label).select(
         "label", decoding_fault(files.sparkSession, "content").isNull().alias("decodes")
     )
     labels = listed.unionByName(sampled, allowMissingColumns=True).groupBy("label")
@@ -75,10 +76,9 @@ def score_quantiles(scores: DataFrame, percents: Sequence[int] = (1, 25, 50, 75,
     Every task sketches all columns, and the sketches are then merged per component, so that no
     single task has to take them all in.
     """
-    sketches = [
-        f"kll_sketch_agg_double(if(abs({name}) < double('inf'), {name}, NULL), {_QUANTILE_SKETCH_K})"
-        for name in component_columns(scores)
-    ]
+    columns = component_columns(scores)
+    finite = [f"if(abs({name}) < double('inf'), {name}, NULL)" for name in columns]
+    sketches = [f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_K})" for value in finite]
     per_task = fold_splits(scores).groupBy(F.spark_partition_id())
     partials = per_task.agg(F.expr(f"array({', '.join(sketches)})").alias("sketches"))
     by_component = partials.select(F.posexplode("sketches").alias("component", "sketch"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelfold.functions import vectors
+from pixelfold.operators.features import gather_components
 from pixelfold.operators.sampling import random_rows
 
 # A row whose absolute scores sum to no more than this is a zero vector.
@@ -41,6 +42,7 @@ def worst_labels(features: DataFrame, n: int = 5) -> DataFrame:
     """Rank the ``n`` labels with the highest share of invalid images; no rows if all are clean."""
     order = [F.desc("invalid_rate"), F.desc("invalid"), F.asc("label")]
     worst = invalid_by_label(features).orderBy(*order).limit(n)
+    # This window has no partitions, but it only ever sees those n rows.
     shortlist = Window.orderBy(*order)
     ranked = worst.select(
         F.row_number().over(shortlist).alias("rank"),
@@ -58,7 +60,7 @@ def row_l1_norm(scores: DataFrame, eps: float = ZERO_TOLERANCE) -> DataFrame:
 
 def zero_vector_count(scores: DataFrame, eps: float = ZERO_TOLERANCE) -> DataFrame:
     """Count the rows that carry no information, as ``zero_vector_rows``."""
-    return row_l1_norm(scores, eps).agg(F.count_if("is_zero").alias("zero_vector_rows"))
+    return _row_findings(scores, eps).agg(F.count_if("is_zero").alias("zero_vector_rows"))
 
 
 def nan_report(scores: DataFrame) -> DataFrame:
@@ -73,36 +75,33 @@ def audit_scores(scores: DataFrame, eps: float = ZERO_TOLERANCE) -> DataFrame:
     """Run every check on an export in one scan.
 
     Gives one row of ``row_count, total_nans, nan_counts, zero_vector_rows``, where ``nan_counts``
-    maps each column that holds NaNs to their number. NaNs are rare, so rather than keep a counter
-    per column, only the rows that have any are taken apart.
+    maps each column that holds NaNs to their number. NaNs are rare, so a row is repeated for each
+    that it holds, which costs far less than a counter per column.
     """
-    columns = vectors.component_columns(scores)
-    rows = row_l1_norm(scores, eps).select("is_zero", vectors.as_array(columns).alias("values"))
-    nan_columns = F.when(
-        F.array_contains("values", float("nan")),
-        F.filter(_names(columns), lambda _, position: F.isnan(F.col("values")[position])),
+    nans = F.posexplode_outer("nan_positions").alias("nth", "position")
+    findings = _row_findings(scores, eps).select("is_zero", nans)
+    is_first_of_row = F.col("nth").isNull() | (F.col("nth") == 0)
+    by_position = findings.groupBy("position").agg(
+        F.count_if(is_first_of_row).alias("rows"),
+        F.count("position").alias("nans"),
+        F.count_if("is_zero").alias("zero_rows"),
     )
-    findings = rows.select("is_zero", F.posexplode_outer(nan_columns).alias("nth", "name"))
-    by_name = findings.groupBy("name").agg(
-        F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("row_count"),
-        F.count("name").alias("total_nans"),
-        F.count_if("is_zero").alias("zero_vector_rows"),
-    )
-    row_count, total_nans, zero_vector_rows = (
-        F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in by_name.columns[1:]
+    name = _names(vectors.component_columns(scores))[F.col("position")]
+    affected = F.collect_list(F.when(F.col("nans") > 0, F.struct(name, "nans")))
+    return by_position.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum("nans"), F.lit(0)).alias("total_nans"),
+        F.map_from_entries(affected).alias("nan_counts"),
+        F.coalesce(F.sum("zero_rows"), F.lit(0)).alias("zero_vector_rows"),
     )
-    affected = F.collect_list(F.when(F.col("name").isNotNull(), F.struct("name", "total_nans")))
-    nan_counts = F.map_from_entries(affected).alias("nan_counts")
-    return by_name.agg(row_count, total_nans, nan_counts, zero_vector_rows)
 
 
 def audit_by_label(scores: DataFrame, eps: float = ZERO_TOLERANCE) -> DataFrame:
     """Give ``row_count, total_nans, zero_vector_rows`` per label of a table or a stream."""
-    nans = vectors.nan_count(vectors.component_columns(scores))
-    by_label = row_l1_norm(scores, eps).withColumn("nans", nans).groupBy("label")
+    by_label = _row_findings(scores, eps).groupBy("label")
     return by_label.agg(
         F.count("*").alias("row_count"),
-        F.sum("nans").alias("total_nans"),
+        F.sum(F.array_size("nan_positions")).alias("total_nans"),
         F.count_if("is_zero").alias("zero_vector_rows"),
     )
 
@@ -126,5 +125,14 @@ def random_preview(
     return format_components(random_rows(shown, n, seed), components)
 
 
+def _row_findings(scores: DataFrame, eps: float) -> DataFrame:
+    """Replace the component columns by ``is_zero`` and ``nan_positions``."""
+    findings = {
+        "is_zero": vectors.is_near_zero("scores", eps),
+        "nan_positions": vectors.nan_positions("scores"),
+    }
+    return gather_components(scores, "scores").withColumns(findings).drop("scores")
+
+
 def _names(columns: Sequence[str]) -> Column:
     return F.split(F.lit(",".join(columns)), ",")

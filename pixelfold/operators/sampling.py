@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold.runtime.bounded import broadcast_if_small, fits_broadcast
-from pixelfold.runtime.partitioning import is_tiny
+from pixelfold.runtime.bounded import broadcast_if_small, collect_bounded, fits_broadcast
+from pixelfold.runtime.partitioning import fold_splits, full_splits
 from pixelfold.runtime.scratch import checkpoint
 from pixelfold.runtime.session import task_slots
 from pixelfold.runtime.skew import top_per_group
+from pixelfold.sources.tables import DATA_FILE
 
 PER_LABEL = 45
 
+# A sample that is spread over more data files than this is picked out of a full scan.
+MAX_PICKED_FILES = 50_000
+
 
 def label_counts(images: DataFrame) -> DataFrame:
     """Count the rows of each label as ``label, image_count``; null is a label like any other."""
@@ -49,12 +53,13 @@ def stratified_sample(
     """Keep the first ``per_label`` rows of each label; smaller labels stay whole.
 
     Nothing is random, and repeated rows each take a place. ``rank`` names a column to add with
-    each row's place in its label, from 1.
+    each row's place in its label, from 1. If ``df`` has a ``data_file`` column, only the files
+    that hold sampled rows are read in full.
     """
     if per_label < 0:
         raise ValueError(f"Cannot take {per_label} rows per label")
-    if set(df.columns) != {by, order_by} and not is_tiny(df):
-        df = _up_to_last_sampled(df, per_label, by, order_by)
+    if set(df.columns) != {by, order_by} and full_splits(df) > 0:
+        df = _contenders(df, per_label, by, order_by)
     return top_per_group(df, [by], [order_by], per_label, rank)
 
 
@@ -79,14 +84,20 @@ def random_rows(df: DataFrame, n: int = 3, seed: int | None = None, key: str = "
     return df.orderBy(order).limit(n)
 
 
-def _up_to_last_sampled(df: DataFrame, per_label: int, by: str, order_by: str) -> DataFrame:
-    """Drop the rows that cannot be sampled before their images are sorted or shuffled.
+def _contenders(df: DataFrame, per_label: int, by: str, order_by: str) -> DataFrame:
+    """Drop the rows that cannot be sampled before their images are read, sorted or shuffled.
 
-    Ranking just the two key columns gives each label's last sampled value. If there are too many
-    labels to broadcast those, the rows are left for the ranking itself to thin out.
+    Ranking just the key columns tells which files hold the sample, and each label's last sampled
+    value. Whichever of the two is too large to pass on is done without, since the final ranking
+    thins out the rows anyway.
     """
-    sampled = top_per_group(df.select(by, order_by), [by], [order_by], per_label)
-    last = checkpoint(sampled.groupBy(by).agg(F.max(order_by)).toDF("_group", "_last"))
+    keys = df.select(*[name for name in df.columns if name in (by, order_by, DATA_FILE)])
+    sampled = checkpoint(top_per_group(fold_splits(keys), [by], [order_by], per_label))
+    if DATA_FILE in df.columns:
+        files = collect_bounded(sampled.select(DATA_FILE).distinct(), MAX_PICKED_FILES)
+        if files is not None:
+            df = df.where(F.col(DATA_FILE).isin(files[DATA_FILE].to_pylist()))
+    last = sampled.groupBy(by).agg(F.max(order_by)).toDF("_group", "_last")
     if not fits_broadcast(last):
         return df
     in_reach = F.col(order_by).isNull() | (F.col(order_by) <= F.col("_last"))

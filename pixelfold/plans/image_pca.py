@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators.inference import embed_images
+from pixelfold.operators.inference import embed_images, inference_tasks
 from pixelfold.operators.pca import PCAModel, fit_pca
 from pixelfold.operators.quality import invalid_summary, random_preview, worst_labels
 from pixelfold.operators.sampling import dataset_summary, smallest_label, stratified_sample
@@ -16,7 +16,7 @@ from pixelfold.operators.scaling import NotEnoughData
 from pixelfold.plans.reduction import audit_export, score_table
 from pixelfold.plans.settings import Settings
 from pixelfold.runtime.frames import cached, side_by_side, small_frame
-from pixelfold.sources.compaction import load_or_compact
+from pixelfold.sources.compaction import IMAGE_COLUMNS, load_or_compact
 from pixelfold.sources.export import write_features
 from pixelfold.sources.network import load_network
 from pixelfold.sources.tables import scan_parquet
@@ -75,18 +75,19 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
     three later steps read its output. Every sampled image is scored exactly once.
     """
     network = load_network(spark, settings.network)
-    images, route = load_or_compact(
+    loaded = load_or_compact(
         spark,
         settings.source,
         settings.compacted,
-        settings.glob,
-        settings.relative_to,
-        settings.refresh,
+        glob=settings.glob,
+        relative_to=settings.relative_to,
+        inventory=settings.inventory,
+        refresh=settings.refresh,
     )
-    census = _take_census(images, settings.per_label)
-    sample = stratified_sample(images, settings.per_label)
-    embedded = embed_images(sample, network, settings.batch_size, partitions=settings.partitions)
-    with cached(embedded) as features:
+    census = _take_census(loaded.images, settings.per_label)
+    sample = stratified_sample(loaded.rows, settings.per_label).select(*IMAGE_COLUMNS)
+    tasks = settings.partitions or inference_tasks(spark, census.total_images, settings.batch_size)
+    with cached(embed_images(sample, network, settings.batch_size, tasks)) as features:
         dim, invalid, worst = _check_features(features)
         model = fit_pca(features, settings.k, dim)
         write_features(score_table(features, model), settings.output, settings.target_files)
@@ -94,7 +95,7 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
         model.save(spark, settings.model)
     _log_variance(model)
     audit, preview = _inspect_output(spark, settings.output)
-    return RunReport(route, census, invalid, worst, model, audit, preview)
+    return RunReport(loaded.route, census, invalid, worst, model, audit, preview)
 
 
 def _take_census(images: DataFrame, per_label: int) -> Row:

@@ -31,7 +31,8 @@ def reduce_features(
 
     An invalid row uses up its place in the sample, as a corrupt image does in the whole job.
     """
-    with cached(stratified_sample(features, per_label)) as sample:
+    sample = stratified_sample(features, per_label).select("path", "label", "features")
+    with cached(sample):
         model = fit_pca(sample, k, dim)
         write_features(score_table(sample, model), output, target_files)
     return model

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.operators.changes import listing_changes, newer_than_stored
-from pixelfold.operators.inference import BATCH_SIZE, embed_images
+from pixelfold.operators.inference import BATCH_SIZE, embed_images, inference_tasks
 from pixelfold.runtime.scratch import checkpoint
 from pixelfold.runtime.session import default_settings
-from pixelfold.sources.compaction import SMALL_FILE_SETTINGS
 from pixelfold.sources.network import Network
+from pixelfold.sources.tree import small_file_settings
 from pixelfold.sources.versioned import VersionedTable, live_rows
 
 FEATURE_TABLE_SCHEMA = (
@@ -30,7 +30,7 @@ def feature_table(spark: SparkSession, location: str) -> VersionedTable:
 
 def store_images(table: VersionedTable, files: DataFrame) -> None:
     """Compact a file table with its modification times, against which later changes are judged."""
-    with default_settings(files.sparkSession, SMALL_FILE_SETTINGS):
+    with default_settings(files.sparkSession, small_file_settings(files.sparkSession)):
         table.replace(listing_changes(files))
 
 
@@ -55,7 +55,8 @@ def refresh_features(
     same_bytes = F.col("content_sha256").eqNullSafe(F.col("stored_content_sha256"))
     needs_network = ~F.col("deleted") & ~same_bytes
     unseen = fresh.where(needs_network).drop("stored_content_sha256", "stored_features")
-    embedded = embed_images(unseen, network, batch_size)
+    tasks = inference_tasks(table.spark, unseen.count(), batch_size)
+    embedded = embed_images(unseen, network, batch_size, tasks)
     kept_features = F.when(same_bytes, F.col("stored_features"))
     others = fresh.where(~needs_network).withColumn("features", kept_features)
     table.upsert(embedded.unionByName(others.select(*embedded.columns)))
@@ -69,7 +70,8 @@ def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("earlier") != F.col("content_sha256"), "replaced")
         .otherwise("kept")
     )
-    return live_rows(after).join(earlier, "path", "left").withColumn("change", change).drop("earlier")
+    compared = live_rows(after).join(earlier, "path", "left")
+    return compared.withColumn("change", change).drop("earlier")
 
 
 def _with_digest(changes: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pixelfold.operators.inference import BATCH_SIZE, embed_in_place
 from pixelfold.runtime import storage
 from pixelfold.runtime.frames import empty_frame
-from pixelfold.runtime.session import default_settings
-from pixelfold.sources.compaction import IMAGE_COLUMNS, image_table
+from pixelfold.runtime.scratch import scratch_location
+from pixelfold.runtime.session import default_settings, shuffle_defaults
+from pixelfold.sources.compaction import IMAGE_COLUMNS, read_compacted
 from pixelfold.sources.network import Network
-from pixelfold.sources.tables import scan_parquet
-from pixelfold.sources.versioned import live_rows
+from pixelfold.sources.tables import DATA_FILE, scan_parquet
 
 log = logging.getLogger(__name__)
 
@@ -42,18 +42,24 @@ def embed_collection(
     A corrupt image is stored with null features and is not tried again. ``max_chunks`` ends a
     run early, to fit a time slot. The commit marker of ``output`` is written after the last chunk.
     """
-    images = live_rows(image_table(spark, compacted).required().read_with_files())
-    stored = read_embedded(spark, output)
+    images, stored = read_compacted(spark, compacted), read_embedded(spark, output)
     run_no = (stored.agg(F.max("run_no")).first()[0] or 0) + 1
-    missing = images.select("path", "data_file").distinct().join(stored, "path", "left_anti")
-    files = sorted(row.data_file for row in missing.select("data_file").distinct().collect())
+    pending = _pending_paths(images, stored)
+    # No more names than Spark's own listing of the copy holds.
+    files = sorted(pending.select(DATA_FILE).distinct().toArrow()[DATA_FILE].to_pylist())
     chunks = [files[i : i + files_per_chunk] for i in range(0, len(files), files_per_chunk)]
+    # Going on from the first uncommitted number replaces whatever a stopped run left there.
+    first_number = len(_committed_chunks(spark, output))
+
     for done, chunk in enumerate(chunks):
         if done == max_chunks:
             log.info("Run %d stops with %d chunks left", run_no, len(chunks) - done)
             return False
-        rows = images.where(F.col("data_file").between(chunk[0], chunk[-1])).select(*IMAGE_COLUMNS)
-        _store_chunk(rows.withColumn("run_no", F.lit(run_no)), output, network, batch_size)
+        in_chunk = F.col(DATA_FILE).between(chunk[0], chunk[-1])
+        distinct = images.where(in_chunk).select(*IMAGE_COLUMNS).dropDuplicates(["path"])
+        due = distinct.join(pending.where(in_chunk), "path", "left_semi")
+        features = embed_in_place(due, network, batch_size).withColumn("run_no", F.lit(run_no))
+        _store_chunk(features, chunk_folder(output, first_number + done))
         log.info("Run %d stored chunk %d of %d", run_no, done + 1, len(chunks))
     storage.mark_committed(spark, output)
     return True
@@ -70,14 +76,24 @@ def chunk_folder(output: str, number: int) -> str:
     return storage.child(output, f"chunk={number}")
 
 
-def _store_chunk(images: DataFrame, output: str, network: Network, batch_size: int) -> None:
+def _pending_paths(images: DataFrame, stored: DataFrame) -> DataFrame:
+    """Assign each path that is not stored yet to the first data file that holds it.
+
+    The list is written in file order, so each chunk reads only its own part of it.
+    """
     spark = images.sparkSession
-    pending = images.dropDuplicates(["path"]).join(read_embedded(spark, output), "path", "left_anti")
-    # Taking the first uncommitted number replaces whatever a stopped run left there.
-    folder = chunk_folder(output, len(_committed_chunks(spark, output)))
+    first_files = images.groupBy("path").agg(F.min(DATA_FILE).alias(DATA_FILE))
+    location = scratch_location(spark, "pending")
+    first_files.join(stored, "path", "left_anti").orderBy(DATA_FILE).write.parquet(location)
+    return scan_parquet(spark, location, schema=f"path string, {DATA_FILE} string")
+
+
+def _store_chunk(features: DataFrame, folder: str) -> None:
     # The shuffle by path spreads the images evenly, so long as Spark keeps all its partitions.
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        embed_in_place(pending, network, batch_size).write.mode("overwrite").parquet(folder)
+    spark = features.sparkSession
+    settings = shuffle_defaults(spark) | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, settings):
+        features.write.mode("overwrite").parquet(folder)
 
 
 def _committed_chunks(spark: SparkSession, output: str) -> list[str]:

@@ -9,6 +9,7 @@ from typing import Any
 from pixelfold.operators.inference import BATCH_SIZE
 from pixelfold.operators.pca import COMPONENTS
 from pixelfold.operators.sampling import PER_LABEL
+from pixelfold.runtime.storage import require_apart
 from pixelfold.sources.tree import IMAGE_GLOB
 
 _INTEGERS = ("per_label", "k", "batch_size", "partitions")
@@ -31,9 +32,10 @@ class Settings:
     k: int = _setting("components to keep, if the data supports as many", COMPONENTS)
     target_files: str | int | None = _setting("most data files of the output, or 'auto'", None)
     batch_size: int = _setting("images that the network scores at a time", BATCH_SIZE)
-    partitions: int | None = _setting("tasks for inference; two per core if unset", None)
+    partitions: int | None = _setting("tasks for inference; fitted to the sample if unset", None)
     glob: str = _setting("pattern for the names of image files", IMAGE_GLOB)
     relative_to: str | None = _setting("store paths relative to this folder, not as URIs", None)
+    inventory: str | None = _setting("a table of path and length to use for the listing", None)
     refresh: bool = _setting("whether to rebuild the compacted copy even if committed", False)
     model: str | None = _setting("where to save the fitted scaler and components", None)
 
@@ -42,6 +44,10 @@ class Settings:
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"The setting {name} must be at least 1, not {value}")
+        require_apart(
+            overwritten={"compacted": self.compacted, "output": self.output, "model": self.model},
+            kept={"source": self.source, "network": self.network, "inventory": self.inventory},
+        )
 
     @classmethod
     def from_text(cls, texts: Mapping[str, str | None]) -> Settings:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pixelfold.operators import profiles, sampling
 from pixelfold.queries.sql_fragments import LABEL
 from pixelfold.sources import tree
-from pixelfold.sources.tables import read_table
+from pixelfold.sources.tables import read_table, with_data_file
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ SMALLEST_LABEL_SQL = f"{LABEL_COUNTS_SQL} ORDER BY image_count, label NULLS FIRS
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the first 45 images of each label, by path."""
-    return _with_digest(sampling.stratified_sample(read_table(spark, data_dir, "packed_images")))
+    images = with_data_file(read_table(spark, data_dir, "packed_images"))
+    return _with_digest(sampling.stratified_sample(images))
 
 
 STRATIFIED_SAMPLE_SQL = f"""
@@ -75,7 +76,7 @@ def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace per label where files are lost on the way to the export."""
-    return profiles.label_funnel(read_table(spark, data_dir, "image_files"))
+    return profiles.label_funnel(with_data_file(read_table(spark, data_dir, "image_files")))
 
 
 def approx_collection_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pixelfold.operators.sampling import flag_sampled, stratified_sample
 from pixelfold.plans import reduction
 from pixelfold.queries.sql_fragments import VALID_FEATURES
 from pixelfold.runtime.scratch import scratch_location
-from pixelfold.sources.tables import read_table, scan_parquet
+from pixelfold.sources.tables import read_table, scan_parquet, score_schema, with_data_file
 
 
 def feasible_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +58,15 @@ def widen_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample, scale, reduce and export the features, and return the export as read back."""
     output = scratch_location(spark, "scores")
-    model = reduction.reduce_features(_features(spark, data_dir), output)
-    scores = gather_components(scan_parquet(spark, output))
+    model = reduction.reduce_features(with_data_file(_features(spark, data_dir)), output)
+    scores = gather_components(scan_parquet(spark, output, schema=score_schema(model.k)))
     return scores.select("path", "label", F.lit(model.k).alias("k"), "scores")
 
 
 def project_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the balanced sample, save the model, and project every row with it as loaded."""
     features, location = _features(spark, data_dir), scratch_location(spark, "model")
-    pca.fit_pca(stratified_sample(features)).save(spark, location)
+    pca.fit_pca(stratified_sample(with_data_file(features))).save(spark, location)
     projected = pca.project_pca(flag_sampled(features), pca.PCAModel.load(spark, location))
     return projected.select("path", "label", "in_sample", "scores")
 
@@ -78,7 +78,8 @@ def choose_k_for_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the usual sample with one a third and one three times its size."""
-    return pca_reports.sample_size_sweep(_features(spark, data_dir), [15, 45, 135])
+    features = with_data_file(_features(spark, data_dir))
+    return pca_reports.sample_size_sweep(features, [15, 45, 135])
 
 
 def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,9 @@ def row_l1_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     return summed.select("path", "label", "sum_abs", "is_zero")
 
 
-ROW_L1_NORM_SQL = f"SELECT path, label, {SUM_ABS} AS sum_abs, {IS_ZERO} AS is_zero FROM image_scores"
+ROW_L1_NORM_SQL = f"""
+SELECT path, label, {SUM_ABS} AS sum_abs, {IS_ZERO} AS is_zero FROM image_scores
+"""
 
 
 def zero_vector_count(spark: SparkSession, data_dir: str) -> DataFrame:

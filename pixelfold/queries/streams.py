@@ -13,6 +13,7 @@ from pixelfold.runtime.scratch import scratch_location
 from pixelfold.sources.compaction import image_table
 from pixelfold.sources.network import read_network
 from pixelfold.sources.tables import SCHEMAS, read_table, scan_parquet, score_schema, stream_table
+from pixelfold.sources.tree import is_image_file
 from pixelfold.sources.versioned import live_rows
 from pixelfold.streaming import features, images
 from pixelfold.streaming.sinks import catch_up
@@ -21,7 +22,7 @@ from pixelfold.streaming.sinks import catch_up
 def stream_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact image files as they land; give the stored images and bytes per label."""
     output, checkpoint = _locations(spark)
-    files = stream_table(spark, data_dir, "image_files")
+    files = stream_table(spark, data_dir, "image_files").where(is_image_file())
     catch_up(spark, images.compact_arrivals(files, output, checkpoint))
     by_label = scan_parquet(spark, output, schema=SCHEMAS["packed_images"]).groupBy("label")
     return by_label.agg(

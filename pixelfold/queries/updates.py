@@ -32,8 +32,8 @@ FROM (
     SELECT path, event_time, upload_id, kind, content FROM image_uploads
 )
 WHERE {IMAGE_NAME}
-QUALIFY row_number() OVER (PARTITION BY path ORDER BY changed_at DESC, upload_id DESC NULLS LAST) = 1
-    AND kind = 'put' AND octet_length(content) > 0
+QUALIFY kind = 'put' AND octet_length(content) > 0
+    AND row_number() OVER (PARTITION BY path ORDER BY changed_at DESC, upload_id DESC) = 1
 """
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pixelfold.runtime.session import default_settings
+
 
 def small_frame(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:
     """Build a DataFrame from one sequence per column.
@@ -39,7 +41,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
     The lineage is kept, so what a lost executor held is recomputed.
     """
+    # Otherwise a small result would be cached in as many pieces as there are shuffle partitions.
+    merge_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(df.sparkSession, merge_partitions):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()

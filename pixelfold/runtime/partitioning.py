@@ -10,6 +10,9 @@ from pixelfold.runtime.session import task_slots
 # By default Spark cuts no file into smaller pieces than this.
 _MIN_SPLIT_BYTES = 4 << 20
 
+# Less input than this is not worth starting a task for.
+_MIN_TASK_BYTES = 128 << 10
+
 
 def is_tiny(df: DataFrame) -> bool:
     """Tell whether a pass that measures or narrows ``df`` would cost more than it can save."""
@@ -22,11 +25,19 @@ def full_splits(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of an input too small to be split; leave a larger one in place."""
-    slots = task_slots(df.sparkSession)
-    return df.repartition(slots) if jvm.input_bytes(df) < slots * _MIN_SPLIT_BYTES else df
+    """Share out an input that is too small to be split; leave a larger one in place."""
+    size, slots = jvm.input_bytes(df), task_slots(df.sparkSession)
+    tasks = min(slots, size // _MIN_TASK_BYTES)
+    return df.repartition(tasks) if tasks > 1 and size < slots * _MIN_SPLIT_BYTES else df
 
 
 def fold_splits(df: DataFrame) -> DataFrame:
     """Let each task read many splits, so that partial results number by cores and not by bytes."""
     return df.coalesce(task_slots(df.sparkSession))
+
+
+def at_most_partitions(df: DataFrame, partitions: int) -> DataFrame:
+    """Limit the partitions without idling cores in the stage that computes the rows."""
+    if partitions >= task_slots(df.sparkSession) or is_tiny(df):
+        return df.coalesce(partitions)
+    return df.repartition(partitions)

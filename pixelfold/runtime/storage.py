@@ -6,7 +6,11 @@ Hadoop ``FileSystem`` of the session. Nothing here deletes or renames.
 
 from __future__ import annotations
 
+import os
+import posixpath
 import re
+from collections.abc import Mapping
+from itertools import permutations
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -36,12 +40,27 @@ def qualified(spark: SparkSession, location: str) -> str:
     return fs.makeQualified(path).toString()
 
 
+def require_apart(overwritten: Mapping[str, str | None], kept: Mapping[str, str | None]) -> None:
+    """Refuse named locations of which one would be lost by overwriting another; None is unset."""
+    given = {**kept, **overwritten}
+    folders = {name: _as_folder(location) for name, location in given.items() if location}
+    for outer, inner in permutations(folders, 2):
+        if outer in overwritten and folders[inner].startswith(folders[outer]):
+            raise ValueError(f"Writing {outer} to {given[outer]} would replace {inner} as well")
+
+
 def is_committed(spark: SparkSession, location: str) -> bool:
     """Tell whether a dataset was written to the end."""
     fs, marker = hadoop_path(spark, child(location, COMMIT_MARKER))
     return fs.exists(marker)
 
 
+def is_stream_output(spark: SparkSession, location: str) -> bool:
+    """Tell whether a stream appends to a dataset; its log then does the work of a marker."""
+    fs, sink_log = hadoop_path(spark, child(location, "_spark_metadata"))
+    return fs.exists(sink_log)
+
+
 def mark_committed(spark: SparkSession, location: str) -> None:
     """Declare a dataset complete that was assembled from several writes."""
     write_bytes(spark, child(location, COMMIT_MARKER), b"")
@@ -84,3 +103,8 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
 def brief(error: Exception) -> str:
     """Return the message of a Spark error without its JVM stack trace."""
     return " ".join(str(error).split("\n\tat ")[0].split())
+
+
+def _as_folder(location: str) -> str:
+    path = location.removeprefix("file://").removeprefix("file:")
+    return (posixpath.normpath(path) if "://" in path else os.path.abspath(path)).rstrip("/") + "/"

@@ -6,14 +6,17 @@ Opening millions of small files dominates a first run. Later runs read this copy
 from __future__ import annotations
 
 import logging
-from typing import Literal, NamedTuple
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.runtime.partitioning import fold_splits
 from pixelfold.runtime.session import default_settings
-from pixelfold.runtime.storage import SPARK_ERRORS, brief
-from pixelfold.sources.tree import IMAGE_GLOB, label_from_path, scan_files
+from pixelfold.runtime.storage import SPARK_ERRORS, brief, require_apart
+from pixelfold.sources.inventory import INVENTORY_SCHEMA, read_listed_files
+from pixelfold.sources.tables import DATA_FILE, scan_parquet
+from pixelfold.sources.tree import IMAGE_GLOB, label_from_path, scan_files, small_file_settings
 from pixelfold.sources.versioned import VersionedTable, live_rows
 
 log = logging.getLogger(__name__)
@@ -26,17 +29,30 @@ _TABLE_SCHEMA = (
     " changed_at timestamp, upload_id bigint, deleted boolean"
 )
 
-# Spark books every file as at least 4 MB, which would put 32 images in each task and so in each
-# output file. A realistic cost packs full-sized files without shuffling any image.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
+# Images hardly repeat and are never filtered on, so a dictionary and statistics of them are wasted
+# work. They can be large, so the writer has to look at its buffers more often than every 100 rows.
+IMAGE_WRITE_OPTIONS = {
+    "parquet.enable.dictionary#content": "false",
+    "parquet.column.statistics.enabled#content": "false",
+    "parquet.page.size.row.check.min": "10",
+}
 
 
-class LoadedImages(NamedTuple):
-    """A collection as ``path, label, content``, and where this run had to get it from."""
+@dataclass(frozen=True)
+class LoadedImages:
+    """A collection, and where this run had to get it from.
 
-    images: DataFrame
+    ``rows`` from a compacted copy also name their data file, which lets sampling skip files.
+    """
+
+    rows: DataFrame
     route: Literal["source", "compacted"]
 
+    @property
+    def images(self) -> DataFrame:
+        """The collection as ``path, label, content``, whichever the route."""
+        return self.rows.select(*IMAGE_COLUMNS)
+
 
 def image_table(spark: SparkSession, location: str) -> VersionedTable:
     """Open a compacted copy for reading or for merging changes into it."""
@@ -44,34 +60,52 @@ def image_table(spark: SparkSession, location: str) -> VersionedTable:
 
 
 def read_compacted(spark: SparkSession, compacted: str) -> DataFrame:
-    """Read a compacted copy, with any changes merged into it since it was written."""
-    return live_rows(image_table(spark, compacted).read()).select(*IMAGE_COLUMNS)
+    """Read a committed copy as ``path, label, content, data_file``, merged changes included."""
+    rows = image_table(spark, compacted).required().read_with_files()
+    return live_rows(rows).select(*IMAGE_COLUMNS, DATA_FILE)
 
 
 def compact_files(images: DataFrame, compacted: str) -> None:
     """Overwrite the compacted copy. Its commit marker appears only after the last file."""
-    with default_settings(images.sparkSession, SMALL_FILE_SETTINGS):
-        images.select(*IMAGE_COLUMNS).write.mode("overwrite").parquet(compacted)
+    writer = images.select(*IMAGE_COLUMNS).write.options(**IMAGE_WRITE_OPTIONS)
+    with default_settings(images.sparkSession, small_file_settings(images.sparkSession)):
+        writer.mode("overwrite").parquet(compacted)
 
 
 def load_or_compact(
     spark: SparkSession,
     source: str,
     compacted: str,
+    *,
     glob: str = IMAGE_GLOB,
     relative_to: str | None = None,
+    inventory: str | None = None,
     refresh: bool = False,
 ) -> LoadedImages:
     """Load the committed compacted copy, or else read the tree and rebuild the copy.
 
-    Only the marker is checked, so a copy may lag behind its tree; ``refresh`` forces a rebuild.
     The copy is only a cache: if it cannot be written, the run goes on from the tree.
+
+    Args:
+        source: The root of the folder tree.
+        compacted: Where the copy lies or is to be written.
+        glob: The pattern that the names of image files match.
+        relative_to: A folder at or above ``source`` to cut off the paths, which are otherwise URIs.
+        inventory: A Parquet table of the tree's ``path, length``, to use instead of listing it.
+        refresh: Rebuild even a committed copy. Only its marker is checked, so it may lag behind.
     """
+    require_apart(overwritten={"compacted": compacted}, kept={"source": source})
     if not refresh and _is_usable(spark, compacted):
         log.info("Reading the compacted copy %s", compacted)
         return LoadedImages(read_compacted(spark, compacted), "compacted")
+
     log.info("Compacting the image files of %s into %s", source, compacted)
-    images = label_from_path(scan_files(spark, source, glob, relative_to)).select(*IMAGE_COLUMNS)
+    if inventory is None:
+        files = scan_files(spark, source, glob, relative_to)
+    else:
+        listed = scan_parquet(spark, inventory, schema=INVENTORY_SCHEMA)
+        files = read_listed_files(listed, source, glob, relative_to)
+    images = label_from_path(files).select(*IMAGE_COLUMNS)
     try:
         compact_files(images, compacted)
     except SPARK_ERRORS as error:

@@ -8,11 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.runtime.partitioning import at_most_partitions
 from pixelfold.sources.tables import scan_parquet
 from pixelfold.sources.tree import scan_files
 
 log = logging.getLogger(__name__)
 
+# Only labels repeat. Trying a dictionary on every score column takes a quarter of the write.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#label": "true"}
+
 
 class FileLimit(NamedTuple):
     """The most data files an export may have, and whether the setting had to be ignored."""
@@ -42,8 +46,9 @@ def write_features(df: DataFrame, output: str, target_files: str | int | None =
     A file limit is also a limit on the tasks that write, so leave it unset for large exports.
     """
     limit = parse_file_limit(target_files)
-    rows = df if limit.files is None else df.coalesce(limit.files)
-    rows.write.mode("overwrite").parquet(output)
+    if limit.files is not None:
+        df = at_most_partitions(df, limit.files)
+    df.write.options(**_WRITE_OPTIONS).mode("overwrite").parquet(output)
     return limit
 
 

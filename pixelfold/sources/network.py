@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -10,6 +10,7 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelfold.functions.pixels import IMAGENET_MEAN, IMAGENET_STD, INPUT_SIZE
 from pixelfold.runtime import storage
 from pixelfold.runtime.bounded import MAX_MODEL_BYTES, collect_bounded
 from pixelfold.sources.onnx_graph import convolution_model
@@ -47,14 +48,22 @@ def choose_providers(available: list[str], gpu_address: str | None) -> list:
 
 @dataclass(frozen=True)
 class Network:
-    """A serialized network and the function that makes it runnable inside a worker.
-
-    The default loader takes an ONNX model. Pass another to use any other framework; it is called
-    at most once per task.
+    """A serialized network and the input that it expects.
+
+    Attributes:
+        model: The network, by default as an ONNX model.
+        loader: Makes ``model`` runnable inside a worker, at most once per task. Pass another to
+            use any other framework.
+        input_size: The height and width that images are stretched to.
+        mean: The mean of R, G and B in its training data, on a scale from 0 to 1.
+        std: Their standard deviations, on the same scale.
     """
 
     model: bytes = field(repr=False)
     loader: Callable[[bytes], Forward] = onnx_forward
+    input_size: tuple[int, int] = INPUT_SIZE
+    mean: Sequence[float] = IMAGENET_MEAN
+    std: Sequence[float] = IMAGENET_STD
 
 
 def network_from_layers(layers: DataFrame) -> Network:

@@ -6,6 +6,7 @@ Declaring the schemas spares every read a job that inspects file footers, and st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelfold.functions.vectors import COMPONENT_PREFIX
 from pixelfold.runtime.storage import child, escape_glob
@@ -13,6 +14,9 @@ from pixelfold.runtime.storage import child, escape_glob
 FEATURE_DIM = 1280
 SCORE_WIDTH = 128
 
+# The column that names the file a row is read from.
+DATA_FILE = "data_file"
+
 # File streams otherwise ignore what is a week older than the newest file they have seen.
 ANY_FILE_AGE = "36500d"
 
@@ -60,6 +64,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_location(data_dir, name), schema=SCHEMAS[name])
 
 
+def with_data_file(scan: DataFrame) -> DataFrame:
+    """Add ``data_file`` to rows that are read from files. A filter on it skips whole files."""
+    return scan.withColumn(DATA_FILE, F.col("_metadata.file_path"))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 << 30
 ) -> DataFrame:

@@ -12,6 +12,9 @@ from pixelfold.sources.tables import ANY_FILE_AGE
 
 IMAGE_GLOB = f"*{IMAGE_SUFFIX}"
 
+# What opening a file counts for when files are packed into tasks.
+OPEN_COST_BYTES = 16 << 10
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -23,12 +26,7 @@ def scan_files(
     Empty files and anything in or named like a hidden folder are skipped. Paths are full URIs,
     unless ``relative_to`` names a folder at or above ``source`` to cut off.
     """
-    # Block locations cost a lookup per file, and are worthless to a task that reads thousands.
-    listing_settings = {
-        "spark.sql.sources.ignoreDataLocality": "true",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * task_slots(spark)),
-    }
-    with default_settings(spark, listing_settings):
+    with default_settings(spark, small_file_settings(spark)):
         files = spark.read.load(
             escape_glob(source), "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True
         )
@@ -70,24 +68,34 @@ def labelled_images(files: DataFrame) -> DataFrame:
     return label_from_path(files.where(is_image_file())).select("path", "label", "content")
 
 
-def _visible_files(files: DataFrame, source: str, relative_to: str | None) -> DataFrame:
-    root = _folder_prefix(files.sparkSession, source)
-    prefix = "" if relative_to is None else _folder_prefix(files.sparkSession, relative_to)
-    if not root.startswith(prefix):
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Return the settings under which Spark copes with very many small files."""
+    return {
+        # The usual 4 MB would put 32 images in each task, and so in each output file.
+        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+        # Block locations cost a lookup per file, and are worthless to a task that reads thousands.
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * task_slots(spark)),
+    }
+
+
+def path_prefix(spark: SparkSession, source: str, relative_to: str | None = None) -> str:
+    """Return what the paths of the files below ``source`` start with, up to the slash."""
+    root = qualified(spark, source).rstrip("/") + "/"
+    cut_off = "" if relative_to is None else path_prefix(spark, relative_to)
+    if not root.startswith(cut_off):
         raise ValueError(f"{source} does not lie in {relative_to}")
+    return root.removeprefix(cut_off)
+
+
+def _visible_files(files: DataFrame, source: str, relative_to: str | None) -> DataFrame:
+    spark = files.sparkSession
+    below_source = F.substr("path", F.lit(len(path_prefix(spark, source)) + 1))
     # Spark's listing lets a few hidden names through, such as _a=b and _metadata.jpg.
-    visible = files.where(~is_hidden(_path_after(root)) & (F.col("length") > 0))
+    visible = files.where(~is_hidden(below_source) & (F.col("length") > 0))
     return visible.select(
-        _path_after(prefix).alias("path"),
+        F.concat(F.lit(path_prefix(spark, source, relative_to)), below_source).alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
     )
-
-
-def _folder_prefix(spark: SparkSession, folder: str) -> str:
-    return qualified(spark, folder).rstrip("/") + "/"
-
-
-def _path_after(prefix: str) -> Column:
-    return F.substr("path", F.lit(len(prefix) + 1))

@@ -19,7 +19,7 @@ from pixelfold.runtime import storage
 from pixelfold.runtime.bounded import broadcast_if_small
 from pixelfold.runtime.frames import empty_frame
 from pixelfold.runtime.skew import top_per_group
-from pixelfold.sources.tables import scan_parquet
+from pixelfold.sources.tables import DATA_FILE, scan_parquet, with_data_file
 
 # Readers open at most this many sets of changes; more are merged into one.
 MAX_CHANGE_SETS = 16
@@ -37,7 +37,7 @@ class VersionedTable:
     """A table in which a later row replaces the earlier rows with the same ``key``.
 
     A committed Parquet dataset at ``location`` itself serves as the first snapshot; columns of
-    ``schema`` that it lacks read as null.
+    ``schema`` that it lacks read as null. One that a stream appends to can only be read.
     """
 
     spark: SparkSession
@@ -47,7 +47,8 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Tell whether anything has been committed."""
-        return self._current()[0] is not None
+        snapshot, _ = self._current()
+        return snapshot is not None
 
     def required(self) -> VersionedTable:
         """Return this table, for jobs to which a missing one is an error and not an empty input."""
@@ -57,13 +58,13 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """Return the current rows; none if the table does not exist yet."""
-        return self.read_with_files().drop("data_file")
+        return self.read_with_files().drop(DATA_FILE)
 
     def read_with_files(self) -> DataFrame:
         """Like :meth:`read`, with the ``data_file`` of each row. A filter on it skips files."""
         snapshot, change_sets = self._current()
         if snapshot is None:
-            return empty_frame(self.spark, f"{self.schema}, data_file string")
+            return empty_frame(self.spark, f"{self.schema}, {DATA_FILE} string")
         rows = self._scan(snapshot)
         if not change_sets:
             return rows
@@ -87,15 +88,17 @@ class VersionedTable:
         if changed_bytes > FOLD_SHARE * self._snapshot_bytes(snapshot):
             self.replace(self.read())
         elif len(change_sets) > MAX_CHANGE_SETS:
-            self._commit(self._latest(change_sets).drop("data_file"), "merged")
+            self._commit(self._latest(change_sets).drop(DATA_FILE), "merged")
 
     def superseded(self) -> list[str]:
         """List the revision folders that new readers no longer open."""
         snapshot, change_sets = self._current()
-        needed = [snapshot or "", *change_sets]
-        return [
-            folder for folder in self._revisions() if folder < needed[-1] and folder not in needed
-        ]
+        if snapshot is None:
+            return []
+        needed = [snapshot, *change_sets]
+        # A folder past the last needed one may be a write that is still going on.
+        older = [folder for folder in self._revisions() if folder < needed[-1]]
+        return [folder for folder in older if folder not in needed]
 
     @property
     def _folder(self) -> str:
@@ -107,16 +110,19 @@ class VersionedTable:
 
     def _current(self) -> tuple[str | None, list[str]]:
         """Find the newest committed snapshot and the changes on top of it, oldest first."""
+        spark, location = self.spark, self.location
         change_sets: list[str] = []
+        has_all_changes = False
         for folder in reversed(self._revisions()):
-            covered = bool(change_sets) and change_sets[0].endswith("merged")
             if folder.endswith("snapshot"):
-                if storage.is_committed(self.spark, folder):
+                if storage.is_committed(spark, folder):
                     return folder, change_sets
-            elif not covered and storage.is_committed(self.spark, folder):
+            elif not has_all_changes and storage.is_committed(spark, folder):
                 change_sets.insert(0, folder)
-        plain = self.location if storage.is_committed(self.spark, self.location) else None
-        return plain, change_sets
+                has_all_changes = folder.endswith("merged")
+        if storage.is_committed(spark, location) or storage.is_stream_output(spark, location):
+            return location, change_sets
+        return None, []
 
     def _snapshot_bytes(self, snapshot: str) -> int:
         size = storage.stored_bytes(self.spark, snapshot)
@@ -125,16 +131,17 @@ class VersionedTable:
         return size
 
     def _scan(self, *folders: str) -> DataFrame:
-        rows = scan_parquet(self.spark, *folders, schema=self.schema)
-        return rows.withColumn("data_file", F.col("_metadata.file_path"))
+        return with_data_file(scan_parquet(self.spark, *folders, schema=self.schema))
 
     def _latest(self, change_sets: list[str]) -> DataFrame:
         changes = self._scan(*change_sets)
         if len(change_sets) == 1:
             return changes
-        return top_per_group(changes, self.key, [F.desc("data_file")], 1)
+        return top_per_group(changes, self.key, [F.desc(DATA_FILE)], 1)
 
     def _commit(self, rows: DataFrame, kind: str) -> str:
+        if storage.is_stream_output(self.spark, self.location):
+            raise ValueError(f"A revision would hide what a stream appends to {self.location}")
         earlier = self._revisions()
         last = int(_REVISION.fullmatch(earlier[-1].rsplit("/", 1)[1])["number"]) if earlier else 0
         folder = storage.child(self._folder, f"{last + 1:010d}-{kind}")

@@ -16,8 +16,9 @@ from pixelfold.operators.inference import BATCH_SIZE, embed_in_place
 from pixelfold.operators.quality import invalid_rates
 from pixelfold.operators.sampling import PER_LABEL, stratified_sample
 from pixelfold.plans.refresh import refresh_images
+from pixelfold.sources.compaction import IMAGE_COLUMNS, IMAGE_WRITE_OPTIONS
 from pixelfold.sources.network import Network
-from pixelfold.sources.tree import labelled_images
+from pixelfold.sources.tree import label_from_path
 from pixelfold.sources.versioned import VersionedTable
 from pixelfold.streaming.sinks import append_to, for_each_batch, upsert_totals
 
@@ -38,8 +39,9 @@ def invalid_rate_table(spark: SparkSession, location: str) -> VersionedTable:
 
 
 def compact_arrivals(files: DataFrame, compacted: str, checkpoint: str) -> DataStreamWriter:
-    """Append each image file that lands to a dataset of ``path, label, content``."""
-    return append_to(labelled_images(files), compacted, checkpoint)
+    """Label a stream of image files and append it to a copy that the batch jobs can read."""
+    images = label_from_path(files).select(*IMAGE_COLUMNS)
+    return append_to(images, compacted, checkpoint).options(**IMAGE_WRITE_OPTIONS)
 
 
 def apply_uploads(uploads: DataFrame, table: VersionedTable, checkpoint: str) -> DataStreamWriter:

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pixelfold.runtime.session import default_settings
+from pixelfold.runtime.session import default_settings, shuffle_defaults
+from pixelfold.sources.tree import small_file_settings
 from pixelfold.sources.versioned import VersionedTable
 
 # State that grows with the stream, such as the ids already seen, belongs on disk and not on the
@@ -40,8 +41,9 @@ def upsert_totals(totals: DataFrame, table: VersionedTable, checkpoint: str) ->
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream, with its state in RocksDB unless the session names another store."""
-    with default_settings(spark, _STATE_SETTINGS):
+    """Start a stream, with defaults for its state and its tasks where the session sets none."""
+    defaults = _STATE_SETTINGS | small_file_settings(spark) | shuffle_defaults(spark)
+    with default_settings(spark, defaults):
         return writer.start()
 
 

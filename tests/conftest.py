@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from pixelfold.runtime import jvm
 from pixelfold.sources.network import Network
 from pixelfold.sources.onnx_graph import convolution_model
 from tests.support import networks, odd_tables
@@ -52,8 +53,9 @@ def network():
 
 
 @pytest.fixture
-def at_scale(spark):
-    """Make every table count as large, so that small input takes the routes that big input would."""
+def at_scale(spark, monkeypatch):
+    """Make every table count as large, so that small input takes the routes of big input."""
+    monkeypatch.setattr(jvm, "input_bytes", lambda df: 100 << 40)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     yield

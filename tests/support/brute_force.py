@@ -37,7 +37,7 @@ def sample(rows, per_label=45):
 
 
 def is_finite(vector, width):
-    return vector is not None and len(vector) == width and np.isfinite(np.array(vector, float)).all()
+    return len(vector or []) == width and np.isfinite(np.array(vector, float)).all()
 
 
 def valid(rows):

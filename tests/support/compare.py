@@ -53,3 +53,19 @@ def assert_matches_sql(result, statement, data_dir):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def files_read(df):
+    """Run ``df`` and count the data files that its scans opened for image content."""
+    df.collect()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet") and "content" in node.schema().toDDL():
+            total += node.metrics().apply("numFiles").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total

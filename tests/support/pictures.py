@@ -36,7 +36,8 @@ def png(levels, palette=None):
     """Encode grey, grey and alpha, RGB or RGBA levels of 8 or 16 bits, or palette numbers."""
 
     def chunk(kind, data):
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+        checksum = struct.pack(">I", zlib.crc32(kind + data))
+        return struct.pack(">I", len(data)) + kind + data + checksum
 
     height, width, channels = levels.shape
     colour_type = {1: 0, 2: 4, 3: 2, 4: 6}[channels] if palette is None else 3

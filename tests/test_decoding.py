@@ -105,12 +105,14 @@ def test_exactly_the_incomplete_files_of_a_collection_are_null(spark, data_dir):
 
 def test_invalid_images_of_a_compacted_copy(spark, data_dir):
     rows = brute_force.rows_of(data_dir, "packed_images")
-    expected = {(row["path"], row["label"]) for row in rows if not is_complete(row["content"] or b"")}
+    invalid = [row for row in rows if not is_complete(row["content"] or b"")]
+    expected = {(row["path"], row["label"]) for row in invalid}
     assert_rows(pictures.list_invalid_images(spark, data_dir).select("path", "label"), expected)
 
 
 def test_label_funnel_counts_every_stage(spark, data_dir):
-    listed = [brute_force.folder_of(f["path"]) for f in brute_force.rows_of(data_dir, "image_files")]
+    all_files = brute_force.rows_of(data_dir, "image_files")
+    listed = [brute_force.folder_of(file["path"]) for file in all_files]
     files = brute_force.image_files(data_dir)
     expected = []
     for label in set(listed):

@@ -7,8 +7,14 @@ import pytest
 from pyspark.errors import PythonException
 
 from pixelfold.operators.features import drop_invalid
-from pixelfold.operators.inference import batch_infer, embed_images
+from pixelfold.operators.inference import (
+    MAX_IMAGES_PER_TASK,
+    batch_infer,
+    embed_images,
+    inference_tasks,
+)
 from pixelfold.queries import pictures
+from pixelfold.runtime.session import task_slots
 from pixelfold.sources.network import Network, choose_providers, load_network, network_from_layers
 from pixelfold.sources.tables import read_table, table_location
 from tests.support import brute_force, networks
@@ -35,6 +41,32 @@ def test_batches_never_exceed_the_batch_size(spark):
     assert sizes == [4] * 8 + [2] * 2
 
 
+def test_resized_batches_fill_up_across_arrow_batches(spark, at_scale):
+    def describe(batch):
+        return [[len(batch), *tensor.shape, tensor.mean()] for tensor in batch]
+
+    network = Network(b"", lambda _: describe, input_size=(4, 6), mean=[0] * 3, std=[1 / 255] * 3)
+    images = [None if i % 10 == 0 else np.full((1 + i % 9, 5, 3), i, np.uint8) for i in range(130)]
+    scored = batch_infer(image_frame(spark, images).coalesce(1), network, 100, resize=True)
+    expected = [
+        (i, None if image is None else [90 if i < 100 else 27, 3, 4, 6, float(i)])
+        for i, image in enumerate(images)
+    ]
+    assert_rows(scored, expected, tolerance=1e-6)
+
+
+def test_a_large_table_is_embedded_without_a_shuffle(spark, network, odd_dir, at_scale):
+    images = read_table(spark, odd_dir, "packed_images")
+    assert "Exchange" not in physical_plan(embed_images(images, network))
+    assert "RoundRobinPartitioning(5)" in physical_plan(embed_images(images, network, partitions=5))
+
+
+def test_tasks_follow_the_number_of_images(spark):
+    slots = task_slots(spark)
+    counts = [0, 128, 1000 * slots, MAX_IMAGES_PER_TASK * slots + 1]
+    assert [inference_tasks(spark, images) for images in counts] == [1, 1, slots, 2 * slots]
+
+
 def test_invalid_images_alone_never_load_the_network(spark):
     scored = batch_infer(image_frame(spark, [None] * 3), Network(b"not a model"))
     assert [row.features for row in scored.collect()] == [None] * 3
@@ -64,7 +96,8 @@ def test_embedded_files(spark, odd_dir):
 def test_the_full_width_network_on_rasters(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     layers = brute_force.rows_of(data_dir, "network_layers")
-    expected = [(row["path"], features_of(rgb, layers)) for row, rgb in brute_force.rasters(data_dir)]
+    rasters = brute_force.rasters(data_dir)
+    expected = [(row["path"], features_of(rgb, layers)) for row, rgb in rasters]
     scored = pictures.batch_infer(spark, data_dir).select("path", "features")
     assert_rows(scored, expected, tolerance=1e-5)
 

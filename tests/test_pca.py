@@ -87,7 +87,8 @@ def test_fallback_widths():
 
 
 def test_a_failed_fit_is_retried_narrower_and_at_last_raised(spark, monkeypatch):
-    table, multiply = frame(spark, np.random.default_rng(2).normal(size=(90, 60))), pca._covariance_times
+    table = frame(spark, np.random.default_rng(2).normal(size=(90, 60)))
+    multiply = pca._covariance_times
 
     def short_of_memory(rows, scaler, basis):
         if basis.shape[1] > most_columns:
@@ -108,7 +109,8 @@ def test_a_model_survives_storage_exactly(spark, tmp_path):
     model.save(spark, str(tmp_path))
     loaded = pca.PCAModel.load(spark, str(tmp_path))
     np.testing.assert_equal(vars(loaded.scaler), vars(model.scaler))
-    np.testing.assert_equal([loaded.components, loaded.variances], [model.components, model.variances])
+    np.testing.assert_equal(loaded.components, model.components)
+    np.testing.assert_equal(loaded.variances, model.variances)
     (tmp_path / "_SUCCESS").unlink()
     with pytest.raises(FileNotFoundError):
         pca.PCAModel.load(spark, str(tmp_path))
@@ -174,7 +176,8 @@ def test_sample_size_sweep(spark, data_dir, rows, valid):
         fitted = matrix(brute_force.valid(sample))
         factors, variances, axes = brute_force.pca(fitted)
         assert row[:4] == (size, len(sample), len(fitted), len(axes))
-        assert row.explained_sample == pytest.approx(variances[: row.k].sum() / variances.sum(), 1e-9)
+        kept = variances[: row.k].sum() / variances.sum()
+        assert row.explained_sample == pytest.approx(kept, 1e-9)
         # Equal rows can leave a component without variance, and so free to point anywhere.
         fixed, scaled = axes[variances[: row.k] > 1e-9], matrix(valid) * factors
         rest = np.linalg.eigvalsh(np.cov((scaled - scaled @ fixed.T @ fixed).T))[::-1]

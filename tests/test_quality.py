@@ -45,7 +45,8 @@ def test_a_very_wide_export_can_be_audited(spark):
 
 def test_text_is_rounded_half_to_even_and_cut_to_width(spark):
     values = [-12345.678912, 0.03125, 0.09375, -0.00001, NAN, -INF, None]
-    texts = ["-12,345.67", "0.0312    ", "0.0938    ", "-0.0000   ", "NaN       ", "-∞        ", None]
+    texts = ["-12,345.67", "0.0312    ", "0.0938    ", "-0.0000   "]
+    texts += ["NaN       ", "-∞        ", None]
     table = spark.createDataFrame(list(enumerate(values)), "id int, pca_0 double")
     assert_rows(quality.format_components(table, keep=["id"]), enumerate(texts))
 

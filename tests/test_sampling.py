@@ -5,14 +5,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pixelfold.operators import sampling
+from pixelfold.operators.changes import upload_changes
 from pixelfold.operators.sampling import dataset_summary, random_rows, stratified_sample
+from pixelfold.plans.refresh import refresh_images, store_images
 from pixelfold.queries import collection
 from pixelfold.runtime import bounded
 from pixelfold.runtime.session import default_settings, task_slots
 from pixelfold.runtime.skew import salted_lookup, top_per_group
+from pixelfold.sources.compaction import image_table, read_compacted
 from pixelfold.sources.tables import read_table
 from tests.support import brute_force
-from tests.support.compare import assert_rows, physical_plan, tuples
+from tests.support.compare import assert_rows, files_read, physical_plan, tuples
 
 
 @pytest.fixture
@@ -40,6 +44,29 @@ def test_large_input_is_thinned_before_its_images_are_sorted(images, at_scale):
     assert plan.index("hashpartitioning") < plan.index("Partial") < plan.index("LeftSemi")
 
 
+@pytest.mark.parametrize(("most_files", "opened"), [(2, 2), (1, 10)])
+def test_only_the_files_that_hold_the_sample_are_read(
+    spark, tmp_path, at_scale, monkeypatch, most_files, opened
+):
+    monkeypatch.setattr(sampling, "MAX_PICKED_FILES", most_files)
+    location = str(tmp_path / "[a] 100% é+")
+    rows = spark.range(1000, 2000, numPartitions=10)
+    columns = "string(id) AS path", "string(id DIV 500) AS label", "X'00' AS content"
+    rows.selectExpr(*columns).write.parquet(location)
+    sample = stratified_sample(read_compacted(spark, location), 2)
+    assert_rows(sample.select("path"), [("1000",), ("1001",), ("1500",), ("1501",)])
+    assert files_read(sample) == opened
+
+
+def test_a_copy_with_merged_changes_is_sampled_as_it_now_is(spark, odd_dir, tmp_path, at_scale):
+    table = image_table(spark, str(tmp_path))
+    store_images(table, read_table(spark, odd_dir, "image_files"))
+    refresh_images(table, upload_changes(read_table(spark, odd_dir, "image_uploads")))
+    assert len(table.superseded()) == 0
+    current = read_compacted(spark, str(tmp_path))
+    assert_rows(stratified_sample(current, 3), brute_force.sample(current.collect(), 3))
+
+
 def test_rows_without_an_order_value_come_first(spark, at_scale):
     rows = spark.createDataFrame([(1, n, "x") for n in (3, None, 2)], "kind int, n int, x string")
     assert_rows(stratified_sample(rows, 2, "kind", "n").select("n"), [(None,), (2,)])

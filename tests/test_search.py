@@ -5,10 +5,13 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pixelfold.analysis import cells, linkage, search, similarity
 from pixelfold.analysis.search import Ranking
+from pixelfold.functions import distances
 from pixelfold.queries import neighbours
 from pixelfold.runtime.frames import small_frame
 from pixelfold.runtime.session import default_settings
@@ -46,16 +49,32 @@ def recall(matches, table, k):
     return np.mean([distance <= limits[query] for query, _, _, distance in matches])
 
 
+@settings(deadline=None, database=None, max_examples=150)
+@given(st.integers(0, 999), st.integers(1, 150), st.integers(-25, 25), st.integers(0, 7))
+def test_rough_screening_loses_nothing_at_any_magnitude(seed, dim, magnitude, separation):
+    random = np.random.default_rng(seed)
+    islands = random.normal(size=(3, dim)) * 10.0**separation
+    vectors = (random.choice(islands, 300) + random.normal(size=(300, dim))) * 10.0**magnitude
+    table = brute_force.distances(vectors[:40], vectors)
+    found = distances.nearest_rows(vectors[:40], vectors, 4)
+    np.testing.assert_allclose(found.distance, np.sort(table)[:, :4].ravel(), rtol=1e-12)
+    radius = np.unique(table)[500:502].mean()
+    pairs = np.hstack(list(distances.pairs_within(vectors[:40], vectors, radius)))
+    np.testing.assert_array_equal(pairs, np.nonzero(table <= radius))
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 @pytest.mark.parametrize("find", [search.search_collection, search.match_targets])
 @pytest.mark.parametrize("broadcast_points", [10, 1000])
-def test_every_route_is_exact(spark, at_scale, small_tiles, monkeypatch, shape, find, broadcast_points):
+def test_every_route_is_exact(
+    spark, at_scale, small_tiles, monkeypatch, shape, find, broadcast_points
+):
     monkeypatch.setattr(search, "MAX_BROADCAST_POINTS", broadcast_points)
     corpus = shape()
     queries = np.vstack([shape(60, seed=1), corpus[:5]])
     sides = point_frame(spark, queries, "probe"), point_frame(spark, corpus)
     matches = find(*sides, Ranking(10, "probe", "path", decimals=6))
-    assert ("FlatMapGroupsInArrow" in physical_plan(matches)) == (broadcast_points == 10)
+    assert ("FlatMapCoGroupsInArrow" in physical_plan(matches)) == (broadcast_points == 10)
     assert_rows(matches, exact_matches(queries, corpus, 10))
 
 
@@ -68,7 +87,8 @@ def test_several_widths_and_fewer_points_than_asked_for(spark, find):
         for width in (2, 40)
         for match in exact_matches(queries[:, :width], corpus[:, :width], 5)
     ]
-    assert_rows(find(*sides, Ranking(5, "probe", "path", widths=[2, 40])), expected)
+    spaces = {2: lambda vectors: vectors[:, :2], 40: lambda vectors: vectors}
+    assert_rows(find(*sides, Ranking(5, "probe", "path", spaces=spaces)), expected)
 
 
 def test_a_crowded_cell_is_cut_into_tiles_that_cover_every_pair_once(spark, small_tiles):
@@ -107,6 +127,15 @@ def test_an_index_reads_only_the_visited_cells(spark, tmp_path):
     assert "In(cell" in physical_plan(similarity.search_index(probe, str(tmp_path)))
 
 
+def test_an_index_answers_many_probes_as_it_answers_few(spark, tmp_path, monkeypatch):
+    points = point_frame(spark, clouds.blobs()).withColumn("label", F.lit("any"))
+    similarity.build_index(points, str(tmp_path))
+    probes = point_frame(spark, clouds.blobs(40, seed=1), "probe_id")
+    expected = tuples(similarity.search_index(probes, str(tmp_path)))
+    monkeypatch.setattr(search, "MAX_BROADCAST_POINTS", 10)
+    assert_rows(similarity.search_index(probes, str(tmp_path)), expected)
+
+
 def test_the_graph_of_an_export(spark, data_dir):
     points = brute_force.points(data_dir)
     number = {point["path"]: i for i, point in enumerate(points)}

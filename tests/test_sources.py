@@ -3,13 +3,16 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pixelfold.queries import exports
+from pixelfold.runtime.partitioning import at_most_partitions
 from pixelfold.sources.compaction import compact_files, load_or_compact
 from pixelfold.sources.export import FileLimit, parse_file_limit, write_features
+from pixelfold.sources.inventory import INVENTORY_SCHEMA, read_listed_files
 from pixelfold.sources.tables import read_table, scan_parquet
 from pixelfold.sources.tree import label_from_path, scan_files
-from tests.support.compare import assert_rows, tuples
+from tests.support.compare import assert_rows, physical_plan, tuples
 from tests.support.odd_tables import LABELS
 from tests.support.pictures import write_tree
 
@@ -17,7 +20,8 @@ IMAGES = [(f"Test/{label}/1.jpg", label, label.encode()) for label in LABELS] +
     ("Test/fig/deep/2.jpg", "deep", b"deep"),
     ("Test/3.jpg", "Test", b"loose"),
 ]
-SKIPPED = ["A.JPG", "b.jpeg", "_c.jpg", ".d.jpg", "_e=1.jpg", "_metadata.jpg", "_f/1.jpg", ".g/1.jpg"]
+HIDDEN = ["_c.jpg", ".d.jpg", "_e=1.jpg", "_metadata.jpg", "_f/1.jpg", ".g/1.jpg"]
+SKIPPED = ["A.JPG", "b.jpeg", *HIDDEN]
 
 
 @pytest.fixture
@@ -33,6 +37,12 @@ def load(spark, root, compacted=None, **options):
     return load_or_compact(spark, str(root / "Test"), location, relative_to=str(root), **options)
 
 
+def inventory_of(spark, source):
+    files = [file for file in source.rglob("*") if file.is_file()]
+    rows = [(file.relative_to(source).as_posix(), file.stat().st_size) for file in files]
+    return spark.createDataFrame(rows + rows[:3], INVENTORY_SCHEMA)
+
+
 def test_scan_reads_visible_matching_files_with_their_times(spark, root):
     os.utime(root / "Test/3.jpg", (1_700_000_000, 1_700_000_000))
     files = label_from_path(scan_files(spark, str(root / "Test"), relative_to=str(root)))
@@ -60,6 +70,27 @@ def test_compaction_packs_many_files_into_few_and_leaves_no_setting_behind(spark
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
 
 
+@pytest.mark.parametrize("glob", ["*.jpg", "*", "*.{jp?g,JPG}", "[!1].*", "[2-3].jpg", "none"])
+def test_an_inventory_gives_what_a_scan_gives(spark, root, glob):
+    scanned = scan_files(spark, str(root), glob).select("path", "content")
+    assert_rows(read_listed_files(inventory_of(spark, root), str(root), glob), tuples(scanned))
+
+
+def test_a_copy_from_an_inventory_is_in_path_order_and_keeps_vanished_files(spark, root):
+    inventory_of(spark, root / "Test").write.parquet(str(root / "inventory"))
+    (root / "Test/3.jpg").unlink()
+    loaded = load(spark, root, inventory=str(root / "inventory"))
+    assert_rows(loaded.images, [*IMAGES[:-1], ("Test/3.jpg", "Test", None)])
+    files = [row.data_file for row in sorted(loaded.rows.collect())]
+    assert files == sorted(files) and len(set(files)) > 1
+
+
+def test_a_copy_is_never_written_over_its_own_source(spark, root):
+    with pytest.raises(ValueError, match="would replace source"):
+        load(spark, root, compacted=f"file://{root}/")
+    assert (root / "Test/3.jpg").exists()
+
+
 def test_a_committed_copy_is_used_until_it_is_refreshed(spark, root):
     first = load(spark, root)
     assert first.route == "source"
@@ -68,7 +99,8 @@ def test_a_committed_copy_is_used_until_it_is_refreshed(spark, root):
     second = load(spark, root)
     assert second.route == "compacted"
     assert_rows(second.images, IMAGES)
-    assert_rows(load(spark, root, refresh=True).images, [*IMAGES, ("Test/new/1.jpg", "new", b"new")])
+    refreshed = load(spark, root, refresh=True)
+    assert_rows(refreshed.images, [*IMAGES, ("Test/new/1.jpg", "new", b"new")])
 
 
 def test_a_copy_without_its_marker_is_replaced(spark, root, odd_dir):
@@ -108,6 +140,14 @@ def test_an_export_replaces_the_old_one_and_keeps_odd_values(spark, odd_dir, tmp
     assert_rows(scan_parquet(spark, str(tmp_path)), tuples(scores), tolerance=0)
 
 
+def test_a_file_limit_does_not_narrow_the_work_on_a_large_export(spark, tmp_path, at_scale):
+    rows = spark.range(0, 60, numPartitions=6).select(F.spark_partition_id().alias("task"))
+    write_features(rows, str(tmp_path), 1)
+    assert len(list(tmp_path.glob("part-*"))) == 1
+    assert scan_parquet(spark, str(tmp_path)).distinct().count() == 6
+    assert "Coalesce" not in physical_plan(at_most_partitions(rows, 1))
+
+
 def test_every_file_count_setting_exports_the_whole_table(spark, odd_dir):
     outcomes = [("", None, False, 3), (" AUTO ", None, False, 3), ("4", 4, False, 3)]
     outcomes += [("0", 1, False, 1), ("many", None, True, 3)]

@@ -12,7 +12,7 @@ from pixelfold.plans.reduction import score_table
 from pixelfold.queries import streams
 from pixelfold.sources.compaction import image_table
 from pixelfold.sources.tables import read_table, scan_parquet, stream_table
-from pixelfold.sources.tree import stream_files
+from pixelfold.sources.tree import is_image_file, stream_files
 from pixelfold.sources.versioned import live_rows
 from pixelfold.streaming import features, images
 from pixelfold.streaming.sinks import catch_up
@@ -55,7 +55,10 @@ def uploaded(data_dir):
 
 
 def test_compaction(spark, feed, odd_dir):
-    feed.run("image_files", lambda rows: images.compact_arrivals(rows, feed.output, feed.checkpoint))
+    def job(files):
+        return images.compact_arrivals(files.where(is_image_file()), feed.output, feed.checkpoint)
+
+    feed.run("image_files", job)
     expected = [(f["path"], f["label"], f["content"]) for f in brute_force.image_files(odd_dir)]
     assert_rows(scan_parquet(spark, feed.output), expected)
 
@@ -96,8 +99,8 @@ def test_embedding(spark, feed, odd_dir, network):
 
 
 def test_invalid_rates(spark, feed, odd_dir):
-    table = images.invalid_rate_table(spark, feed.output)
-    feed.run("image_uploads", lambda rows: images.monitor_invalid_rates(rows, table, feed.checkpoint))
+    table, checkpoint = images.invalid_rate_table(spark, feed.output), feed.checkpoint
+    feed.run("image_uploads", lambda rows: images.monitor_invalid_rates(rows, table, checkpoint))
     verdicts = defaultdict(list)
     for row in uploaded(odd_dir):
         day_and_label = row["event_time"].date(), brute_force.folder_of(row["path"])

@@ -51,16 +51,17 @@ def test_changes_may_be_merged_in_pieces_out_of_order_and_twice(spark, odd_dir,
     changes = upload_changes(read_table(spark, odd_dir, "image_uploads"))
     for piece in ("deleted", "upload_id > 200", "true", "NOT deleted"):
         refresh.refresh_images(table, changes.where(piece))
-    images, route = load_or_compact(spark, "/nowhere", str(tmp_path))
-    assert route == "compacted"
-    assert_rows(images.select("path", "content"), current_contents(odd_dir).items())
+    loaded = load_or_compact(spark, "/nowhere", str(tmp_path))
+    assert loaded.route == "compacted"
+    assert_rows(loaded.images.select("path", "content"), current_contents(odd_dir).items())
 
 
 def test_a_change_replaces_every_copy_of_a_repeated_row(spark, odd_dir, tmp_path, at_scale):
     read_table(spark, odd_dir, "packed_images").write.mode("overwrite").parquet(str(tmp_path))
     upload = read_table(spark, odd_dir, "image_uploads").where("upload_id = 0")
     table = image_table(spark, str(tmp_path))
-    refresh.refresh_images(table, upload_changes(upload.withColumn("path", F.lit("Archive/hot/99.jpg"))))
+    changes = upload_changes(upload.withColumn("path", F.lit("Archive/hot/99.jpg")))
+    refresh.refresh_images(table, changes)
     stored = table.read().where("path = 'Archive/hot/99.jpg'")
     assert tuples(stored.select("content")) == [(upload.first().content,)]
 
@@ -85,7 +86,7 @@ def test_incremental_embedding_tells_what_changed(spark, odd_dir):
     listed = {file["path"]: file["content"] for file in brute_force.image_files(odd_dir)}
     expected = []
     for path, content in current_contents(odd_dir).items():
-        change = "added" if path not in listed else "kept" if listed[path] == content else "replaced"
+        change = {None: "added", content: "kept"}.get(listed.get(path), "replaced")
         norm = features_of(content) and np.linalg.norm(features_of(content))
         expected.append((path, brute_force.folder_of(path), change, norm))
     assert_rows(updates.incremental_embed(spark, odd_dir), expected, tolerance=1e-3)
@@ -111,7 +112,8 @@ def test_embedding_resumes_after_a_stop_and_after_a_crash(spark, odd_dir, tmp_pa
     assert not Path(output, "_SUCCESS").exists()
     assert embed(network) and embed(network) and Path(output, "_SUCCESS").exists()
 
-    contents = {row["path"]: row["content"] for row in brute_force.rows_of(odd_dir, "packed_images")}
+    packed = brute_force.rows_of(odd_dir, "packed_images")
+    contents = {row["path"]: row["content"] for row in packed}
     expected = [(path, features_of(content)) for path, content in contents.items()]
     stored = spark.read.parquet(output).select("path", "label", "features", "run_no")
     assert_rows(stored.select("path", "features"), expected, tolerance=1e-3)
