@@ -10,7 +10,8 @@ from dataclasses import MISSING, fields
 
 from pyspark.sql import SparkSession
 
-from pixelfold.operators.changes import upload_changes
+from pixelfold.operators.changes import UPLOADS_SCHEMA, upload_changes
+from pixelfold.operators.features import drop_invalid
 from pixelfold.operators.inference import BATCH_SIZE
 from pixelfold.operators.pca import PCAModel
 from pixelfold.plans.image_pca import run_image_pca
@@ -23,11 +24,13 @@ from pixelfold.runtime.storage import require_apart
 from pixelfold.sources.compaction import image_table
 from pixelfold.sources.export import write_features
 from pixelfold.sources.network import load_network
-from pixelfold.sources.tables import SCHEMAS, scan_parquet
+from pixelfold.sources.tables import scan_checked
 from pixelfold.sources.tree import IMAGE_GLOB, stream_files
 from pixelfold.streaming import sinks
 from pixelfold.streaming.images import compact_arrivals
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -43,7 +46,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     logging.basicConfig(stream=sys.stdout, format="%(asctime)s %(levelname)-7s %(message)s")
     logging.getLogger(__package__).setLevel(options.log_level)
-    options.command(SparkSession.builder.appName(__package__).getOrCreate(), options)
+    spark = SparkSession.builder.appName(__package__).getOrCreate()
+    try:
+        options.command(spark, options)
+    except (FileNotFoundError, ValueError) as error:
+        log.debug("The command failed", exc_info=True)
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,7 +71,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a table of change notices into a compacted copy."""
-    uploads = scan_parquet(spark, options.uploads, schema=SCHEMAS["image_uploads"])
+    uploads = scan_checked(spark, options.uploads, UPLOADS_SCHEMA)
     refresh_images(image_table(spark, options.compacted).required(), upload_changes(uploads))
 
 
@@ -85,6 +93,8 @@ def _project(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs = {"features": options.features, "model": options.model}
     require_apart(overwritten={"output": options.output}, kept=inputs)
     features = feature_table(spark, options.features).required().read()
+    if drop_invalid(features).isEmpty():
+        raise ValueError(f"The table at {options.features} holds no features")
     scores = score_table(features, PCAModel.load(spark, options.model))
     write_features(scores, options.output, options.target_files)
 

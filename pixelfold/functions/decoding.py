@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.pixels import RGB_IMAGE_TYPE
-from pixelfold.runtime import jvm
+from pixelfold.runtime.jvm import CompiledJava
 from pixelfold.runtime.shipping import store_archive
 
 # SQL name, implementing class and result type of each function.
@@ -25,7 +25,8 @@ _FUNCTIONS = (
     ("pixelfold_fault", "pixelfold.ImageDecoder$Fault", "string"),
 )
 
-_jars: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+# The compiled decoder of each application, and the URI of its jar.
+_compiled: WeakKeyDictionary[SparkContext, tuple[CompiledJava, str]] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -46,10 +47,15 @@ def register_decoder(spark: SparkSession) -> None:
     with _lock:
         if spark.catalog.functionExists("pixelfold_fault"):
             return
-        context = spark.sparkContext
-        if context not in _jars:
-            source = resources.files(__package__).joinpath("ImageDecoder.java").read_text("utf-8")
-            _jars[context] = store_archive(spark, jvm.compile_java(spark, source), ".jar")
-        spark.sql(f'ADD JAR "{_jars[context]}"')
-        for name, java_class, result_type in _FUNCTIONS:
-            jvm.register_java_udf(spark, name, java_class, result_type)
+        if spark.sparkContext not in _compiled:
+            _compiled[spark.sparkContext] = _compile(spark)
+        decoder, jar = _compiled[spark.sparkContext]
+        spark.sql(f'ADD JAR "{jar}"')
+        for name, java_class, returns in _FUNCTIONS:
+            decoder.register_udf(spark, name, java_class, returns)
+
+
+def _compile(spark: SparkSession) -> tuple[CompiledJava, str]:
+    source = resources.files(__package__).joinpath("ImageDecoder.java").read_text("utf-8")
+    decoder = CompiledJava(spark, source)
+    return decoder, store_archive(spark, decoder.class_files(), ".jar")

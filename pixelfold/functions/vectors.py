@@ -63,7 +63,7 @@ def vector_digest(vector: Column | str) -> Column:
 
 def l2_norm(vector: Column | str) -> Column:
     """The Euclidean length of an array, summed in double precision."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2.0)))
 
 
 def l1_norm(columns: Sequence[str]) -> Column:

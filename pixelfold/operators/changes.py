@@ -19,6 +19,9 @@ from pixelfold.runtime.bounded import fits_broadcast
 from pixelfold.runtime.partitioning import is_tiny
 from pixelfold.runtime.skew import top_per_group
 
+# What a change notice must hold. Its kind is "put" or "delete".
+UPLOADS_SCHEMA = "upload_id bigint, path string, kind string, event_time timestamp, content binary"
+
 # Compared in this order, with null lowest, these tell which of two changes is the later.
 _VERSION = ("changed_at", "upload_id")
 

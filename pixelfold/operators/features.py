@@ -24,21 +24,25 @@ def valid_vectors(df: DataFrame, dim: int = FEATURE_DIM, column: str = "features
 
 
 def validate_features(df: DataFrame, dim: int = FEATURE_DIM, column: str = "features") -> DataFrame:
-    """Add ``status``: ``no_features``, ``wrong_length``, ``bad_value`` or ``valid``."""
+    """Add ``status``, and ``vector``: the values of a valid row as doubles, and otherwise null.
+
+    The status is ``no_features``, ``wrong_length``, ``bad_value`` or ``valid``.
+    """
     status = (
         F.when(F.col(column).isNull(), "no_features")
         .when(F.array_size(column) != dim, "wrong_length")
         .when(~vectors.all_finite(column), "bad_value")
         .otherwise("valid")
     )
-    return df.withColumn("status", status)
+    doubles = F.when(F.col("status") == "valid", F.col(column).cast("array<double>"))
+    return df.withColumn("status", status).withColumn("vector", doubles)
 
 
 def split_valid(
     df: DataFrame, dim: int = FEATURE_DIM, column: str = "features"
 ) -> tuple[DataFrame, DataFrame]:
-    """Return the valid rows with a dense vector added, and the others with their status."""
-    checked = validate_features(df, dim, column)
+    """Return the valid rows with a Spark ML vector added, and the others with their status."""
+    checked = validate_features(df, dim, column).drop("vector")
     is_valid = F.col("status") == "valid"
     return to_vector(checked.where(is_valid), column), checked.where(~is_valid)
 

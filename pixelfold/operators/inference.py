@@ -26,7 +26,9 @@ log = logging.getLogger(__name__)
 
 BATCH_SIZE = 128
 
-# Bounds the work that is lost with a task, and the size of a cached block of features.
+# Fewer images are not worth loading the network for. The upper limit bounds the work that is lost
+# with a task, and the size of a cached block of features.
+MIN_IMAGES_PER_TASK = 16
 MAX_IMAGES_PER_TASK = 16384
 
 # With this many input splits for each core, the work is even enough without a shuffle.
@@ -86,11 +88,11 @@ def embed_in_place(images: DataFrame, network: Network, batch_size: int = BATCH_
     return batch_infer(decode_images(images), network, batch_size, resize=True)
 
 
-def inference_tasks(spark: SparkSession, images: int, batch_size: int = BATCH_SIZE) -> int:
-    """Choose the tasks for a known number of images: equally many per core, each with a batch."""
+def inference_tasks(spark: SparkSession, images: int) -> int:
+    """Choose the tasks for a known number of images, with equally many for each core."""
     slots = task_slots(spark)
     tasks_per_slot = math.ceil(images / (slots * MAX_IMAGES_PER_TASK))
-    return max(1, min(slots * tasks_per_slot, math.ceil(images / batch_size)))
+    return max(1, min(slots * tasks_per_slot, images // MIN_IMAGES_PER_TASK))
 
 
 class _Scorer:

@@ -57,6 +57,16 @@ class Moments:
         scatter[lower] = scatter.T[lower] = state["scatter"]
         vars(self).update(state, scatter=scatter)
 
+    def to_matrices(self) -> dict[str, np.ndarray | float]:
+        """Take the moments apart into named matrices, for storage."""
+        return dict(vars(self))
+
+    @classmethod
+    def from_matrices(cls, parts: dict[str, np.ndarray]) -> Moments:
+        """Rebuild moments from their matrices as they are read from storage."""
+        mean, low, high = (parts[name][0] for name in ("mean", "low", "high"))
+        return cls(int(parts["count"].item()), mean, low, high, parts["scatter"])
+
     @property
     def scaler(self) -> Scaler:
         """The scaler of these rows."""

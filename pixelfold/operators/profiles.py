@@ -58,14 +58,17 @@ def collection_profile(images: DataFrame, rank_error: float = 0.001) -> DataFram
     )
     paths = F.hll_sketch_estimate(F.hll_sketch_agg("path_hash", _DISTINCT_SKETCH_BITS))
     percentiles = F.percentile_approx("bytes", [0.5, 0.99], round(1 / rank_error))
-    profile = sizes.rollup("label").agg(
+    # A rollup of no rows has no total, so a row that counts for nothing is added.
+    blank = small_frame(images.sparkSession, "label string", [None])
+    groups = sizes.unionByName(blank, allowMissingColumns=True).rollup("label")
+    profile = groups.agg(
         (F.grouping("label") == 1).alias("is_total"),
-        F.count("*").alias("row_count"),
+        F.count("path_hash").alias("row_count"),
         paths.alias("distinct_paths"),
         percentiles[0].alias("median_bytes"),
         percentiles[1].alias("p99_bytes"),
     )
-    return profile.select(
+    return profile.where(F.col("is_total") | (F.col("row_count") > 0)).select(
         "is_total", "label", "row_count", "distinct_paths", "median_bytes", "p99_bytes"
     )
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.operators.features import drop_invalid
 from pixelfold.operators.inference import embed_images, inference_tasks
 from pixelfold.operators.pca import PCAModel, fit_pca
 from pixelfold.operators.quality import invalid_summary, random_preview, worst_labels
@@ -16,7 +17,7 @@ from pixelfold.operators.scaling import NotEnoughData
 from pixelfold.plans.reduction import audit_export, score_table
 from pixelfold.plans.settings import Settings
 from pixelfold.runtime.frames import cached, side_by_side, small_frame
-from pixelfold.sources.compaction import IMAGE_COLUMNS, load_or_compact
+from pixelfold.sources.compaction import IMAGE_COLUMNS, LoadedImages, load_or_compact
 from pixelfold.sources.export import write_features
 from pixelfold.sources.network import load_network
 from pixelfold.sources.tables import scan_parquet
@@ -72,7 +73,7 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
     """Load, sample, embed, reduce, export and audit a collection of images.
 
     The features are the only thing cached, since the network is by far the costliest step and
-    three later steps read its output. Every sampled image is scored exactly once.
+    several later steps read its output. Every sampled image is scored exactly once.
     """
     network = load_network(spark, settings.network)
     loaded = load_or_compact(
@@ -84,12 +85,12 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
         inventory=settings.inventory,
         refresh=settings.refresh,
     )
-    census = _take_census(loaded.images, settings.per_label)
+    census = _take_census(loaded, settings.per_label)
     sample = stratified_sample(loaded.rows, settings.per_label).select(*IMAGE_COLUMNS)
-    tasks = settings.partitions or inference_tasks(spark, census.total_images, settings.batch_size)
+    tasks = settings.partitions or inference_tasks(spark, census.total_images)
     with cached(embed_images(sample, network, settings.batch_size, tasks)) as features:
-        dim, invalid, worst = _check_features(features)
-        model = fit_pca(features, settings.k, dim)
+        invalid, worst = _report_invalid(features)
+        model = fit_pca(features, settings.k, _feature_width(features))
         write_features(score_table(features, model), settings.output, settings.target_files)
     if settings.model is not None:
         model.save(spark, settings.model)
@@ -98,32 +99,35 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
     return RunReport(loaded.route, census, invalid, worst, model, audit, preview)
 
 
-def _take_census(images: DataFrame, per_label: int) -> Row:
-    smallest = smallest_label(images).toDF("smallest_label", "smallest_count")
-    census = side_by_side(smallest, dataset_summary(images, per_label)).first()
+def _take_census(loaded: LoadedImages, per_label: int) -> Row:
+    smallest = smallest_label(loaded.images).toDF("smallest_label", "smallest_count")
+    census = side_by_side(smallest, dataset_summary(loaded.images, per_label)).first()
     if census.total_images == 0:
-        raise NotEnoughData("The collection holds no images")
+        advice = "; refresh rebuilds the compacted copy" if loaded.route == "compacted" else ""
+        raise NotEnoughData(f"The collection holds no images{advice}")
     log.info("Smallest label: %r with %d images", census.smallest_label, census.smallest_count)
     log.info("Sample: %d images of %d labels", census.total_images, census.category_count)
     return census
 
 
-def _check_features(features: DataFrame) -> tuple[int, int, list[Row]]:
-    """Return the width of the features, the number of invalid images and the worst labels."""
-    width = features.agg(F.max(F.array_size("features")).alias("dim"))
-    totals = side_by_side(invalid_summary(features), width).first()
-    log.info(
-        "Invalid images: %d of %d (%.2f%%)",
-        totals.g_invalid,
-        totals.g_total,
-        100 * totals.g_invalid_rate,
-    )
-    worst = worst_labels(features).collect() if totals.g_invalid else []
-    for label in worst:
-        log.warning("Invalid in %r: %d of %d", label.label, label.invalid, label.total)
-    if totals.dim is None:
+def _report_invalid(features: DataFrame) -> tuple[int, list[Row]]:
+    """Return the number of invalid images, and the labels with the highest share of them."""
+    total, invalid, rate = invalid_summary(features).first()
+    log.info("Invalid images: %d of %d (%.2f%%)", invalid, total, 100 * rate)
+    if invalid == 0:
+        return 0, []
+    worst = worst_labels(features).collect()
+    shares = ", ".join(f"{row.label!r} ({row.invalid} of {row.total})" for row in worst)
+    log.warning("Labels with the highest share of invalid images: %s", shares)
+    return invalid, worst
+
+
+def _feature_width(features: DataFrame) -> int:
+    """Return how many features the network gives, which is the same for every image."""
+    embedded = drop_invalid(features).select(F.array_size("features").alias("dim")).first()
+    if embedded is None:
         raise NotEnoughData("None of the sampled images could be decoded")
-    return totals.dim, totals.g_invalid, worst
+    return embedded.dim
 
 
 def _log_variance(model: PCAModel) -> None:

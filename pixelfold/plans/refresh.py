@@ -55,7 +55,7 @@ def refresh_features(
     same_bytes = F.col("content_sha256").eqNullSafe(F.col("stored_content_sha256"))
     needs_network = ~F.col("deleted") & ~same_bytes
     unseen = fresh.where(needs_network).drop("stored_content_sha256", "stored_features")
-    tasks = inference_tasks(table.spark, unseen.count(), batch_size)
+    tasks = inference_tasks(table.spark, unseen.count())
     embedded = embed_images(unseen, network, batch_size, tasks)
     kept_features = F.when(same_bytes, F.col("stored_features"))
     others = fresh.where(~needs_network).withColumn("features", kept_features)

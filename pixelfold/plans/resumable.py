@@ -61,6 +61,9 @@ def embed_collection(
         features = embed_in_place(due, network, batch_size).withColumn("run_no", F.lit(run_no))
         _store_chunk(features, chunk_folder(output, first_number + done))
         log.info("Run %d stored chunk %d of %d", run_no, done + 1, len(chunks))
+    # Where nothing was due, no chunk has replaced the leftovers of a stopped run.
+    if not chunks and storage.child_names(spark, chunk_folder(output, first_number)):
+        _store_chunk(empty_frame(spark, _SCHEMA), chunk_folder(output, first_number))
     storage.mark_committed(spark, output)
     return True
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.functions.vectors import l2_norm
 from pixelfold.operators import images, inference
-from pixelfold.operators.sampling import rebalance
+from pixelfold.runtime.partitioning import spread
 from pixelfold.sources.network import read_network
 from pixelfold.sources.tables import read_table
 from pixelfold.sources.tree import labelled_images
@@ -48,7 +48,7 @@ FROM checked
 
 def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretch every raster to 224 by 224, and give its channel means and its diagonal."""
-    rasters = rebalance(read_table(spark, data_dir, "image_rasters").select("path", "image"))
+    rasters = spread(read_table(spark, data_dir, "image_rasters").select("path", "image"))
     return images.describe_images(images.resize_images(images.convert_to_rgb(rasters)))
 
 
@@ -60,7 +60,8 @@ def normalize_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the network over every raster at its own size."""
-    features = inference.batch_infer(_rgb_rasters(spark, data_dir), read_network(spark, data_dir))
+    pictures = images.convert_to_rgb(spread(read_table(spark, data_dir, "image_rasters")))
+    features = inference.batch_infer(pictures, read_network(spark, data_dir))
     return features.withColumn("feature_norm", l2_norm("features"))
 
 

@@ -31,22 +31,23 @@ def auto_broadcast_bytes(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def compile_java(spark: SparkSession, source: str) -> dict[str, bytes]:
-    """Compile with Janino, which comes with Spark, and return the class files by name."""
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(source)
-    return {
-        name.replace(".", "/") + ".class": bytes(code)
-        for name, code in compiler.getBytecodes().items()
-    }
-
-
-def register_java_udf(spark: SparkSession, name: str, java_class: str, result_type: str) -> None:
-    """Register a class of an added jar as a SQL function.
-
-    ``registerJavaFunction`` would look for generic signatures, which Janino does not write.
-    """
-    session = spark._jsparkSession
-    function = session.sharedState().jarClassLoader().loadClass(java_class).newInstance()
-    data_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(result_type)
-    session.udf().register(name, function, data_type)
+class CompiledJava:
+    """Java source as compiled by Janino, which comes with Spark."""
+
+    def __init__(self, spark: SparkSession, source: str) -> None:
+        self._compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+        self._compiler.cook(source)
+
+    def class_files(self) -> dict[str, bytes]:
+        """Return the class files by their paths in a jar, which executors need to run them."""
+        classes = self._compiler.getBytecodes()
+        return {name.replace(".", "/") + ".class": bytes(code) for name, code in classes.items()}
+
+    def register_udf(self, spark: SparkSession, name: str, java_class: str, returns: str) -> None:
+        """Make one of the classes a SQL function of a session.
+
+        ``registerJavaFunction`` would look for generic signatures, which Janino does not write.
+        """
+        function = self._compiler.getClassLoader().loadClass(java_class).newInstance()
+        data_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(returns)
+        spark._jsparkSession.udf().register(name, function, data_type)

@@ -13,7 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from pixelfold.runtime.scratch import scratch_location
-from pixelfold.runtime.storage import write_bytes
+from pixelfold.runtime.storage import to_uri, write_bytes
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -38,11 +38,11 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def store_archive(spark: SparkSession, members: Mapping[str, bytes], suffix: str) -> str:
-    """Zip ``members`` into the shared folder and return the archive's location."""
+    """Zip ``members`` into the shared folder and return the archive's URI."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         for name, content in members.items():
             archive.writestr(name, content)
     location = scratch_location(spark, "code") + suffix
     write_bytes(spark, location, buffer.getvalue())
-    return location
+    return to_uri(location)

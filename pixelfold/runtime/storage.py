@@ -11,6 +11,7 @@ import posixpath
 import re
 from collections.abc import Mapping
 from itertools import permutations
+from urllib.parse import quote
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -34,6 +35,11 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
+def to_uri(location: str) -> str:
+    """Percent-encode a location, for the calls that do not take spaces and the like literally."""
+    return quote(location, safe="/:@")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """Return ``location`` as Spark reports it: absolute, and with its scheme."""
     fs, path = hadoop_path(spark, location)
@@ -49,16 +55,20 @@ def require_apart(overwritten: Mapping[str, str | None], kept: Mapping[str, str
             raise ValueError(f"Writing {outer} to {given[outer]} would replace {inner} as well")
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a file or a folder at ``location``."""
+    fs, path = hadoop_path(spark, location)
+    return fs.exists(path)
+
+
 def is_committed(spark: SparkSession, location: str) -> bool:
     """Tell whether a dataset was written to the end."""
-    fs, marker = hadoop_path(spark, child(location, COMMIT_MARKER))
-    return fs.exists(marker)
+    return exists(spark, child(location, COMMIT_MARKER))
 
 
 def is_stream_output(spark: SparkSession, location: str) -> bool:
     """Tell whether a stream appends to a dataset; its log then does the work of a marker."""
-    fs, sink_log = hadoop_path(spark, child(location, "_spark_metadata"))
-    return fs.exists(sink_log)
+    return exists(spark, child(location, "_spark_metadata"))
 
 
 def mark_committed(spark: SparkSession, location: str) -> None:

@@ -15,7 +15,7 @@ from pixelfold.runtime.partitioning import fold_splits
 from pixelfold.runtime.session import default_settings
 from pixelfold.runtime.storage import SPARK_ERRORS, brief, require_apart
 from pixelfold.sources.inventory import INVENTORY_SCHEMA, read_listed_files
-from pixelfold.sources.tables import DATA_FILE, scan_parquet
+from pixelfold.sources.tables import DATA_FILE, scan_checked
 from pixelfold.sources.tree import IMAGE_GLOB, label_from_path, scan_files, small_file_settings
 from pixelfold.sources.versioned import VersionedTable, live_rows
 
@@ -103,7 +103,7 @@ def load_or_compact(
     if inventory is None:
         files = scan_files(spark, source, glob, relative_to)
     else:
-        listed = scan_parquet(spark, inventory, schema=INVENTORY_SCHEMA)
+        listed = scan_checked(spark, inventory, INVENTORY_SCHEMA)
         files = read_listed_files(listed, source, glob, relative_to)
     images = label_from_path(files).select(*IMAGE_COLUMNS)
     try:

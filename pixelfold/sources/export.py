@@ -49,6 +49,7 @@ def write_features(df: DataFrame, output: str, target_files: str | int | None =
     if limit.files is not None:
         df = at_most_partitions(df, limit.files)
     df.write.options(**_WRITE_OPTIONS).mode("overwrite").parquet(output)
+    log.info("Exported %d columns to %s", len(df.columns), output)
     return limit
 
 

@@ -12,7 +12,6 @@ import math
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pixelfold.functions.paths import is_hidden, name_matches
 from pixelfold.runtime.jvm import split_bytes
 from pixelfold.runtime.session import task_slots
+from pixelfold.runtime.storage import to_uri
 from pixelfold.sources.tree import IMAGE_GLOB, OPEN_COST_BYTES, path_prefix
 
 INVENTORY_SCHEMA = "path string, length bigint"
@@ -55,7 +55,7 @@ def read_listed_files(
 
 def _file_content(root: str, path: str) -> Column:
     """The bytes of the file at ``path`` below the folder ``root``; null if there is none."""
-    root_uri = quote(re.sub(r"^s3[an]:", "s3:", root), safe="/:@")
+    root_uri = to_uri(re.sub(r"^s3[an]:", "s3:", root))
 
     @F.arrow_udf("binary")
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -14,10 +15,18 @@ from pixelfold.functions.pixels import IMAGENET_MEAN, IMAGENET_STD, INPUT_SIZE
 from pixelfold.runtime import storage
 from pixelfold.runtime.bounded import MAX_MODEL_BYTES, collect_bounded
 from pixelfold.sources.onnx_graph import convolution_model
-from pixelfold.sources.tables import SCHEMAS, read_table, scan_parquet
+from pixelfold.sources.tables import SCHEMAS, read_table, scan_checked
+
+log = logging.getLogger(__name__)
 
 MAX_LAYERS = 1024
 
+_CUDA = "CUDAExecutionProvider"
+_CPU = "CPUExecutionProvider"
+
+# A CPU is no faster on more images at once, while their activations can take gigabytes.
+_CPU_IMAGES_PER_CALL = 4
+
 # Maps a float32 batch of shape (images, 3, height, width) to one row of features per image.
 Forward = Callable[[np.ndarray], np.ndarray]
 
@@ -36,14 +45,27 @@ def onnx_forward(model: bytes) -> Forward:
     gpu = task.resources().get("gpu") if task else None
     providers = choose_providers(onnxruntime.get_available_providers(), gpu and gpu.addresses[0])
     session = onnxruntime.InferenceSession(model, options, providers=providers)
-    input_name = session.get_inputs()[0].name
-    return lambda batch: session.run(None, {input_name: batch})[0]
+    on_gpu = _CUDA in session.get_providers()
+    if gpu and not on_gpu:
+        log.warning("This task has a GPU, but ONNX Runtime cannot use it and runs on the CPU")
+    images = session.get_inputs()[0]
+
+    def forward(batch: np.ndarray) -> np.ndarray:
+        step = len(batch) if on_gpu else _CPU_IMAGES_PER_CALL
+        # Unless told otherwise, exporters fix the batch at the one image that they were shown.
+        if images.shape[0] == 1:
+            step = 1
+        parts = (batch[start : start + step] for start in range(0, len(batch), step))
+        return np.concatenate([session.run(None, {images.name: part})[0] for part in parts])
+
+    return forward
 
 
 def choose_providers(available: list[str], gpu_address: str | None) -> list:
     """Prefer CUDA where the installed runtime offers it; the CPU is always the fallback."""
-    cuda = ("CUDAExecutionProvider", {"device_id": int(gpu_address or 0)})
-    return ([cuda] if cuda[0] in available else []) + ["CPUExecutionProvider"]
+    if _CUDA not in available:
+        return [_CPU]
+    return [(_CUDA, {"device_id": int(gpu_address or 0)}), _CPU]
 
 
 @dataclass(frozen=True)
@@ -81,8 +103,10 @@ def read_network(spark: SparkSession, data_dir: str) -> Network:
 
 def load_network(spark: SparkSession, location: str) -> Network:
     """Load an ``.onnx`` file, or else a Parquet table of convolution layers."""
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(f"No network at {location}")
     if storage.stored_bytes(spark, location) > MAX_MODEL_BYTES:
         raise ValueError(f"The network {location} is over the limit of {MAX_MODEL_BYTES} bytes")
     if location.endswith(".onnx"):
         return Network(storage.read_bytes(spark, location))
-    return network_from_layers(scan_parquet(spark, location, schema=SCHEMAS["network_layers"]))
+    return network_from_layers(scan_checked(spark, location, SCHEMAS["network_layers"]))

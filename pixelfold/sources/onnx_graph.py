@@ -1,7 +1,6 @@
 """Describe a table of convolution layers as an ONNX model, so that ONNX Runtime can run it.
 
-The few protobuf messages needed are written directly; the numbers are their field tags in the
-public ONNX schema.
+The few protobuf messages needed are written directly, which spares a dependency on ``onnx``.
 """
 
 from __future__ import annotations
@@ -12,13 +11,31 @@ import numpy as np
 
 _IR_VERSION = 8
 _OPSET = 13
+
+# Field numbers and enum values of the public ONNX schema.
+_FIELDS = {
+    "Model": {"ir_version": 1, "graph": 7, "opset_import": 8},
+    "OperatorSet": {"version": 2},
+    "Graph": {"node": 1, "name": 2, "initializer": 5, "input": 11, "output": 12},
+    "Node": {"input": 1, "output": 2, "op_type": 4, "attribute": 5},
+    "Attribute": {"name": 1, "i": 3, "ints": 8, "type": 20},
+    "Tensor": {"dims": 1, "data_type": 2, "name": 8, "raw_data": 9},
+    "ValueInfo": {"name": 1, "type": 2},
+    "Type": {"tensor_type": 1},
+    "TensorType": {"elem_type": 1, "shape": 2},
+    "Shape": {"dim": 1},
+    "Dimension": {"dim_value": 1, "dim_param": 2},
+}
 _FLOAT_TENSOR = 1
 _INT_ATTRIBUTE = 2
 _INTS_ATTRIBUTE = 7
 
 
-def convolution_model(layers: Sequence[Mapping]) -> bytes:
-    """Chain convolutions, each clipped to [0, 6], and average the last over all positions."""
+def convolution_model(layers: Sequence[Mapping], batch_size: int | None = None) -> bytes:
+    """Chain convolutions, each clipped to [0, 6], and average the last over all positions.
+
+    The model takes pictures of any size, and any number of them unless ``batch_size`` fixes it.
+    """
     constants = [_tensor("floor", [], [0.0]), _tensor("ceiling", [], [6.0])]
     nodes = []
     previous = "images"
@@ -36,48 +53,60 @@ def convolution_model(layers: Sequence[Mapping]) -> bytes:
         previous = clipped
     nodes.append(_node("GlobalAveragePool", [previous], "pooled"))
     nodes.append(_node("Flatten", ["pooled"], "features"))
-    graph = {
-        1: nodes,
-        2: "convolutions",
-        5: constants,
-        11: _signature("images", ["batch", 3, "height", "width"]),
-        12: _signature("features", ["batch", layers[-1]["shape"][0]]),
-    }
-    return _encode({1: _IR_VERSION, 7: graph, 8: {2: _OPSET}})
+    batch = batch_size or "batch"
+    graph = _message(
+        "Graph",
+        node=nodes,
+        name="convolutions",
+        initializer=constants,
+        input=_signature("images", [batch, 3, "height", "width"]),
+        output=_signature("features", [batch, layers[-1]["shape"][0]]),
+    )
+    operators = _message("OperatorSet", version=_OPSET)
+    return _message("Model", ir_version=_IR_VERSION, graph=graph, opset_import=operators)
+
+
+def _node(operation: str, inputs: list[str], output: str, **settings: int | list[int]) -> bytes:
+    attributes = [_attribute(name, value) for name, value in settings.items()]
+    return _message("Node", input=inputs, output=output, op_type=operation, attribute=attributes)
+
+
+def _attribute(name: str, value: int | list[int]) -> bytes:
+    if isinstance(value, list):
+        return _message("Attribute", name=name, ints=value, type=_INTS_ATTRIBUTE)
+    return _message("Attribute", name=name, i=value, type=_INT_ATTRIBUTE)
 
 
-def _node(operation: str, inputs: list[str], output: str, **settings: int | list[int]) -> dict:
-    attributes = [
-        {1: name, 8: value, 20: _INTS_ATTRIBUTE}
-        if isinstance(value, list)
-        else {1: name, 3: value, 20: _INT_ATTRIBUTE}
-        for name, value in settings.items()
-    ]
-    return {1: inputs, 2: output, 4: operation, 5: attributes}
+def _tensor(name: str, shape: list[int], values: Sequence[float]) -> bytes:
+    data = np.asarray(values, "<f4").reshape(shape).tobytes()
+    return _message("Tensor", dims=shape, data_type=_FLOAT_TENSOR, name=name, raw_data=data)
 
 
-def _tensor(name: str, shape: Sequence[int], values: Sequence[float]) -> dict:
-    data = np.asarray(values, "<f4").reshape(shape)
-    return {1: list(shape), 2: _FLOAT_TENSOR, 8: name, 9: data.tobytes()}
+def _signature(name: str, sides: Sequence[int | str]) -> bytes:
+    """Declare a float tensor; a side given by name may have any length."""
+    shape = _message("Shape", dim=[_dimension(side) for side in sides])
+    tensor_type = _message("TensorType", elem_type=_FLOAT_TENSOR, shape=shape)
+    return _message("ValueInfo", name=name, type=_message("Type", tensor_type=tensor_type))
 
 
-def _signature(name: str, shape: Sequence[int | str]) -> dict:
-    sides = [{2: side} if isinstance(side, str) else {1: side} for side in shape]
-    return {1: name, 2: {1: {1: _FLOAT_TENSOR, 2: {1: sides}}}}
+def _dimension(side: int | str) -> bytes:
+    if isinstance(side, str):
+        return _message("Dimension", dim_param=side)
+    return _message("Dimension", dim_value=side)
 
 
-def _encode(message: Mapping) -> bytes:
-    """Serialize ``{tag: value}``; a list repeats its field and a dict is a nested message."""
-    fields = []
-    for tag, values in message.items():
+def _message(kind: str, **fields: int | str | bytes | list) -> bytes:
+    """Serialize one message. A list repeats its field, and a nested message is given as bytes."""
+    parts = []
+    for name, values in fields.items():
+        number = _FIELDS[kind][name]
         for value in values if isinstance(values, list) else [values]:
             if isinstance(value, int):
-                fields += [_varint(tag << 3), _varint(value)]
-                continue
-            if not isinstance(value, bytes):
-                value = value.encode() if isinstance(value, str) else _encode(value)
-            fields += [_varint(tag << 3 | 2), _varint(len(value)), value]
-    return b"".join(fields)
+                parts += [_varint(number << 3), _varint(value)]
+            else:
+                payload = value.encode() if isinstance(value, str) else value
+                parts += [_varint(number << 3 | 2), _varint(len(payload)), payload]
+    return b"".join(parts)
 
 
 def _varint(number: int) -> bytes:

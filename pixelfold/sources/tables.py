@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixelfold.functions.vectors import COMPONENT_PREFIX
 from pixelfold.runtime.storage import child, escape_glob
@@ -54,11 +55,24 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def scan_parquet(spark: SparkSession, *locations: str, schema: str | None = None) -> DataFrame:
-    """Read Parquet datasets, taking their locations literally."""
+    """Read Parquet datasets, taking their locations literally.
+
+    Columns of ``schema`` that a dataset lacks read as null; see :func:`scan_checked`.
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*map(escape_glob, locations))
 
 
+def scan_checked(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Read a table that comes from elsewhere, refusing it if it lacks a column of ``schema``."""
+    table = scan_parquet(spark, location)
+    wanted = StructType.fromDDL(schema)
+    missing = [name for name in wanted.names if name not in table.columns]
+    if missing:
+        raise ValueError(f"The table at {location} lacks the columns {', '.join(missing)}")
+    return table.to(wanted)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table."""
     return scan_parquet(spark, table_location(data_dir, name), schema=SCHEMAS[name])

@@ -64,11 +64,14 @@ def maintain_pca(
         last_batch, earlier = _stored_moments(table)
         if batch_id < last_batch:
             raise ValueError(f"{table.location} belongs to a stream with another checkpoint")
-        if batch_id == last_batch or (moments := compute_moments(batch, dim)) is None:
+        if batch_id == last_batch:
+            return
+        moments = compute_moments(batch, dim)
+        if moments is None:
             return
         if earlier is not None:
             moments += earlier
-        parts = vars(moments) | {"batch_id": batch_id}
+        parts = moments.to_matrices() | {"batch_id": batch_id}
         try:
             parts |= pca_from_moments(moments, k).to_matrices()
         except NotEnoughData as reason:
@@ -103,6 +106,4 @@ def _stored_moments(table: VersionedTable) -> tuple[int, Moments | None]:
     if not table.exists():
         return -1, None
     parts = models.read_matrices(table.read())
-    mean, low, high = (parts[name][0] for name in ("mean", "low", "high"))
-    moments = Moments(int(parts["count"].item()), mean, low, high, parts["scatter"])
-    return int(parts["batch_id"].item()), moments
+    return int(parts["batch_id"].item()), Moments.from_matrices(parts)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pixelfold.runtime.session import default_settings, shuffle_defaults
+from pixelfold.runtime.storage import is_stream_output
 from pixelfold.sources.tree import small_file_settings
 from pixelfold.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 # State that grows with the stream, such as the ids already seen, belongs on disk and not on the
 # heap. Spark fixes the choice in a stream's checkpoint when it first starts.
 _STATE_SETTINGS = {
@@ -22,7 +26,14 @@ _STATE_SETTINGS = {
 
 
 def append_to(stream: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
-    """Append to a Parquet dataset, whose log hides the files of unfinished batches from Spark."""
+    """Append to a Parquet dataset, whose log hides the files of unfinished batches from Spark.
+
+    The log would also hide all that a batch job wrote there, so such a location is refused.
+    """
+    spark = stream.sparkSession
+    holds_table = VersionedTable(spark, location, stream.schema.toDDL()).exists()
+    if holds_table and not is_stream_output(spark, location):
+        raise ValueError(f"A stream cannot append to {location}, which a batch job wrote")
     writer = stream.writeStream.format("parquet").option("path", location)
     return writer.option("checkpointLocation", checkpoint)
 
@@ -54,3 +65,4 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+    log.info("The stream has caught up with its input")

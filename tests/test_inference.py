@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 from pixelfold.operators.features import drop_invalid
 from pixelfold.operators.inference import (
     MAX_IMAGES_PER_TASK,
+    MIN_IMAGES_PER_TASK,
     batch_infer,
     embed_images,
     inference_tasks,
@@ -16,6 +17,7 @@ from pixelfold.operators.inference import (
 from pixelfold.queries import pictures
 from pixelfold.runtime.session import task_slots
 from pixelfold.sources.network import Network, choose_providers, load_network, network_from_layers
+from pixelfold.sources.onnx_graph import convolution_model
 from pixelfold.sources.tables import read_table, table_location
 from tests.support import brute_force, networks
 from tests.support.compare import assert_rows, physical_plan
@@ -34,6 +36,13 @@ def test_results_stay_on_their_rows(spark, network, batch_size):
     assert_rows(scored, list(enumerate(map(features_of, images))), tolerance=1e-5)
 
 
+def test_a_network_exported_for_single_images_scores_whole_batches(spark):
+    network = Network(convolution_model(networks.LAYERS, batch_size=1))
+    images = [picture(i) for i in range(5)]
+    scored = batch_infer(image_frame(spark, images).coalesce(1), network)
+    assert_rows(scored, list(enumerate(map(features_of, images))), tolerance=1e-5)
+
+
 def test_batches_never_exceed_the_batch_size(spark):
     counting = Network(b"", lambda _: lambda batch: np.full((len(batch), 1), len(batch)))
     images = image_frame(spark, [picture(i) for i in range(10)]).coalesce(1)
@@ -63,7 +72,7 @@ def test_a_large_table_is_embedded_without_a_shuffle(spark, network, odd_dir, at
 
 def test_tasks_follow_the_number_of_images(spark):
     slots = task_slots(spark)
-    counts = [0, 128, 1000 * slots, MAX_IMAGES_PER_TASK * slots + 1]
+    counts = [0, MIN_IMAGES_PER_TASK, 100 * slots, MAX_IMAGES_PER_TASK * slots + 1]
     assert [inference_tasks(spark, images) for images in counts] == [1, 1, slots, 2 * slots]
 
 

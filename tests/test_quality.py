@@ -98,3 +98,8 @@ def test_collection_profile(spark, data_dir):
             assert_quantile(sizes, p99, 0.99, 0.002)
         else:
             assert median is None and p99 is None
+
+
+def test_an_empty_collection_still_has_a_total(spark, empty_dir):
+    profile = collection.approx_collection_profile(spark, empty_dir)
+    assert tuples(profile) == [(True, None, 0, 0, None, None)]

@@ -120,3 +120,14 @@ def test_embedding_resumes_after_a_stop_and_after_a_crash(spark, odd_dir, tmp_pa
     assert_rows(stored.where("run_no = 1"), first)
     assert 0 < len(first) < len(expected)
     assert scored.value == sum(features is not None for _, features in expected)
+
+
+def test_leftovers_are_discarded_even_if_nothing_is_due(spark, odd_dir, tmp_path, network):
+    compacted, output = str(tmp_path / "compacted"), str(tmp_path / "features")
+    images = read_table(spark, odd_dir, "packed_images").where("label = 'pair'")
+    images.write.parquet(compacted)
+    assert resumable.embed_collection(spark, compacted, output, network)
+    images.select("path").write.parquet(resumable.chunk_folder(output, 1))
+    Path(resumable.chunk_folder(output, 1), "_SUCCESS").unlink()
+    assert resumable.embed_collection(spark, compacted, output, network)
+    assert_rows(spark.read.parquet(output).select("path"), [("0.jpg",), ("1.jpg",)])
