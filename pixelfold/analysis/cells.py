@@ -19,6 +19,8 @@ from pixelfold.functions.centres import settle
 from pixelfold.functions.distances import closest, squared_distance_matrix, squared_distances
 from pixelfold.functions.matrices import to_matrix
 from pixelfold.runtime.bounded import broadcast_model
+from pixelfold.runtime.frames import small_frame
+from pixelfold.runtime.session import task_slots
 from pixelfold.runtime.shipping import ship_package
 
 MAX_CELLS = 8192
@@ -26,10 +28,17 @@ MAX_CELLS = 8192
 # Every cell is known to hold this many points, unless there is only one cell.
 MIN_RESIDENTS = 8
 
-# A task compares about this many visitors with about this many residents at a time.
+# A task compares up to about this many visitors with about as many residents at a time.
 TILE_ROWS = 32768
 
+# Cells per square root of the row count. When all points are queries, every visit is a shuffled
+# copy of a vector, which costs as much as thousands of comparisons, so larger cells pay.
+FINE = 1.0
+COARSE = 0.25
+
 _TILE = ["cell", "_visitor_block", "_resident_block"]
+_MIN_TILE_ROWS = 4096
+_TILES_PER_SLOT = 16
 _POINTS_PER_CELL = 64
 _SAMPLE_PER_CELL = 24
 _ROUNDING_ALLOWANCE = 1e-9
@@ -42,30 +51,27 @@ class Surroundings:
     Attributes:
         home: The point's own cell, as a single column.
         home_distance: Its distance from that cell's centre, as a single column.
-        centre_gaps: The distance from that centre to each cell's centre.
         border_distances: The least that the point can be from anything in each cell.
     """
 
     home: np.ndarray
     home_distance: np.ndarray
-    centre_gaps: np.ndarray
     border_distances: np.ndarray
 
 
-# How far beyond its own cell each point of a block looks, given each point's ``radius``.
-Reach = Callable[[Surroundings, np.ndarray], np.ndarray]
-
 # Turns a block of visitors and a block of residents into result rows.
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def sample_points(points: DataFrame, spare: int = 0, seed: int = 0) -> tuple[np.ndarray, int]:
-    """Choose the number of cells, about the root of the row count, and draw a sample to fit them.
+def sample_points(
+    points: DataFrame, fineness: float, spare: int = 0, seed: int = 0
+) -> tuple[np.ndarray, int]:
+    """Choose the number of cells, and draw a sample to fit them whose size depends on that alone.
 
     The sample, ``spare`` extra rows included, comes in random order.
     """
     total = points.count()
-    cells = max(1, min(MAX_CELLS, math.isqrt(total), total // _POINTS_PER_CELL))
+    cells = max(1, min(MAX_CELLS, round(fineness * math.sqrt(total)), total // _POINTS_PER_CELL))
     wanted = cells * _SAMPLE_PER_CELL + _POINTS_PER_CELL + spare
     drawn = points.select("vector").sample(min(1.0, wanted / max(1, total)), seed).toArrow()
     sample = to_matrix(drawn["vector"]) if drawn.num_rows else np.empty((0, 0))
@@ -90,19 +96,20 @@ def surroundings(squares: np.ndarray, centres: np.ndarray) -> Surroundings:
     # Rounding may only ever shorten the way to a border, never hide a cell.
     excess = np.maximum(squares * (1 - _ROUNDING_ALLOWANCE) - home_square, 0.0)
     borders = np.divide(excess, 2 * gaps, out=np.zeros_like(gaps), where=gaps > 0)
-    return Surroundings(home, np.sqrt(home_square), gaps, borders)
+    return Surroundings(home, np.sqrt(home_square), borders)
 
 
 def route(
     points: DataFrame,
     centres: np.ndarray,
     radius: Column | float = 0.0,
-    reach: Reach = lambda around, radius: radius,
+    stretch: float = 0.0,
     min_points: int = 1,
 ) -> DataFrame:
     """Add ``cell``, where a point lives, and ``visits``: that cell and the others within reach.
 
-    However short its reach, a point visits enough of the nearest cells to meet ``min_points``.
+    Its reach is ``radius`` plus ``stretch`` times its distance from its own centre. However short
+    that is, it visits enough of the nearest cells to meet ``min_points``.
     """
     ship_package(points.sparkSession)
     shared = broadcast_model(points.sparkSession, centres, centres.nbytes)
@@ -110,7 +117,7 @@ def route(
 
     def place(squares: np.ndarray, radii: np.ndarray) -> pa.Array:
         around = surroundings(squares, shared.value)
-        visited = around.border_distances <= reach(around, radii[:, None])
+        visited = around.border_distances <= radii[:, None] + stretch * around.home_distance
         np.put_along_axis(visited, around.home, True, axis=1)
         if min_cells > 1:
             nearest = squares.argpartition(min_cells - 1)[:, :min_cells]
@@ -172,13 +179,19 @@ def compare_within_cells(
 
 
 def _count_blocks(visitors: DataFrame, residents: DataFrame) -> DataFrame:
-    """Count the blocks on either side of each cell with both; at most ``MAX_CELLS`` rows."""
+    """Count the blocks on either side of each cell with both; at most ``MAX_CELLS`` rows.
 
-    def count(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
-
-    counts = count(visitors, "_visitor_blocks").join(count(residents, "_resident_blocks"), "cell")
-    return visitors.sparkSession.createDataFrame(counts.toArrow())
+    Large blocks mean fewer copies of each row, so they are only as small as keeps all cores busy.
+    """
+    spark = visitors.sparkSession
+    sizes = visitors.groupBy("cell").count().join(residents.groupBy("cell").count(), "cell")
+    table = sizes.toDF("cell", "visiting", "resident").toArrow()
+    visiting, resident = (np.asarray(table[name], float) for name in ("visiting", "resident"))
+    even_share = math.sqrt(visiting @ resident / (_TILES_PER_SLOT * task_slots(spark)))
+    rows = min(TILE_ROWS, max(_MIN_TILE_ROWS, even_share))
+    schema = "cell int, _visitor_blocks bigint, _resident_blocks bigint"
+    blocks = np.ceil(visiting / rows), np.ceil(resident / rows)
+    return small_frame(spark, schema, table["cell"], *blocks)
 
 
 def _copy_to_tiles(side: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Single-linkage clusters: images joined by chains of close neighbours."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,16 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.analysis import cells
-from pixelfold.functions.distances import pairs_within
+from pixelfold.functions.centres import thin_out
+from pixelfold.functions.distances import closest, pairs_within, squared_lengths
 from pixelfold.functions.matrices import to_matrix
 from pixelfold.functions.vectors import vector_digest
-from pixelfold.runtime.frames import cached
+from pixelfold.runtime.bounded import broadcast_model
+from pixelfold.runtime.frames import cached, empty_frame
 from pixelfold.runtime.partitioning import spread
 from pixelfold.runtime.scratch import checkpoint
 from pixelfold.runtime.session import default_settings
 from pixelfold.runtime.shipping import ship_package
 from pixelfold.runtime.skew import salted_lookup, top_per_group
 
+_CLUSTER_SCHEMA = "path string, cluster_path string, cluster_size bigint"
+
 # A link leads from a path to a lower path of the same cluster.
 LINK_SCHEMA = "path string, root string"
 
@@ -39,10 +41,16 @@ def similarity_clusters(points: DataFrame, radius: float) -> DataFrame:
     """
     keyed = points.select("path", "vector", vector_digest("vector").alias("digest"))
     with cached(spread(keyed)) as rows:
-        centres = cells.fit_centres(*cells.sample_points(rows))
+        sample, cell_count = cells.sample_points(rows, cells.COARSE)
+        if len(sample) == 0:
+            return empty_frame(points.sparkSession, _CLUSTER_SCHEMA)
+        # Cells narrower than the radius would only multiply the visits.
+        centres = thin_out(cells.fit_centres(sample, cell_count), radius)
+        anchors = sample[closest(centres, sample)]
         distinct = top_per_group(rows, ["digest"], ["path"], 1)
-        routed = checkpoint(cells.route(distinct, centres, radius, _shared_reach))
-        roots = connected_components(_close_links(routed.drop("digest"), radius))
+        routed = checkpoint(_route(distinct, centres, anchors, radius))
+        roots = connected_components(_core_links(routed).union(_close_links(routed, radius)))
+
         clusters = routed.select("digest", "path").join(roots, "path", "left")
         clusters = clusters.select("digest", F.coalesce("root", "path").alias("cluster_path"))
         members = salted_lookup(rows.drop("vector"), clusters, "digest", "path")
@@ -69,18 +77,34 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = _small_star(checkpoint(_large_star(links)))
 
 
-def _shared_reach(around: cells.Surroundings, radius: np.ndarray) -> np.ndarray:
-    """Split ``radius`` between the two sides of each border.
+def _route(points: DataFrame, centres: np.ndarray, anchors: np.ndarray, radius: float) -> DataFrame:
+    """Add ``cell``, ``visits``, and ``is_core``: whether a point is close to its cell's anchor.
+
+    The distances of a close pair from the border between them add up to at most ``radius``, so if
+    all points reach half as far, one of the two still visits the other.
 
-    The distances of a close pair from the border between them add up to at most ``radius``, so
-    if both sides reach half as far, one still visits the other. Between cells so near that nearly
-    everyone would visit, one side takes the whole reach and the other stays at home.
+    An anchor is one of the points, so a cell's core is known to be connected. Core points therefore
+    skip their own cell, and a flood of near copies is never compared with itself.
     """
-    is_lower = np.arange(around.centre_gaps.shape[1]) < around.home
-    one_sided = np.where(is_lower, radius, -1.0)
-    # Near the threshold both rules apply, as the two sides may round the gap differently.
-    near = np.where(around.centre_gaps <= 1.01 * radius, one_sided, -1.0)
-    return np.maximum(near, np.where(around.centre_gaps >= 0.99 * radius, radius / 2, -1.0))
+    shared = broadcast_model(points.sparkSession, anchors, anchors.nbytes)
+
+    @F.arrow_udf("boolean")
+    def near_anchor(vectors: pa.Array, homes: pa.Array) -> pa.Array:
+        offsets = to_matrix(vectors) - shared.value[homes.to_numpy()]
+        return pa.array(np.sqrt(squared_lengths(offsets)) <= radius)
+
+    routed = cells.route(points, centres, radius / 2)
+    elsewhere = F.array_remove("visits", F.col("cell"))
+    visits = F.when(F.col("is_core"), elsewhere).otherwise(F.col("visits"))
+    return routed.withColumn("is_core", near_anchor("vector", "cell")).withColumn("visits", visits)
+
+
+def _core_links(routed: DataFrame) -> DataFrame:
+    """Link the core points of each cell to the lowest of them."""
+    core = routed.where("is_core").select("cell", "path")
+    # One row per cell, so at most MAX_CELLS.
+    lowest = F.broadcast(core.groupBy("cell").agg(F.min("path").alias("root")))
+    return core.join(lowest, "cell").where(F.col("path") != F.col("root")).select("path", "root")
 
 
 def _close_links(routed: DataFrame, radius: float) -> DataFrame:
@@ -91,8 +115,9 @@ def _close_links(routed: DataFrame, radius: float) -> DataFrame:
         pairs = pairs_within(to_matrix(visitors["vector"]), to_matrix(residents["vector"]), radius)
         return _links_to_lowest(paths, ((visitor[a], resident[b]) for a, b in pairs))
 
-    residents = routed.drop("visits")
-    return cells.compare_within_cells(cells.visitors_of(routed), residents, link, LINK_SCHEMA)
+    visitors = cells.visitors_of(routed.select("path", "vector", "visits"))
+    residents = routed.select("path", "vector", "cell")
+    return cells.compare_within_cells(visitors, residents, link, LINK_SCHEMA)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

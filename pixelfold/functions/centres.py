@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from pixelfold.functions.distances import closest, squared_lengths
+from pixelfold.functions.distances import closest, squared_distances, squared_lengths
 
 
 def cluster_sums(vectors: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
@@ -45,3 +45,12 @@ def settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps:
         mass = np.bincount(clusters, weights, len(centres))
         centres = cluster_sums(weighted, clusters, len(centres))[mass > 0] / mass[mass > 0, None]
     return centres
+
+
+def thin_out(centres: np.ndarray, gap: float) -> np.ndarray:
+    """Drop each centre that is nearer than ``gap`` to an earlier one that is kept."""
+    kept = np.ones(len(centres), dtype=bool)
+    for block, squares in squared_distances(centres, centres):
+        for number, to_others in enumerate(squares, block.start):
+            kept[number] = not np.any(kept[:number] & (to_others[:number] < gap**2))
+    return centres[kept]

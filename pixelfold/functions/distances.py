@@ -13,6 +13,10 @@ import numpy as np
 
 _BLOCK_VALUES = 1 << 18
 _MIN_BLOCK_ROWS = 128
+_TRIAL_PAIRS = 2048
+
+# How many pairs can be screened in the time that one takes to be checked exactly.
+_EXACT_CHECK_COST = 100
 
 # Squared lengths up to here stay well clear of overflow in single precision.
 _MAX_SINGLE_PRECISION = 1e30
@@ -111,16 +115,32 @@ def pairs_within(
     left: np.ndarray, right: np.ndarray, radius: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, a block at a time, the row numbers of the pairs at most ``radius`` apart."""
-    for rough in _screen(left, right):
+    width = _telling_width(left, right, radius)
+    is_whole = width == left.shape[1]
+    for rough in _screen(left[:, :width], right[:, :width]):
         error = rough.error(radius**2)
         first, second = _positions_up_to(rough.squares, radius**2 + error)
-        close = rough.squares[first, second] < radius**2 - error[first]
+        close = is_whole & (rough.squares[first, second] < radius**2 - error[first])
         first += rough.start
         unsure = ~close
         close[unsure] = _exact_distances(left, right, first[unsure], second[unsure]) <= radius
         yield first[close], second[close]
 
 
+def _telling_width(left: np.ndarray, right: np.ndarray, radius: float) -> int:
+    """Choose on how many leading dimensions to screen, by trying each number on a few pairs.
+
+    A pair that is too far apart on some dimensions is so on all, and scores come in order of
+    falling spread. The choice therefore affects only the speed.
+    """
+    random = np.random.default_rng(0)
+    offsets = random.choice(left, _TRIAL_PAIRS) - random.choice(right, _TRIAL_PAIRS)
+    share_left_over = np.mean(np.cumsum(offsets**2, axis=1) <= radius**2, axis=0)
+    dim = left.shape[1]
+    costs = np.arange(1, dim + 1) + share_left_over * _EXACT_CHECK_COST * dim
+    return int(costs.argmin()) + 1 if costs.min() < dim else dim
+
+
 def _screen(left: np.ndarray, right: np.ndarray) -> Iterator[_Screening]:
     """Compare in single precision, which is twice as fast.
 

@@ -26,6 +26,14 @@ def lattice(rows=900, seed=0):
     return 1e5 + np.random.default_rng(seed).integers(0, 45, (rows, 2))
 
 
+def swarm(rows=900, seed=0):
+    """Falling spread, as scores have, and a third of the rows nearly but not quite equal."""
+    random = np.random.default_rng(seed)
+    vectors = random.normal(size=(rows, 48)) * 9 / np.arange(1, 49)
+    vectors[::3] = random.normal(0, 0.01, vectors[::3].shape)
+    return vectors
+
+
 def names(rows):
     """Paths whose order is that of their numbers."""
     return [f"{number:05d}" for number in range(rows)]

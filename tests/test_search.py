@@ -101,7 +101,7 @@ def test_a_crowded_cell_is_cut_into_tiles_that_cover_every_pair_once(spark, smal
     assert tiles.prod(axis=1).sum() == 700 * 450 and tiles.max() < 140
 
 
-@pytest.mark.parametrize("shape", SHAPES)
+@pytest.mark.parametrize("shape", [*SHAPES, clouds.swarm])
 def test_the_graph_finds_most_true_neighbours(spark, small_tiles, shape):
     vectors = shape(1500)
     table = brute_force.distances(vectors, vectors) + np.diag([np.inf] * len(vectors))
@@ -178,7 +178,8 @@ def test_neighbours_kept_by_each_width(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("shape", "radius"), [(clouds.blobs, 5.0), (clouds.noise, 6.2), (clouds.lattice, 1.0)]
+    ("shape", "radius"),
+    [(clouds.blobs, 5.0), (clouds.noise, 6.2), (clouds.lattice, 1.0), (clouds.swarm, 6.0)],
 )
 def test_single_linkage_is_exact(spark, small_tiles, shape, radius):
     vectors = shape()
@@ -192,6 +193,25 @@ def test_single_linkage_is_exact(spark, small_tiles, shape, radius):
     assert_rows(linkage.similarity_clusters(point_frame(spark, vectors), radius), expected)
 
 
+def test_near_copies_are_clustered_without_being_compared(spark, monkeypatch):
+    compare, visits = cells.compare_within_cells, []
+
+    def counting(visitors, *arguments):
+        visits.append(visitors.where("cell IS NOT NULL").count())
+        return compare(visitors, *arguments)
+
+    monkeypatch.setattr(cells, "compare_within_cells", counting)
+    clusters = linkage.similarity_clusters(point_frame(spark, clouds.swarm(3000)[::3]), 1.0)
+    assert tuples(clusters.drop("path").distinct()) == [("00000", 1000)] and visits == [0]
+
+
+def test_pairs_that_differ_only_in_late_dimensions_are_not_linked():
+    vectors = clouds.swarm()[1::3]
+    twins = vectors + np.where(np.arange(300) % 2, 0.9, 1.1)[:, None] * np.eye(48)[-1]
+    pairs = np.hstack(list(distances.pairs_within(vectors, np.vstack([twins, vectors + 50]), 1.0)))
+    np.testing.assert_array_equal(pairs, [range(1, 300, 2)] * 2)
+
+
 def test_long_chains_scattered_over_tasks_are_joined(spark):
     chains = np.random.default_rng(0).permutation(names(1200)).reshape(2, -1).tolist()
     steps = [sorted(step, reverse=True) for chain in chains for step in zip(chain, chain[1:])]
