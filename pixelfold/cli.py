@@ -11,18 +11,14 @@ from dataclasses import MISSING, fields
 from pyspark.sql import SparkSession
 
 from pixelfold.operators.changes import UPLOADS_SCHEMA, upload_changes
-from pixelfold.operators.features import drop_invalid
 from pixelfold.operators.inference import BATCH_SIZE
-from pixelfold.operators.pca import PCAModel
 from pixelfold.plans.image_pca import run_image_pca
-from pixelfold.plans.reduction import audit_export, score_table
-from pixelfold.plans.refresh import feature_table, refresh_images
+from pixelfold.plans.reduction import audit_export, project_stored
+from pixelfold.plans.refresh import refresh_images
 from pixelfold.plans.resumable import FILES_PER_CHUNK, embed_collection
 from pixelfold.plans.settings import Settings
 from pixelfold.queries.catalogue import all_queries
-from pixelfold.runtime.storage import require_apart
 from pixelfold.sources.compaction import image_table
-from pixelfold.sources.export import write_features
 from pixelfold.sources.network import load_network
 from pixelfold.sources.tables import scan_checked
 from pixelfold.sources.tree import IMAGE_GLOB, stream_files
@@ -90,13 +86,7 @@ def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _project(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the scores of a complete feature table under a saved model."""
-    inputs = {"features": options.features, "model": options.model}
-    require_apart(overwritten={"output": options.output}, kept=inputs)
-    features = feature_table(spark, options.features).required().read()
-    if drop_invalid(features).isEmpty():
-        raise ValueError(f"The table at {options.features} holds no features")
-    scores = score_table(features, PCAModel.load(spark, options.model))
-    write_features(scores, options.output, options.target_files)
+    project_stored(spark, options.features, options.model, options.output, options.target_files)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -24,7 +24,7 @@ def valid_vectors(df: DataFrame, dim: int = FEATURE_DIM, column: str = "features
 
 
 def validate_features(df: DataFrame, dim: int = FEATURE_DIM, column: str = "features") -> DataFrame:
-    """Add ``status``, and ``vector``: the values of a valid row as doubles, and otherwise null.
+    """Add ``status``, and ``valid_<column>``: a valid row's values as doubles, otherwise null.
 
     The status is ``no_features``, ``wrong_length``, ``bad_value`` or ``valid``.
     """
@@ -35,14 +35,14 @@ def validate_features(df: DataFrame, dim: int = FEATURE_DIM, column: str = "feat
         .otherwise("valid")
     )
     doubles = F.when(F.col("status") == "valid", F.col(column).cast("array<double>"))
-    return df.withColumn("status", status).withColumn("vector", doubles)
+    return df.withColumn("status", status).withColumn(f"valid_{column}", doubles)
 
 
 def split_valid(
     df: DataFrame, dim: int = FEATURE_DIM, column: str = "features"
 ) -> tuple[DataFrame, DataFrame]:
     """Return the valid rows with a Spark ML vector added, and the others with their status."""
-    checked = validate_features(df, dim, column).drop("vector")
+    checked = validate_features(df, dim, column).drop(f"valid_{column}")
     is_valid = F.col("status") == "valid"
     return to_vector(checked.where(is_valid), column), checked.where(~is_valid)
 

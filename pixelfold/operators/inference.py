@@ -17,6 +17,7 @@ from pixelfold.functions import pixels
 from pixelfold.operators.images import decode_images
 from pixelfold.operators.sampling import rebalance
 from pixelfold.runtime.bounded import broadcast_model
+from pixelfold.runtime.jvm import is_plain_scan
 from pixelfold.runtime.partitioning import full_splits
 from pixelfold.runtime.session import task_slots
 from pixelfold.runtime.shipping import ship_package
@@ -73,12 +74,13 @@ def embed_images(
 ) -> DataFrame:
     """Replace encoded ``content`` by ``features``, which is null for a corrupt file.
 
-    A large table is embedded where it lies, since its splits are of equal size whatever the labels.
-    A smaller one is first dealt out evenly, with its images still compressed. Giving ``partitions``
-    forces that, which suits rows that are only a small part of the table they come from.
+    The images are first dealt out evenly, while they are still compressed. Only a large table that
+    is read straight from its files stays where it lies, since its splits are of equal size
+    whatever the labels; giving ``partitions`` deals that out too.
     """
     even_splits = _EVEN_SPLITS_PER_SLOT * task_slots(images.sparkSession)
-    if partitions is not None or full_splits(images) < even_splits:
+    is_even = is_plain_scan(images) and full_splits(images) >= even_splits
+    if partitions is not None or not is_even:
         images = rebalance(images, partitions)
     return embed_in_place(images, network, batch_size)
 

@@ -17,6 +17,7 @@ from pixelfold.operators.scaling import NotEnoughData
 from pixelfold.plans.reduction import audit_export, score_table
 from pixelfold.plans.settings import Settings
 from pixelfold.runtime.frames import cached, side_by_side, small_frame
+from pixelfold.runtime.storage import require_apart
 from pixelfold.sources.compaction import IMAGE_COLUMNS, LoadedImages, load_or_compact
 from pixelfold.sources.export import write_features
 from pixelfold.sources.network import load_network
@@ -75,6 +76,9 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
     The features are the only thing cached, since the network is by far the costliest step and
     several later steps read its output. Every sampled image is scored exactly once.
     """
+    written = {"compacted": settings.compacted, "output": settings.output, "model": settings.model}
+    read = {"source": settings.source, "network": settings.network, "inventory": settings.inventory}
+    require_apart(spark, written, read)
     network = load_network(spark, settings.network)
     loaded = load_or_compact(
         spark,

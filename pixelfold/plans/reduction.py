@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelfold.operators.features import widen_vector
+from pixelfold.operators.features import valid_vectors, widen_vector
 from pixelfold.operators.listings import file_size_report
 from pixelfold.operators.pca import COMPONENTS, PCAModel, fit_pca, project_pca
 from pixelfold.operators.quality import audit_scores
 from pixelfold.operators.sampling import PER_LABEL, stratified_sample
+from pixelfold.operators.scaling import NotEnoughData
+from pixelfold.plans.refresh import feature_table
+from pixelfold.plans.resumable import is_unfinished
 from pixelfold.runtime.frames import cached, side_by_side
+from pixelfold.runtime.storage import require_apart
 from pixelfold.sources.export import list_data_files, write_features
 from pixelfold.sources.tables import FEATURE_DIM, scan_parquet
 
@@ -38,6 +42,27 @@ def reduce_features(
     return model
 
 
+def project_stored(
+    spark: SparkSession,
+    features: str,
+    model: str,
+    output: str,
+    target_files: str | int | None = None,
+) -> None:
+    """Export the scores of a stored feature table under a saved model.
+
+    The old export stays if the table is unfinished, or holds no vector that the model could take.
+    """
+    require_apart(spark, written={"output": output}, read={"features": features, "model": model})
+    rows = feature_table(spark, features).required().read()
+    if is_unfinished(spark, features):
+        raise ValueError(f"The embedding into {features} was stopped and has to be resumed first")
+    loaded = PCAModel.load(spark, model)
+    if valid_vectors(rows, loaded.dim).isEmpty():
+        raise NotEnoughData(f"The table at {features} holds no features of width {loaded.dim}")
+    write_features(score_table(rows, loaded), output, target_files)
+
+
 def audit_export(spark: SparkSession, output: str) -> DataFrame:
     """Check an export as it lies in storage.
 

@@ -42,6 +42,7 @@ def embed_collection(
     A corrupt image is stored with null features and is not tried again. ``max_chunks`` ends a
     run early, to fit a time slot. The commit marker of ``output`` is written after the last chunk.
     """
+    storage.require_apart(spark, written={"output": output}, read={"compacted": compacted})
     images, stored = read_compacted(spark, compacted), read_embedded(spark, output)
     run_no = (stored.agg(F.max("run_no")).first()[0] or 0) + 1
     pending = _pending_paths(images, stored)
@@ -64,10 +65,24 @@ def embed_collection(
     # Where nothing was due, no chunk has replaced the leftovers of a stopped run.
     if not chunks and storage.child_names(spark, chunk_folder(output, first_number)):
         _store_chunk(empty_frame(spark, _SCHEMA), chunk_folder(output, first_number))
-    storage.mark_committed(spark, output)
+    chunk_count = len(_committed_chunks(spark, output))
+    storage.write_bytes(spark, _marker(output), str(chunk_count).encode())
     return True
 
 
+def is_unfinished(spark: SparkSession, output: str) -> bool:
+    """Tell whether the last run that added chunks to ``output`` stopped before its end.
+
+    The marker of an earlier run stays when a later one goes on, so it states its number of chunks.
+    """
+    if not storage.exists(spark, chunk_folder(output, 0)):
+        return False
+    if not storage.is_committed(spark, output):
+        return True
+    chunk_count = int(storage.read_bytes(spark, _marker(output)) or 0)
+    return storage.exists(spark, chunk_folder(output, chunk_count))
+
+
 def read_embedded(spark: SparkSession, output: str) -> DataFrame:
     """Read the finished chunks as ``path, label, features, run_no``."""
     chunks = _committed_chunks(spark, output)
@@ -104,3 +119,7 @@ def _committed_chunks(spark: SparkSession, output: str) -> list[str]:
     while storage.is_committed(spark, folder := chunk_folder(output, len(chunks))):
         chunks.append(folder)
     return chunks
+
+
+def _marker(output: str) -> str:
+    return storage.child(output, storage.COMMIT_MARKER)

@@ -9,7 +9,6 @@ from typing import Any
 from pixelfold.operators.inference import BATCH_SIZE
 from pixelfold.operators.pca import COMPONENTS
 from pixelfold.operators.sampling import PER_LABEL
-from pixelfold.runtime.storage import require_apart
 from pixelfold.sources.tree import IMAGE_GLOB
 
 _INTEGERS = ("per_label", "k", "batch_size", "partitions")
@@ -44,10 +43,6 @@ class Settings:
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"The setting {name} must be at least 1, not {value}")
-        require_apart(
-            overwritten={"compacted": self.compacted, "output": self.output, "model": self.model},
-            kept={"source": self.source, "network": self.network, "inventory": self.inventory},
-        )
 
     @classmethod
     def from_text(cls, texts: Mapping[str, str | None]) -> Settings:

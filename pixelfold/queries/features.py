@@ -18,7 +18,7 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "label",
         "status",
         F.array_size("features").alias("dims"),
-        l2_norm("vector").alias("vector_norm"),
+        l2_norm("valid_features").alias("vector_norm"),
     )
 
 

@@ -21,6 +21,14 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def is_plain_scan(df: DataFrame) -> bool:
+    """Tell whether ``df`` only selects and filters what it reads from files."""
+    step = df._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation"
+
+
 def split_bytes(spark: SparkSession) -> int:
     """Return ``spark.sql.files.maxPartitionBytes`` as a number."""
     return spark._jconf.filesMaxPartitionBytes()

@@ -6,10 +6,9 @@ Hadoop ``FileSystem`` of the session. Nothing here deletes or renames.
 
 from __future__ import annotations
 
-import os
-import posixpath
 import re
 from collections.abc import Mapping
+from contextlib import suppress
 from itertools import permutations
 from urllib.parse import quote
 
@@ -21,6 +20,9 @@ from pixelfold.runtime.jvm import hadoop_path
 
 COMMIT_MARKER = "_SUCCESS"
 
+# Where a stream records the files that it has appended to a dataset.
+SINK_LOG = "_spark_metadata"
+
 # The forms in which a failed Spark action or file system call reaches Python.
 SPARK_ERRORS = (PySparkException, Py4JError)
 
@@ -46,13 +48,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return fs.makeQualified(path).toString()
 
 
-def require_apart(overwritten: Mapping[str, str | None], kept: Mapping[str, str | None]) -> None:
-    """Refuse named locations of which one would be lost by overwriting another; None is unset."""
-    given = {**kept, **overwritten}
-    folders = {name: _as_folder(location) for name, location in given.items() if location}
-    for outer, inner in permutations(folders, 2):
-        if outer in overwritten and folders[inner].startswith(folders[outer]):
-            raise ValueError(f"Writing {outer} to {given[outer]} would replace {inner} as well")
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Tell whether ``location`` is ``folder`` or below it, however the two are spelled."""
+    return _as_folder(spark, location).startswith(_as_folder(spark, folder))
+
+
+def require_apart(
+    spark: SparkSession, written: Mapping[str, str | None], read: Mapping[str, str | None]
+) -> None:
+    """Refuse to write in, or around, another of a job's named locations; None is unset."""
+    given = {name: location for name, location in {**read, **written}.items() if location}
+    for inner, outer in permutations(given, 2):
+        if written.keys() & {inner, outer} and lies_within(spark, given[inner], given[outer]):
+            raise ValueError(f"The location of {inner} must not lie within that of {outer}")
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -68,12 +76,7 @@ def is_committed(spark: SparkSession, location: str) -> bool:
 
 def is_stream_output(spark: SparkSession, location: str) -> bool:
     """Tell whether a stream appends to a dataset; its log then does the work of a marker."""
-    return exists(spark, child(location, "_spark_metadata"))
-
-
-def mark_committed(spark: SparkSession, location: str) -> None:
-    """Declare a dataset complete that was assembled from several writes."""
-    write_bytes(spark, child(location, COMMIT_MARKER), b"")
+    return exists(spark, child(location, SINK_LOG))
 
 
 def child_names(spark: SparkSession, location: str) -> list[str]:
@@ -115,6 +118,8 @@ def brief(error: Exception) -> str:
     return " ".join(str(error).split("\n\tat ")[0].split())
 
 
-def _as_folder(location: str) -> str:
-    path = location.removeprefix("file://").removeprefix("file:")
-    return (posixpath.normpath(path) if "://" in path else os.path.abspath(path)).rstrip("/") + "/"
+def _as_folder(spark: SparkSession, location: str) -> str:
+    # A location whose file system cannot be reached is compared as it is spelled.
+    with suppress(*SPARK_ERRORS):
+        location = qualified(spark, location)
+    return location.rstrip("/") + "/"

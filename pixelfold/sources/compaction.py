@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.runtime.partitioning import fold_splits
 from pixelfold.runtime.session import default_settings
-from pixelfold.runtime.storage import SPARK_ERRORS, brief, require_apart
+from pixelfold.runtime.storage import SPARK_ERRORS, brief, is_stream_output, lies_within
 from pixelfold.sources.inventory import INVENTORY_SCHEMA, read_listed_files
 from pixelfold.sources.tables import DATA_FILE, scan_checked
 from pixelfold.sources.tree import IMAGE_GLOB, label_from_path, scan_files, small_file_settings
@@ -67,8 +67,11 @@ def read_compacted(spark: SparkSession, compacted: str) -> DataFrame:
 
 def compact_files(images: DataFrame, compacted: str) -> None:
     """Overwrite the compacted copy. Its commit marker appears only after the last file."""
+    spark = images.sparkSession
+    if is_stream_output(spark, compacted):
+        raise ValueError(f"The copy {compacted} cannot be rebuilt, since a stream appends to it")
     writer = images.select(*IMAGE_COLUMNS).write.options(**IMAGE_WRITE_OPTIONS)
-    with default_settings(images.sparkSession, small_file_settings(images.sparkSession)):
+    with default_settings(spark, small_file_settings(spark)):
         writer.mode("overwrite").parquet(compacted)
 
 
@@ -94,7 +97,8 @@ def load_or_compact(
         inventory: A Parquet table of the tree's ``path, length``, to use instead of listing it.
         refresh: Rebuild even a committed copy. Only its marker is checked, so it may lag behind.
     """
-    require_apart(overwritten={"compacted": compacted}, kept={"source": source})
+    if lies_within(spark, source, compacted):
+        raise ValueError(f"A compacted copy at {compacted} would replace source images")
     if not refresh and _is_usable(spark, compacted):
         log.info("Reading the compacted copy %s", compacted)
         return LoadedImages(read_compacted(spark, compacted), "compacted")

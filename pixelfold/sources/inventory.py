@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pixelfold.functions.paths import is_hidden, name_matches
 from pixelfold.runtime.jvm import split_bytes
 from pixelfold.runtime.session import task_slots
-from pixelfold.runtime.storage import to_uri
+from pixelfold.runtime.storage import child, exists, to_uri
 from pixelfold.sources.tree import IMAGE_GLOB, OPEN_COST_BYTES, path_prefix
 
 INVENTORY_SCHEMA = "path string, length bigint"
@@ -32,6 +32,9 @@ _CONCURRENT_READS = 16
 # Files that a task holds in memory at one time.
 _SLICE_ROWS = 128
 
+# If this many listed files are all missing, that is a mistake and not a few deletions.
+_CHECKED_PATHS = 1000
+
 
 def read_listed_files(
     inventory: DataFrame, source: str, glob: str = IMAGE_GLOB, relative_to: str | None = None
@@ -43,6 +46,7 @@ def read_listed_files(
     A file that was deleted after it was listed keeps its row, with null content.
     """
     spark = inventory.sparkSession
+    _check_against_tree(inventory, source)
     files = inventory.where(name_matches(glob) & ~is_hidden(F.col("path")) & (F.col("length") > 0))
     total_bytes = files.agg(F.sum(F.col("length") + OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(task_slots(spark), math.ceil(total_bytes / split_bytes(spark)))
@@ -53,6 +57,13 @@ def read_listed_files(
     )
 
 
+def _check_against_tree(inventory: DataFrame, source: str) -> None:
+    """Refuse an inventory of another folder, which would give a copy without any content."""
+    listed = inventory.where(F.col("length") > 0).select("path").dropna().take(_CHECKED_PATHS)
+    if not any(exists(inventory.sparkSession, child(source, file.path)) for file in listed):
+        raise ValueError(f"The inventory's paths do not lead to files below {source}")
+
+
 def _file_content(root: str, path: str) -> Column:
     """The bytes of the file at ``path`` below the folder ``root``; null if there is none."""
     root_uri = to_uri(re.sub(r"^s3[an]:", "s3:", root))

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pixelfold.functions.vectors import COMPONENT_PREFIX
 from pixelfold.runtime.storage import child, escape_glob
@@ -65,12 +64,12 @@ def scan_parquet(spark: SparkSession, *locations: str, schema: str | None = None
 
 def scan_checked(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read a table that comes from elsewhere, refusing it if it lacks a column of ``schema``."""
-    table = scan_parquet(spark, location)
-    wanted = StructType.fromDDL(schema)
-    missing = [name for name in wanted.names if name not in table.columns]
+    table = scan_parquet(spark, location, schema=schema)
+    stored = scan_parquet(spark, location).columns if table.inputFiles() else table.columns
+    missing = [name for name in table.columns if name not in stored]
     if missing:
         raise ValueError(f"The table at {location} lacks the columns {', '.join(missing)}")
-    return table.to(wanted)
+    return table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -42,7 +42,7 @@ def stream_files(
 ) -> DataFrame:
     """Like :func:`scan_files`, as a stream of the files that land, however old their dates."""
     files = spark.readStream.load(
-        source,
+        escape_glob(source),
         "binaryFile",
         _BINARY_FILE_SCHEMA,
         pathGlobFilter=glob,

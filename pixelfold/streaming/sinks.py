@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pixelfold.runtime import storage
 from pixelfold.runtime.session import default_settings, shuffle_defaults
-from pixelfold.runtime.storage import is_stream_output
 from pixelfold.sources.tree import small_file_settings
 from pixelfold.sources.versioned import VersionedTable
 
@@ -28,11 +28,15 @@ _STATE_SETTINGS = {
 def append_to(stream: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
     """Append to a Parquet dataset, whose log hides the files of unfinished batches from Spark.
 
-    The log would also hide all that a batch job wrote there, so such a location is refused.
+    Two mistakes would lose rows without any error, and are refused. The log would hide all that a
+    batch job wrote there, and Spark would skip the batch numbers that another stream has used.
     """
     spark = stream.sparkSession
-    holds_table = VersionedTable(spark, location, stream.schema.toDDL()).exists()
-    if holds_table and not is_stream_output(spark, location):
+    if storage.is_stream_output(spark, location):
+        written = _last_batch(spark, storage.child(location, storage.SINK_LOG))
+        if written > _last_batch(spark, storage.child(checkpoint, "offsets")):
+            raise ValueError(f"{location} belongs to a stream with another checkpoint")
+    elif VersionedTable(spark, location, stream.schema.toDDL()).exists():
         raise ValueError(f"A stream cannot append to {location}, which a batch job wrote")
     writer = stream.writeStream.format("parquet").option("path", location)
     return writer.option("checkpointLocation", checkpoint)
@@ -66,3 +70,9 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     finally:
         query.stop()
     log.info("The stream has caught up with its input")
+
+
+def _last_batch(spark: SparkSession, batch_log: str) -> int:
+    """Return the highest batch number in one of a stream's log folders; -1 if there is none."""
+    names = [name.removesuffix(".compact") for name in storage.child_names(spark, batch_log)]
+    return max((int(name) for name in names if name.isdecimal()), default=-1)

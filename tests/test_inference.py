@@ -14,6 +14,7 @@ from pixelfold.operators.inference import (
     embed_images,
     inference_tasks,
 )
+from pixelfold.operators.sampling import stratified_sample
 from pixelfold.queries import pictures
 from pixelfold.runtime.session import task_slots
 from pixelfold.sources.network import Network, choose_providers, load_network, network_from_layers
@@ -70,6 +71,11 @@ def test_a_large_table_is_embedded_without_a_shuffle(spark, network, odd_dir, at
     assert "RoundRobinPartitioning(5)" in physical_plan(embed_images(images, network, partitions=5))
 
 
+def test_a_sample_of_a_large_table_is_dealt_out(spark, network, odd_dir, at_scale):
+    sample = stratified_sample(read_table(spark, odd_dir, "packed_images"))
+    assert "RoundRobinPartitioning" in physical_plan(embed_images(sample, network))
+
+
 def test_tasks_follow_the_number_of_images(spark):
     slots = task_slots(spark)
     counts = [0, MIN_IMAGES_PER_TASK, 100 * slots, MAX_IMAGES_PER_TASK * slots + 1]

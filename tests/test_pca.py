@@ -122,6 +122,12 @@ def test_faulty_rows_are_set_aside_with_their_status(spark, odd_dir):
     assert_rows(faulty.groupBy("status").count(), expected)
 
 
+def test_vectors_are_validated_under_any_name(spark):
+    points = frame(spark, [[1, 2], [np.nan, 3]]).withColumnRenamed("features", "vector")
+    valid, faulty = split_valid(points, dim=2, column="vector")
+    assert (valid.first().vector, faulty.first().status) == ([1, 2], "bad_value")
+
+
 def test_loadings(spark, data_dir, exact):
     loadings = components.fit_pca(spark, data_dir).orderBy("component", "dim").toArrow()["loading"]
     np.testing.assert_allclose(loadings, exact[2].ravel(), atol=1e-9)

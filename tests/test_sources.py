@@ -2,6 +2,8 @@
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from pixelfold.runtime.partitioning import at_most_partitions
 from pixelfold.sources.compaction import compact_files, load_or_compact
 from pixelfold.sources.export import FileLimit, parse_file_limit, write_features
 from pixelfold.sources.inventory import INVENTORY_SCHEMA, read_listed_files
-from pixelfold.sources.tables import read_table, scan_parquet
+from pixelfold.sources.tables import read_table, scan_checked, scan_parquet
 from pixelfold.sources.tree import label_from_path, scan_files
 from tests.support.compare import assert_rows, physical_plan, tuples
 from tests.support.odd_tables import LABELS
@@ -153,3 +155,9 @@ def test_every_file_count_setting_exports_the_whole_table(spark, odd_dir):
     outcomes += [("0", 1, False, 1), ("many", None, True, 3)]
     for row, (*head, most_files) in zip(exports.write_features(spark, odd_dir).collect(), outcomes):
         assert row[:5] == (*head, 240, 130) and 1 <= row.files <= most_files
+
+
+def test_a_checked_table_may_be_empty_and_takes_times_without_a_zone_as_utc(spark, tmp_path):
+    assert scan_checked(spark, str(tmp_path), "at timestamp").isEmpty()
+    pq.write_table(pa.table({"at": pa.array([10**15], pa.timestamp("us"))}), tmp_path / "0.parquet")
+    assert tuples(scan_checked(spark, str(tmp_path), "at timestamp")) == [(10**15,)]

@@ -65,7 +65,7 @@ def test_compaction(spark, feed, odd_dir):
 
 def test_compaction_of_a_real_tree(spark, feed, tmp_path):
     for files in ({"a b/1.jpg": b"one", "a b/_2.jpg": b"hidden"}, {"c%20/deep/3.jpg": b"three"}):
-        source = write_tree(tmp_path / "tree", files)
+        source = write_tree(tmp_path / "tree[1]", files)
         landed = stream_files(spark, source, relative_to=source)
         catch_up(spark, images.compact_arrivals(landed, feed.output, feed.checkpoint))
     expected = [("a b/1.jpg", "a b", b"one"), ("c%20/deep/3.jpg", "deep", b"three")]
