@@ -15,8 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pixelfold.functions.centres import settle
-from pixelfold.functions.distances import closest, squared_distance_matrix, squared_distances
+from pixelfold.functions.centres import settle, thin_out
+from pixelfold.functions.distances import (
+    closest,
+    squared_distance_matrix,
+    squared_distances,
+    squared_lengths,
+)
 from pixelfold.functions.matrices import to_matrix
 from pixelfold.runtime.bounded import broadcast_model
 from pixelfold.runtime.frames import small_frame
@@ -41,7 +46,8 @@ _MIN_TILE_ROWS = 4096
 _TILES_PER_SLOT = 16
 _POINTS_PER_CELL = 64
 _SAMPLE_PER_CELL = 24
-_ROUNDING_ALLOWANCE = 1e-9
+_MIN_RELATIVE_GAP = 1e-4
+_ROUNDING_ALLOWANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -82,7 +88,10 @@ def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
     """Place up to ``cells`` centres, leaving out those with too few rows of the sample."""
     if len(sample) == 0:
         return sample
-    centres = settle(sample, np.ones(len(sample)), np.unique(sample[:cells], axis=0), steps=8)
+    # Between centres that differ by little more than rounding, no border could be told.
+    scale = np.sqrt(np.median(squared_lengths(sample - np.median(sample, axis=0))))
+    seeds = thin_out(np.unique(sample[:cells], axis=0), _MIN_RELATIVE_GAP * scale)
+    centres = settle(sample, np.ones(len(sample)), seeds, steps=8)
     residents = np.bincount(closest(sample, centres), minlength=len(centres))
     return centres[residents >= min(MIN_RESIDENTS, residents.max())]
 

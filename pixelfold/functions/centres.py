@@ -21,11 +21,12 @@ def spread_seeds(
 ) -> np.ndarray:
     """Pick up to ``k`` far-apart rows: greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     trials = 2 + int(np.log(k))
-    lengths = squared_lengths(sample)
+    offsets = sample - np.median(sample, axis=0)
+    lengths = squared_lengths(offsets)
     seeds, gaps, odds = [], np.inf, weights
     while len(seeds) < k and odds.sum() > 0:
         candidates = random.choice(len(sample), trials, p=odds / odds.sum())
-        squares = lengths[candidates, None] + lengths - 2 * sample[candidates] @ sample.T
+        squares = lengths[candidates, None] + lengths - 2 * offsets[candidates] @ offsets.T
         outcomes = squares.clip(0.0, gaps)
         best = (outcomes @ weights).argmin()
         seeds.append(candidates[best])

@@ -50,20 +50,12 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def squared_distances(
-    left: np.ndarray, right: np.ndarray, dtype: type = np.float64
-) -> Iterator[tuple[slice, np.ndarray]]:
+def squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield slices of ``left`` with their squared distances to all of ``right``.
 
-    Two extra columns make the product add the squared lengths too. Rounding can leave the square
-    of a very close pair just below zero.
+    Rounding can leave the square of a very close pair just below zero.
     """
-    ones, lengths = np.ones((len(right), 1)), squared_lengths(right)[:, None]
-    right = np.hstack([right, ones, lengths], dtype=dtype)
-    for block in _row_blocks(len(left), len(right)):
-        rows = left[block]
-        ones, lengths = np.ones((len(rows), 1)), squared_lengths(rows)[:, None]
-        yield block, np.hstack([-2 * rows, lengths, ones], dtype=dtype) @ right.T
+    return _squares_by_product(*_centred(left, right), np.float64)
 
 
 def squared_distance_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -142,18 +134,32 @@ def _telling_width(left: np.ndarray, right: np.ndarray, radius: float) -> int:
 
 
 def _screen(left: np.ndarray, right: np.ndarray) -> Iterator[_Screening]:
-    """Compare in single precision, which is twice as fast.
-
-    Its error grows with the lengths of the vectors, so the origin is moved in among them.
-    """
-    origin = np.median(right[:: 1 + len(right) // 16], axis=0)
-    left, right = left - origin, right - origin
+    """Compare in single precision, which is twice as fast."""
+    left, right = _centred(left, right)
     lengths = squared_lengths(left)
     fits = max(lengths.max(), squared_lengths(right).max()) < _MAX_SINGLE_PRECISION
-    for block, squares in squared_distances(left, right, np.float32 if fits else np.float64):
+    for block, squares in _squares_by_product(left, right, np.float32 if fits else np.float64):
         yield _Screening(block.start, squares, lengths[block], left.shape[1])
 
 
+def _centred(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move the origin in among the vectors, since a product's error grows with their lengths."""
+    origin = np.median(right[:: 1 + len(right) // 16], axis=0)
+    return left - origin, right - origin
+
+
+def _squares_by_product(
+    left: np.ndarray, right: np.ndarray, dtype: type
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Expand the square of ``a - b``; two extra columns make the product add the lengths too."""
+    ones, lengths = np.ones((len(right), 1)), squared_lengths(right)[:, None]
+    right = np.hstack([right, ones, lengths], dtype=dtype)
+    for block in _row_blocks(len(left), len(right)):
+        rows = left[block]
+        ones, lengths = np.ones((len(rows), 1)), squared_lengths(rows)[:, None]
+        yield block, np.hstack([-2 * rows, lengths, ones], dtype=dtype) @ right.T
+
+
 def _row_blocks(rows: int, row_length: int) -> Iterator[slice]:
     """Cut ``rows`` into slices that keep temporary matrices small but BLAS efficient."""
     step = max(_MIN_BLOCK_ROWS, _BLOCK_VALUES // max(1, row_length))

@@ -58,9 +58,7 @@ def collection_profile(images: DataFrame, rank_error: float = 0.001) -> DataFram
     )
     paths = F.hll_sketch_estimate(F.hll_sketch_agg("path_hash", _DISTINCT_SKETCH_BITS))
     percentiles = F.percentile_approx("bytes", [0.5, 0.99], round(1 / rank_error))
-    # A rollup of no rows has no total, so a row that counts for nothing is added.
-    blank = small_frame(images.sparkSession, "label string", [None])
-    groups = sizes.unionByName(blank, allowMissingColumns=True).rollup("label")
+    groups = _with_blank_row(sizes).rollup("label")
     profile = groups.agg(
         (F.grouping("label") == 1).alias("is_total"),
         F.count("path_hash").alias("row_count"),
@@ -82,7 +80,7 @@ def score_quantiles(scores: DataFrame, percents: Sequence[int] = (1, 25, 50, 75,
     columns = component_columns(scores)
     finite = [f"if(abs({name}) < double('inf'), {name}, NULL)" for name in columns]
     sketches = [f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_K})" for value in finite]
-    per_task = fold_splits(scores).groupBy(F.spark_partition_id())
+    per_task = _with_blank_row(fold_splits(scores)).groupBy(F.spark_partition_id())
     partials = per_task.agg(F.expr(f"array({', '.join(sketches)})").alias("sketches"))
     by_component = partials.select(F.posexplode("sketches").alias("component", "sketch"))
     merged = by_component.groupBy("component").agg(
@@ -114,3 +112,8 @@ def component_correlation(scores: DataFrame) -> DataFrame:
     )
     schema = "component_a int, component_b int, correlation double"
     return small_frame(scores.sparkSession, schema, first, second, correlations)
+
+
+def _with_blank_row(df: DataFrame) -> DataFrame:
+    """Add a row of nulls, which counts for nothing but gives an empty table a group."""
+    return df.unionByName(df.sparkSession.sql("SELECT 1").select(), allowMissingColumns=True)

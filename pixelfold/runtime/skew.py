@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,3 +47,18 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
     salted = rows.withColumn("_salt", salt)
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row for each value of an integer ``key``.
+
+    On a stream Spark would send all copies of a row to one task, so they are first thinned out
+    where they are read.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, positions = np.unique(batch[key], return_index=True)
+            yield batch.take(positions)
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([key])

@@ -16,7 +16,7 @@ from pixelfold.plans.reduction import score_table
 from pixelfold.sources import models
 from pixelfold.sources.tables import FEATURE_DIM
 from pixelfold.sources.versioned import VersionedTable
-from pixelfold.streaming.sinks import append_to, for_each_batch, upsert_totals
+from pixelfold.streaming.sinks import append_to, for_each_batch, require_own_output, upsert_totals
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +59,11 @@ def maintain_pca(
     Each batch is added to the stored moments. Moments, model and batch number are committed
     together, which is how a replayed batch is recognized.
     """
+    require_own_output(table.spark, table.location, _stored_moments(table)[0], checkpoint)
 
     def refit(batch: DataFrame, batch_id: int) -> None:
         last_batch, earlier = _stored_moments(table)
-        if batch_id < last_batch:
-            raise ValueError(f"{table.location} belongs to a stream with another checkpoint")
-        if batch_id == last_batch:
+        if batch_id <= last_batch:
             return
         moments = compute_moments(batch, dim)
         if moments is None:

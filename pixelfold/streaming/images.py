@@ -16,6 +16,7 @@ from pixelfold.operators.inference import BATCH_SIZE, embed_in_place
 from pixelfold.operators.quality import invalid_rates
 from pixelfold.operators.sampling import PER_LABEL, stratified_sample
 from pixelfold.plans.refresh import refresh_images
+from pixelfold.runtime.skew import drop_repeats
 from pixelfold.sources.compaction import IMAGE_COLUMNS, IMAGE_WRITE_OPTIONS
 from pixelfold.sources.network import Network
 from pixelfold.sources.tree import label_from_path
@@ -73,7 +74,7 @@ def embed_uploads(
     The shuffle that drops repeats also spreads the images evenly for the network.
     """
     images = uploaded_images(uploads).select("upload_id", "path", "label", "content")
-    features = embed_in_place(images.dropDuplicates(["upload_id"]), network, batch_size)
+    features = embed_in_place(drop_repeats(images, "upload_id"), network, batch_size)
     return append_to(features, output, checkpoint)
 
 
@@ -91,6 +92,6 @@ def monitor_invalid_rates(
         "label",
         decoding_fault(uploads.sparkSession, "content").isNotNull().alias("corrupt"),
     )
-    once = verdicts.dropDuplicates(["upload_id"])
+    once = drop_repeats(verdicts, "upload_id")
     rates = invalid_rates(once, ["event_day", "label"], F.col("corrupt"))
     return upsert_totals(rates, table, checkpoint)

@@ -28,20 +28,24 @@ _STATE_SETTINGS = {
 def append_to(stream: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
     """Append to a Parquet dataset, whose log hides the files of unfinished batches from Spark.
 
-    Two mistakes would lose rows without any error, and are refused. The log would hide all that a
-    batch job wrote there, and Spark would skip the batch numbers that another stream has used.
+    The log would also hide all that a batch job wrote there, so such a location is refused.
     """
     spark = stream.sparkSession
     if storage.is_stream_output(spark, location):
         written = _last_batch(spark, storage.child(location, storage.SINK_LOG))
-        if written > _last_batch(spark, storage.child(checkpoint, "offsets")):
-            raise ValueError(f"{location} belongs to a stream with another checkpoint")
+        require_own_output(spark, location, written, checkpoint)
     elif VersionedTable(spark, location, stream.schema.toDDL()).exists():
         raise ValueError(f"A stream cannot append to {location}, which a batch job wrote")
     writer = stream.writeStream.format("parquet").option("path", location)
     return writer.option("checkpointLocation", checkpoint)
 
 
+def require_own_output(spark: SparkSession, output: str, last_batch: int, checkpoint: str) -> None:
+    """Refuse an output that is ahead of the checkpoint: new batches would pass for replays."""
+    if last_batch > _last_batch(spark, storage.child(checkpoint, "offsets")):
+        raise ValueError(f"{output} belongs to a stream with another checkpoint")
+
+
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str
 ) -> DataStreamWriter:

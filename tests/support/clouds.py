@@ -34,6 +34,13 @@ def swarm(rows=900, seed=0):
     return vectors
 
 
+def bursts(rows=900, seed=0):
+    """Up to 125 specimens, each in many close views that say nothing of where other images lie."""
+    random = np.random.default_rng(seed)
+    specimens = random.normal(size=(125, 24))
+    return specimens[np.arange(rows) % 125] + random.normal(0, 0.01, (rows, 24))
+
+
 def names(rows):
     """Paths whose order is that of their numbers."""
     return [f"{number:05d}" for number in range(rows)]

@@ -80,6 +80,16 @@ def test_other_content_is_listed_once_with_a_reason(spark):
     assert all(row.reason for row in listed)
 
 
+def test_a_header_that_claims_too_much_is_refused_but_a_blank_picture_is_not(spark):
+    blank = jpeg(spark, np.zeros((800, 800, 1), np.uint8))
+    lying = bytearray(blank)
+    struct.pack_into(">HH", lying, blank.index(b"\xff\xc0") + 5, 11000, 11000)
+    rows = [("blank", None, blank), ("lying", None, bytes(lying))]
+    files = spark.createDataFrame(rows, "path string, label string, content binary")
+    (listed,) = list_invalid_images(files).collect()
+    assert listed.path == "lying" and "too short" in listed.reason
+
+
 def test_decoding_needs_no_python_worker_and_no_shuffle(spark, sample_dir):
     plan = physical_plan(pictures.decode_images(spark, sample_dir))
     assert "Python" not in plan and "Exchange" not in plan

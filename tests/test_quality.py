@@ -100,6 +100,11 @@ def test_collection_profile(spark, data_dir):
             assert median is None and p99 is None
 
 
+def test_an_empty_export_still_has_a_row_per_component(spark, empty_dir):
+    expected = [(component, 0, *[None] * 5) for component in range(128)]
+    assert_rows(exports.approx_score_quantiles(spark, empty_dir), expected)
+
+
 def test_an_empty_collection_still_has_a_total(spark, empty_dir):
     profile = collection.approx_collection_profile(spark, empty_dir)
     assert tuples(profile) == [(True, None, 0, 0, None, None)]

@@ -109,7 +109,7 @@ def test_the_graph_finds_most_true_neighbours(spark, small_tiles, shape):
     assert recall([(int(a), rank, int(b), d) for a, rank, b, d in graph], table, 5) >= 0.93
 
 
-@pytest.mark.parametrize("shape", SHAPES)
+@pytest.mark.parametrize("shape", [*SHAPES, clouds.bursts])
 def test_an_index_serves_probes_it_has_never_seen(spark, tmp_path, shape):
     vectors, queries = shape(1500), shape(150, seed=1)
     points = point_frame(spark, vectors).withColumn("label", F.lit("any"))
@@ -120,6 +120,11 @@ def test_an_index_serves_probes_it_has_never_seen(spark, tmp_path, shape):
     assert recall(matches, brute_force.distances(queries, vectors), 10) >= 0.9
 
 
+def test_copies_that_differ_by_rounding_share_one_cell():
+    vectors = clouds.blobs(3000) + np.random.default_rng(0).normal(0, 1e-9, (3000, 24))
+    assert len(set(distances.closest(vectors[::3], cells.fit_centres(vectors, 40)))) == 1
+
+
 def test_an_index_reads_only_the_visited_cells(spark, tmp_path):
     points = point_frame(spark, clouds.blobs()).withColumn("label", F.lit("any"))
     similarity.build_index(points, str(tmp_path))

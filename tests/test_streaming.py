@@ -140,6 +140,9 @@ def test_a_model_appears_with_the_second_valid_row(spark, feed):
             features.current_pca(table)
     feed.deliver("image_features", rows.slice(4, 1), job)
     assert features.current_pca(table).k == 1
+    feed.checkpoint += "-new"
+    with pytest.raises(ValueError, match="another checkpoint"):
+        feed.deliver("image_features", rows.slice(5, 1), job)
 
 
 def test_projection(spark, feed, odd_dir):
