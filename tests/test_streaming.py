@@ -15,7 +15,7 @@ from pixelfold.sources.tables import read_table, scan_parquet, stream_table
 from pixelfold.sources.tree import is_image_file, stream_files
 from pixelfold.sources.versioned import live_rows
 from pixelfold.streaming import features, images
-from pixelfold.streaming.sinks import catch_up
+from pixelfold.streaming.sinks import catch_up, start
 from tests.support import brute_force, networks, odd_tables
 from tests.support.compare import assert_matches_sql, assert_rows, tuples
 from tests.support.pictures import read_bmp, write_tree
@@ -98,6 +98,18 @@ def test_embedding(spark, feed, odd_dir, network):
     assert_rows(norms, [(key, v and np.linalg.norm(v)) for key, v in expected], tolerance=1e-3)
 
 
+def test_a_flood_of_one_notice_is_thinned_before_the_shuffle(spark, feed, network):
+    flood = odd_tables.image_uploads().take([0] * 5000 + [1])
+    pq.write_table(flood, feed.folder / "image_uploads.parquet")
+    uploads = stream_table(spark, str(feed.folder), "image_uploads")
+    writer = images.embed_uploads(uploads, network, feed.output, feed.checkpoint)
+    query = start(spark, writer.trigger(availableNow=True))
+    query.awaitTermination()
+    (after_shuffle,) = query.recentProgress[0].stateOperators
+    assert after_shuffle.customMetrics["numDroppedDuplicateRows"] == 0
+    assert_rows(scan_parquet(spark, feed.output).select("upload_id"), [(0,), (10,)])
+
+
 def test_invalid_rates(spark, feed, odd_dir):
     table, checkpoint = images.invalid_rate_table(spark, feed.output), feed.checkpoint
     feed.run("image_uploads", lambda rows: images.monitor_invalid_rates(rows, table, checkpoint))
