@@ -20,7 +20,8 @@ _ROW_OVERHEAD_BYTES = 48
 
 def fits_broadcast(keys: DataFrame) -> bool:
     """Measure a table of join keys and tell whether every executor can hold a copy."""
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+    values = [F.col(name).cast("string") for name in keys.columns]
+    row_bytes = F.octet_length(F.concat_ws("", *values)) + _ROW_OVERHEAD_BYTES
     return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 

@@ -13,6 +13,9 @@ _MIN_SPLIT_BYTES = 4 << 20
 # Less input than this is not worth starting a task for.
 _MIN_TASK_BYTES = 128 << 10
 
+# Spark reports at least this for input whose size it does not know.
+_UNKNOWN_BYTES = 1 << 62
+
 
 def is_tiny(df: DataFrame) -> bool:
     """Tell whether a pass that measures or narrows ``df`` would cost more than it can save."""
@@ -24,6 +27,12 @@ def full_splits(df: DataFrame) -> int:
     return jvm.input_bytes(df) // jvm.split_bytes(df.sparkSession)
 
 
+def known_bytes(df: DataFrame) -> int:
+    """Return the size of what ``df`` reads, or 0 where Spark does not know it."""
+    size = jvm.input_bytes(df)
+    return size if size < _UNKNOWN_BYTES else 0
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share out an input that is too small to be split; leave a larger one in place."""
     size, slots = jvm.input_bytes(df), task_slots(df.sparkSession)

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.runtime.session import is_single_machine
-from pixelfold.runtime.storage import child, qualified
+from pixelfold.runtime.storage import child, escape_glob, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,3 +42,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder as Parquet and read it back.
+
+    Unlike a checkpoint, the table is compressed, has a known size and can be read by column.
+    """
+    location = scratch_location(df.sparkSession, purpose)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(location))
