@@ -5,9 +5,30 @@ All use of its JVM handles is in this module, so it is the one to check when Spa
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaGateway, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark reports at least this for a table whose size it does not know.
+_UNKNOWN_BYTES = 1 << 62
+
+# From Python, going through a listing would take two calls into the JVM for every file.
+_EMPTY_FILES = """
+public class EmptyFiles {
+    public String among(java.util.Collection files) {
+        StringBuilder found = new StringBuilder();
+        for (Object listed : files.toArray()) {
+            org.apache.hadoop.fs.FileStatus file = (org.apache.hadoop.fs.FileStatus) listed;
+            if (file.getLen() == 0) {
+                found.append(file.getPath().toString()).append((char) 0);
+                found.append(file.getModificationTime()).append((char) 0);
+            }
+        }
+        return found.toString();
+    }
+}
+"""
+_empty_file_finders: dict[JavaGateway, JavaObject] = {}
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop ``FileSystem`` and ``Path`` of a location, with the session's settings."""
@@ -21,6 +42,32 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def source_bytes(df: DataFrame) -> int:
+    """Return the size of what ``df`` comes from, for choosing a number of tasks.
+
+    Spark's estimate for a checkpoint can be too high by many orders of magnitude, so each of its
+    partitions counts as one full split at most.
+    """
+    leaves, total = df._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        size = int(leaf.stats().sizeInBytes())
+        if leaf.nodeName() == "LogicalRDD":
+            size = min(size, leaf.rdd().getNumPartitions() * split_bytes(df.sparkSession))
+        total += size if size < _UNKNOWN_BYTES else 0
+    return total
+
+
+def empty_files(scan: DataFrame) -> list[tuple[str, int]]:
+    """Return the path and the time in milliseconds of each file that a scan listed but skips."""
+    spark = scan.sparkSession
+    listing = scan._jdf.queryExecution().analyzed().relation().location().allFiles()
+    files = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(listing)
+    if (gateway := spark.sparkContext._gateway) not in _empty_file_finders:
+        _empty_file_finders[gateway] = CompiledJava(spark, _EMPTY_FILES).instance("EmptyFiles")
+    fields = _empty_file_finders[gateway].among(files).split("\0")
+    return list(zip(fields[0::2], map(int, fields[1::2])))
+
+
 def is_plain_scan(df: DataFrame) -> bool:
     """Tell whether ``df`` only selects and filters what it reads from files."""
     step = df._jdf.queryExecution().optimizedPlan()
@@ -56,6 +103,9 @@ class CompiledJava:
 
         ``registerJavaFunction`` would look for generic signatures, which Janino does not write.
         """
-        function = self._compiler.getClassLoader().loadClass(java_class).newInstance()
         data_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(returns)
-        spark._jsparkSession.udf().register(name, function, data_type)
+        spark._jsparkSession.udf().register(name, self.instance(java_class), data_type)
+
+    def instance(self, java_class: str) -> JavaObject:
+        """Make an object of one of the classes."""
+        return self._compiler.getClassLoader().loadClass(java_class).newInstance()

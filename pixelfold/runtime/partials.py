@@ -11,8 +11,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pixelfold.runtime.partitioning import fold_splits
-from pixelfold.runtime.session import task_slots
+from pixelfold.runtime.partitioning import folded_tasks
 from pixelfold.runtime.shipping import ship_package
 
 Summary = TypeVar("Summary")
@@ -27,6 +26,7 @@ def aggregate_batches(
     summarize: Callable[[pa.RecordBatch], Summary],
     merge: Callable[[Summary, Summary], Summary],
     summary_bytes: int,
+    max_fan_in: int = MAX_FAN_IN,
 ) -> Summary | None:
     """Summarize every Arrow batch of ``df`` and merge the summaries; None if it has no rows.
 
@@ -52,9 +52,9 @@ def aggregate_batches(
         return pack(fold(unpack(batches)))
 
     ship_package(df.sparkSession)
-    tasks = task_slots(df.sparkSession)
-    fan_in = max(2, min(MAX_FAN_IN, MAX_MERGED_BYTES // summary_bytes))
-    partials = fold_splits(df).mapInArrow(summarize_task, "summary binary")
+    tasks = folded_tasks(df)
+    fan_in = max(2, min(max_fan_in, MAX_MERGED_BYTES // summary_bytes))
+    partials = df.coalesce(tasks).mapInArrow(summarize_task, "summary binary")
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
         partials = partials.repartition(tasks).mapInArrow(merge_task, "summary binary")

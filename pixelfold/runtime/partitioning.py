@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from pixelfold.runtime import jvm
@@ -13,8 +15,8 @@ _MIN_SPLIT_BYTES = 4 << 20
 # Less input than this is not worth starting a task for.
 _MIN_TASK_BYTES = 128 << 10
 
-# Spark reports at least this for input whose size it does not know.
-_UNKNOWN_BYTES = 1 << 62
+# The most splits that one task folds, which bounds its run time and what is lost with it.
+SPLITS_PER_TASK = 16
 
 
 def is_tiny(df: DataFrame) -> bool:
@@ -27,12 +29,6 @@ def full_splits(df: DataFrame) -> int:
     return jvm.input_bytes(df) // jvm.split_bytes(df.sparkSession)
 
 
-def known_bytes(df: DataFrame) -> int:
-    """Return the size of what ``df`` reads, or 0 where Spark does not know it."""
-    size = jvm.input_bytes(df)
-    return size if size < _UNKNOWN_BYTES else 0
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Share out an input that is too small to be split; leave a larger one in place."""
     size, slots = jvm.input_bytes(df), task_slots(df.sparkSession)
@@ -40,9 +36,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if tasks > 1 and size < slots * _MIN_SPLIT_BYTES else df
 
 
+def folded_tasks(df: DataFrame) -> int:
+    """Choose the tasks of a folding stage: one per core, and more as the input grows.
+
+    A cluster that scales on demand may report two cores while the job is planned.
+    """
+    splits = jvm.source_bytes(df) / jvm.split_bytes(df.sparkSession)
+    return max(task_slots(df.sparkSession), math.ceil(splits / SPLITS_PER_TASK))
+
+
 def fold_splits(df: DataFrame) -> DataFrame:
-    """Let each task read many splits, so that partial results number by cores and not by bytes."""
-    return df.coalesce(task_slots(df.sparkSession))
+    """Let each task read several splits, so that there are fewer partial results to merge."""
+    return df.coalesce(folded_tasks(df))
 
 
 def at_most_partitions(df: DataFrame, partitions: int) -> DataFrame:
