@@ -33,8 +33,8 @@ from pixelfold.llm.frames import ascii_lower, identified_texts, lookup, split_re
 from pixelfold.llm.prefix_filter import Threshold
 from pixelfold.llm.words import NEWLINE, WORD_PATTERN, split_words, text_slices
 from pixelfold.runtime.bounded import broadcast_model
-from pixelfold.runtime.partials import MAX_MERGED_BYTES, aggregate_batches
-from pixelfold.runtime.partitioning import known_bytes
+from pixelfold.runtime.jvm import source_bytes
+from pixelfold.runtime.partials import aggregate_batches
 from pixelfold.runtime.scratch import stored
 from pixelfold.runtime.session import task_slots
 
@@ -125,7 +125,7 @@ def _matches(texts: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _count_words(texts: DataFrame) -> Broadcast:
     """Count all words into a table of bounded size. Words that share a slot only seem less rare."""
-    slots = min(MAX_COUNT_SLOTS, max(1 << 16, known_bytes(texts) // 256))
+    slots = min(MAX_COUNT_SLOTS, max(1 << 16, source_bytes(texts) // 256))
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(slots, np.float32)
@@ -134,9 +134,7 @@ def _count_words(texts: DataFrame) -> Broadcast:
             np.add.at(counts, (words % slots).astype(np.intp), np.float32(1))
         return counts
 
-    # Claiming a larger summary keeps the merging tree narrow, and its last step small.
-    claimed = max(4 * slots, MAX_MERGED_BYTES // 8)
-    counts = aggregate_batches(texts.select("text"), count, np.add, claimed)
+    counts = aggregate_batches(texts.select("text"), count, np.add, 4 * slots, max_fan_in=8)
     counts = np.zeros(1, np.float32) if counts is None else counts
     frequencies = _Frequencies(counts, max(GROUP_POSTINGS, 8 * float(np.median(counts))))
     return broadcast_model(texts.sparkSession, frequencies, counts.nbytes)

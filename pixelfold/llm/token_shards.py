@@ -24,7 +24,7 @@ from pixelfold.llm.frames import lookup, with_total_before
 from pixelfold.llm.grammar import Grammar, compress
 from pixelfold.llm.tokenizing import Encoder, Vocabulary
 from pixelfold.runtime.bounded import broadcast_model
-from pixelfold.runtime.partitioning import known_bytes
+from pixelfold.runtime.jvm import source_bytes
 from pixelfold.runtime.shipping import ship_package
 from pixelfold.runtime.storage import child, read_bytes
 from pixelfold.sources.tables import scan_parquet
@@ -78,7 +78,7 @@ def write_token_shards(
                 yield pa.RecordBatch.from_pylist([shard | compress(ids).to_row()], schema)
                 offset += len(ids)
 
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(known_bytes(docs) / PART_BYTES))
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(source_bytes(docs) / PART_BYTES))
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     by_id = F.asc_nulls_last("doc_id")
     ordered = texts.repartitionByRange(parts, by_id).sortWithinPartitions(by_id, "text")

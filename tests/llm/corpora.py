@@ -91,7 +91,8 @@ def assert_matches_sql(result, statement, data_dir):
 
 
 def words_of(text):
-    return [found.encode().lower() for found in re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")]
+    found = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")
+    return [each.encode().lower() for each in found]
 
 
 def shingle_weights(text):

@@ -27,9 +27,8 @@ def expected_rows(tokenizer_file, rows):
 
 def test_the_sample_corpus_reads_back(spark, sample_dir, tokenizer_file):
     rows = sorted(read_rows(sample_dir, "documents", "doc_id", "text"))
-    expected = [
-        (*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in expected_rows(tokenizer_file, rows)
-    ]
+    encoded = expected_rows(tokenizer_file, rows)
+    expected = [(*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in encoded]
     assert_rows(queries.token_stream(spark, sample_dir), expected)
 
 
