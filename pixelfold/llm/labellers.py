@@ -1,6 +1,7 @@
 """Heuristics that accept a text as prose, reject it or abstain. None knows a language's words."""
 
 import string
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,20 +10,30 @@ from pixelfold.llm.arrays import mix, row_sums
 from pixelfold.llm.words import AS_TOKENS, Words, count_per_text, split_words
 
 # All labellers abstain on a text with fewer tokens.
-MIN_TOKENS = 5
-
-# Each labeller measures a share of the text. It accepts up to the first limit and rejects from the
-# second on.
-LIMITS = {
-    "symbol_bytes": (0.03, 0.07),
-    "tokens_with_symbols": (0.10, 0.25),
-    "tokens_ending_in_no_letter": (0.30, 0.45),
-    "doubled_punctuation": (0.05, 0.25),
-    "capital_letters": (0.15, 0.50),
-    "stuttered_tokens": (0.08, 0.30),
-    "repeated_pairs": (0.30, 0.55),
-    "repeated_phrases": (0.15, 0.50),
-    "no_function_words": (0.88, 0.98),
+MIN_TOKENS = 12
+
+# The kinds of junk that the labellers look for.
+FAULTS = ("symbols", "shouting", "repetition")
+
+
+class Labeller(NamedTuple):
+    """Measures a share of the text, accepts up to one limit and rejects from another on."""
+
+    fault: str
+    accept_to: float
+    reject_from: float
+
+
+LABELLERS = {
+    "symbol_bytes": Labeller("symbols", 0.03, 0.07),
+    "tokens_with_symbols": Labeller("symbols", 0.10, 0.25),
+    "tokens_ending_in_no_letter": Labeller("symbols", 0.30, 0.45),
+    "doubled_punctuation": Labeller("symbols", 0.05, 0.25),
+    "no_function_words": Labeller("symbols", 0.88, 0.98),
+    "capital_letters": Labeller("shouting", 0.15, 0.50),
+    "stuttered_tokens": Labeller("repetition", 0.08, 0.30),
+    "repeated_pairs": Labeller("repetition", 0.30, 0.50),
+    "repeated_phrases": Labeller("repetition", 0.15, 0.50),
 }
 
 _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL, _SPACE = range(6)
@@ -34,15 +45,15 @@ _KINDS[list(b".,;:?'\"()-")] = _PUNCTUATION
 _KINDS[ord(" ")] = _SPACE
 
 _ACCEPT, _REJECT = 1, 2
-_PLACES = 3 ** np.arange(len(LIMITS))
+_PLACES = 3 ** np.arange(len(LABELLERS))
 
 
 def vote(texts: pa.Array) -> np.ndarray:
     """Return the votes of all labellers on each text of a slice, as the digits of one number."""
     tokens = split_words(texts, AS_TOKENS)
     measured = _shares(tokens)
-    shares = np.stack([measured[name] for name in LIMITS], axis=1)
-    accept_to, reject_from = np.array(list(LIMITS.values())).T
+    shares = np.stack([measured[name] for name in LABELLERS], axis=1)
+    _, accept_to, reject_from = zip(*LABELLERS.values())
     votes = _ACCEPT * (shares <= accept_to) + _REJECT * (shares >= reject_from)
     return votes @ _PLACES * (tokens.counts >= MIN_TOKENS)
 

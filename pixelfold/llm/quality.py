@@ -4,6 +4,9 @@ Overlapping heuristics vote on every document. Expectation-maximisation over the
 vote patterns estimates how accurate each is (Dawid and Skene, 1979), which gives every document a
 probability of being clean. These soft labels train a linear scorer on hashed features, which also
 judges the documents on which the heuristics abstain.
+
+Each kind of junk is a class of its own. With a single class, the heuristics for the most common
+kind would agree so well that all others would seem to be wrong.
 """
 
 from dataclasses import dataclass
@@ -20,9 +23,18 @@ from pixelfold.llm.words import AS_TOKENS, count_per_text, split_words, text_fun
 
 HASH_BUCKETS = 1 << 14
 
-# What is assumed of a labeller before any vote is seen, as imagined [accepting, rejecting] votes on
-# [clean, junk] documents. It names the two classes, and decides when a corpus lacks one.
-_PRIOR_VOTES = np.array([[[99.0], [1.0]], [[2.0], [2.0]]])
+# Which labellers look for the fault of each class. The first class is that of clean documents.
+_LOOKS_FOR = np.equal.outer(
+    ["", *labellers.FAULTS], [labeller.fault for labeller in labellers.LABELLERS.values()]
+)
+
+# Imagined accepting and rejecting votes on each class. They keep the classes' meaning when a corpus
+# has few documents of one, or none.
+_PRIOR_VOTES = np.where(_LOOKS_FOR, [[[1.0]], [[9.0]]], [[[2.0]], [[2.0]]])
+_PRIOR_VOTES[:, 0] = [[99.0], [1.0]]
+
+# The log odds of being clean that the scorer starts from: a text has the benefit of the doubt.
+_BIAS = 2.0
 
 # Tokens up to this many bytes, mostly function words and symbols, are features as they are.
 _LITERAL_BYTES = 2
@@ -33,19 +45,27 @@ _PADDING_TOKENS = 20
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of clean documents, and how often each labeller is right on clean ones and junk."""
+    """The share of each class, clean first, and how often each labeller's vote on it rejects."""
+
+    shares: np.ndarray
+    reject_rates: np.ndarray
+
+    @property
+    def accuracy_on_clean(self) -> np.ndarray:
+        """How often each labeller's vote on a clean document is right."""
+        return 1 - self.reject_rates[0]
 
-    clean_share: float
-    accuracy_on_clean: np.ndarray
-    accuracy_on_junk: np.ndarray
+    @property
+    def accuracy_on_junk(self) -> np.ndarray:
+        """How often each labeller's vote on junk of any kind is right."""
+        return np.average(self.reject_rates[1:], axis=0, weights=self.shares[1:])
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
-        """Return the probability that a document with each pattern of votes is clean."""
+        """Return the probability of each class, one row per pattern of votes."""
         accepts, rejects = labellers.unpack(patterns)
-        odds = np.log(self.clean_share / (1 - self.clean_share))
-        odds = odds + accepts @ np.log(self.accuracy_on_clean / (1 - self.accuracy_on_junk))
-        odds = odds + rejects @ np.log((1 - self.accuracy_on_clean) / self.accuracy_on_junk)
-        return sigmoid(odds)
+        evidence = accepts @ np.log1p(-self.reject_rates).T + rejects @ np.log(self.reject_rates).T
+        joint = self.shares * np.exp(evidence)
+        return joint / joint.sum(axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
@@ -54,7 +74,6 @@ class QualityModel:
 
     labels: LabelModel
     weights: np.ndarray
-    bias: float
 
 
 def fit_label_model(docs: DataFrame) -> LabelModel:
@@ -71,22 +90,26 @@ def fit_label_model(docs: DataFrame) -> LabelModel:
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Run expectation-maximisation until the labels settle. Abstentions carry no evidence."""
     votes = np.stack(labellers.unpack(patterns))
-    clean = (votes[1].sum(axis=1) < 2).astype(float)
+    # To begin with, two rejections make junk, of the kinds that the rejecting labellers look for.
+    is_junk = votes[1].sum(axis=1, keepdims=True) >= 2
+    classes = np.hstack([~is_junk, is_junk * (votes[1].astype(float) @ _LOOKS_FOR[1:].T)])
+    classes /= classes.sum(axis=1, keepdims=True)
     while True:
-        members = np.stack([clean, 1 - clean]) * counts
-        seen = np.einsum("cp,vpl->cvl", members, votes) + _PRIOR_VOTES
-        rates = seen / seen.sum(axis=1, keepdims=True)
-        model = LabelModel((members[0].sum() + 9) / (counts.sum() + 10), rates[0, 0], rates[1, 1])
-        clean, previous = model.posterior(patterns), clean
-        if np.allclose(clean, previous, rtol=0, atol=1e-7):
+        members = classes.T * counts
+        accepted, rejected = members @ votes + _PRIOR_VOTES
+        sizes = members.sum(axis=1) + 1
+        model = LabelModel(sizes / sizes.sum(), rejected / (accepted + rejected))
+        classes, previous = model.posterior(patterns), classes
+        if counts @ np.abs(classes - previous)[:, 0] <= 1e-6 * counts.sum():
             return model
 
 
 def fit_quality(docs: DataFrame, sample_size: int = 20_000, penalty: float = 0.01) -> QualityModel:
     """Fit the label model on all documents, and the scorer on at most ``sample_size`` of them.
 
-    The sample is drawn by a hash of id and text. ``penalty`` is the strength of the ridge on the
-    scorer's weights. A model fitted on no words at all accepts every text that has any.
+    The sample is drawn by a hash of id and text, and documents without votes are left out of it.
+    ``penalty`` is the strength of the ridge on the scorer's weights. A model fitted on no votes at
+    all accepts every text that is not blank.
     """
     labels = fit_label_model(docs)
 
@@ -99,17 +122,16 @@ def fit_quality(docs: DataFrame, sample_size: int = 20_000, penalty: float = 0.0
     lot = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)).alias("lot")
     drawn = docs.select(lot, "text").where(F.col("lot") < sample_size / max(docs.count(), 1))
     table = drawn.select("lot", examples).select("lot", "example.*").dropDuplicates(["lot"])
-    table = table.orderBy("lot").limit(sample_size).toArrow()
+    table = table.where(F.col("pattern") > 0).orderBy("lot").limit(sample_size).toArrow()
     rows = SparseRows.from_arrow(table["vector"])
-    clean = labels.posterior(table["pattern"].to_numpy())
-    bias = float(np.log(labels.clean_share / (1 - labels.clean_share)))
+    clean = labels.posterior(table["pattern"].to_numpy())[:, 0]
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = rows.scores(weights) + bias
+        scores = rows.scores(weights) + _BIAS
         loss = (np.logaddexp(0, scores) - clean * scores).sum() + penalty / 2 * weights @ weights
         return loss, rows.gradient(sigmoid(scores) - clean, HASH_BUCKETS) + penalty * weights
 
-    return QualityModel(labels, minimise(objective, np.zeros(HASH_BUCKETS)), bias)
+    return QualityModel(labels, minimise(objective, np.zeros(HASH_BUCKETS)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -131,7 +153,7 @@ def _quality(spark: SparkSession, model: QualityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         vectors = _vectors(texts)
         has_words = np.bincount(vectors.rows, minlength=len(texts)) > 0
-        return pa.array(sigmoid(vectors.scores(model.weights) + model.bias) * has_words)
+        return pa.array(sigmoid(vectors.scores(model.weights) + _BIAS) * has_words)
 
     return text_function(spark, score, "double")("text")
 
