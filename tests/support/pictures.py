@@ -60,6 +60,51 @@ def jpeg(spark, levels):
     return bytes(output.toByteArray())
 
 
+def finest_jpeg(spark, levels, full_colour=False, progressive=False):
+    """Encode grey, RGB or four stored planes at the highest quality, which loses only rounding."""
+    imageio, java = spark._jvm.javax.imageio, spark._jvm.java
+    image = imageio.ImageIO.read(java.io.ByteArrayInputStream(png(levels)))
+    writers = imageio.ImageIO.getImageWritersByFormatName("jpeg")
+    writer = call_public(spark, "java.util.Iterator", writers, "next")
+    settings = imageio.plugins.jpeg.JPEGImageWriteParam(None)
+    settings.setCompressionMode(imageio.ImageWriteParam.MODE_EXPLICIT)
+    settings.setCompressionQuality(1.0)
+    settings.setProgressiveMode(int(progressive))
+
+    def on_writer(*call):
+        return call_public(spark, "javax.imageio.ImageWriter", writer, *call)
+
+    metadata = None
+    if full_colour:
+        kind = imageio.ImageTypeSpecifier(image)
+        metadata = on_writer("getDefaultImageMetadata", kind, settings)
+        target = spark, "javax.imageio.metadata.IIOMetadata", metadata
+        tree = call_public(*target, "getAsTree", "javax_imageio_jpeg_image_1.0")
+        for factor in ("HsamplingFactor", "VsamplingFactor"):
+            specs = tree.getElementsByTagName("componentSpec")
+            call_public(spark, "org.w3c.dom.NodeList", specs, "item", 0).setAttribute(factor, "1")
+        call_public(*target, "setFromTree", "javax_imageio_jpeg_image_1.0", tree)
+    output = java.io.ByteArrayOutputStream()
+    stream = imageio.stream.MemoryCacheImageOutputStream(output)
+    on_writer("setOutput", stream)
+    source = image.getRaster() if levels.shape[2] == 4 else image
+    on_writer("write", None, imageio.IIOImage(source, None, metadata), settings)
+    stream.close()
+    return bytes(output.toByteArray())
+
+
+def call_public(spark, public_type, target, name, *arguments):
+    """Call a method of an object whose own class the JVM does not expose."""
+    java = spark._jvm.java
+    methods = java.lang.Class.forName(public_type).getMethods()
+    named = (method for method in methods if method.getName() == name)
+    (method,) = (method for method in named if method.getParameterCount() == len(arguments))
+    packed = spark.sparkContext._gateway.new_array(java.lang.Object, len(arguments))
+    for place, argument in enumerate(arguments):
+        packed[place] = argument
+    return method.invoke(target, packed)
+
+
 def image_frame(spark, pictures):
     """Number RGB pictures, or None, as ``id, image``."""
     images = [None if rgb is None else (*rgb.shape[:2], rgb.tobytes()) for rgb in pictures]

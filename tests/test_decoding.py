@@ -9,7 +9,16 @@ from pixelfold.operators.images import decode_images, list_invalid_images
 from pixelfold.queries import collection, pictures
 from tests.support import brute_force
 from tests.support.compare import assert_rows, physical_plan
-from tests.support.pictures import NOT_AN_IMAGE, bmp, jpeg, levels_of, picture, png, read_bmp
+from tests.support.pictures import (
+    NOT_AN_IMAGE,
+    bmp,
+    finest_jpeg,
+    jpeg,
+    levels_of,
+    picture,
+    png,
+    read_bmp,
+)
 
 
 def decode(spark, contents):
@@ -46,10 +55,53 @@ def test_jpeg_comes_back_close_and_without_a_gamma_shift(spark, channels):
     assert np.abs(found.astype(int) - gradient(channels)).mean() < 1.5
 
 
+@pytest.mark.parametrize("progressive", [False, True])
+@pytest.mark.parametrize(("channels", "sampling"), [(1, 0x11), (3, 0x11), (3, 0x22)])
+def test_every_jpeg_byte_is_within_four_levels(spark, channels, sampling, progressive):
+    # Only smooth colours survive being stored at half size.
+    levels = gradient(3) if sampling == 0x22 else picture(7, 33, 47, channels)
+    content = finest_jpeg(spark, levels, channels == 3 and sampling == 0x11, progressive)
+    assert content[content.index(b"\xff\xc2" if progressive else b"\xff\xc0") + 11] == sampling
+    assert np.abs(decode(spark, [content])[0].astype(int) - levels).max() <= 4
+
+
+def test_four_inks_become_the_light_that_they_leave(spark):
+    stored = picture(8, 16, 24, 4)
+    stored[0, 0] = 128
+    (found,) = decode(spark, [finest_jpeg(spark, stored)])
+    assert np.abs(found - stored[:, :, :3] * (stored[:, :, 3:] / 255)).max() <= 4
+    assert found[0, 0] == pytest.approx([64] * 3, abs=2)
+
+
+def test_a_colour_profile_changes_no_pixel(spark):
+    colour = spark._jvm.java.awt.color
+    linear = bytes(colour.ICC_Profile.getInstance(colour.ColorSpace.CS_LINEAR_RGB).getData())
+    plain = jpeg(spark, gradient(3))
+
+    def with_profile(profile):
+        body = b"ICC_PROFILE\0\1\1" + profile
+        return plain[:20] + b"\xff\xe2" + struct.pack(">H", len(body) + 2) + body + plain[20:]
+
+    expected, *found = decode(spark, [plain, with_profile(linear), with_profile(linear[:50])])
+    np.testing.assert_array_equal(found, [expected] * 2)
+
+
+def test_a_very_large_image_is_sound(spark):
+    content = png(np.zeros((12000, 12000, 1), np.uint8))
+    rows = [("whole", None, content), ("cut", None, content[:-400] + content[-12:])]
+    files = spark.createDataFrame(rows, "path string, label string, content binary").coalesce(1)
+    assert_rows(list_invalid_images(files).select("path"), [("cut",)])
+    sizes = decode_images(files).selectExpr("path", "length(image.pixels)")
+    assert_rows(sizes, [("whole", 3 * 12000**2), ("cut", None)])
+
+
 def test_a_file_cut_anywhere_is_invalid(spark):
     rgb = picture(2, 17, 9)
     cut = [whole[:n] for whole in (jpeg(spark, rgb), png(rgb), bmp(rgb)) for n in range(len(whole))]
     assert [len(part) for part, found in zip(cut, decode(spark, cut)) if found is not None] == []
+    rows = [(str(number), None, part) for number, part in enumerate(cut)]
+    files = spark.createDataFrame(rows, "path string, label string, content binary")
+    assert list_invalid_images(files).count() == len(cut)
 
 
 def test_a_cut_jpeg_stays_invalid_when_closed_or_padded(spark):
