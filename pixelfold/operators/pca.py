@@ -31,12 +31,16 @@ log = logging.getLogger(__name__)
 
 COMPONENTS = 128
 
-# Up to this width a covariance matrix (128 MB) is affordable in every task.
-MAX_EXACT_DIM = 4096
+# Every task of an exact fit holds a few covariance matrices, which take 2 GB each at this width.
+MAX_EXACT_DIM = 16384
 
 _ROUNDING_NOISE = 1e-12
 
 
+class NotConverged(ValueError):
+    """An iterative fit was still improving when its passes were used up."""
+
+
 @dataclass(frozen=True)
 class PCAModel:
     """A scaler, unit ``components`` (one per row) and the scaled rows' variance along each."""
@@ -93,22 +97,26 @@ def effective_k(k: int, dim: int, row_count: int) -> int:
 def fit_pca(
     df: DataFrame, k: int = COMPONENTS, dim: int = FEATURE_DIM, column: str = "features"
 ) -> PCAModel:
-    """Fit scaler and up to ``k`` components on the valid rows.
+    """Fit scaler and up to ``k`` components on the valid rows, exactly.
 
-    The fit is exact up to ``MAX_EXACT_DIM`` dimensions, and :func:`fit_approx_pca` beyond.
+    A failed fit is repeated, its pass over the rows included, with ever fewer components.
     """
     if dim > MAX_EXACT_DIM:
-        return fit_approx_pca(df, k, dim, column)
-    return pca_from_moments(compute_moments(valid_vectors(df, dim, column), dim, column), k)
+        raise ValueError(
+            f"The covariance matrix of {dim} features takes {8 * dim**2 >> 20} MiB, which is too"
+            " much for an exact fit; choose the randomized method"
+        )
+
+    def fit(width: int) -> PCAModel:
+        return _exact(compute_moments(valid_vectors(df, dim, column), dim, column), width)
+
+    return _fit_with_fallback(fit, k, dim)
 
 
 def pca_from_moments(moments: Moments | None, k: int = COMPONENTS) -> PCAModel:
     """Fit on rows that have already been summarized."""
-    scaler = require_variation(moments and moments.scaler)
-    correlation = moments.scaled_covariance()
-    return _fit_with_fallback(
-        lambda width: _leading(scaler, *np.linalg.eigh(correlation), width), k, scaler
-    )
+    dim = len(require_variation(moments and moments.scaler).std)
+    return _fit_with_fallback(lambda width: _exact(moments, width), k, min(dim, moments.count - 1))
 
 
 def fit_approx_pca(
@@ -117,7 +125,7 @@ def fit_approx_pca(
     dim: int = FEATURE_DIM,
     column: str = "features",
     tolerance: float = 0.005,
-    max_passes: int = 20,
+    max_passes: int = 200,
     seed: int = 0,
 ) -> PCAModel:
     """Find nearly the best components without ever forming the covariance matrix.
@@ -125,6 +133,7 @@ def fit_approx_pca(
     This is randomized subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass multiplies
     a block of about ``2 * k`` directions by the covariance, until further passes promise to add
     less than ``tolerance`` to the variance kept. The variances are exact for the directions found.
+    If ``max_passes`` are not enough, :class:`NotConverged` is raised.
     """
 
     def iterate(width: int) -> PCAModel:
@@ -138,13 +147,16 @@ def fit_approx_pca(
             kept.append(model.variances.cumsum())
             if _has_converged(kept, tolerance):
                 return model
-        log.warning("The components were still improving after %d passes", max_passes)
-        return model
+        raise NotConverged(f"The components were still improving after {max_passes} passes")
 
     valid = valid_vectors(df, dim, column).select(F.col(column).alias("vector"))
     with cached(spread(valid)) as rows:
         scaler = require_variation(fit_scaler(rows, dim, "vector"))
-        return _fit_with_fallback(iterate, k, scaler)
+        return _fit_with_fallback(iterate, k, min(dim, scaler.row_count - 1))
+
+
+# The fits that a run can be asked for by name.
+METHODS = {"exact": fit_pca, "randomized": fit_approx_pca}
 
 
 def project_pca(
@@ -180,20 +192,26 @@ def fallback_widths(k: int) -> Iterator[int]:
         k -= max(1, min(16, k // 4))
 
 
-def _fit_with_fallback(fit: Callable[[int], PCAModel], k: int, scaler: Scaler) -> PCAModel:
-    for width in fallback_widths(effective_k(k, len(scaler.std), scaler.row_count)):
+def _fit_with_fallback(fit: Callable[[int], PCAModel], k: int, supported: int) -> PCAModel:
+    for width in fallback_widths(max(1, min(k, supported))):
         try:
             model = fit(width)
         except (np.linalg.LinAlgError, MemoryError, *SPARK_ERRORS) as error:
             log.warning("Fitting %d components failed: %s", width, brief(error))
             failure = error
         else:
-            level = logging.INFO if width == k else logging.WARNING
-            log.log(level, "Fitted %d of %d components on %d rows", width, k, scaler.row_count)
+            level, rows = logging.INFO if model.k == k else logging.WARNING, model.scaler.row_count
+            log.log(level, "Fitted %d of %d components on %d rows", model.k, k, rows)
             return model
     raise failure
 
 
+def _exact(moments: Moments | None, k: int) -> PCAModel:
+    scaler = require_variation(moments and moments.scaler)
+    k = effective_k(k, len(scaler.std), scaler.row_count)
+    return _leading(scaler, *np.linalg.eigh(moments.scaled_covariance()), k)
+
+
 def _leading(scaler: Scaler, variances: np.ndarray, directions: np.ndarray, k: int) -> PCAModel:
     """Build a model from the top ``k`` of eigenpairs given in rising order.
 

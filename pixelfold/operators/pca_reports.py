@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 from pixelfold.functions.matrices import to_matrix, to_vectors
 from pixelfold.operators.features import valid_vectors
 from pixelfold.operators.moments import Moments, compute_moments
-from pixelfold.operators.pca import COMPONENTS, PCAModel, fit_pca, require_variation
+from pixelfold.operators.pca import (
+    COMPONENTS,
+    PCAModel,
+    fit_pca,
+    pca_from_moments,
+    require_variation,
+)
 from pixelfold.operators.sampling import stratified_sample
 from pixelfold.runtime.bounded import broadcast_model
 from pixelfold.runtime.frames import cached, small_frame
 from pixelfold.runtime.shipping import ship_package
 from pixelfold.sources.tables import FEATURE_DIM
 
+# A component with less variance than this is rounding noise.
+_NO_VARIANCE = 1e-9
+
 
 def feasible_k(df: DataFrame, requested: Sequence[int], dim: int = FEATURE_DIM) -> DataFrame:
     """Tell how many components a fit would give for each requested width."""
@@ -47,7 +56,7 @@ def explained_variance(spark: SparkSession, model: PCAModel) -> DataFrame:
         "component int, row_count bigint, eigenvalue double, ratio double, cumulative double",
         range(model.k),
         [model.scaler.row_count] * model.k,
-        _zero_below(model.variances, 1e-9),
+        _zero_below(model.variances, _NO_VARIANCE),
         ratios,
         ratios.cumsum(),
     )
@@ -116,6 +125,40 @@ def sample_size_sweep(
     return small_frame(df.sparkSession, schema, *zip(*rows))
 
 
+def model_drift(model: PCAModel, old: DataFrame, new: DataFrame, k: int = COMPONENTS) -> DataFrame:
+    """Tell how ``new`` features depart from the ``old`` ones that ``model`` was fitted on.
+
+    Gives a row per component. ``mean_shift`` is the move of its mean score in old standard
+    deviations and ``variance_ratio`` the new variance over the old; both need two new rows.
+    ``refit_component`` is its closest match among ``k`` components fitted on all rows, and
+    ``refit_correlation`` the absolute correlation of the two. All of it follows from the moments
+    of the two tables, so each is read once.
+    """
+    earlier, later = (compute_moments(valid_vectors(df, model.dim), model.dim) for df in (old, new))
+    require_variation(earlier and earlier.scaler)
+    whole = earlier + later if later else earlier
+    saved, refit = (
+        fit.weights[:, fit.variances >= _NO_VARIANCE] for fit in (model, pca_from_moments(whole, k))
+    )
+
+    def variances(weights: np.ndarray, moments: Moments) -> np.ndarray:
+        return (weights * (moments.scatter @ weights)).sum(axis=0) / (moments.count - 1)
+
+    shifts = ratios = [None] * saved.shape[1]
+    if later and later.count > 1:
+        shifts = (later.mean - earlier.mean) @ saved / np.sqrt(variances(saved, earlier))
+        ratios = variances(saved, later) / variances(saved, earlier)
+    spreads = np.sqrt(np.outer(variances(saved, whole), variances(refit, whole)))
+    correlations = np.abs(saved.T @ whole.scatter @ refit) / (whole.count - 1) / spreads
+    closest = correlations.round(12).argmax(axis=1)
+    schema = (
+        "component int, mean_shift double, variance_ratio double,"
+        " refit_component int, refit_correlation double"
+    )
+    columns = range(len(closest)), shifts, ratios, closest, correlations.max(axis=1).clip(max=1.0)
+    return small_frame(old.sparkSession, schema, *columns)
+
+
 def _explained_share(model: PCAModel, moments: Moments) -> float:
     """The share of the variance of any rows, under the model's scaling, that their scores keep."""
     covariance = moments.scaled_covariance(model.scaler)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.analysis.classification import split_held_out
 from pixelfold.operators import pca, pca_reports
 from pixelfold.operators.features import gather_components
 from pixelfold.operators.sampling import flag_sampled, stratified_sample
@@ -88,5 +89,13 @@ def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return pca_reports.reconstruction_error(features, pca.fit_pca(features))
 
 
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a model saved from the training rows still suits the newer, held-out ones."""
+    old, new = split_held_out(_features(spark, data_dir))
+    location = scratch_location(spark, "model")
+    pca.fit_pca(old).save(spark, location)
+    return pca_reports.model_drift(pca.PCAModel.load(spark, location), old, new)
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_features")

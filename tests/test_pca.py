@@ -96,12 +96,54 @@ def test_a_failed_fit_is_retried_narrower_and_at_last_raised(spark, monkeypatch)
         return multiply(rows, scaler, basis)
 
     monkeypatch.setattr(pca, "_covariance_times", short_of_memory)
-    monkeypatch.setattr(pca, "MAX_EXACT_DIM", 10)
     most_columns = 40
-    assert pca.fit_pca(table, k=21, dim=60).k == 12
+    assert pca.fit_approx_pca(table, k=21, dim=60).k == 12
     most_columns = 0
     with pytest.raises(MemoryError, match="18 columns"):
-        pca.fit_pca(table, k=21, dim=60)
+        pca.fit_approx_pca(table, k=21, dim=60)
+
+
+def test_a_failed_pass_of_the_exact_fit_is_repeated(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(90, 60)).astype(np.float32)
+    table, summarize, failures = frame(spark, vectors), pca.compute_moments, [1, 2]
+
+    def unreliable(rows, *arguments):
+        broken = rows.where("raise_error('made-up failure') IS NULL")
+        return summarize(broken if failures and failures.pop() else rows, *arguments)
+
+    monkeypatch.setattr(pca, "compute_moments", unreliable)
+    expected = brute_force.pca(vectors.astype(float), k=12)[2]
+    np.testing.assert_allclose(pca.fit_pca(table, k=21, dim=60).components, expected, atol=1e-9)
+    failures += [1, 2]
+    with pytest.raises(Exception, match="made-up failure"):
+        pca.fit_pca(table, k=2, dim=60)
+
+
+def test_no_fit_is_approximate_unasked_or_unconverged(spark, monkeypatch):
+    table = frame(spark, np.random.default_rng(2).normal(size=(90, 60)))
+    monkeypatch.setattr(pca, "MAX_EXACT_DIM", 59)
+    with pytest.raises(ValueError, match="choose the randomized method"):
+        pca.fit_pca(table, k=3, dim=60)
+    with pytest.raises(pca.NotConverged):
+        pca.fit_approx_pca(table, k=3, dim=60, tolerance=1e-9, max_passes=3)
+
+
+def test_drift_of_a_saved_model(spark, data_dir, valid):
+    is_new = np.array(["/Test/" in row["path"] for row in valid])
+    vectors = brute_force.matrix(valid)
+
+    def scores(fitted_on):
+        factors, variances, axes = brute_force.pca(fitted_on)
+        return vectors * factors @ axes[variances[: len(axes)] >= 1e-9].T
+
+    saved, refit = scores(vectors[~is_new]), scores(vectors)
+    old, new, k = saved[~is_new], saved[is_new], saved.shape[1]
+    shifts = (new.mean(axis=0) - old.mean(axis=0)) / old.std(axis=0, ddof=1)
+    ratios = new.var(axis=0, ddof=1) / old.var(axis=0, ddof=1)
+    agreement = np.abs(np.corrcoef(saved.T, refit.T)[:k, k:])
+    closest = agreement.argmax(axis=1).tolist()
+    expected = zip(range(k), shifts, ratios, closest, agreement.max(axis=1))
+    assert_rows(components.model_drift(spark, data_dir), expected, tolerance=1e-8)
 
 
 def test_a_model_survives_storage_exactly(spark, tmp_path):
