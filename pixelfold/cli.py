@@ -10,15 +10,14 @@ from dataclasses import MISSING, fields
 
 from pyspark.sql import SparkSession
 
-from pixelfold.operators.changes import UPLOADS_SCHEMA, upload_changes
+from pixelfold.operators.changes import UPLOADS_SCHEMA
 from pixelfold.operators.inference import BATCH_SIZE
 from pixelfold.plans.image_pca import run_image_pca
 from pixelfold.plans.reduction import audit_export, project_stored
-from pixelfold.plans.refresh import refresh_images
+from pixelfold.plans.refresh import refresh_copy
 from pixelfold.plans.resumable import FILES_PER_CHUNK, embed_collection
 from pixelfold.plans.settings import Settings
 from pixelfold.queries.catalogue import all_queries
-from pixelfold.sources.compaction import image_table
 from pixelfold.sources.network import load_network
 from pixelfold.sources.tables import scan_checked
 from pixelfold.sources.tree import IMAGE_GLOB, stream_files
@@ -67,12 +66,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a table of change notices into a compacted copy."""
-    uploads = scan_checked(spark, options.uploads, UPLOADS_SCHEMA)
-    refresh_images(image_table(spark, options.compacted).required(), upload_changes(uploads))
+    refresh_copy(options.compacted, scan_checked(spark, options.uploads, UPLOADS_SCHEMA))
 
 
 def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Embed every image of a compacted copy, going on from where an earlier run stopped."""
+    """Bring a feature table in step with a compacted copy, embedding only what it lacks."""
     embed_collection(
         spark,
         options.compacted,

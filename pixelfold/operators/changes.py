@@ -8,8 +8,6 @@ late cannot bring the path back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,23 +45,15 @@ def latest_per_path(changes: DataFrame) -> DataFrame:
     return top_per_group(changes, ["path"], [F.desc(name) for name in _VERSION], 1)
 
 
-def newer_than_stored(
-    changes: DataFrame, stored: DataFrame, carry: Sequence[str] = ()
-) -> DataFrame:
-    """Keep the winning changes that are later than what a table holds for their paths.
+def newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep the winning changes that are later than all that a table holds for their paths.
 
-    The stored columns named in ``carry`` come along as ``stored_<name>``. Of a large table only
-    the rows with changed paths reach the shuffle, and its other columns are never read.
+    Only the table's paths and versions are read.
     """
-    previous = stored.select(
-        "path",
-        F.struct(*_VERSION).alias("stored_version"),
-        *[F.col(name).alias(f"stored_{name}") for name in carry],
-    )
+    previous = stored.select("path", F.struct(*_VERSION).alias("stored_version"))
     changed_paths = changes.select("path").distinct()
     if not is_tiny(previous) and fits_broadcast(changed_paths):
         previous = previous.join(F.broadcast(changed_paths), "path", "left_semi")
-    # A compacted copy may hold the same row several times.
     previous = top_per_group(previous, ["path"], [F.desc("stored_version")], 1)
     is_newer = F.col("stored_version").isNull() | (F.struct(*_VERSION) > F.col("stored_version"))
     compared = latest_per_path(changes).join(previous, "path", "left")

@@ -18,13 +18,18 @@ from pixelfold.runtime.shipping import ship_package
 _SLICE_ROWS = 64
 
 
-def decode_images(images: DataFrame, content: str = "content") -> DataFrame:
+def decode_images(images: DataFrame, content: str = "content", explain: bool = False) -> DataFrame:
     """Replace the encoded ``content`` by ``image``: its height, width and RGB pixels.
 
     The bytes decide the format, not the name. Grey is copied to all three channels and alpha is
-    dropped. Content that is cut short, even within its pixel data, gives null.
+    dropped. Colours are the stored ones, whatever profile a file names. Content that is cut short,
+    even within its pixel data, gives null; ``explain`` adds the ``reason`` for each null.
     """
-    return images.withColumn("image", decoded(images.sparkSession, content)).drop(content)
+    images = images.withColumn("image", decoded(images.sparkSession, content))
+    if explain:
+        reason = F.when(F.isnull("image"), decoding_fault(images.sparkSession, content))
+        images = images.withColumn("reason", reason)
+    return images.drop(content)
 
 
 def list_invalid_images(images: DataFrame) -> DataFrame:

@@ -70,24 +70,31 @@ def batch_infer(
 
 
 def embed_images(
-    images: DataFrame, network: Network, batch_size: int = BATCH_SIZE, partitions: int | None = None
+    images: DataFrame,
+    network: Network,
+    batch_size: int = BATCH_SIZE,
+    partitions: int | None = None,
+    explain: bool = False,
 ) -> DataFrame:
     """Replace encoded ``content`` by ``features``, which is null for a corrupt file.
 
     The images are first dealt out evenly, while they are still compressed. Only a large table that
     is read straight from its files stays where it lies, since its splits are of equal size
-    whatever the labels; giving ``partitions`` deals that out too.
+    whatever the labels; giving ``partitions`` deals that out too. ``explain`` adds the ``reason``
+    why a file is corrupt.
     """
     even_splits = _EVEN_SPLITS_PER_SLOT * task_slots(images.sparkSession)
     is_even = is_plain_scan(images) and full_splits(images) >= even_splits
     if partitions is not None or not is_even:
         images = rebalance(images, partitions)
-    return embed_in_place(images, network, batch_size)
+    return embed_in_place(images, network, batch_size, explain)
 
 
-def embed_in_place(images: DataFrame, network: Network, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Like :func:`embed_images`, for rows that an earlier shuffle has already spread."""
-    return batch_infer(decode_images(images), network, batch_size, resize=True)
+def embed_in_place(
+    images: DataFrame, network: Network, batch_size: int = BATCH_SIZE, explain: bool = False
+) -> DataFrame:
+    """Like :func:`embed_images`, for rows that are spread well enough as they are."""
+    return batch_infer(decode_images(images, explain=explain), network, batch_size, resize=True)
 
 
 def inference_tasks(spark: SparkSession, images: int) -> int:

@@ -88,8 +88,8 @@ def _contenders(df: DataFrame, per_label: int, by: str, order_by: str) -> DataFr
     """Drop the rows that cannot be sampled before their images are read, sorted or shuffled.
 
     Ranking just the key columns tells which files hold the sample, and each label's last sampled
-    value. Whichever of the two is too large to pass on is done without, since the final ranking
-    thins out the rows anyway.
+    value. Where these are too many to broadcast, each split's own first rows are joined with the
+    sampled keys instead, which hash evenly however large a label is.
     """
     keys = df.select(*[name for name in df.columns if name in (by, order_by, DATA_FILE)])
     sampled = checkpoint(top_per_group(fold_splits(keys), [by], [order_by], per_label))
@@ -99,6 +99,9 @@ def _contenders(df: DataFrame, per_label: int, by: str, order_by: str) -> DataFr
             df = df.where(F.col(DATA_FILE).isin(files[DATA_FILE].to_pylist()))
     last = sampled.groupBy(by).agg(F.max(order_by)).toDF("_group", "_last")
     if not fits_broadcast(last):
-        return df
+        by_split = df.withColumn("_split", F.spark_partition_id())
+        leading = top_per_group(by_split, [by, "_split"], [order_by], per_label).drop("_split")
+        chosen = sampled.select(F.struct(by, order_by).alias("_chosen"))
+        return leading.join(chosen, F.struct(by, order_by) == F.col("_chosen"), "left_semi")
     in_reach = F.col(order_by).isNull() | (F.col(order_by) <= F.col("_last"))
     return df.join(F.broadcast(last), F.col(by).eqNullSafe(F.col("_group")) & in_reach, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.functions.vectors import double_array
-from pixelfold.operators.features import valid_vectors
+from pixelfold.operators.features import drop_invalid, valid_vectors
 from pixelfold.sources.tables import FEATURE_DIM
 
 
@@ -17,6 +17,14 @@ class NotEnoughData(ValueError):
     """The rows at hand cannot support the requested fit."""
 
 
+def feature_width(features: DataFrame) -> int:
+    """Return how many features a network gave, which is the same for every image."""
+    embedded = drop_invalid(features).select(F.array_size("features").alias("dim")).first()
+    if embedded is None:
+        raise NotEnoughData("None of the images could be decoded")
+    return embedded.dim
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Mean and sample standard deviation of each dimension over ``row_count`` rows."""

@@ -8,15 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators.features import drop_invalid
 from pixelfold.operators.inference import embed_images, inference_tasks
-from pixelfold.operators.pca import PCAModel, fit_pca
+from pixelfold.operators.pca import METHODS, PCAModel
 from pixelfold.operators.quality import invalid_summary, random_preview, worst_labels
 from pixelfold.operators.sampling import dataset_summary, smallest_label, stratified_sample
-from pixelfold.operators.scaling import NotEnoughData
+from pixelfold.operators.scaling import NotEnoughData, feature_width
 from pixelfold.plans.reduction import audit_export, score_table
 from pixelfold.plans.settings import Settings
 from pixelfold.runtime.frames import cached, side_by_side, small_frame
+from pixelfold.runtime.session import task_slots
 from pixelfold.runtime.storage import require_apart
 from pixelfold.sources.compaction import IMAGE_COLUMNS, LoadedImages, load_or_compact
 from pixelfold.sources.export import write_features
@@ -26,6 +26,8 @@ from pixelfold.sources.tables import scan_parquet
 log = logging.getLogger(__name__)
 
 _COMPONENTS_LOGGED = 5
+_READ_LOCATIONS = ("source", "network", "inventory")
+_WRITTEN_LOCATIONS = ("compacted", "output", "model", "quarantine")
 
 
 @dataclass(frozen=True)
@@ -76,8 +78,9 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
     The features are the only thing cached, since the network is by far the costliest step and
     several later steps read its output. Every sampled image is scored exactly once.
     """
-    written = {"compacted": settings.compacted, "output": settings.output, "model": settings.model}
-    read = {"source": settings.source, "network": settings.network, "inventory": settings.inventory}
+    written = {name: getattr(settings, name) for name in _WRITTEN_LOCATIONS}
+    read = {name: getattr(settings, name) for name in _READ_LOCATIONS}
+    _log_header(spark, settings, read | written)
     require_apart(spark, written, read)
     network = load_network(spark, settings.network)
     loaded = load_or_compact(
@@ -92,9 +95,14 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
     census = _take_census(loaded, settings.per_label)
     sample = stratified_sample(loaded.rows, settings.per_label).select(*IMAGE_COLUMNS)
     tasks = settings.partitions or inference_tasks(spark, census.total_images)
-    with cached(embed_images(sample, network, settings.batch_size, tasks)) as features:
+    log.info("Embedding the sample in %d tasks", tasks)
+    explain = settings.quarantine is not None
+    with cached(embed_images(sample, network, settings.batch_size, tasks, explain)) as features:
         invalid, worst = _report_invalid(features)
-        model = fit_pca(features, settings.k, _feature_width(features))
+        if explain:
+            skipped = features.where(F.isnotnull("reason")).select("path", "label", "reason")
+            skipped.hint("rebalance").write.mode("overwrite").parquet(settings.quarantine)
+        model = METHODS[settings.method](features, settings.k, feature_width(features))
         write_features(score_table(features, model), settings.output, settings.target_files)
     if settings.model is not None:
         model.save(spark, settings.model)
@@ -103,6 +111,18 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
     return RunReport(loaded.route, census, invalid, worst, model, audit, preview)
 
 
+def _log_header(spark: SparkSession, settings: Settings, locations: dict[str, str | None]) -> None:
+    cores, tasks = spark.sparkContext.defaultParallelism, settings.partitions or task_slots(spark)
+    log.info("Spark %s with parallelism %d, planning for %d tasks", spark.version, cores, tasks)
+    for name, location in locations.items():
+        if location is not None:
+            log.info("Location of %s: %s", name, location)
+    log.info(
+        "%(per_label)d images per label, batch size %(batch_size)d, %(k)d components (%(method)s)",
+        vars(settings),
+    )
+
+
 def _take_census(loaded: LoadedImages, per_label: int) -> Row:
     smallest = smallest_label(loaded.images).toDF("smallest_label", "smallest_count")
     census = side_by_side(smallest, dataset_summary(loaded.images, per_label)).first()
@@ -126,14 +146,6 @@ def _report_invalid(features: DataFrame) -> tuple[int, list[Row]]:
     return invalid, worst
 
 
-def _feature_width(features: DataFrame) -> int:
-    """Return how many features the network gives, which is the same for every image."""
-    embedded = drop_invalid(features).select(F.array_size("features").alias("dim")).first()
-    if embedded is None:
-        raise NotEnoughData("None of the sampled images could be decoded")
-    return embedded.dim
-
-
 def _log_variance(model: PCAModel) -> None:
     leading = ", ".join(f"{ratio:.4f}" for ratio in model.ratios[:_COMPONENTS_LOGGED])
     log.info("%d components explain %.4f; the first: %s", model.k, model.ratios.sum(), leading)

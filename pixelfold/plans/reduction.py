@@ -10,8 +10,7 @@ from pixelfold.operators.pca import COMPONENTS, PCAModel, fit_pca, project_pca
 from pixelfold.operators.quality import audit_scores
 from pixelfold.operators.sampling import PER_LABEL, stratified_sample
 from pixelfold.operators.scaling import NotEnoughData
-from pixelfold.plans.refresh import feature_table
-from pixelfold.plans.resumable import is_unfinished
+from pixelfold.plans.resumable import feature_table, is_unfinished
 from pixelfold.runtime.frames import cached, side_by_side
 from pixelfold.runtime.storage import require_apart
 from pixelfold.sources.export import list_data_files, write_features

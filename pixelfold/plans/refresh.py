@@ -1,78 +1,44 @@
-"""Bring stored images and stored features up to date at the cost of the changes alone.
+"""Bring a compacted copy up to date at the cost of the changes alone.
 
-Both jobs take rows of :mod:`pixelfold.operators.changes`. They skip what the table has already
-seen, so changes may come twice, late or in any order.
+A change counts only if it is later than the file that the copy was made from, and than every change
+merged before. So notices may come twice, late or in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators.changes import listing_changes, newer_than_stored
-from pixelfold.operators.inference import BATCH_SIZE, embed_images, inference_tasks
-from pixelfold.runtime.scratch import checkpoint
-from pixelfold.runtime.session import default_settings
-from pixelfold.sources.network import Network
-from pixelfold.sources.tree import small_file_settings
+from pixelfold.operators.changes import newer_than_stored, upload_changes
+from pixelfold.runtime.storage import is_committed
+from pixelfold.sources.compaction import has_listing, image_table, read_listing
 from pixelfold.sources.versioned import VersionedTable, live_rows
 
-FEATURE_TABLE_SCHEMA = (
-    "path string, label string, features array<float>, content_sha256 string,"
-    " changed_at timestamp, upload_id bigint, deleted boolean"
-)
 
+def refresh_copy(compacted: str, uploads: DataFrame) -> None:
+    """Merge change notices into a committed copy.
 
-def feature_table(spark: SparkSession, location: str) -> VersionedTable:
-    """Open a feature table that remembers which bytes each vector was computed from."""
-    return VersionedTable(spark, location, FEATURE_TABLE_SCHEMA, ["path"])
-
-
-def store_images(table: VersionedTable, files: DataFrame) -> None:
-    """Compact a file table with its modification times, against which later changes are judged."""
-    with default_settings(files.sparkSession, small_file_settings(files.sparkSession)):
-        table.replace(listing_changes(files))
+    A copy that does not know its files' times is refused, since an old notice could then delete or
+    overwrite a newer image.
+    """
+    spark = uploads.sparkSession
+    table = image_table(spark, compacted).required()
+    if is_committed(spark, compacted) and not has_listing(spark, compacted):
+        raise ValueError(f"The copy {compacted} lacks the times of its files; compact it anew")
+    refresh_images(table, upload_changes(uploads))
 
 
 def refresh_images(table: VersionedTable, changes: DataFrame) -> None:
-    """Merge new, replaced and deleted files into a compacted copy."""
-    table.upsert(newer_than_stored(changes, table.read()))
-
-
-def store_features(
-    table: VersionedTable, files: DataFrame, network: Network, batch_size: int = BATCH_SIZE
-) -> None:
-    """Embed every image of a file table and make that the whole feature table."""
-    table.replace(embed_images(_with_digest(listing_changes(files)), network, batch_size))
-
-
-def refresh_features(
-    table: VersionedTable, changes: DataFrame, network: Network, batch_size: int = BATCH_SIZE
-) -> None:
-    """Apply changes to a feature table, running the network only on bytes it has not seen there."""
-    fresh = newer_than_stored(changes, table.read(), carry=["content_sha256", "features"])
-    fresh = checkpoint(_with_digest(fresh))
-    same_bytes = F.col("content_sha256").eqNullSafe(F.col("stored_content_sha256"))
-    needs_network = ~F.col("deleted") & ~same_bytes
-    unseen = fresh.where(needs_network).drop("stored_content_sha256", "stored_features")
-    tasks = inference_tasks(table.spark, unseen.count())
-    embedded = embed_images(unseen, network, batch_size, tasks)
-    kept_features = F.when(same_bytes, F.col("stored_features"))
-    others = fresh.where(~needs_network).withColumn("features", kept_features)
-    table.upsert(embedded.unionByName(others.select(*embedded.columns)))
-
-
-def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Add to the live rows of a feature table their ``change``: added, replaced or kept."""
-    earlier = live_rows(before).select("path", F.col("content_sha256").alias("earlier"))
-    change = (
-        F.when(F.col("earlier").isNull(), "added")
-        .when(F.col("earlier") != F.col("content_sha256"), "replaced")
-        .otherwise("kept")
-    )
-    compared = live_rows(after).join(earlier, "path", "left")
-    return compared.withColumn("change", change).drop("earlier")
-
-
-def _with_digest(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("content_sha256", F.sha2("content", 256))
+    """Merge rows of :mod:`pixelfold.operators.changes` into a table of images."""
+    listed = read_listing(table.spark, table.location).toDF("path", "changed_at")
+    known = table.read().unionByName(listed, allowMissingColumns=True)
+    table.upsert(newer_than_stored(changes, known))
+
+
+def read_dated(spark: SparkSession, compacted: str, *columns: Column | str) -> DataFrame:
+    """Give ``path, changed_at`` of a copy's images, and ``columns`` computed where they lie."""
+    rows = live_rows(image_table(spark, compacted).required().read())
+    dated = rows.select("path", "changed_at", *columns)
+    dated = dated.join(read_listing(spark, compacted), "path", "left")
+    changed_at = F.coalesce("changed_at", "modification_time")
+    return dated.withColumn("changed_at", changed_at).drop("modification_time")

@@ -1,13 +1,19 @@
-"""Embed a whole compacted collection in chunks that survive a stop.
+"""Keep a feature table in step with a compacted copy, in chunks that survive a stop.
 
-A chunk is a run of the collection's data files, so each file is read once, and it is stored as a
-dataset of its own under ``<output>/chunk=<n>``. What is left to do is always worked out from the
-stored paths, so the collection may even be compacted anew between runs.
+What is left to do is worked out from the tables' keys on every run, so the copy may be refreshed
+or compacted anew in between. The images that are due are then picked out of their data files by
+row number and embedded where they lie: no image is shuffled, and no stored vector is read.
+
+The first build stores each chunk as a partition ``<output>/chunk=<n>``. Later changes are merged
+into that table as revisions.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +21,34 @@ from pyspark.sql import functions as F
 from pixelfold.operators.inference import BATCH_SIZE, embed_in_place
 from pixelfold.runtime import storage
 from pixelfold.runtime.frames import empty_frame
-from pixelfold.runtime.scratch import scratch_location
-from pixelfold.runtime.session import default_settings, shuffle_defaults
-from pixelfold.sources.compaction import IMAGE_COLUMNS, read_compacted
+from pixelfold.runtime.partitioning import spread
+from pixelfold.runtime.scratch import stored
+from pixelfold.sources.compaction import image_table
 from pixelfold.sources.network import Network
-from pixelfold.sources.tables import DATA_FILE, scan_parquet
+from pixelfold.sources.tables import DATA_FILE, FILE_ROW, scan_parquet
+from pixelfold.sources.versioned import VersionedTable, live_rows
 
 log = logging.getLogger(__name__)
 
 FILES_PER_CHUNK = 8192
 
-_SCHEMA = "path string, label string, features array<float>, run_no int"
+# What is broadcast of a chunk is one bitmap of 4 KB for every so many rows of a file.
+_BITMAP_ROWS = 32768
+_MAX_FILES_PER_CHUNK = 32768
+
+# Each vector remembers the bytes that it was computed from, and the data file that held them.
+_SCHEMA = (
+    "path string, label string, features array<float>, run_no int, content_sha256 string,"
+    " source_file string, deleted boolean"
+)
+
+# What the commit marker holds while changes are being merged.
+_UPDATING = b"updating"
+
+
+def feature_table(spark: SparkSession, output: str) -> VersionedTable:
+    """Open a feature table whose first build is complete."""
+    return VersionedTable(spark, output, _SCHEMA, ["path"])
 
 
 def embed_collection(
@@ -37,81 +60,140 @@ def embed_collection(
     files_per_chunk: int = FILES_PER_CHUNK,
     max_chunks: int | None = None,
 ) -> bool:
-    """Store one row of features for each path that ``output`` lacks; tell whether all are done.
+    """Give ``output`` one row of features for each path of the copy; tell whether all is done.
 
-    A corrupt image is stored with null features and is not tried again. ``max_chunks`` ends a
-    run early, to fit a time slot. The commit marker of ``output`` is written after the last chunk.
+    Only new paths and changed bytes reach the network, and paths that have left the copy are
+    removed. A corrupt image is stored with null features and is not tried again. ``max_chunks``
+    ends a run early, to fit a time slot; a file counts once for every 32,768 of its rows.
     """
+    if not 1 <= files_per_chunk <= _MAX_FILES_PER_CHUNK:
+        raise ValueError(f"A chunk must have from 1 to {_MAX_FILES_PER_CHUNK} files")
     storage.require_apart(spark, written={"output": output}, read={"compacted": compacted})
-    images, stored = read_compacted(spark, compacted), read_embedded(spark, output)
-    run_no = (stored.agg(F.max("run_no")).first()[0] or 0) + 1
-    pending = _pending_paths(images, stored)
-    # No more names than Spark's own listing of the copy holds.
-    files = sorted(pending.select(DATA_FILE).distinct().toArrow()[DATA_FILE].to_pylist())
-    chunks = [files[i : i + files_per_chunk] for i in range(0, len(files), files_per_chunk)]
-    # Going on from the first uncommitted number replaces whatever a stopped run left there.
-    first_number = len(_committed_chunks(spark, output))
-
-    for done, chunk in enumerate(chunks):
-        if done == max_chunks:
-            log.info("Run %d stops with %d chunks left", run_no, len(chunks) - done)
-            return False
-        in_chunk = F.col(DATA_FILE).between(chunk[0], chunk[-1])
-        distinct = images.where(in_chunk).select(*IMAGE_COLUMNS).dropDuplicates(["path"])
-        due = distinct.join(pending.where(in_chunk), "path", "left_semi")
-        features = embed_in_place(due, network, batch_size).withColumn("run_no", F.lit(run_no))
-        _store_chunk(features, chunk_folder(output, first_number + done))
-        log.info("Run %d stored chunk %d of %d", run_no, done + 1, len(chunks))
+    copy, table = image_table(spark, compacted).required(), feature_table(spark, output)
+    places, files = live_rows(copy.read_with_files()), copy.scan_files()
+    embedded = read_embedded(spark, output)
+    run_no = (embedded.agg(F.max("run_no")).first()[0] or 0) + 1
+    added, moved, removed = _differences(places, embedded)
+    # The data files whose moved images a finished run has already compared.
+    checked = VersionedTable(spark, storage.child(output, "_checked"), "file string")
+    unchecked = moved.join(checked.read().toDF(DATA_FILE), DATA_FILE, "left_anti")
+    replaced = _with_other_bytes(unchecked, files)
+
+    def store_partition(features: DataFrame) -> None:
+        # Going on from the first uncommitted number replaces whatever a stopped run left there.
+        features.write.mode("overwrite").parquet(_next_chunk(spark, output))
+
+    def embed(due: DataFrame, store: Callable[[DataFrame], None]) -> bool:
+        for images in _in_chunks(due, files, files_per_chunk):
+            if (done := next(chunks_done)) == max_chunks:
+                log.info("Run %d stops after %d chunks, with more to do", run_no, done)
+                return False
+            store(embed_in_place(spread(_with_origin(images, run_no)), network, batch_size))
+            log.info("Run %d has stored %d chunks", run_no, done + 1)
+        return True
+
+    chunks_done, is_first_build = count(), not table.exists()
+    if is_first_build and not embed(added, store_partition):
+        return False
     # Where nothing was due, no chunk has replaced the leftovers of a stopped run.
-    if not chunks and storage.child_names(spark, chunk_folder(output, first_number)):
-        _store_chunk(empty_frame(spark, _SCHEMA), chunk_folder(output, first_number))
-    chunk_count = len(_committed_chunks(spark, output))
-    storage.write_bytes(spark, _marker(output), str(chunk_count).encode())
+    if storage.child_names(spark, _next_chunk(spark, output)):
+        store_partition(empty_frame(spark, _SCHEMA))
+    storage.write_bytes(spark, _marker(output), _UPDATING)
+    if not embed(replaced if is_first_build else replaced.unionByName(added), table.upsert):
+        return False
+    if not removed.isEmpty():
+        table.upsert(removed.select("path", F.lit(True).alias("deleted")))
+    if not moved.isEmpty():
+        checked.replace(moved.select(DATA_FILE).distinct().toDF("file"))
+    storage.write_bytes(spark, _marker(output), b"")
     return True
 
 
 def is_unfinished(spark: SparkSession, output: str) -> bool:
-    """Tell whether the last run that added chunks to ``output`` stopped before its end.
-
-    The marker of an earlier run stays when a later one goes on, so it states its number of chunks.
-    """
-    if not storage.exists(spark, chunk_folder(output, 0)):
-        return False
+    """Tell whether the last run that wrote to ``output`` stopped before its end."""
     if not storage.is_committed(spark, output):
-        return True
-    chunk_count = int(storage.read_bytes(spark, _marker(output)) or 0)
-    return storage.exists(spark, chunk_folder(output, chunk_count))
+        return storage.exists(spark, chunk_folder(output, 0))
+    return storage.read_bytes(spark, _marker(output)) == _UPDATING
 
 
 def read_embedded(spark: SparkSession, output: str) -> DataFrame:
-    """Read the finished chunks as ``path, label, features, run_no``."""
+    """Read all that is stored so far: ``path, label, features, run_no`` and each one's origin."""
+    if (table := feature_table(spark, output)).exists():
+        return live_rows(table.read())
     chunks = _committed_chunks(spark, output)
-    return scan_parquet(spark, *chunks, schema=_SCHEMA) if chunks else empty_frame(spark, _SCHEMA)
+    rows = scan_parquet(spark, *chunks, schema=_SCHEMA) if chunks else empty_frame(spark, _SCHEMA)
+    return live_rows(rows)
+
+
+def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Add to the later rows of a feature table their ``change``: added, replaced or kept."""
+    earlier = before.select("path", F.struct("content_sha256").alias("earlier"))
+    change = (
+        F.when(F.isnull("earlier"), "added")
+        .when(F.col("earlier") != F.struct("content_sha256"), "replaced")
+        .otherwise("kept")
+    )
+    return after.join(earlier, "path", "left").withColumn("change", change).drop("earlier")
 
 
 def chunk_folder(output: str, number: int) -> str:
-    """Return where a chunk is stored. A complete table is ordinary partitioned Parquet."""
+    """Return where a chunk of the first build is stored."""
     return storage.child(output, f"chunk={number}")
 
 
-def _pending_paths(images: DataFrame, stored: DataFrame) -> DataFrame:
-    """Assign each path that is not stored yet to the first data file that holds it.
+def _differences(places: DataFrame, embedded: DataFrame) -> tuple[DataFrame, ...]:
+    """Find the paths that are new, that lie in another file than they did, and that are gone.
 
-    The list is written in file order, so each chunk reads only its own part of it.
+    Data files are never changed, so a path that is still in the same one has the same bytes.
     """
-    spark = images.sparkSession
-    first_files = images.groupBy("path").agg(F.min(DATA_FILE).alias(DATA_FILE))
-    location = scratch_location(spark, "pending")
-    first_files.join(stored, "path", "left_anti").orderBy(DATA_FILE).write.parquet(location)
-    return scan_parquet(spark, location, schema=f"path string, {DATA_FILE} string")
-
-
-def _store_chunk(features: DataFrame, folder: str) -> None:
-    # The shuffle by path spreads the images evenly, so long as Spark keeps all its partitions.
-    spark = features.sparkSession
-    settings = shuffle_defaults(spark) | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with default_settings(spark, settings):
-        features.write.mode("overwrite").parquet(folder)
+    first = places.groupBy("path").agg(F.min(F.struct(DATA_FILE, FILE_ROW)).alias("place"))
+    origins = embedded.select("path", F.struct("content_sha256", "source_file").alias("origin"))
+    compared = first.select("path", "place.*").join(origins, "path", "full")
+    differing = stored(
+        compared.where(~F.coalesce(F.col(DATA_FILE) == F.col("origin.source_file"), F.lit(False))),
+        "pending",
+    )
+    is_new, is_gone = F.isnull("origin"), F.isnull(DATA_FILE)
+    return differing.where(is_new), differing.where(~is_new & ~is_gone), differing.where(is_gone)
+
+
+def _with_other_bytes(moved: DataFrame, files: DataFrame) -> DataFrame:
+    digest = F.sha2("content", 256).alias("digest")
+    digests = [chunk.select("path", digest) for chunk in _in_chunks(moved, files, FILES_PER_CHUNK)]
+    if not digests:
+        return moved.limit(0)
+    current = reduce(DataFrame.union, (stored(chunk, "digests") for chunk in digests))
+    is_same = F.col("digest").eqNullSafe(F.col("origin.content_sha256"))
+    return moved.join(current, "path").where(~is_same).drop("digest")
+
+
+def _in_chunks(places: DataFrame, files: DataFrame, files_per_chunk: int) -> Iterator[DataFrame]:
+    """Yield the rows of ``files`` that ``places`` names, a run of data files at a time."""
+    if places.isEmpty():
+        return
+    stretch = F.struct(DATA_FILE, F.floor(F.col(FILE_ROW) / _BITMAP_ROWS).alias("number"))
+    bit = (F.col(FILE_ROW) % _BITMAP_ROWS).cast("int")
+    bits = F.bitmap_construct_agg(bit).alias("bits")
+    remaining = bitmaps = stored(places.groupBy(stretch.alias("stretch")).agg(bits), "bitmaps")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_named = (stretch == F.col("stretch")) & (F.bit_get(byte, bit % 8) == 1)
+    while chunk := remaining.select("stretch.*").orderBy(DATA_FILE, "number").take(files_per_chunk):
+        last = F.struct(F.lit(chunk[-1][0]).alias(DATA_FILE), F.lit(chunk[-1][1]).alias("number"))
+        in_files = files.where(F.col(DATA_FILE).between(chunk[0][0], chunk[-1][0]))
+        named = F.broadcast(remaining.where(F.col("stretch") <= last))
+        yield in_files.join(named, is_named, "left_semi")
+        remaining = bitmaps.where(F.col("stretch") > last)
+
+
+def _with_origin(images: DataFrame, run_no: int) -> DataFrame:
+    return images.select(
+        "path",
+        "label",
+        "content",
+        F.lit(run_no).alias("run_no"),
+        F.sha2("content", 256).alias("content_sha256"),
+        F.col(DATA_FILE).alias("source_file"),
+    )
 
 
 def _committed_chunks(spark: SparkSession, output: str) -> list[str]:
@@ -121,5 +203,9 @@ def _committed_chunks(spark: SparkSession, output: str) -> list[str]:
     return chunks
 
 
+def _next_chunk(spark: SparkSession, output: str) -> str:
+    return chunk_folder(output, len(_committed_chunks(spark, output)))
+
+
 def _marker(output: str) -> str:
     return storage.child(output, storage.COMMIT_MARKER)

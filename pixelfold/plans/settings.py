@@ -7,7 +7,7 @@ from dataclasses import MISSING, dataclass, field, fields
 from typing import Any
 
 from pixelfold.operators.inference import BATCH_SIZE
-from pixelfold.operators.pca import COMPONENTS
+from pixelfold.operators.pca import COMPONENTS, METHODS
 from pixelfold.operators.sampling import PER_LABEL
 from pixelfold.sources.tree import IMAGE_GLOB
 
@@ -34,11 +34,15 @@ class Settings:
     partitions: int | None = _setting("tasks for inference; fitted to the sample if unset", None)
     glob: str = _setting("pattern for the names of image files", IMAGE_GLOB)
     relative_to: str | None = _setting("store paths relative to this folder, not as URIs", None)
-    inventory: str | None = _setting("a table of path and length to use for the listing", None)
+    inventory: str | None = _setting("a table of the files' paths to use for the listing", None)
     refresh: bool = _setting("whether to rebuild the compacted copy even if committed", False)
     model: str | None = _setting("where to save the fitted scaler and components", None)
+    quarantine: str | None = _setting("where to list the skipped images with the reasons", None)
+    method: str = _setting("how to fit: 'exact', or 'randomized' for very wide features", "exact")
 
     def __post_init__(self) -> None:
+        if self.method not in METHODS:
+            raise ValueError(f"The setting method must be one of {', '.join(METHODS)}")
         for name in ("per_label", "batch_size", "partitions"):
             value = getattr(self, name)
             if value is not None and value < 1:

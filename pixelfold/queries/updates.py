@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.functions.paths import has_image_name
 from pixelfold.functions.vectors import l2_norm
-from pixelfold.operators.changes import staleness, upload_changes
-from pixelfold.plans import refresh
+from pixelfold.operators.changes import staleness
+from pixelfold.plans.refresh import read_dated, refresh_copy
+from pixelfold.plans.resumable import describe_changes, embed_collection, read_embedded
 from pixelfold.queries.sql_fragments import IMAGE_NAME, LABEL
 from pixelfold.runtime.scratch import scratch_location
-from pixelfold.sources.compaction import image_table
+from pixelfold.sources.compaction import compact_files
 from pixelfold.sources.network import read_network
 from pixelfold.sources.tables import read_table
-from pixelfold.sources.versioned import live_rows
 
 
 def refresh_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the listed files, merge the uploads into that copy, and list what it then holds."""
-    table = image_table(spark, scratch_location(spark, "compacted"))
-    refresh.store_images(table, read_table(spark, data_dir, "image_files"))
-    refresh.refresh_images(table, upload_changes(read_table(spark, data_dir, "image_uploads")))
+    compacted = _compact_listed_files(spark, data_dir)
+    refresh_copy(compacted, read_table(spark, data_dir, "image_uploads"))
     digest = F.sha2("content", 256).alias("content_sha256")
-    return live_rows(table.read()).select("path", "label", "changed_at", digest)
+    return read_dated(spark, compacted, "label", digest).select(
+        "path", "label", "changed_at", "content_sha256"
+    )
 
 
 REFRESH_COMPACTED_SQL = f"""
@@ -62,11 +64,17 @@ FROM paths GROUP BY label
 
 def incremental_embed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed the listed files, then apply the uploads by embedding only what they changed."""
+    compacted, output = _compact_listed_files(spark, data_dir), scratch_location(spark, "features")
     network = read_network(spark, data_dir)
-    table = refresh.feature_table(spark, scratch_location(spark, "features"))
-    refresh.store_features(table, read_table(spark, data_dir, "image_files"), network)
-    before = table.read()
-    uploads = upload_changes(read_table(spark, data_dir, "image_uploads"))
-    refresh.refresh_features(table, uploads, network)
-    after = table.read().withColumn("feature_norm", l2_norm("features"))
-    return refresh.describe_changes(before, after).select("path", "label", "change", "feature_norm")
+    embed_collection(spark, compacted, output, network)
+    before = read_embedded(spark, output)
+    refresh_copy(compacted, read_table(spark, data_dir, "image_uploads"))
+    embed_collection(spark, compacted, output, network)
+    after = read_embedded(spark, output).withColumn("feature_norm", l2_norm("features"))
+    return describe_changes(before, after).select("path", "label", "change", "feature_norm")
+
+
+def _compact_listed_files(spark: SparkSession, data_dir: str) -> str:
+    compacted = scratch_location(spark, "compacted")
+    compact_files(read_table(spark, data_dir, "image_files").where(has_image_name()), compacted)
+    return compacted

@@ -1,7 +1,7 @@
 """Commit markers and small files on any Hadoop-compatible file system.
 
 Spark's readers skip ``_SUCCESS`` and cannot fetch a single file, so these few calls go through the
-Hadoop ``FileSystem`` of the session. Nothing here deletes or renames.
+Hadoop ``FileSystem`` of the session.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from urllib.parse import quote
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.runtime.jvm import hadoop_path
 
@@ -113,6 +113,27 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+class OwnFolders:
+    """The folders that this run has created, which are the only ones that it may remove."""
+
+    def __init__(self) -> None:
+        self._created: set[str] = set()
+
+    def __contains__(self, folder: str) -> bool:
+        return folder in self._created
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write Parquet to a new folder; one that exists already is an error."""
+        rows.write.mode("errorifexists").parquet(folder)
+        self._created.add(folder)
+
+    def remove(self, spark: SparkSession, folder: str) -> None:
+        """Remove a folder that :meth:`write` created."""
+        self._created.remove(folder)
+        fs, path = hadoop_path(spark, folder)
+        fs.delete(path, True)
+
+
 def brief(error: Exception) -> str:
     """Return the message of a Spark error without its JVM stack trace."""
     return " ".join(str(error).split("\n\tat ")[0].split())

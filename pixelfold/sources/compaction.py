@@ -1,6 +1,7 @@
 """The compacted copy: all images of a tree in a few large Parquet files.
 
-Opening millions of small files dominates a first run. Later runs read this copy instead.
+Opening millions of small files dominates a first run. Later runs read this copy instead. Beside
+the images it keeps the files' modification times, against which later changes are judged.
 """
 
 from __future__ import annotations
@@ -11,12 +12,15 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelfold.functions.paths import has_bytes
+from pixelfold.runtime import storage
+from pixelfold.runtime.frames import empty_frame
 from pixelfold.runtime.partitioning import fold_splits
 from pixelfold.runtime.session import default_settings
-from pixelfold.runtime.storage import SPARK_ERRORS, brief, is_stream_output, lies_within
+from pixelfold.runtime.storage import SPARK_ERRORS, brief
 from pixelfold.sources.inventory import INVENTORY_SCHEMA, read_listed_files
-from pixelfold.sources.tables import DATA_FILE, scan_checked
-from pixelfold.sources.tree import IMAGE_GLOB, label_from_path, scan_files, small_file_settings
+from pixelfold.sources.tables import DATA_FILE, scan_checked, scan_parquet
+from pixelfold.sources.tree import IMAGE_GLOB, label_from_path, scan_tree, small_file_settings
 from pixelfold.sources.versioned import VersionedTable, live_rows
 
 log = logging.getLogger(__name__)
@@ -29,6 +33,10 @@ _TABLE_SCHEMA = (
     " changed_at timestamp, upload_id bigint, deleted boolean"
 )
 
+_LISTING_SCHEMA = "path string, modification_time timestamp"
+
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # Images hardly repeat and are never filtered on, so a dictionary and statistics of them are wasted
 # work. They can be large, so the writer has to look at its buffers more often than every 100 rows.
 IMAGE_WRITE_OPTIONS = {
@@ -65,14 +73,32 @@ def read_compacted(spark: SparkSession, compacted: str) -> DataFrame:
     return live_rows(rows).select(*IMAGE_COLUMNS, DATA_FILE)
 
 
-def compact_files(images: DataFrame, compacted: str) -> None:
-    """Overwrite the compacted copy. Its commit marker appears only after the last file."""
-    spark = images.sparkSession
-    if is_stream_output(spark, compacted):
+def has_listing(spark: SparkSession, compacted: str) -> bool:
+    """Tell whether a copy knows the times of its files, as all that are compacted here do."""
+    return storage.exists(spark, _listing_location(compacted))
+
+
+def read_listing(spark: SparkSession, compacted: str) -> DataFrame:
+    """Read ``path, modification_time`` of the files that a copy was made from, if it has them."""
+    if not has_listing(spark, compacted):
+        return empty_frame(spark, _LISTING_SCHEMA)
+    return scan_parquet(spark, _listing_location(compacted), schema=_LISTING_SCHEMA)
+
+
+def compact_files(files: DataFrame, compacted: str) -> None:
+    """Overwrite the compacted copy with a table of ``path, modification_time, length, content``.
+
+    An empty file leaves only its time. The commit marker appears after both images and times.
+    """
+    spark = files.sparkSession
+    if storage.is_stream_output(spark, compacted):
         raise ValueError(f"The copy {compacted} cannot be rebuilt, since a stream appends to it")
-    writer = images.select(*IMAGE_COLUMNS).write.options(**IMAGE_WRITE_OPTIONS)
+    writer = _images_of(files).write.options(**IMAGE_WRITE_OPTIONS, **_NO_MARKER)
     with default_settings(spark, small_file_settings(spark)):
         writer.mode("overwrite").parquet(compacted)
+        listing = fold_splits(files.select("path", "modification_time"))
+        listing.write.parquet(_listing_location(compacted))
+    storage.write_bytes(spark, storage.child(compacted, storage.COMMIT_MARKER), b"")
 
 
 def load_or_compact(
@@ -94,10 +120,10 @@ def load_or_compact(
         compacted: Where the copy lies or is to be written.
         glob: The pattern that the names of image files match.
         relative_to: A folder at or above ``source`` to cut off the paths, which are otherwise URIs.
-        inventory: A Parquet table of the tree's ``path, length``, to use instead of listing it.
+        inventory: A Parquet table of each file's ``path``, to use instead of listing the tree.
         refresh: Rebuild even a committed copy. Only its marker is checked, so it may lag behind.
     """
-    if lies_within(spark, source, compacted):
+    if storage.lies_within(spark, source, compacted):
         raise ValueError(f"A compacted copy at {compacted} would replace source images")
     if not refresh and _is_usable(spark, compacted):
         log.info("Reading the compacted copy %s", compacted)
@@ -105,19 +131,26 @@ def load_or_compact(
 
     log.info("Compacting the image files of %s into %s", source, compacted)
     if inventory is None:
-        files = scan_files(spark, source, glob, relative_to)
+        files = scan_tree(spark, source, glob, relative_to)
     else:
         listed = scan_checked(spark, inventory, INVENTORY_SCHEMA)
         files = read_listed_files(listed, source, glob, relative_to)
-    images = label_from_path(files).select(*IMAGE_COLUMNS)
     try:
-        compact_files(images, compacted)
+        compact_files(files, compacted)
     except SPARK_ERRORS as error:
         log.warning("No compacted copy was written to %s: %s", compacted, brief(error))
-        return LoadedImages(fold_splits(images), "source")
+        return LoadedImages(fold_splits(_images_of(files)), "source")
     return LoadedImages(read_compacted(spark, compacted), "source")
 
 
+def _images_of(files: DataFrame) -> DataFrame:
+    return label_from_path(files.where(has_bytes())).select(*IMAGE_COLUMNS)
+
+
+def _listing_location(compacted: str) -> str:
+    return storage.child(compacted, "_listing", "files")
+
+
 def _is_usable(spark: SparkSession, compacted: str) -> bool:
     """Look for a commit marker. A failed lookup counts as none, since the tree can stand in."""
     try:

@@ -8,81 +8,104 @@ Files are opened through PyArrow, which takes credentials from the executors' en
 from Hadoop's settings.
 """
 
+import logging
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from pixelfold.functions.paths import is_hidden, name_matches
 from pixelfold.runtime.jvm import split_bytes
+from pixelfold.runtime.scratch import stored
 from pixelfold.runtime.session import task_slots
-from pixelfold.runtime.storage import child, exists, to_uri
+from pixelfold.runtime.shipping import ship_package
+from pixelfold.runtime.storage import to_uri
 from pixelfold.sources.tree import IMAGE_GLOB, OPEN_COST_BYTES, path_prefix
 
-INVENTORY_SCHEMA = "path string, length bigint"
+log = logging.getLogger(__name__)
+
+INVENTORY_SCHEMA = "path string"
 
 # Fetching a small object is nearly all waiting, so each task keeps several requests open.
 _CONCURRENT_READS = 16
 
-# Files that a task holds in memory at one time.
+# Files that a task holds in memory at one time, and that it looks up in all.
 _SLICE_ROWS = 128
-
-# If this many listed files are all missing, that is a mistake and not a few deletions.
-_CHECKED_PATHS = 1000
+_LOOKUPS_PER_TASK = 100_000
 
 
 def read_listed_files(
     inventory: DataFrame, source: str, glob: str = IMAGE_GLOB, relative_to: str | None = None
 ) -> DataFrame:
-    """Give the ``path, content`` that :func:`~pixelfold.sources.tree.scan_files` would give.
+    """Give what :func:`~pixelfold.sources.tree.scan_tree` would give of the files that are listed.
 
-    ``inventory`` has each file's ``length`` and its ``path`` below ``source``. Only these are
-    shuffled, into path order, so a label's images come to lie together in what is written next.
-    A file that was deleted after it was listed keeps its row, with null content.
+    ``inventory`` has each file's ``path`` below ``source``, and may be out of date or repeat rows.
+    Times and lengths are those that the files have now. Files deleted since are left out, and
+    their number is logged. If none is left, the inventory must be of another folder and is refused.
+
+    Only paths are shuffled, into order, so a label's images come to lie together in what is
+    written next. A file that vanishes between its lookup and its reading has null content.
     """
-    spark = inventory.sparkSession
-    _check_against_tree(inventory, source)
-    files = inventory.where(name_matches(glob) & ~is_hidden(F.col("path")) & (F.col("length") > 0))
-    total_bytes = files.agg(F.sum(F.col("length") + OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(task_slots(spark), math.ceil(total_bytes / split_bytes(spark)))
-    paths = files.select("path").distinct().repartitionByRange(tasks, "path")
-    return paths.sortWithinPartitions("path").select(
+    spark, root = inventory.sparkSession, path_prefix(inventory.sparkSession, source)
+    ship_package(spark)
+    paths = inventory.where(name_matches(glob) & ~is_hidden(F.col("path"))).select("path")
+    tasks = max(task_slots(spark), math.ceil(inventory.count() / _LOOKUPS_PER_TASK))
+    status = _of_each_file(root, _status, "struct<micros:bigint,length:bigint>").alias("status")
+    listed = stored(paths.repartition(tasks, "path").distinct().select("path", status), "inventory")
+    cost = F.sum(F.col("status.length") + OPEN_COST_BYTES)
+    total, present, total_bytes = listed.agg(F.count("*"), F.count("status"), cost).first()
+    if total and not present:
+        raise ValueError(f"The inventory's paths do not lead to files below {source}")
+    if present < total:
+        log.warning("%d of the %d listed images no longer exist", total - present, total)
+
+    tasks = max(task_slots(spark), math.ceil((total_bytes or 0) / split_bytes(spark)))
+    files = listed.where(F.isnotnull("status")).repartitionByRange(tasks, "path")
+    return files.sortWithinPartitions("path").select(
         F.concat(F.lit(path_prefix(spark, source, relative_to)), "path").alias("path"),
-        _file_content(path_prefix(spark, source), "path").alias("content"),
+        F.timestamp_micros("status.micros").alias("modification_time"),
+        "status.length",
+        _of_each_file(root, _content, "binary").alias("content"),
     )
 
 
-def _check_against_tree(inventory: DataFrame, source: str) -> None:
-    """Refuse an inventory of another folder, which would give a copy without any content."""
-    listed = inventory.where(F.col("length") > 0).select("path").dropna().take(_CHECKED_PATHS)
-    if not any(exists(inventory.sparkSession, child(source, file.path)) for file in listed):
-        raise ValueError(f"The inventory's paths do not lead to files below {source}")
+def _status(file_system: FileSystem, path: str) -> tuple[int, int] | None:
+    found = file_system.get_file_info(path)
+    return (found.mtime_ns // 10**6 * 1000, found.size) if found.is_file else None
+
+
+def _content(file_system: FileSystem, path: str) -> bytes | None:
+    try:
+        with file_system.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
 
 
-def _file_content(root: str, path: str) -> Column:
-    """The bytes of the file at ``path`` below the folder ``root``; null if there is none."""
+def _of_each_file(root: str, fetch: Callable[[FileSystem, str], object], returns: str) -> Column:
+    """What ``fetch`` gives for the file at ``path`` below the folder ``root``."""
     root_uri = to_uri(re.sub(r"^s3[an]:", "s3:", root))
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    @F.arrow_udf("binary")
-    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(returns)
+    def fetch_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         file_system, folder = FileSystem.from_uri(root_uri)
 
-        def read(name: str) -> bytes | None:
-            try:
-                with file_system.open_input_file(f"{folder.rstrip('/')}/{name}") as file:
-                    return file.read()
-            except FileNotFoundError:
-                return None
+        def fetch_one(name: str) -> object:
+            return fetch(file_system, f"{folder.rstrip('/')}/{name}")
 
         with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
             for batch in batches:
                 for start in range(0, len(batch), _SLICE_ROWS):
                     names = batch.slice(start, _SLICE_ROWS).to_pylist()
-                    yield pa.array(pool.map(read, names), pa.binary())
+                    yield pa.array(list(pool.map(fetch_one, names)), arrow_type)
 
-    return read_files(path)
+    # Otherwise a filter on the result would make Spark fetch every file twice.
+    return fetch_all.asNondeterministic()("path")

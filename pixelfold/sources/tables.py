@@ -14,8 +14,9 @@ from pixelfold.runtime.storage import child, escape_glob
 FEATURE_DIM = 1280
 SCORE_WIDTH = 128
 
-# The column that names the file a row is read from.
+# The columns that name the file a row is read from, and its number in that file.
 DATA_FILE = "data_file"
+FILE_ROW = "file_row"
 
 # File streams otherwise ignore what is a week older than the newest file they have seen.
 ANY_FILE_AGE = "36500d"
@@ -40,6 +41,7 @@ SCHEMAS = {
     "image_features": "path string, label string, features array<float>",
     "image_scores": score_schema(SCORE_WIDTH),
     "dataset_files": "dataset string, file_name string, length bigint, modification_time timestamp",
+    "image_inventory": "path string, length bigint, modification_time timestamp",
     "network_layers": (
         "layer_no bigint, layer_name string, stride int, padding int, group_count int,"
         " shape array<int>, weights array<float>, bias array<float>"
@@ -78,8 +80,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def with_data_file(scan: DataFrame) -> DataFrame:
-    """Add ``data_file`` to rows that are read from files. A filter on it skips whole files."""
-    return scan.withColumn(DATA_FILE, F.col("_metadata.file_path"))
+    """Add ``data_file, file_row`` to rows read from Parquet. A filter on the first skips files."""
+    place = {DATA_FILE: F.col("_metadata.file_path"), FILE_ROW: F.col("_metadata.row_index")}
+    return scan.withColumns(place)
 
 
 def stream_table(

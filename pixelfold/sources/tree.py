@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import IMAGE_SUFFIX, has_image_name, is_hidden, parent_folder
+from pixelfold.runtime.frames import small_frame
+from pixelfold.runtime.jvm import empty_files
 from pixelfold.runtime.session import default_settings, task_slots
 from pixelfold.runtime.storage import escape_glob, qualified
 from pixelfold.sources.tables import ANY_FILE_AGE
@@ -26,10 +28,18 @@ def scan_files(
     Empty files and anything in or named like a hidden folder are skipped. Paths are full URIs,
     unless ``relative_to`` names a folder at or above ``source`` to cut off.
     """
-    with default_settings(spark, small_file_settings(spark)):
-        files = spark.read.load(
-            escape_glob(source), "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True
-        )
+    return _visible_files(_load(spark, source, glob), source, relative_to).where("length > 0")
+
+
+def scan_tree(
+    spark: SparkSession, source: str, glob: str = IMAGE_GLOB, relative_to: str | None = None
+) -> DataFrame:
+    """Like :func:`scan_files`, with the empty files too, whose times tell when an image went."""
+    files = _load(spark, source, glob)
+    if empty := empty_files(files):
+        skipped = small_frame(spark, "path string, millis bigint", *zip(*empty))
+        modified = F.timestamp_millis("millis")
+        files = files.union(skipped.select("path", modified, F.lit(0), F.lit(b"")))
     return _visible_files(files, source, relative_to)
 
 
@@ -50,7 +60,7 @@ def stream_files(
         maxFilesPerTrigger=batch_files,
         maxFileAge=ANY_FILE_AGE,
     )
-    return _visible_files(files, source, relative_to)
+    return _visible_files(files, source, relative_to).where("length > 0")
 
 
 def label_from_path(files: DataFrame) -> DataFrame:
@@ -88,12 +98,18 @@ def path_prefix(spark: SparkSession, source: str, relative_to: str | None = None
     return root.removeprefix(cut_off)
 
 
+def _load(spark: SparkSession, source: str, glob: str) -> DataFrame:
+    with default_settings(spark, small_file_settings(spark)):
+        return spark.read.load(
+            escape_glob(source), "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True
+        )
+
+
 def _visible_files(files: DataFrame, source: str, relative_to: str | None) -> DataFrame:
     spark = files.sparkSession
     below_source = F.substr("path", F.lit(len(path_prefix(spark, source)) + 1))
     # Spark's listing lets a few hidden names through, such as _a=b and _metadata.jpg.
-    visible = files.where(~is_hidden(below_source) & (F.col("length") > 0))
-    return visible.select(
+    return files.where(~is_hidden(below_source)).select(
         F.concat(F.lit(path_prefix(spark, source, relative_to)), below_source).alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",

@@ -1,25 +1,26 @@
 """Update a Parquet dataset by key without rewriting it or exposing a half-written state.
 
 Each update is a new folder under ``<location>/_revisions`` and counts only once Spark has
-committed it, so a stop at any moment leaves the old or the new contents, and a DataFrame read
-earlier stays valid. One writer at a time is assumed. No revision is ever removed here;
-:meth:`VersionedTable.superseded` names those that a retention job may take.
+committed it, so a stop at any moment leaves the old or the new contents. One writer at a time is
+assumed. It removes its own revisions once they are long out of use. Those of earlier runs stay;
+:meth:`VersionedTable.superseded` names the ones that a retention job may take.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixelfold.runtime import storage
 from pixelfold.runtime.bounded import broadcast_if_small
 from pixelfold.runtime.frames import empty_frame
 from pixelfold.runtime.skew import top_per_group
-from pixelfold.sources.tables import DATA_FILE, scan_parquet, with_data_file
+from pixelfold.sources.tables import DATA_FILE, FILE_ROW, scan_parquet, with_data_file
 
 # Readers open at most this many sets of changes; more are merged into one.
 MAX_CHANGE_SETS = 16
@@ -37,13 +38,16 @@ class VersionedTable:
     """A table in which a later row replaces the earlier rows with the same ``key``.
 
     A committed Parquet dataset at ``location`` itself serves as the first snapshot; columns of
-    ``schema`` that it lacks read as null. One that a stream appends to can only be read.
+    ``schema`` that it lacks read as null. One that a stream appends to can only be read. Of the
+    superseded revisions that this object wrote, the last ``retain`` stay for readers under way.
     """
 
     spark: SparkSession
     location: str
     schema: str
     key: Sequence[str] = ()
+    retain: int = 2 * MAX_CHANGE_SETS
+    _own: storage.OwnFolders = field(default_factory=storage.OwnFolders, init=False, repr=False)
 
     def exists(self) -> bool:
         """Tell whether anything has been committed."""
@@ -58,10 +62,16 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """Return the current rows; none if the table does not exist yet."""
-        return self.read_with_files().drop(DATA_FILE)
+        return self.read_with_files().drop(DATA_FILE, FILE_ROW)
+
+    def scan_files(self) -> DataFrame:
+        """Read the files behind :meth:`read_with_files` as they are, replaced rows included."""
+        snapshot, change_sets = self.required()._current()
+        rows = self._scan(snapshot)
+        return rows.unionByName(self._scan(*change_sets)) if change_sets else rows
 
     def read_with_files(self) -> DataFrame:
-        """Like :meth:`read`, with the ``data_file`` of each row. A filter on it skips files."""
+        """Like :meth:`read`, with the ``data_file`` and ``file_row`` of each row."""
         snapshot, change_sets = self._current()
         if snapshot is None:
             return empty_frame(self.spark, f"{self.schema}, {DATA_FILE} string")
@@ -88,7 +98,7 @@ class VersionedTable:
         if changed_bytes > FOLD_SHARE * self._snapshot_bytes(snapshot):
             self.replace(self.read())
         elif len(change_sets) > MAX_CHANGE_SETS:
-            self._commit(self._latest(change_sets).drop(DATA_FILE), "merged")
+            self._commit(self._latest(change_sets).drop(DATA_FILE, FILE_ROW), "merged")
 
     def superseded(self) -> list[str]:
         """List the revision folders that new readers no longer open."""
@@ -131,7 +141,9 @@ class VersionedTable:
         return size
 
     def _scan(self, *folders: str) -> DataFrame:
-        return with_data_file(scan_parquet(self.spark, *folders, schema=self.schema))
+        # Spark would add the partition columns of a first snapshot, which revisions lack.
+        rows = with_data_file(scan_parquet(self.spark, *folders, schema=self.schema))
+        return rows.select(*StructType.fromDDL(self.schema).names, DATA_FILE, FILE_ROW)
 
     def _latest(self, change_sets: list[str]) -> DataFrame:
         changes = self._scan(*change_sets)
@@ -145,7 +157,11 @@ class VersionedTable:
         earlier = self._revisions()
         last = int(_REVISION.fullmatch(earlier[-1].rsplit("/", 1)[1])["number"]) if earlier else 0
         folder = storage.child(self._folder, f"{last + 1:010d}-{kind}")
-        rows.write.parquet(folder)
+        self._own.write(rows, folder)
+        if len(earlier) > self.retain:
+            unused = [old for old in reversed(self.superseded()) if old in self._own]
+            for old in unused[self.retain :]:
+                self._own.remove(self.spark, old)
         return folder
 
 

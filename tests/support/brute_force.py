@@ -28,6 +28,15 @@ def image_files(data_dir):
     return [row | {"label": folder_of(row["path"])} for row in rows]
 
 
+def current_contents(data_dir):
+    """Replay the listing and the notices in time order."""
+    listed = rows_of(data_dir, "image_files")
+    events = [file | {"event_time": file["modification_time"], "kind": "put"} for file in listed]
+    events += rows_of(data_dir, "image_uploads")
+    last = {event["path"]: event for event in sorted(events, key=lambda e: e["event_time"])}
+    return {e["path"]: e["content"] for e in last.values() if e["kind"] == "put" and is_image(e)}
+
+
 def sample(rows, per_label=45):
     by_label = defaultdict(list)
     for row in sorted(rows, key=lambda row: row["path"]):

@@ -21,6 +21,11 @@ def noise(rows=900, seed=0):
     return np.random.default_rng(seed).normal(size=(rows, 40))
 
 
+def dense(rows):
+    """One shapeless cloud whose spread falls slowly, like the scores of a single large label."""
+    return np.random.default_rng(0).normal(size=(rows, 64)) * 9 / np.arange(1, 65) ** 0.7
+
+
 def lattice(rows=900, seed=0):
     """Whole numbers far from the origin, so that many distances tie exactly."""
     return 1e5 + np.random.default_rng(seed).integers(0, 45, (rows, 2))

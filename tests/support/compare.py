@@ -55,6 +55,19 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(df):
+    """The names of all columns that pass through a shuffle in the plan of ``df``."""
+    names, nodes = set(), [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return names
+
+
 def files_read(df):
     """Run ``df`` and count the data files that its scans opened for image content."""
     df.collect()

@@ -51,6 +51,15 @@ def image_files():
     )
 
 
+def image_inventory():
+    """Every file with a wrong or no length, some twice, after a whole deleted folder."""
+    paths = image_files()["path"].to_pylist()
+    paths = [f"Test/(gone)/{i}.jpg" for i in range(1200)] + paths + paths[::9] + ["Test/hot/x.jpg"]
+    lengths = [(None, 0, 7)[i % 3] for i in range(len(paths))]
+    times = pa.array([at(-50)] * len(paths), TIMESTAMP)
+    return pa.table({"path": paths, "length": lengths, "modification_time": times})
+
+
 def packed_images():
     rows = [(f"Archive/{label_of(i)}/{i}.jpg", label_of(i), content_of(i)) for i in range(150)]
     rows += [rows[99]] * 60 + [rows[7]] * 2
@@ -77,6 +86,7 @@ def image_uploads():
         ("Test/new/_hidden.jpg", "put", 1, content_of(207)),
         ("Test/new/broken.jpg", "put", 30, NOT_AN_IMAGE),
         ("bare.jpg", "put", 1, content_of(208)),
+        ("Test/hot/3.jpg", "delete", -1, None),
     ]
     events += [("Test/new/busy.jpg", "put", i % 5, content_of(210 + i)) for i in range(12)]
     rows = [(10 * i, *event) for i, event in enumerate(events)]
@@ -180,6 +190,7 @@ def network_layers():
 
 COLLECTIONS = [
     image_files,
+    image_inventory,
     packed_images,
     image_uploads,
     image_rasters,

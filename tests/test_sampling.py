@@ -6,14 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixelfold.operators import sampling
-from pixelfold.operators.changes import upload_changes
 from pixelfold.operators.sampling import dataset_summary, random_rows, stratified_sample
-from pixelfold.plans.refresh import refresh_images, store_images
+from pixelfold.plans.refresh import refresh_copy
 from pixelfold.queries import collection
 from pixelfold.runtime import bounded
 from pixelfold.runtime.session import default_settings, task_slots
 from pixelfold.runtime.skew import salted_lookup, top_per_group
-from pixelfold.sources.compaction import image_table, read_compacted
+from pixelfold.sources.compaction import compact_files, image_table, read_compacted
 from pixelfold.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows, files_read, physical_plan, tuples
@@ -44,6 +43,21 @@ def test_large_input_is_thinned_before_its_images_are_sorted(images, at_scale):
     assert plan.index("hashpartitioning") < plan.index("Partial") < plan.index("LeftSemi")
 
 
+def test_without_broadcasts_only_its_sample_gathers_under_a_hot_label(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
+    ranked = []
+
+    def recording(rows, by, *others):
+        if by == ["label"] and "content" in rows.columns:
+            ranked.append(rows.count())
+        return top_per_group(rows, by, *others)
+
+    monkeypatch.setattr(sampling, "top_per_group", recording)
+    rows = spark.range(0, 4000, numPartitions=20)
+    rows = rows.selectExpr("id AS path", "nullif(least(id % 9, 2), 0) AS label", "X'00' AS content")
+    assert stratified_sample(rows, 5).count() == 15 and ranked == [15]
+
+
 @pytest.mark.parametrize(("most_files", "opened"), [(2, 2), (1, 10)])
 def test_only_the_files_that_hold_the_sample_are_read(
     spark, tmp_path, at_scale, monkeypatch, most_files, opened
@@ -60,8 +74,8 @@ def test_only_the_files_that_hold_the_sample_are_read(
 
 def test_a_copy_with_merged_changes_is_sampled_as_it_now_is(spark, odd_dir, tmp_path, at_scale):
     table = image_table(spark, str(tmp_path))
-    store_images(table, read_table(spark, odd_dir, "image_files"))
-    refresh_images(table, upload_changes(read_table(spark, odd_dir, "image_uploads")))
+    compact_files(read_table(spark, odd_dir, "image_files"), table.location)
+    refresh_copy(table.location, read_table(spark, odd_dir, "image_uploads"))
     assert len(table.superseded()) == 0
     current = read_compacted(spark, str(tmp_path))
     assert_rows(stratified_sample(current, 3), brute_force.sample(current.collect(), 3))

@@ -11,9 +11,9 @@ from pixelfold.queries import exports
 from pixelfold.runtime.partitioning import at_most_partitions
 from pixelfold.sources.compaction import compact_files, load_or_compact
 from pixelfold.sources.export import FileLimit, parse_file_limit, write_features
-from pixelfold.sources.inventory import INVENTORY_SCHEMA, read_listed_files
+from pixelfold.sources.inventory import read_listed_files
 from pixelfold.sources.tables import read_table, scan_checked, scan_parquet
-from pixelfold.sources.tree import label_from_path, scan_files
+from pixelfold.sources.tree import label_from_path, scan_files, scan_tree
 from tests.support.compare import assert_rows, physical_plan, tuples
 from tests.support.odd_tables import LABELS
 from tests.support.pictures import write_tree
@@ -42,7 +42,7 @@ def load(spark, root, compacted=None, **options):
 def inventory_of(spark, source):
     files = [file for file in source.rglob("*") if file.is_file()]
     rows = [(file.relative_to(source).as_posix(), file.stat().st_size) for file in files]
-    return spark.createDataFrame(rows + rows[:3], INVENTORY_SCHEMA)
+    return spark.createDataFrame(rows + rows[:3], "path string, length bigint")
 
 
 def test_scan_reads_visible_matching_files_with_their_times(spark, root):
@@ -67,22 +67,30 @@ def test_compaction_packs_many_files_into_few_and_leaves_no_setting_behind(spark
     source = write_tree(tmp_path / "tree", {f"{i % 40}/{i}.jpg": b"x" for i in range(2000)})
     compact_files(label_from_path(scan_files(spark, source)), str(tmp_path / "copy"))
     copy = scan_parquet(spark, str(tmp_path / "copy"))
-    assert copy.count() == 2000
+    assert copy.count() == 2000 and copy.columns == ["path", "label", "content"]
     assert len(copy.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
 
 
 @pytest.mark.parametrize("glob", ["*.jpg", "*", "*.{jp?g,JPG}", "[!1].*", "[2-3].jpg", "none"])
 def test_an_inventory_gives_what_a_scan_gives(spark, root, glob):
-    scanned = scan_files(spark, str(root), glob).select("path", "content")
+    scanned = scan_tree(spark, str(root), glob)
     assert_rows(read_listed_files(inventory_of(spark, root), str(root), glob), tuples(scanned))
 
 
-def test_a_copy_from_an_inventory_is_in_path_order_and_keeps_vanished_files(spark, root):
+@pytest.mark.parametrize("order", [1, -1])
+def test_an_inventory_is_judged_by_all_its_rows(spark, root, caplog, order):
+    paths = [f"gone/{i}.jpg" for i in range(3000)] + ["Test/3.jpg"]
+    inventory = spark.createDataFrame(zip(paths[::order]), "path string")
+    assert_rows(read_listed_files(inventory, str(root)).select("content"), [(b"loose",)])
+    assert "3000 of the 3001 listed images" in caplog.text
+
+
+def test_a_copy_from_an_inventory_is_in_path_order_and_lacks_vanished_files(spark, root):
     inventory_of(spark, root / "Test").write.parquet(str(root / "inventory"))
     (root / "Test/3.jpg").unlink()
     loaded = load(spark, root, inventory=str(root / "inventory"))
-    assert_rows(loaded.images, [*IMAGES[:-1], ("Test/3.jpg", "Test", None)])
+    assert_rows(loaded.images, IMAGES[:-1])
     files = [row.data_file for row in sorted(loaded.rows.collect())]
     assert files == sorted(files) and len(set(files)) > 1
 

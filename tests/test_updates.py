@@ -4,18 +4,22 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pixelfold.functions.paths import has_image_name
 from pixelfold.operators.changes import upload_changes
 from pixelfold.plans import refresh, resumable
 from pixelfold.queries import updates
+from pixelfold.runtime import bounded
 from pixelfold.runtime.storage import SPARK_ERRORS
-from pixelfold.sources.compaction import image_table, load_or_compact
+from pixelfold.sources import versioned
+from pixelfold.sources.compaction import compact_files, image_table, load_or_compact
 from pixelfold.sources.network import Network, onnx_forward
 from pixelfold.sources.tables import read_table
-from pixelfold.sources.versioned import live_rows
 from tests.support import brute_force, networks
-from tests.support.compare import assert_rows, tuples
+from tests.support.brute_force import current_contents
+from tests.support.compare import assert_rows, shuffled_columns, tuples
 
 
 @pytest.fixture
@@ -30,14 +34,12 @@ def counted(spark, network):
     return Network(network.model, load), scored
 
 
-def current_contents(data_dir):
-    """Replay the listing and the notices in time order."""
-    listed = brute_force.rows_of(data_dir, "image_files")
-    events = [file | {"event_time": file["modification_time"], "kind": "put"} for file in listed]
-    events += brute_force.rows_of(data_dir, "image_uploads")
-    last = {event["path"]: event for event in sorted(events, key=lambda e: e["event_time"])}
-    kept = [e for e in last.values() if e["kind"] == "put" and brute_force.is_image(e)]
-    return {event["path"]: event["content"] for event in kept}
+@pytest.fixture
+def copy(spark, odd_dir, tmp_path):
+    """The location of a compacted copy of the listed files."""
+    files = read_table(spark, odd_dir, "image_files").where(has_image_name())
+    compact_files(files, str(tmp_path / "copy"))
+    return str(tmp_path / "copy")
 
 
 def features_of(content):
@@ -45,13 +47,11 @@ def features_of(content):
     return None if features is None else features.tolist()
 
 
-def test_changes_may_be_merged_in_pieces_out_of_order_and_twice(spark, odd_dir, tmp_path):
-    table = image_table(spark, str(tmp_path))
-    refresh.store_images(table, read_table(spark, odd_dir, "image_files"))
-    changes = upload_changes(read_table(spark, odd_dir, "image_uploads"))
-    for piece in ("deleted", "upload_id > 200", "true", "NOT deleted"):
-        refresh.refresh_images(table, changes.where(piece))
-    loaded = load_or_compact(spark, "/nowhere", str(tmp_path))
+def test_changes_may_be_merged_in_pieces_out_of_order_and_twice(spark, odd_dir, copy):
+    uploads = read_table(spark, odd_dir, "image_uploads")
+    for piece in ("kind = 'delete'", "upload_id > 200", "true", "kind = 'put'"):
+        refresh.refresh_copy(copy, uploads.where(piece))
+    loaded = load_or_compact(spark, "/nowhere", copy)
     assert loaded.route == "compacted"
     assert_rows(loaded.images.select("path", "content"), current_contents(odd_dir).items())
 
@@ -66,21 +66,57 @@ def test_a_change_replaces_every_copy_of_a_repeated_row(spark, odd_dir, tmp_path
     assert tuples(stored.select("content")) == [(upload.first().content,)]
 
 
-def test_only_new_bytes_reach_the_network(spark, odd_dir, tmp_path, counted):
-    network, scored = counted
-    table = refresh.feature_table(spark, str(tmp_path))
-    refresh.store_features(table, read_table(spark, odd_dir, "image_files"), network)
+def test_only_new_bytes_reach_the_network(spark, odd_dir, tmp_path, copy, counted):
+    (network, scored), output = counted, str(tmp_path / "features")
+    resumable.embed_collection(spark, copy, output, network)
     listed = {file["path"]: file["content"] for file in brute_force.image_files(odd_dir)}
     current = current_contents(odd_dir)
     fresh = [content for path, content in current.items() if listed.get(path) != content]
     expected = scored.value + sum(features_of(content) is not None for content in fresh)
-    changes = upload_changes(read_table(spark, odd_dir, "image_uploads"))
     for _ in range(2):
-        refresh.refresh_features(table, changes, network)
+        refresh.refresh_copy(copy, read_table(spark, odd_dir, "image_uploads"))
+        resumable.embed_collection(spark, copy, output, network)
         assert scored.value == expected
-        stored = live_rows(table.read()).select("path", "features")
+        stored = resumable.read_embedded(spark, output).select("path", "features")
         assert_rows(stored, [(p, features_of(c)) for p, c in current.items()], tolerance=1e-3)
 
+    compact_files(read_table(spark, odd_dir, "image_files").where(has_image_name()), copy)
+    resumable.embed_collection(spark, copy, output, network)
+    restored = [content for path, content in listed.items() if current.get(path) != content]
+    assert scored.value == expected + sum(features_of(content) is not None for content in restored)
+    stored = resumable.read_embedded(spark, output).select("path", "features")
+    assert_rows(stored, [(p, features_of(c)) for p, c in listed.items()], tolerance=1e-3)
+
+
+def test_without_broadcasts_neither_images_nor_vectors_are_shuffled(
+    spark, odd_dir, tmp_path, copy, network, at_scale, monkeypatch
+):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(versioned, "FOLD_SHARE", float("inf"))
+    output, shuffled, write = str(tmp_path / "features"), set(), DataFrameWriter.parquet
+
+    def recording(writer, location):
+        shuffled.update(shuffled_columns(writer._df))
+        write(writer, location)
+
+    for _ in range(2):
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", recording)
+            resumable.embed_collection(spark, copy, output, network)
+        refresh.refresh_copy(copy, read_table(spark, odd_dir, "image_uploads"))
+    assert "path" in shuffled and not shuffled & {"content", "image", "features"}
+    paths = resumable.read_embedded(spark, output).select("path")
+    assert_rows(paths, zip(current_contents(odd_dir)))
+
+
+def test_rows_are_picked_out_of_a_long_file(spark, tmp_path, network):
+    compacted, output = str(tmp_path / "compacted"), str(tmp_path / "features")
+    columns = "string(id DIV 3) AS path", "string(id) AS label", "binary(NULL) AS content"
+    spark.range(0, 70_000, 1, 1).selectExpr(*columns).write.parquet(compacted)
+    assert resumable.embed_collection(spark, compacted, output, network, files_per_chunk=2)
+    expected = [(str(i // 3), str(i)) for i in range(0, 70_000, 3)]
+    assert_rows(resumable.read_embedded(spark, output).select("path", "label"), expected)
+
 
 def test_incremental_embedding_tells_what_changed(spark, odd_dir):
     listed = {file["path"]: file["content"] for file in brute_force.image_files(odd_dir)}
@@ -104,7 +140,7 @@ def test_embedding_resumes_after_a_stop_and_after_a_crash(spark, odd_dir, tmp_pa
         )
 
     assert not embed(network, max_chunks=2)
-    first = tuples(resumable.read_embedded(spark, output))
+    first = [row[:4] for row in tuples(resumable.read_embedded(spark, output))]
     with pytest.raises(SPARK_ERRORS):
         embed(Network(b"not a model"))
     images.select("path").write.mode("overwrite").parquet(resumable.chunk_folder(output, 2))
