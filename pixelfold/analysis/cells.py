@@ -3,6 +3,8 @@
 A point lives in the cell of its nearest centre. To find partners it also visits the cells whose
 border is within its reach: nothing in a cell is nearer than the plane halfway between that cell's
 centre and the point's own. Crowded cells are cut into tiles of bounded size.
+
+Executors fit the centres, a region of the space at a time, so there may be any number of them.
 """
 
 import math
@@ -22,13 +24,18 @@ from pixelfold.functions.distances import (
     squared_distances,
     squared_lengths,
 )
-from pixelfold.functions.matrices import to_matrix
-from pixelfold.runtime.bounded import broadcast_model
-from pixelfold.runtime.frames import small_frame
+from pixelfold.functions.matrices import to_matrix, to_vectors
+from pixelfold.runtime.bounded import broadcast_if_small, broadcast_model
+from pixelfold.runtime.scratch import checkpoint
 from pixelfold.runtime.session import task_slots
 from pixelfold.runtime.shipping import ship_package
+from pixelfold.runtime.skew import top_per_group
+
+# One task places up to about this many centres.
+CENTRES_PER_TASK = 512
 
-MAX_CELLS = 8192
+# A cell with more residents is halved, where a search radius allows it.
+MAX_RESIDENTS = 4096
 
 # Every cell is known to hold this many points, unless there is only one cell.
 MIN_RESIDENTS = 8
@@ -47,6 +54,7 @@ _TILES_PER_SLOT = 16
 _POINTS_PER_CELL = 64
 _SAMPLE_PER_CELL = 24
 _MIN_RELATIVE_GAP = 1e-4
+_LEADING_COMPONENTS = 8
 _ROUNDING_ALLOWANCE = 1e-6
 
 
@@ -69,19 +77,53 @@ class Surroundings:
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def sample_points(
-    points: DataFrame, fineness: float, spare: int = 0, seed: int = 0
-) -> tuple[np.ndarray, int]:
-    """Choose the number of cells, and draw a sample to fit them whose size depends on that alone.
+def fit_cells(points: DataFrame, fineness: float, gap: float = 0.0) -> tuple[np.ndarray, ...]:
+    """Fit about ``fineness`` times the root of the row count as many cells, ``gap`` or more apart.
 
-    The sample, ``spare`` extra rows included, comes in random order.
+    Returns their centres, and for each one of the points that is close to it.
     """
     total = points.count()
-    cells = max(1, min(MAX_CELLS, round(fineness * math.sqrt(total)), total // _POINTS_PER_CELL))
-    wanted = cells * _SAMPLE_PER_CELL + _POINTS_PER_CELL + spare
-    drawn = points.select("vector").sample(min(1.0, wanted / max(1, total)), seed).toArrow()
-    sample = to_matrix(drawn["vector"]) if drawn.num_rows else np.empty((0, 0))
-    return np.random.default_rng(seed).permutation(sample), cells
+    count = max(1, min(round(fineness * math.sqrt(total)), total // _POINTS_PER_CELL))
+    return _fit_cells(points, total, count, gap)
+
+
+def with_regions(sample: DataFrame, centres: int) -> DataFrame:
+    """Add ``cell``, so that one task can place each cell's share of so many ``centres``."""
+    if centres <= CENTRES_PER_TASK:
+        return sample.withColumn("cell", F.lit(0))
+    regions, _ = _fit_cells(sample, sample.count(), math.ceil(2 * centres / CENTRES_PER_TASK))
+    return residents_of(sample, regions)
+
+
+def _fit_cells(
+    points: DataFrame, total: int, count: int, gap: float = 0.0
+) -> tuple[np.ndarray, ...]:
+    wanted = min(total, count * _SAMPLE_PER_CELL + _POINTS_PER_CELL)
+
+    def fit_region(region: pa.Table) -> pa.Table:
+        vectors = to_matrix(region.sort_by("lot")["vector"])
+        centres = thin_out(fit_centres(vectors, math.ceil(count * len(vectors) / wanted)), gap)
+        anchors = vectors[closest(centres, vectors)]
+        return pa.table({"centre": to_vectors(centres), "anchor": to_vectors(anchors)})
+
+    if total == 0:
+        return np.empty((0, 0)), np.empty((0, 0))
+    ship_package(points.sparkSession)
+    drawn = points.select("vector").sample(wanted / total, seed=count)
+    sample = drawn if count <= CENTRES_PER_TASK else checkpoint(drawn)
+    # No regions can divide a flood of equal vectors, and a part of it tells as much as the whole.
+    regions = with_regions(sample, count).withColumn("lot", F.rand(0))
+    regions = top_per_group(regions, ["cell"], ["lot"], 4 * CENTRES_PER_TASK * _SAMPLE_PER_CELL)
+    schema = "centre array<double>, anchor array<double>"
+    fitted = regions.groupBy("cell").applyInArrow(fit_region, schema).toArrow()
+    centres, first = np.unique(to_matrix(fitted["centre"]), axis=0, return_index=True)
+    anchors = to_matrix(fitted["anchor"])[first]
+    if count <= CENTRES_PER_TASK:
+        return centres, anchors
+    # A centre may have lost its residents to one across the border of its region.
+    sizes = residents_of(sample, centres).groupBy("cell").count().toArrow()
+    kept = np.sort(sizes["cell"].to_numpy()[sizes["count"].to_numpy() >= MIN_RESIDENTS])
+    return centres[kept], anchors[kept]
 
 
 def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
@@ -164,6 +206,37 @@ def visitors_of(routed: DataFrame) -> DataFrame:
     return routed.withColumn("cell", F.explode_outer("visits")).drop("visits")
 
 
+def halve_crowded_cells(
+    visitors: DataFrame, residents: DataFrame, radius: float
+) -> tuple[DataFrame, DataFrame]:
+    """Halve cells along their widest leading component, until they are small or narrow.
+
+    A visitor goes on to each half that lies within ``radius``, so no close pair is parted.
+    """
+    vector, places = F.col("vector"), range(_LEADING_COMPONENTS)
+    spreads = [
+        F.struct(F.stddev(value).alias("std"), F.lit(i).alias("along"), F.avg(value).alias("mean"))
+        for i, value in enumerate(F.get(vector, place) for place in places)
+    ]
+    widest = F.greatest(*spreads).alias("_cut")
+    offset = F.get(vector, "_cut.along") - F.col("_cut.mean")
+
+    def moved_on(side: DataFrame, cuts: DataFrame, reach: float) -> DataFrame:
+        halves = F.array_distinct(F.array(offset > reach, offset > -reach))
+        placed = side.join(cuts, "cell", "left").withColumn("_half", F.explode_outer(halves))
+        return placed.withColumn("cell", F.xxhash64("cell", "_half")).select(side.columns)
+
+    while True:
+        sizes = residents.groupBy("cell").agg(F.count("*").alias("size"), widest)
+        crowded = sizes.where((F.col("size") > MAX_RESIDENTS) & (F.col("_cut.std") > radius))
+        cuts = checkpoint(crowded.drop("size"))
+        if cuts.isEmpty():
+            return visitors, residents
+        cuts = broadcast_if_small(cuts)
+        visitors = moved_on(visitors, cuts, radius * (1 + _ROUNDING_ALLOWANCE))
+        residents = moved_on(residents, cuts, 0.0)
+
+
 def compare_within_cells(
     visitors: DataFrame, residents: DataFrame, compare: Comparison, schema: StructType | str
 ) -> DataFrame:
@@ -188,26 +261,25 @@ def compare_within_cells(
 
 
 def _count_blocks(visitors: DataFrame, residents: DataFrame) -> DataFrame:
-    """Count the blocks on either side of each cell with both; at most ``MAX_CELLS`` rows.
+    """Count the blocks on either side of each cell that has both.
 
     Large blocks mean fewer copies of each row, so they are only as small as keeps all cores busy.
     """
     spark = visitors.sparkSession
     sizes = visitors.groupBy("cell").count().join(residents.groupBy("cell").count(), "cell")
-    table = sizes.toDF("cell", "visiting", "resident").toArrow()
-    visiting, resident = (np.asarray(table[name], float) for name in ("visiting", "resident"))
-    even_share = math.sqrt(visiting @ resident / (_TILES_PER_SLOT * task_slots(spark)))
+    sizes = checkpoint(sizes.toDF("cell", "visiting", "resident"))
+    pairs = sizes.agg(F.sum(F.col("visiting").cast("double") * F.col("resident"))).first()[0] or 0
+    even_share = math.sqrt(pairs / (_TILES_PER_SLOT * task_slots(spark)))
     rows = min(TILE_ROWS, max(_MIN_TILE_ROWS, even_share))
-    schema = "cell int, _visitor_blocks bigint, _resident_blocks bigint"
-    blocks = np.ceil(visiting / rows), np.ceil(resident / rows)
-    return small_frame(spark, schema, table["cell"], *blocks)
+    blocks = sizes.select("cell", *(F.ceil(sizes[side] / rows) for side in sizes.columns[1:]))
+    return broadcast_if_small(blocks.toDF("cell", "_visitor_blocks", "_resident_blocks"))
 
 
 def _copy_to_tiles(side: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
     """Hash each row into one of its side's blocks, and repeat it for every block of the other."""
     identity = F.xxhash64(*side.drop("cell", "vector").columns)
     # The aliases make new columns of them, since both sides may come from the same table.
-    return side.join(F.broadcast(blocks), "cell").select(
+    return side.join(blocks, "cell").select(
         *[F.col(name).alias(name) for name in side.columns],
         F.pmod(identity, F.col(f"{own}s")).alias(own),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),

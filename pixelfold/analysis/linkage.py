@@ -1,24 +1,19 @@
 """Single-linkage clusters: images joined by chains of close neighbours."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.analysis import cells
-from pixelfold.functions.centres import thin_out
-from pixelfold.functions.distances import closest, pairs_within, squared_lengths
+from pixelfold.functions.distances import nearby_blocks, pairs_within, squared_lengths
 from pixelfold.functions.matrices import to_matrix
 from pixelfold.functions.vectors import vector_digest
-from pixelfold.runtime.bounded import broadcast_model
+from pixelfold.runtime.bounded import broadcast_if_small, broadcast_model
 from pixelfold.runtime.frames import cached, empty_frame
+from pixelfold.runtime.graphs import connected_components, numbered, spanning_links
 from pixelfold.runtime.partitioning import spread
 from pixelfold.runtime.scratch import checkpoint
-from pixelfold.runtime.session import default_settings
-from pixelfold.runtime.shipping import ship_package
 from pixelfold.runtime.skew import salted_lookup, top_per_group
 
 _CLUSTER_SCHEMA = "path string, cluster_path string, cluster_size bigint"
@@ -26,12 +21,6 @@ _CLUSTER_SCHEMA = "path string, cluster_path string, cluster_size bigint"
 # A link leads from a path to a lower path of the same cluster.
 LINK_SCHEMA = "path string, root string"
 
-# Links that a task merges in memory at one time.
-LINKS_PER_MERGE = 500_000
-
-# The more links meet in a task, the fewer passes are needed, so partitions are kept that large.
-_MERGE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m"}
-
 
 def similarity_clusters(points: DataFrame, radius: float) -> DataFrame:
     """Cluster images that chains of steps no longer than ``radius`` connect. The result is exact.
@@ -41,12 +30,10 @@ def similarity_clusters(points: DataFrame, radius: float) -> DataFrame:
     """
     keyed = points.select("path", "vector", vector_digest("vector").alias("digest"))
     with cached(spread(keyed)) as rows:
-        sample, cell_count = cells.sample_points(rows, cells.COARSE)
-        if len(sample) == 0:
-            return empty_frame(points.sparkSession, _CLUSTER_SCHEMA)
         # Cells narrower than the radius would only multiply the visits.
-        centres = thin_out(cells.fit_centres(sample, cell_count), radius)
-        anchors = sample[closest(centres, sample)]
+        centres, anchors = cells.fit_cells(rows, cells.COARSE, gap=radius)
+        if len(centres) == 0:
+            return empty_frame(points.sparkSession, _CLUSTER_SCHEMA)
         distinct = top_per_group(rows, ["digest"], ["path"], 1)
         routed = checkpoint(_route(distinct, centres, anchors, radius))
         roots = connected_components(_core_links(routed).union(_close_links(routed, radius)))
@@ -60,23 +47,6 @@ def similarity_clusters(points: DataFrame, radius: float) -> DataFrame:
     return sized.select("path", "cluster_path", "cluster_size")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Reduce links until each path points straight at the lowest path it is connected to.
-
-    Every pass lets tasks merge the links they hold, then applies a large-star and a small-star
-    step (Kiveris et al., 2014), so passes grow only with the logarithm of the longest chain.
-    """
-    spark = links.sparkSession
-    ship_package(spark)
-    links = checkpoint(links)
-    while True:
-        with default_settings(spark, _MERGE_SETTINGS):
-            links = checkpoint(links.hint("rebalance", "path").mapInArrow(_merge_held, LINK_SCHEMA))
-        if _is_settled(links):
-            return links
-        links = _small_star(checkpoint(_large_star(links)))
-
-
 def _route(points: DataFrame, centres: np.ndarray, anchors: np.ndarray, radius: float) -> DataFrame:
     """Add ``cell``, ``visits``, and ``is_core``: whether a point is close to its cell's anchor.
 
@@ -102,8 +72,7 @@ def _route(points: DataFrame, centres: np.ndarray, anchors: np.ndarray, radius:
 def _core_links(routed: DataFrame) -> DataFrame:
     """Link the core points of each cell to the lowest of them."""
     core = routed.where("is_core").select("cell", "path")
-    # One row per cell, so at most MAX_CELLS.
-    lowest = F.broadcast(core.groupBy("cell").agg(F.min("path").alias("root")))
+    lowest = broadcast_if_small(core.groupBy("cell").agg(F.min("path").alias("root")))
     return core.join(lowest, "cell").where(F.col("path") != F.col("root")).select("path", "root")
 
 
@@ -111,69 +80,16 @@ def _close_links(routed: DataFrame, radius: float) -> DataFrame:
     """Link close points. A tile emits at most one link per point, however many pairs are close."""
 
     def link(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        paths, visitor, resident = _numbered(visitors["path"], residents["path"])
-        pairs = pairs_within(to_matrix(visitors["vector"]), to_matrix(residents["vector"]), radius)
-        return _links_to_lowest(paths, ((visitor[a], resident[b]) for a, b in pairs))
+        paths, visitor, resident = numbered(visitors["path"], residents["path"])
+        left, right = to_matrix(visitors["vector"]), to_matrix(residents["vector"])
+        pairs = (
+            (visitor[ours[a]], resident[theirs[b]])
+            for ours, theirs in nearby_blocks(left, right, radius)
+            for a, b in pairs_within(left[ours], right[theirs], radius)
+        )
+        linked, roots = spanning_links(len(paths), pairs)
+        return pa.table({"path": paths.take(linked), "root": paths.take(roots)})
 
     visitors = cells.visitors_of(routed.select("path", "vector", "visits"))
-    residents = routed.select("path", "vector", "cell")
-    return cells.compare_within_cells(visitors, residents, link, LINK_SCHEMA)
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Redirect each link to the lowest path that its root links to."""
-    onward = links.groupBy("path").agg(F.min("root")).toDF("root", "onward")
-    followed = salted_lookup(links, onward, "root", "path")
-    return followed.select("path", F.coalesce("onward", "root").alias("root")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link a path with several roots, and all those roots, to the lowest of them."""
-    lowest = links.groupBy("path").agg(F.min("root").alias("lowest"))
-    higher = F.when(F.col("root") == F.col("lowest"), F.col("path")).otherwise(F.col("root"))
-    compared = salted_lookup(links, lowest, "path", "root")
-    return compared.select(higher.alias("path"), F.col("lowest").alias("root"))
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """Tell whether every path has one link at most, and no root has any."""
-    mentions = links.select("path").union(links.select("root").distinct())
-    return mentions.groupBy("path").count().where(F.col("count") > 1).isEmpty()
-
-
-def _merge_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        links = pa.Table.from_batches(held)
-        paths, higher, lower = _numbered(links["path"], links["root"])
-        return _links_to_lowest(paths, [(higher, lower)]).to_batches()
-
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= LINKS_PER_MERGE:
-            yield from merged(held)
-            held, rows = [], 0
-    if held:
-        yield from merged(held)
-
-
-def _numbered(
-    left: pa.ChunkedArray, right: pa.ChunkedArray
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Return the sorted distinct paths of two columns, and both columns as positions in them."""
-    paths = pa.chunked_array(left.chunks + right.chunks).unique().sort()
-    return paths, pc.index_in(left, paths).to_numpy(), pc.index_in(right, paths).to_numpy()
-
-
-def _links_to_lowest(paths: pa.Array, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
-    """Union-find on whole arrays of pairs at a time."""
-    roots = np.arange(len(paths))
-    for left, right in pairs:
-        while (apart := roots[left] != roots[right]).any():
-            left, right = roots[left[apart]], roots[right[apart]]
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(roots, shortened := roots[roots]):
-                roots = shortened
-    linked = np.flatnonzero(roots != np.arange(len(paths)))
-    return pa.table({"path": paths.take(linked), "root": paths.take(roots[linked])})
+    sides = cells.halve_crowded_cells(visitors, routed.select("path", "vector", "cell"), radius)
+    return cells.compare_within_cells(*sides, link, LINK_SCHEMA)

@@ -1,4 +1,4 @@
-"""Starting centres for k-means, worked out on a sample whose size depends on k alone."""
+"""Starting centres for k-means, worked out inside one task on its part of a sample."""
 
 from __future__ import annotations
 
@@ -18,21 +18,25 @@ def cluster_sums(vectors: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarra
 
 def spread_seeds(
     sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Pick up to ``k`` far-apart rows: greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pick up to ``k`` far-apart rows: greedy k-means++ (Arthur and Vassilvitskii, 2007).
+
+    Returns them in the order of picking, and the weighted squared distances left after each.
+    """
     trials = 2 + int(np.log(k))
     offsets = sample - np.median(sample, axis=0)
     lengths = squared_lengths(offsets)
-    seeds, gaps, odds = [], np.inf, weights
+    seeds, costs, gaps, odds = [], [], np.inf, weights
     while len(seeds) < k and odds.sum() > 0:
         candidates = random.choice(len(sample), trials, p=odds / odds.sum())
         squares = lengths[candidates, None] + lengths - 2 * offsets[candidates] @ offsets.T
         outcomes = squares.clip(0.0, gaps)
         best = (outcomes @ weights).argmin()
-        seeds.append(candidates[best])
         gaps = outcomes[best]
         odds = gaps * weights
-    return np.unique(sample[seeds], axis=0)
+        seeds.append(candidates[best])
+        costs.append(odds.sum())
+    return sample[seeds], np.array(costs)
 
 
 def settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:

@@ -13,7 +13,9 @@ import numpy as np
 
 _BLOCK_VALUES = 1 << 18
 _MIN_BLOCK_ROWS = 128
-_TRIAL_PAIRS = 2048
+_TRIAL_PAIRS = 512
+_BOX_ROWS = 256
+_BOX_DIMENSIONS = 8
 
 # How many pairs can be screened in the time that one takes to be checked exactly.
 _EXACT_CHECK_COST = 100
@@ -103,6 +105,27 @@ def best_per_list(
     return order[rank <= k], rank[rank <= k]
 
 
+def nearby_blocks(
+    left: np.ndarray, right: np.ndarray, radius: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut ``right`` into boxes on the leading dimensions; yield the rows near each, and its own.
+
+    Every pair at most ``radius`` apart is in one of these blocks.
+    """
+    left, right = left[:, :_BOX_DIMENSIONS], right[:, :_BOX_DIMENSIONS]
+    blocks = [(np.arange(len(left)), np.arange(len(right)))]
+    while blocks:
+        near, box = blocks.pop()
+        low, high = right[box].min(axis=0), right[box].max(axis=0)
+        gaps = left[near] - left[near].clip(low, high)
+        near = near[squared_lengths(gaps) <= radius**2 * (1 + 1e-9)]
+        if len(near) and len(box) > _BOX_ROWS:
+            ordered = box[np.argsort(right[box, (high - low).argmax()])]
+            blocks += [(near, half) for half in np.array_split(ordered, 2)]
+        elif len(near):
+            yield near, box
+
+
 def pairs_within(
     left: np.ndarray, right: np.ndarray, radius: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

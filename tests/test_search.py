@@ -9,13 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pixelfold.analysis import cells, linkage, search, similarity
+from pixelfold.analysis import cells, graph, linkage, search, similarity
 from pixelfold.analysis.search import Ranking
 from pixelfold.functions import distances
 from pixelfold.queries import neighbours
 from pixelfold.runtime.frames import small_frame
 from pixelfold.runtime.session import default_settings
-from tests.support import brute_force, clouds
+from pixelfold.sources.tables import read_table
+from tests.support import brute_force, clouds, networks
 from tests.support.clouds import names, point_frame
 from tests.support.compare import assert_rows, physical_plan, tuples
 
@@ -105,8 +106,65 @@ def test_a_crowded_cell_is_cut_into_tiles_that_cover_every_pair_once(spark, smal
 def test_the_graph_finds_most_true_neighbours(spark, small_tiles, shape):
     vectors = shape(1500)
     table = brute_force.distances(vectors, vectors) + np.diag([np.inf] * len(vectors))
-    graph = tuples(similarity.neighbour_graph(point_frame(spark, vectors)))
-    assert recall([(int(a), rank, int(b), d) for a, rank, b, d in graph], table, 5) >= 0.93
+    edges = tuples(graph.neighbour_graph(point_frame(spark, vectors)))
+    assert recall([(int(a), rank, int(b), d) for a, rank, b, d in edges], table, 5) >= 0.93
+
+
+def test_the_graph_needs_no_broadcast_of_its_centres(spark, monkeypatch):
+    monkeypatch.setattr(graph, "CELL_ROWS", 6)
+    monkeypatch.setattr(search, "MAX_BROADCAST_POINTS", 60)
+    monkeypatch.setattr(cells, "CENTRES_PER_TASK", 5)
+    vectors = clouds.swarm()
+    table = brute_force.distances(vectors, vectors) + np.diag([np.inf] * len(vectors))
+    edges = tuples(graph.neighbour_graph(point_frame(spark, vectors)))
+    assert recall([(int(a), rank, int(b), d) for a, rank, b, d in edges], table, 5) >= 0.93
+
+
+def count_pairs(spark, monkeypatch, name, *modules):
+    """Have every call of a distance kernel in some modules add its pairs to a counter."""
+    pairs, kernel = spark.sparkContext.accumulator(0), getattr(distances, name)
+
+    def counting(left, right, *others):
+        pairs.add(len(left) * len(right))
+        return kernel(left, right, *others)
+
+    for module in modules:
+        monkeypatch.setattr(module, name, counting)
+    return pairs
+
+
+def test_the_graph_of_one_dense_cloud_takes_nearly_linear_work(spark, monkeypatch):
+    pairs = count_pairs(spark, monkeypatch, "nearest_rows", graph)
+    compare = cells.compare_within_cells
+
+    def counting(visitors, residents, match, schema):
+        def counted(left, right):
+            pairs.add(len(left) * len(right))
+            return match(left, right)
+
+        return compare(visitors, residents, counted, schema)
+
+    monkeypatch.setattr(cells, "compare_within_cells", counting)
+    work = []
+    for rows in (4000, 16000):
+        pairs.value, vectors = 0, clouds.dense(rows)
+        edges = graph.neighbour_graph(point_frame(spark, vectors)).where("path < '00500'")
+        table = brute_force.distances(vectors[:500], vectors)
+        np.fill_diagonal(table, np.inf)
+        matches = [(int(a), rank, int(b), d) for a, rank, b, d in tuples(edges)]
+        assert recall(matches, table, 5) >= 0.93
+        work.append(pairs.value)
+    assert work[1] <= 6 * work[0]
+
+
+def test_linkage_compares_a_falling_share_of_one_dense_cloud(spark, monkeypatch):
+    pairs, shares = count_pairs(spark, monkeypatch, "pairs_within", linkage), []
+    for rows in (4000, 16000):
+        pairs.value = 0
+        points = point_frame(spark, clouds.dense(rows))
+        assert linkage.similarity_clusters(points, 2.0).count() == rows
+        shares.append(pairs.value / rows**2)
+    assert shares[1] < 0.7 * shares[0]
 
 
 @pytest.mark.parametrize("shape", [*SHAPES, clouds.bursts])
@@ -146,8 +204,8 @@ def test_the_graph_of_an_export(spark, data_dir):
     number = {point["path"]: i for i, point in enumerate(points)}
     vectors = brute_force.matrix(points, "vector")
     table = brute_force.distances(vectors, vectors) + np.diag([np.inf] * len(vectors))
-    graph = tuples(neighbours.neighbour_graph(spark, data_dir))
-    assert recall([(number[a], rank, number[b], d) for a, rank, b, d in graph], table, 5) >= 0.93
+    edges = tuples(neighbours.neighbour_graph(spark, data_dir))
+    assert recall([(number[a], rank, number[b], d) for a, rank, b, d in edges], table, 5) >= 0.93
 
 
 def test_the_index_of_an_export(spark, data_dir):
@@ -180,13 +238,18 @@ def test_neighbours_kept_by_each_width(spark, data_dir):
         kept = [len(a & b) for a, b in zip(truth, nearest(vectors * factors @ axes[:width].T))]
         expected.append((width, width, np.mean(kept) / 10))
     assert_rows(neighbours.neighbour_recall_by_width(spark, data_dir), expected)
+    features = read_table(spark, data_dir, "image_features")
+    sampled = similarity.neighbour_recall_by_width(features, [8, 32, 128], queries=len(truth) // 3)
+    assert_rows(sampled, expected, tolerance=0.07)
 
 
 @pytest.mark.parametrize(
     ("shape", "radius"),
     [(clouds.blobs, 5.0), (clouds.noise, 6.2), (clouds.lattice, 1.0), (clouds.swarm, 6.0)],
 )
-def test_single_linkage_is_exact(spark, small_tiles, shape, radius):
+def test_single_linkage_is_exact(spark, small_tiles, monkeypatch, shape, radius):
+    monkeypatch.setattr(cells, "MAX_RESIDENTS", 20)
+    monkeypatch.setattr(cells, "CENTRES_PER_TASK", 5)
     vectors = shape()
     linked = brute_force.distances(vectors, vectors) <= radius
     lowest, before = np.arange(len(vectors)), None
@@ -210,6 +273,33 @@ def test_near_copies_are_clustered_without_being_compared(spark, monkeypatch):
     assert tuples(clusters.drop("path").distinct()) == [("00000", 1000)] and visits == [0]
 
 
+def test_boxes_part_no_close_pair():
+    vectors = clouds.lattice(1500)
+    met = np.zeros((1500, 1500), int)
+    for near, box in distances.nearby_blocks(vectors, vectors, 2.0):
+        met[np.ix_(near, box)] += 1
+    assert (met[brute_force.distances(vectors, vectors) <= 2.0] == 1).all() and met.mean() < 0.25
+
+
+def test_uploaded_pictures_find_the_images_most_like_them(spark, odd_dir):
+    def sound(rows):
+        return [row for row in rows if networks.embedded(row["content"]) is not None]
+
+    def features(rows):
+        return np.array([networks.embedded(row["content"]) for row in rows])
+
+    files = brute_force.image_files(odd_dir)
+    factors, _, axes = brute_force.pca(features(sound(brute_force.sample(files))))
+    events = sound(brute_force.rows_of(odd_dir, "image_uploads"))
+    uploads = {row["upload_id"]: row for row in events}
+    scores = (features(rows) * factors @ axes.T for rows in (uploads.values(), sound(files)))
+    nearest = np.sort(brute_force.distances(*scores))[:, :10]
+    expected = [(key, i + 1, d) for key, row in zip(uploads, nearest) for i, d in enumerate(row)]
+    found = neighbours.search_by_image(spark, odd_dir)
+    assert_rows(found.select("upload_id", "rank", "distance"), expected, tolerance=0.02)
+    assert found.where("upload_id = 20 AND rank = 1").first().path == "Test/fig/2.jpg"
+
+
 def test_pairs_that_differ_only_in_late_dimensions_are_not_linked():
     vectors = clouds.swarm()[1::3]
     twins = vectors + np.where(np.arange(300) % 2, 0.9, 1.1)[:, None] * np.eye(48)[-1]
