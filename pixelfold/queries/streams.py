@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.analysis.classification import split_held_out
+from pixelfold.analysis.classification import Classifier, split_held_out
 from pixelfold.functions.vectors import l2_norm
 from pixelfold.operators.features import gather_components
 from pixelfold.operators.pca import fit_pca
 from pixelfold.operators.pca_reports import explained_variance
+from pixelfold.plans.recognition import train_recogniser
 from pixelfold.queries import sql_fragments as sql
 from pixelfold.runtime.scratch import scratch_location
 from pixelfold.sources.compaction import image_table
 from pixelfold.sources.network import read_network
 from pixelfold.sources.tables import SCHEMAS, read_table, scan_parquet, score_schema, stream_table
-from pixelfold.sources.tree import is_image_file
+from pixelfold.sources.tree import is_image_file, labelled_images
 from pixelfold.sources.versioned import live_rows
 from pixelfold.streaming import features, images
 from pixelfold.streaming.sinks import catch_up
@@ -83,6 +84,17 @@ def stream_embed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("upload_id", "path", "label", l2_norm("features").alias("feature_norm"))
 
 
+def stream_recognise_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the categories from the image files, then name that of each upload as it arrives."""
+    output, checkpoint = _locations(spark)
+    network, model = read_network(spark, data_dir), scratch_location(spark, "classifier")
+    train_recogniser(labelled_images(read_table(spark, data_dir, "image_files")), network, model)
+    uploads = stream_table(spark, data_dir, "image_uploads")
+    classifier = Classifier.load(spark, model)
+    catch_up(spark, images.recognise_uploads(uploads, network, classifier, output, checkpoint))
+    return scan_parquet(spark, output, schema=images.PREDICTIONS_SCHEMA).drop("batch")
+
+
 def stream_invalid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the daily share of corrupt uploads per label."""
     output, checkpoint = _locations(spark)

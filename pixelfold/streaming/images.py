@@ -10,21 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pixelfold.analysis.classification import Classifier
 from pixelfold.functions.decoding import decoding_fault
 from pixelfold.operators.changes import upload_changes, uploaded_images
 from pixelfold.operators.inference import BATCH_SIZE, embed_in_place
 from pixelfold.operators.quality import invalid_rates
 from pixelfold.operators.sampling import PER_LABEL, stratified_sample
 from pixelfold.plans.refresh import refresh_images
+from pixelfold.runtime.bounded import fits_broadcast
+from pixelfold.runtime.frames import cached
 from pixelfold.runtime.skew import drop_repeats
 from pixelfold.sources.compaction import IMAGE_COLUMNS, IMAGE_WRITE_OPTIONS
 from pixelfold.sources.network import Network
 from pixelfold.sources.tree import label_from_path
 from pixelfold.sources.versioned import VersionedTable
-from pixelfold.streaming.sinks import append_to, for_each_batch, upsert_totals
+from pixelfold.streaming.sinks import append_batches, append_to, for_each_batch, upsert_totals
 
 UPLOAD_FEATURES_SCHEMA = "upload_id bigint, path string, label string, features array<float>"
 
+PREDICTIONS_SCHEMA = (
+    "upload_id bigint, path string, label string, is_valid boolean, predicted string,"
+    " confidence double"
+)
+
 _SECONDS_PER_DAY = 86400
 
 
@@ -60,7 +68,14 @@ def maintain_sample(
     """
 
     def resample(batch: DataFrame, _: int) -> None:
-        contenders = table.read().drop("place").unionByName(batch).distinct()
+        sample = table.read()
+        last = sample.where(F.col("place") == per_label).select("label", "path")
+        last = last.toDF("full_label", "last_path")
+        # In a long stream nearly every arrival comes after the last path of a full label.
+        if fits_broadcast(last):
+            is_late = F.col("label").eqNullSafe(last.full_label) & (F.col("path") >= last.last_path)
+            batch = batch.join(F.broadcast(last), is_late, "left_anti")
+        contenders = sample.drop("place").unionByName(batch).distinct()
         table.replace(stratified_sample(contenders, per_label, rank="place"))
 
     return for_each_batch(images.select("path", "label"), resample, checkpoint)
@@ -73,9 +88,30 @@ def embed_uploads(
 
     The shuffle that drops repeats also spreads the images evenly for the network.
     """
-    images = uploaded_images(uploads).select("upload_id", "path", "label", "content")
-    features = embed_in_place(drop_repeats(images, "upload_id"), network, batch_size)
-    return append_to(features, output, checkpoint)
+    return append_to(_upload_features(uploads, network, batch_size), output, checkpoint)
+
+
+def recognise_uploads(
+    uploads: DataFrame,
+    network: Network,
+    classifier: Classifier,
+    output: str,
+    checkpoint: str,
+    batch_size: int = BATCH_SIZE,
+) -> DataStreamWriter:
+    """Append the category that ``classifier`` gives each uploaded image; see the schema above.
+
+    The classifier has to be one that was fitted on the features of ``network``. A corrupt image
+    gets a row without a prediction.
+    """
+
+    def store(batch: DataFrame, folder: str) -> None:
+        with cached(batch) as features:
+            named = classifier.predict(features.drop("path", "label"), ["upload_id"])
+            checked = features.withColumn("is_valid", F.isnotnull("features")).drop("features")
+            checked.join(named, "upload_id", "left").write.mode("overwrite").parquet(folder)
+
+    return append_batches(_upload_features(uploads, network, batch_size), store, output, checkpoint)
 
 
 def monitor_invalid_rates(
@@ -95,3 +131,8 @@ def monitor_invalid_rates(
     once = drop_repeats(verdicts, "upload_id")
     rates = invalid_rates(once, ["event_day", "label"], F.col("corrupt"))
     return upsert_totals(rates, table, checkpoint)
+
+
+def _upload_features(uploads: DataFrame, network: Network, batch_size: int) -> DataFrame:
+    images = uploaded_images(uploads).select("upload_id", "path", "label", "content")
+    return embed_in_place(drop_repeats(images, "upload_id"), network, batch_size)

@@ -40,6 +40,21 @@ def append_to(stream: DataFrame, location: str, checkpoint: str) -> DataStreamWr
     return writer.option("checkpointLocation", checkpoint)
 
 
+def append_batches(
+    stream: DataFrame, store: Callable[[DataFrame, str], None], location: str, checkpoint: str
+) -> DataStreamWriter:
+    """Have ``store`` write each batch to a partition of its own, which a replay overwrites."""
+    spark = stream.sparkSession
+    require_own_output(spark, location, _last_batch(spark, location), checkpoint)
+    if not storage.exists(spark, location):
+        storage.write_bytes(spark, storage.child(location, "_started"), b"")
+
+    def store_partition(batch: DataFrame, number: int) -> None:
+        store(batch, storage.child(location, f"batch={number}"))
+
+    return for_each_batch(stream, store_partition, checkpoint)
+
+
 def require_own_output(spark: SparkSession, output: str, last_batch: int, checkpoint: str) -> None:
     """Refuse an output that is ahead of the checkpoint: new batches would pass for replays."""
     if last_batch > _last_batch(spark, storage.child(checkpoint, "offsets")):
@@ -77,6 +92,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
 
 
 def _last_batch(spark: SparkSession, batch_log: str) -> int:
-    """Return the highest batch number in one of a stream's log folders; -1 if there is none."""
-    names = [name.removesuffix(".compact") for name in storage.child_names(spark, batch_log)]
+    """Return the highest batch number in one of a stream's folders; -1 if there is none."""
+    names = storage.child_names(spark, batch_log)
+    names = [name.removeprefix("batch=").removesuffix(".compact") for name in names]
     return max((int(name) for name in names if name.isdecimal()), default=-1)

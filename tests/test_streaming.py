@@ -1,18 +1,22 @@
 """Every stream is fed in shuffled pieces, restarted after each, and made to replay a batch."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pixelfold.analysis.classification import Classifier
 from pixelfold.operators.pca import fit_pca
 from pixelfold.operators.scaling import NotEnoughData
+from pixelfold.plans.recognition import train_recogniser
 from pixelfold.plans.reduction import score_table
 from pixelfold.queries import streams
 from pixelfold.sources.compaction import image_table
 from pixelfold.sources.tables import read_table, scan_parquet, stream_table
-from pixelfold.sources.tree import is_image_file, stream_files
+from pixelfold.sources.tree import is_image_file, labelled_images, stream_files
 from pixelfold.sources.versioned import live_rows
 from pixelfold.streaming import features, images
 from pixelfold.streaming.sinks import catch_up, start
@@ -87,6 +91,30 @@ def test_sample(spark, feed, odd_dir):
     assert_matches_sql(table.read(), streams.SAMPLE_PLACES_SQL, odd_dir)
 
 
+def test_a_long_stream_keeps_few_revisions_and_lets_lower_paths_in(spark, feed):
+    table = replace(images.sample_table(spark, feed.output), retain=1)
+    for number, path in enumerate("dfbfgae"):
+        rows = pa.table({"path": [path, path + "0"], "label": ["x", None]})
+        pq.write_to_dataset(rows, feed.folder / "arrivals", basename_template=f"{number}-{{i}}")
+    reader = spark.readStream.schema("path string, label string").option("maxFilesPerTrigger", 1)
+    arrivals = reader.parquet(str(feed.folder / "arrivals"))
+    catch_up(spark, images.maintain_sample(arrivals, table, feed.checkpoint, per_label=2))
+    assert_rows(table.read(), [("a", "x", 1), ("b", "x", 2), ("a0", None, 1), ("b0", None, 2)])
+    assert len(list(feed.folder.glob("output/_revisions/*"))) == 2
+
+
+def test_recognition(spark, feed, odd_dir, network, tmp_path):
+    files, model = read_table(spark, odd_dir, "image_files"), str(tmp_path / "model")
+    train_recogniser(labelled_images(files), network, model)
+    job = network, Classifier.load(spark, model), feed.output, feed.checkpoint
+    feed.run("image_uploads", lambda rows: images.recognise_uploads(rows, *job))
+    stored = scan_parquet(spark, feed.output).drop("batch")
+    assert_rows(stored, tuples(streams.stream_recognise_uploads(spark, odd_dir)), tolerance=1e-4)
+    sound = {row["upload_id"]: read_bmp(row["content"]) is not None for row in uploaded(odd_dir)}
+    flags = "is_valid", "predicted IS NOT NULL", "(confidence BETWEEN 0 AND 1) IS TRUE"
+    assert_rows(stored.selectExpr("upload_id", *flags), [(i, *[ok] * 3) for i, ok in sound.items()])
+
+
 def test_embedding(spark, feed, odd_dir, network):
     locations = feed.output, feed.checkpoint
     feed.run("image_uploads", lambda rows: images.embed_uploads(rows, network, *locations))
