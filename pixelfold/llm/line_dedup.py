@@ -6,7 +6,7 @@ of a large family of lines are never listed:
 
 1. Lines with equal sets are reduced to the first.
 2. Each other line is verified against the most promising candidate that the filters leave it.
-3. Only the few lines for which that fails are verified against all their candidates.
+3. Only the few lines for which that fails, and which have more, are verified against all of them.
 """
 
 import math
@@ -30,9 +30,9 @@ from pixelfold.llm.arrays import (
     set_digests,
 )
 from pixelfold.llm.frames import ascii_lower, identified_texts, lookup, split_repeats
-from pixelfold.llm.prefix_filter import Threshold
+from pixelfold.llm.prefix_filter import UNSEEN, Threshold
 from pixelfold.llm.words import NEWLINE, WORD_PATTERN, split_words, text_slices
-from pixelfold.runtime.bounded import broadcast_model
+from pixelfold.runtime.bounded import broadcast_if_small, broadcast_model
 from pixelfold.runtime.jvm import source_bytes
 from pixelfold.runtime.partials import aggregate_batches
 from pixelfold.runtime.scratch import stored
@@ -53,9 +53,6 @@ _SET_SCHEMA = (
 _POSTINGS_SCHEMA = "group bigint, length_class int, postings binary"
 _CANDIDATE_SCHEMA = "doc_id bigint, line int, distance int, other_doc_id bigint, other_line int"
 
-# Stands for the candidates that a line may have in the other pieces of a split word.
-_UNSEEN_DISTANCE = 1 << 30
-
 
 @dataclass(frozen=True)
 class _Frequencies:
@@ -110,13 +107,17 @@ def _matches(texts: DataFrame, threshold: Threshold) -> DataFrame:
     volume = volume - int(threshold.smallest_partner(volume)) + sets.count()
     everyone = lines.withColumns({"rest": F.col("size"), "seeks": F.lit(True)})
     offered = _candidates(everyone, volume, frequencies, threshold, exhaustive=False)
-    best = offered.groupBy(_LINE).agg(F.min(F.struct("distance", *_OTHER)).alias("best"))
-    tried = stored(best.select(*_LINE, "best.*"), "best-candidates")
+    offer = F.struct("distance", *_OTHER)
+    has_more = F.min(F.struct(*_OTHER)) != F.max(F.struct(*_OTHER))
+    has_more |= F.max("distance") == UNSEEN
+    best = offered.groupBy(_LINE).agg(F.min(offer).alias("best"), has_more.alias("has_more"))
+    tried = stored(best.select(*_LINE, "best.*", "has_more"), "best-candidates")
     matches = _verified(tried, texts, threshold)
 
-    doubtful = stored(tried.select(_LINE).join(matches, _LINE, "anti"), "doubtful-lines")
+    doubtful = tried.where("has_more").select(_LINE).join(matches, _LINE, "anti")
+    doubtful = stored(doubtful, "doubtful-lines")
     if not doubtful.isEmpty():
-        rivals = _rivals(lines, doubtful)
+        rivals = _rivals(lines, doubtful, threshold)
         offered = _candidates(rivals, volume, frequencies, threshold, exhaustive=True)
         tried = stored(offered.drop("distance").distinct(), "all-candidates")
         matches = matches.union(_verified(tried, texts, threshold))
@@ -182,15 +183,22 @@ def _line_sets(texts: DataFrame, frequencies: Broadcast, threshold: Threshold) -
     return stored(texts.mapInArrow(describe_all, _SET_SCHEMA), "line-sets")
 
 
-def _rivals(lines: DataFrame, doubtful: DataFrame) -> DataFrame:
-    """Give the postings of the words in the prefixes of doubtful lines; only those lines seek."""
-    words = lookup(lines, doubtful, _LINE).select(F.explode("prefix").alias("word")).distinct()
-    postings = lines.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
-    postings = lookup(postings, stored(words, "doubtful-words"), "word")
-    flagged = lookup(postings, doubtful.withColumn("seeks", F.lit(True)), _LINE, "left")
-    rest = (F.col("size") - F.col("position")).alias("rest")
-    seeks = F.isnotnull("seeks").alias("seeks")
-    return flagged.select(*_LINE, "size", "bitmap", F.array("word").alias("prefix"), rest, seeks)
+def _rivals(lines: DataFrame, doubtful: DataFrame, threshold: Threshold) -> DataFrame:
+    """Give the postings of doubtful lines, which seek, and all that pass the filters with one."""
+
+    def postings(of: DataFrame, seeks: bool) -> DataFrame:
+        placed = of.select("*", F.posexplode("prefix").alias("position", "word"))
+        rest = F.col("size") - F.col("position")
+        return placed.withColumns({"prefix": F.array("word"), "rest": rest, "seeks": F.lit(seeks)})
+
+    seekers = stored(postings(lookup(lines, doubtful, _LINE), True), "doubtful-postings")
+    sought = seekers.groupBy("word", "size").agg(F.max("rest"))
+    sought = broadcast_if_small(sought.toDF("sought_word", "sought_size", "sought_rest"))
+    shared = F.least("rest", "sought_rest").cast("long")
+    union = F.col("size") + F.col("sought_size") - shared
+    may_match = (F.col("word") == F.col("sought_word")) & threshold.is_reached(shared, union)
+    others = postings(lookup(lines, doubtful, _LINE, "anti"), False)
+    return seekers.unionByName(others.join(sought, may_match, "semi"))
 
 
 def _candidates(
@@ -222,7 +230,7 @@ def _candidates(
         packed = np.frombuffer(b"".join(group["postings"].to_pylist()), kind)
         is_split = (frequencies.value.pieces(packed["word"]) > 1) & (not exhaustive)
         unseen = np.flatnonzero(is_split)
-        found = [(unseen, unseen, np.full(len(unseen), _UNSEEN_DISTANCE, np.int32))]
+        found = [(unseen, unseen, np.full(len(unseen), UNSEEN, np.int32))]
         found += prefix_filter.screen(packed, threshold, exhaustive)
         us, them, distance = map(np.concatenate, zip(*found))
         ours, theirs = ([packed[name][side] for name in _LINE] for side in (us, them))
@@ -260,8 +268,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> DataF
     paired = pairs.join(lines, _LINE).join(lines.toDF(*_OTHER, "other_words"), _OTHER)
     ours, theirs = F.split("words", " "), F.split("other_words", " ")
     shared, both = F.size(F.array_intersect(ours, theirs)), F.size(ours) + F.size(theirs)
-    shared, union = shared.cast("long"), (both - shared).cast("long")
-    reached = shared * threshold.bottom >= union * threshold.top
+    reached = threshold.is_reached(shared.cast("long"), (both - shared).cast("long"))
     earliest = paired.where(reached).groupBy(_LINE).agg(F.min(F.struct(*_OTHER)).alias("other"))
     return stored(earliest.select(*_LINE, "other.*"), "matches")
 

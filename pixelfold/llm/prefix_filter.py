@@ -11,14 +11,17 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+from pyspark.sql import Column
 
 from pixelfold.llm.arrays import bounds_of, ranges, slices
 
 # Sets up to these sizes have bitmaps of 1, 2, 4 and so on 64-bit words; larger ones get 32.
 _CLASS_LIMITS = 48 * 2 ** np.arange(5)
 
-# Bitmap words that are compared at a time.
-_WORDS_AT_ONCE = 1 << 18
+# The distance of candidates that were not looked at.
+UNSEEN = 1 << 14
+
+_PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,10 @@ class Threshold:
             raise ValueError(f"A similarity threshold must be above 0 and at most 1, not {value}")
         return cls(*Fraction(value).limit_denominator(10_000).as_integer_ratio())
 
+    def is_reached(self, shared: Column, union: Column) -> Column:
+        """Whether two sets match that have so many words in common and in all."""
+        return shared * self.bottom >= union * self.top
+
     def smallest_partner(self, size: np.ndarray) -> np.ndarray:
         """The length filter: the fewest words of a set that can match one of ``size``."""
         return -(-size * self.top // self.bottom)
@@ -103,8 +110,9 @@ def screen(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield seeking postings, earlier ones that pass all filters with them, and their distances.
 
-    Unless ``exhaustive``, a posting stops at the first stretch of partners that holds a candidate
-    and yields only the nearest, so a word shared by very many similar lines costs linear time.
+    Unless ``exhaustive``, a posting stops at the first stretch of partners that holds several
+    candidates, so a word shared by very many similar lines costs linear time. It then yields the
+    nearest, and itself at ``UNSEEN`` distance to say that there are more.
     """
     keys = packed["word"].astype(np.int64) << 31 | packed["size"]
     order = np.argsort(keys)
@@ -120,7 +128,7 @@ def screen(
     while len(seekers):
         counts = np.minimum(high[seekers] - low[seekers], stretch)
         ends = low[seekers] + counts
-        for rows in slices(counts, _WORDS_AT_ONCE):
+        for rows in slices(counts, _PAIRS_AT_ONCE):
             us = np.repeat(seekers[rows], counts[rows])
             them = ranges(low[seekers[rows]], counts[rows])
             distance = np.zeros(len(us), np.int16)
@@ -137,8 +145,10 @@ def screen(
             found = np.flatnonzero(is_earlier & may_match)
             if not exhaustive:
                 found = found[np.argsort(distance[found], kind="stable")]
-                found = found[np.unique(us[found], return_index=True)[1]]
-                high[us[found]] = 0
+                finders, nearest, many = np.unique(us[found], return_index=True, return_counts=True)
+                found, stopped = found[nearest], finders[many > 1]
+                high[stopped] = 0
+                yield order[stopped], order[stopped], np.full(len(stopped), UNSEEN, np.int16)
             yield order[us[found]], order[them[found]], distance[found]
         low[seekers] = ends
         seekers, stretch = seekers[ends < high[seekers]], 2 * stretch
