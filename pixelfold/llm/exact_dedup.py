@@ -110,6 +110,16 @@ def find_repeats(fingerprints: DataFrame, index: DigestIndex) -> DataFrame:
     )
 
 
+def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """Keep the rows, with all their columns, of the ids that :func:`find_repeats` keeps.
+
+    Rows without an id cannot be told apart, and all stay.
+    """
+    verdicts = find_repeats(fingerprint(docs), index).groupBy("doc_id")
+    dropped = verdicts.agg(F.bool_or("kept").alias("kept")).where(~F.col("kept")).drop("kept")
+    return lookup(docs, stored(dropped, "dropped"), "doc_id", "anti").select(docs["*"])
+
+
 def _winners(fingerprints: DataFrame) -> DataFrame:
     merit = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id")
     keep_id, size = F.min(merit)["doc_id"].alias("keep_id"), F.count("*").alias("group_size")

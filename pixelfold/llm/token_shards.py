@@ -6,6 +6,7 @@
 tokenized once, and no task waits to learn how many tokens come before its own.
 """
 
+import logging
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -29,6 +30,8 @@ from pixelfold.runtime.shipping import ship_package
 from pixelfold.runtime.storage import child, read_bytes
 from pixelfold.sources.tables import scan_parquet
 
+log = logging.getLogger(__name__)
+
 # A task tokenizes about this much stored input, and a shard holds at most about this much text.
 PART_BYTES = 32 << 20
 SHARD_BYTES = 4 << 20
@@ -88,6 +91,7 @@ def write_token_shards(
     sizes = _shards(spark, location).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     starts = with_total_before(sizes, "part_tokens", "part_start", ["part"])
     starts.write.parquet(child(location, "parts"))
+    log.info("Wrote token shards to %s", location)
 
 
 def read_documents(

@@ -39,6 +39,8 @@ def test_a_new_batch_is_checked_against_a_stored_index(spark, tmp_path):
     expected += [(i, i, 1, True, False) for i in range(10, 99)]
     found = exact_dedup.find_repeats(fingerprints(spark, rows), index)
     assert_rows(found.select(VERDICT), expected)
+    docs = documents(spark, rows)
+    assert sorted(exact_dedup.drop_copies(docs, index).collect()) == docs.collect()[2:]
 
 
 @pytest.mark.parametrize("indexed", [True, False])
