@@ -26,7 +26,7 @@ def write_features(spark: SparkSession, data_dir: str) -> DataFrame:
     for setting in ("", " AUTO ", "4", "0", "many"):
         limit = export.write_features(scores, output, setting)
         stored = scan_parquet(spark, output)
-        shape = stored.count(), len(stored.columns), len(stored.inputFiles())
+        shape = stored.count(), len(stored.columns), export.list_data_files(spark, output).count()
         outcomes.append((setting, limit.files, limit.malformed, *shape))
     schema = (
         "setting string, target_files int, warned boolean,"

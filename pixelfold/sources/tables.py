@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.vectors import COMPONENT_PREFIX
+from pixelfold.runtime.jvm import source_bytes
 from pixelfold.runtime.storage import child, escape_glob
 
 FEATURE_DIM = 1280
@@ -67,7 +68,7 @@ def scan_parquet(spark: SparkSession, *locations: str, schema: str | None = None
 def scan_checked(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read a table that comes from elsewhere, refusing it if it lacks a column of ``schema``."""
     table = scan_parquet(spark, location, schema=schema)
-    stored = scan_parquet(spark, location).columns if table.inputFiles() else table.columns
+    stored = scan_parquet(spark, location).columns if source_bytes(table) else table.columns
     missing = [name for name in table.columns if name not in stored]
     if missing:
         raise ValueError(f"The table at {location} lacks the columns {', '.join(missing)}")
