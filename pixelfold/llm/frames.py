@@ -2,11 +2,21 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelfold.runtime.bounded import broadcast_if_small
+from pixelfold.runtime.bounded import broadcast_if_small, broadcast_model, fits_broadcast
+from pixelfold.runtime.partials import aggregate_batches
 from pixelfold.runtime.scratch import stored
+from pixelfold.runtime.session import default_settings
+
+# The most that a bit set of document ids may take. A fuller one only lets more texts through.
+MAX_SIEVE_BYTES = 128 << 20
+
+# Every batch of ids makes a bit set of its own.
+_LARGE_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(1 << 22)}
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -32,6 +42,33 @@ def lookup(
     return rows.join(broadcast_if_small(table), on, how)
 
 
+def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join ``texts`` to a stored table about some of the documents, with one row per ``doc_id``.
+
+    If that is too large to broadcast, a bit set of its hashed ids is broadcast instead, so that
+    few texts besides the wanted ones reach the shuffle.
+    """
+    if fits_broadcast(wanted) or not (count := wanted.count()):
+        return texts.join(F.broadcast(wanted), "doc_id")
+    size = min(MAX_SIEVE_BYTES, 4 * count)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(8 * size))
+
+    def mark(batch: pa.RecordBatch) -> np.ndarray:
+        bits, places = np.zeros(size, np.uint8), batch[0].to_numpy()
+        np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
+        return bits
+
+    @F.arrow_udf("boolean")
+    def is_marked(column: pa.Array) -> pa.Array:
+        places = column.to_numpy()
+        return pa.array(sieve.value[places >> 3] >> (places & 7) & 1 == 1)
+
+    with default_settings(texts.sparkSession, _LARGE_BATCHES):
+        bits = aggregate_batches(wanted.select(place), mark, np.bitwise_or, size)
+    sieve = broadcast_model(texts.sparkSession, bits, size)
+    return texts.where(is_marked.asNondeterministic()(place)).join(wanted, "doc_id")
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Give ``doc_id, text`` with one row per id, for operators that refer to documents by id.
 

@@ -29,7 +29,7 @@ from pixelfold.llm.arrays import (
     ranges,
     set_digests,
 )
-from pixelfold.llm.frames import ascii_lower, identified_texts, lookup, split_repeats
+from pixelfold.llm.frames import ascii_lower, fetch_texts, identified_texts, lookup, split_repeats
 from pixelfold.llm.prefix_filter import UNSEEN, Threshold
 from pixelfold.llm.words import NEWLINE, WORD_PATTERN, split_words, text_slices
 from pixelfold.runtime.bounded import broadcast_if_small, broadcast_model
@@ -258,7 +258,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> DataF
     pairs = pairs.where(F.struct(*_OTHER).cast("struct<doc_id:bigint,line:int>") < F.struct(*_LINE))
     wanted = pairs.select(_LINE).union(pairs.select(_OTHER)).groupBy("doc_id")
     wanted = stored(wanted.agg(F.collect_set("line").alias("wanted")), "wanted-lines")
-    lines = lookup(texts, wanted, "doc_id").select(
+    lines = fetch_texts(texts, wanted).select(
         "doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
     words = F.array_distinct(F.regexp_extract_all(ascii_lower("text"), F.lit(WORD_PATTERN), 0))

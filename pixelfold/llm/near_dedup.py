@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.llm import darts
 from pixelfold.llm.arrays import bounds_of, list_array, mix, owners_of, ranges, set_digests
-from pixelfold.llm.frames import identified_texts, lookup, split_repeats
+from pixelfold.llm.frames import fetch_texts, identified_texts, lookup, split_repeats
 from pixelfold.llm.words import text_function, text_slices
 from pixelfold.runtime.graphs import connected_components, spanning_links
 from pixelfold.runtime.scratch import stored
@@ -96,7 +96,7 @@ def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     originals, copies = split_repeats(_sketch(texts, similarity), F.col("doc_id"))
     members = _bucket_members(originals)
     trials = _choose_pivots(members)
-    texts = stored(lookup(texts, trials, "doc_id"), "candidate-texts")
+    texts = stored(fetch_texts(texts, trials), "candidate-texts")
     trials = stored(_compare_with_pivots(texts, similarity), "trials")
     links = trials.where("is_linked").select("doc_id", "pivot")
     links = links.union(copies.select("doc_id", "first"))
