@@ -11,6 +11,7 @@ bucket may hold a third of the corpus, so its pairs are never listed. They are s
 4. What remains is compared exhaustively, in tiles of bounded size that emit a spanning forest.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -26,10 +27,12 @@ from pixelfold.llm.frames import fetch_texts, identified_texts, lookup, split_re
 from pixelfold.llm.words import text_function, text_slices
 from pixelfold.runtime.graphs import connected_components, spanning_links
 from pixelfold.runtime.scratch import stored
+from pixelfold.runtime.session import task_slots
 
 # A tile compares two blocks, each with about this much text and at most about this many documents.
 BLOCK_BYTES = 2 << 20
 BLOCK_DOCS = 1024
+_MIN_BLOCK_DOCS = 64
 
 # Shingles that a tile multiplies out at a time.
 _MATRIX_COLUMNS = 1024
@@ -216,7 +219,10 @@ def _compare_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similari
     family = ["pivot", "is_linked"]
     load = F.sum(F.greatest("size", F.lit(BLOCK_BYTES // BLOCK_DOCS)))
     families = members.drop("bucket").distinct().groupBy(family)
-    pieces = stored(families.agg(F.ceil(load / BLOCK_BYTES).alias("pieces")), "families")
+    # A family that fits one block is still cut up, so that its tiles keep all cores busy.
+    for_all_cores = F.lit(math.isqrt(2 * task_slots(texts.sparkSession)))
+    pieces = F.greatest(load / BLOCK_BYTES, F.least(F.count("*") / _MIN_BLOCK_DOCS, for_all_cores))
+    pieces = stored(families.agg(F.ceil(pieces).alias("pieces")), "families")
     block = F.struct(*family, F.pmod(F.xxhash64("doc_id"), "pieces").alias("piece"))
     placed = lookup(members, pieces, family).select("doc_id", "bucket", block.alias("block"))
     present = stored(placed.groupBy("bucket").agg(F.collect_set("block").alias("others")), "blocks")
