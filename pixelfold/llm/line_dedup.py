@@ -20,15 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.llm import prefix_filter
-from pixelfold.llm.arrays import (
-    binary_array,
-    bounds_of,
-    list_array,
-    mix,
-    owners_of,
-    ranges,
-    set_digests,
-)
+from pixelfold.llm.arrays import bounds_of, list_array, mix, owners_of, ranges, set_digests
 from pixelfold.llm.frames import ascii_lower, fetch_texts, identified_texts, lookup, split_repeats
 from pixelfold.llm.prefix_filter import UNSEEN, Threshold
 from pixelfold.llm.words import NEWLINE, WORD_PATTERN, split_words, text_slices
@@ -220,14 +212,14 @@ def _candidates(
                 posting = owners_of(copies)
                 group = (packed["word"][posting] + ranges(own, copies) % pieces[posting]) % groups
                 present, counts = np.unique(group, return_counts=True)
-                raw = packed.view(f"V{packed.itemsize}")[posting[np.argsort(group, kind="stable")]]
-                blobs = binary_array(raw, bounds_of(counts) * packed.itemsize)
+                order = posting[np.argsort(group, kind="stable")]
+                blobs = prefix_filter.to_planes(packed, order, bounds_of(counts))
                 lengths = np.full(len(present), length, np.int32)
                 yield pa.record_batch([present, lengths, blobs], [*_GROUP, "postings"])
 
     def screen(group: pa.Table) -> pa.Table:
-        kind = prefix_filter.posting_type(group["length_class"][0].as_py())
-        packed = np.frombuffer(b"".join(group["postings"].to_pylist()), kind)
+        length = group["length_class"][0].as_py()
+        packed = prefix_filter.from_planes(group["postings"].to_pylist(), length)
         is_split = (frequencies.value.pieces(packed["word"]) > 1) & (not exhaustive)
         unseen = np.flatnonzero(is_split)
         found = [(unseen, unseen, np.full(len(unseen), UNSEEN, np.int32))]

@@ -9,6 +9,7 @@ al., 2020). None of these filters ever discards a pair that reaches the threshol
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column
@@ -80,6 +81,22 @@ def posting_type(length: int) -> np.dtype:
     return np.dtype([*scalars.items(), ("bitmap", "u8", (1 << length,))])
 
 
+def to_planes(packed: np.ndarray, order: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Cut postings, taken in ``order``, into blobs: all their first bytes, all second, and so on.
+
+    Most of these planes are nearly constant, so the shuffle compresses them to almost nothing.
+    """
+    rows = packed.view(np.uint8).reshape(-1, packed.itemsize).take(order, axis=0)
+    return [rows[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())]
+
+
+def from_planes(blobs: list[bytes], length: int) -> np.ndarray:
+    """Join blobs of :func:`to_planes` into the postings of a length class."""
+    kind = posting_type(length)
+    planes = np.hstack([np.frombuffer(blob, np.uint8).reshape(kind.itemsize, -1) for blob in blobs])
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def postings(
     lines: dict[str, np.ndarray], threshold: Threshold
 ) -> Iterator[tuple[int, np.ndarray]]:
