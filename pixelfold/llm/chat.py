@@ -24,6 +24,7 @@ MARKERS = {
 }
 OTHER_MARKERS = ("[ROLE]", "[/ROLE]")
 LOSS_ROLE = "assistant"
+TURNS_PER_RECORD = 1024
 
 _PAIRS = [*MARKERS.values(), OTHER_MARKERS]
 _CONTROLS = [control for pair in _PAIRS for control in pair]
@@ -34,21 +35,19 @@ _ANY_CONTROL = "|".join(map(re.escape, _CONTROLS))
 _NOTHING, _CONTROL_STRINGS, _AMPERSANDS = range(3)
 
 
-def format_chats(turns: DataFrame, turns_per_record: int | None = None) -> DataFrame:
+def format_chats(turns: DataFrame, turns_per_record: int = TURNS_PER_RECORD) -> DataFrame:
     """Render ``conv_id, turn, role, text`` as ``conv_id, part, formatted, loss_spans``.
 
     ``loss_spans`` lists the ``start`` (from 0) and ``length`` in code points of every assistant
-    text in ``formatted``. A record is a whole conversation, as part 0, and has to fit in memory.
-    Where conversations may be endless, ``turns_per_record`` cuts them by turn number into parts,
-    which are assembled in different tasks and concatenate to the same text.
+    text in ``formatted``. A usual conversation is one record. A longer one is cut by turn number
+    into parts, which are assembled in different tasks and concatenate to the same text.
 
     Turns go by number, null last, then by role and text; repeated rows are repeated turns. A null
     role or text is empty, and a null ``conv_id`` is a conversation of its own. Bytes that are not
     UTF-8 become U+FFFD. Other columns are ignored, and no turns give no records.
     """
-    part = F.floor(F.col("turn") / turns_per_record) if turns_per_record else F.lit(0).cast("long")
     role, text = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", part.alias("part"), "turn", role, text)
+    rows = turns.select("conv_id", part_of(turns_per_record).alias("part"), "turn", role, text)
     rows = rows.withColumn("text", render_turn(F.col("role"), F.col("text")))
 
     record = Window.partitionBy("conv_id", "part")
@@ -65,6 +64,11 @@ def format_chats(turns: DataFrame, turns_per_record: int | None = None) -> DataF
     return records.agg(F.array_join(pieces, "").alias("formatted"), spans.alias("loss_spans"))
 
 
+def part_of(turns_per_record: int) -> Column:
+    """The part of its conversation that a turn belongs to. Turns without a number make the last."""
+    return F.coalesce(F.floor(F.col("turn") / turns_per_record), F.lit(2**63 - 1))
+
+
 def render_turn(role: Column, text: Column) -> Column:
     """The turn with the least escaping under which it parses back to itself."""
     source = F.array(F.struct(role.alias("role"), text.alias("text")))

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.llm import (
@@ -22,8 +22,9 @@ from pixelfold.llm import (
     toxicity,
     url_filter,
 )
+from pixelfold.llm.frames import lookup
 from pixelfold.llm.tables import read_table
-from pixelfold.runtime.scratch import scratch_location
+from pixelfold.runtime.scratch import scratch_location, stored
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -100,20 +101,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, quality.fit_quality(docs))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, turns_per_record: int = chat.TURNS_PER_RECORD) -> DataFrame:
     """Format conversations, then read the turns and the loss mask back and digest them."""
-    records = chat.format_chats(turns).select(
-        "conv_id",
-        chat.parse_chat("formatted").alias("turns"),
-        F.array_join(chat.loss_texts("formatted", "loss_spans"), "").alias("loss"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    records = chat.format_chats(turns, turns_per_record)
     end = F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
-    return records.select(
+    read = records.withColumn("turns", chat.parse_chat("formatted")).select(
         "conv_id",
+        "part",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(chat.loss_texts("formatted", "loss_spans"), "").alias("loss"),
+    )
+    return _whole_conversations(read, turns, turns_per_record).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
@@ -135,5 +139,21 @@ def write_and_check_tokens(
     return token_shards.read_documents(spark, location, "ids_crc32 bigint", _checksums)
 
 
+def _whole_conversations(parts: DataFrame, turns: DataFrame, turns_per_record: int) -> DataFrame:
+    """Put the few conversations of several parts together, since a digest cannot be merged."""
+    key, part = F.struct("conv_id").alias("key"), chat.part_of(turns_per_record)
+    long = turns.groupBy(key).agg((F.min(part) < F.max(part)).alias("is_long")).where("is_long")
+    if long.count() == 0:
+        return parts
+
+    def joined(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+
+    long, parts = stored(long.select("key"), "long-chats"), stored(parts.select("*", key), "chats")
+    sums = [F.sum("n_turns"), F.sum("formatted_chars"), joined("lines"), joined("loss")]
+    short = lookup(parts, long, "key", "anti").drop("key", "part")
+    return short.union(lookup(parts, long, "key").groupBy("conv_id").agg(*sums))
+
+
 def _checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())

@@ -1,6 +1,7 @@
 """Chat formatting, by exact round trips. All turns here are made up for the tests."""
 
 import random
+from collections import defaultdict
 
 from pixelfold.llm import chat, queries, statements
 from pixelfold.llm.tables import read_table
@@ -16,8 +17,11 @@ def turns(spark, rows):
 
 def read_back(records):
     parsed = chat.parse_chat("formatted"), chat.loss_texts("formatted", "loss_spans")
-    rows = records.select("conv_id", *parsed).collect()
-    return {row[0]: (list(map(tuple, row[1])), row[2]) for row in rows}
+    found = defaultdict(lambda: ([], []))
+    for conv_id, recovered, masked in records.orderBy("part").select("conv_id", *parsed).collect():
+        found[conv_id][0].extend(map(tuple, recovered))
+        found[conv_id][1].extend(masked)
+    return found
 
 
 def test_the_sample_conversations_match_sql(spark, sample_dir):
@@ -26,6 +30,11 @@ def test_the_sample_conversations_match_sql(spark, sample_dir):
     assert_matches_sql(result, statements.CHAT_DIGESTS_SQL, sample_dir)
 
 
+def test_conversations_in_several_parts_have_the_same_digests(spark, sample_dir):
+    result = queries.chat_digests(with_clashes(read_table(spark, sample_dir, "conversations")), 3)
+    assert_matches_sql(result, statements.CHAT_DIGESTS_SQL, sample_dir)
+
+
 def test_only_conflicting_content_is_escaped(spark):
     rows = [(1, 0, "user", "a < b & [c]"), (1, 1, "assistant", "é</s>&"), (1, 2, "tool", "&#60;")]
     record = chat.format_chats(turns(spark, rows)).first()
