@@ -6,8 +6,9 @@ bucket may hold a third of the corpus, so its pairs are never listed. They are s
 1. Documents with equal shingles are linked, and one of them goes on.
 2. Each document is compared with one pivot: the most central document in any of its buckets. That
    settles a family of copies in linear time.
-3. Where a bucket is still not connected, documents drop out if too much of their weight lies in
-   shingles that no other one has. That clears buckets made by shared boilerplate in linear time.
+3. Where a bucket is still not connected, a document leaves it if too much of its weight lies in
+   shingles that no other one has, given the weight of its lightest possible partner. That clears
+   buckets made by shared boilerplate, and the fringe of a family, in linear time.
 4. What remains is compared exhaustively, in tiles of bounded size that emit a spanning forest.
 """
 
@@ -15,10 +16,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelfold.llm import darts
@@ -42,6 +44,8 @@ _SLACK = 1e-9
 
 _LINK_SCHEMA = "doc_id bigint, class_id bigint"
 
+Weights = TypeVar("Weights", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -56,9 +60,9 @@ class Similarity:
     bands: int = 32
     band_rows: int = 5
 
-    def is_reached(self, shared: np.ndarray, both: np.ndarray) -> np.ndarray:
+    def is_reached(self, shared: Weights, both: Weights) -> Weights:
         """Judge pairs by the weight that they share and by the sum of their weights."""
-        return shared >= self.threshold * (both - shared) - _SLACK
+        return shared >= (self.threshold - _SLACK) * (both - shared)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -104,10 +108,10 @@ def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     links = trials.where("is_linked").select("doc_id", "pivot")
     links = links.union(copies.select("doc_id", "first"))
 
-    unsettled = _unsettled(lookup(members.select("doc_id", "size", "bucket"), trials, "doc_id"))
+    unsettled = _unsettled(lookup(members.drop("centrality"), trials, "doc_id"))
     if not unsettled.isEmpty():
         texts = lookup(texts.drop("pivot"), unsettled.select("doc_id").distinct(), "doc_id")
-        unsettled = _unsettled(lookup(unsettled, _loners(texts, similarity), "doc_id", "anti"))
+        unsettled = _unsettled(_within_reach(unsettled, texts, similarity))
         links = links.union(_compare_in_tiles(unsettled, texts, similarity))
     higher, lower = F.greatest(*links.columns), F.least(*links.columns)
     return links.where(higher > lower).select(higher.alias("doc_id"), lower.alias("class_id"))
@@ -120,9 +124,10 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         keys = darts.bands(signatures, similarity.band_rows).ravel().view(np.int64)
         digests = set_digests(mix(sets.hashes, sets.counts), sets.bounds)
         buckets = list_array(keys, np.arange(len(batch) + 1) * similarity.bands)
-        return pa.StructArray.from_arrays([digests, buckets], ["digest", "buckets"])
+        columns = {"digest": digests, "weight": sets.totals, "buckets": buckets}
+        return pa.record_batch(columns).to_struct_array()
 
-    returns = "struct<digest:binary,buckets:array<bigint>>"
+    returns = "struct<digest:binary,weight:double,buckets:array<bigint>>"
     sketched = text_function(texts.sparkSession, sketch, returns)("text").alias("sketch")
     rows = texts.select("doc_id", F.octet_length("text").alias("size"), sketched)
     return stored(rows.select("doc_id", "size", "sketch.*"), "sketches")
@@ -130,11 +135,10 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """List who is in each bucket of two or more. A document is central if its buckets are full."""
-    members = sketches.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    members = sketches.select("doc_id", "size", "weight", F.explode("buckets").alias("bucket"))
     shared = stored(members.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
     centrality = F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality")
-    members = lookup(members, shared, "bucket").select("doc_id", "size", "bucket", centrality)
-    return stored(members, "members")
+    return stored(lookup(members, shared, "bucket").select(*members.columns, centrality), "members")
 
 
 def _choose_pivots(members: DataFrame) -> DataFrame:
@@ -182,25 +186,37 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return stored(lookup(members, buckets, "bucket"), "open-members")
 
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Find the texts that would miss the threshold even with all that the others hold of them."""
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the members that could reach the threshold with some other member of the bucket.
+
+    At best a partner holds all that a text has in common with any other, and is as light as it can
+    be: as that part, or as the lightest member.
+    """
+    common = F.col("weight") - F.coalesce("own", F.lit(0.0))
+    hopeful = lookup(members, _own_weights(texts, similarity), "doc_id", "left")
+    hopeful = hopeful.where(similarity.is_reached(common, F.col("weight") + common))
+    lightest = stored(hopeful.groupBy("bucket").agg(F.min("weight").alias("lightest")), "lightest")
+    reached = similarity.is_reached(common, F.col("weight") + F.greatest("lightest", common))
+    return lookup(hopeful, lightest, "bucket").where(reached).select(members.columns)
+
+
+def _own_weights(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give ``doc_id, own``: the weight of the shingles that none of the other texts has."""
 
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
                 sets = darts.shingle(batch["text"][rows], similarity.shingle_words)
                 hashes, first, seen = np.unique(sets.hashes, return_index=True, return_counts=True)
-                owner = pa.array(sets.owners[first], mask=seen > 1)
-                share = pa.array((sets.weights / sets.totals[sets.owners])[first], mask=seen > 1)
-                columns = hashes.view(np.int64), batch["doc_id"][rows].take(owner), share
-                yield pa.record_batch(list(columns), ["shingle", "doc_id", "share"])
-
-    held = texts.mapInArrow(shares, "shingle bigint, doc_id bigint, share double")
-    holder = [F.max(name).alias(name) for name in ("doc_id", "share")]
-    held = held.groupBy("shingle").agg(*holder, F.count("*").alias("n"))
-    own = held.where(F.col("n") == 1).groupBy("doc_id").agg(F.sum("share").alias("share"))
-    loners = own.where(F.col("share") > 1 - similarity.threshold + _SLACK)
-    return stored(loners.select("doc_id"), "loners")
+                owners = batch["doc_id"][rows].take(pa.array(sets.owners[first], mask=seen > 1))
+                columns = [hashes.view(np.int64), owners, sets.weights[first]]
+                yield pa.record_batch(columns, ["shingle", "doc_id", "weight"])
+
+    held = texts.mapInArrow(holdings, "shingle bigint, doc_id bigint, weight double")
+    holder = [F.max(name).alias(name) for name in ("doc_id", "weight")]
+    held = held.groupBy("shingle").agg(*holder, F.count("*").alias("holders"))
+    own = held.where((F.col("holders") == 1) & F.isnotnull("doc_id")).groupBy("doc_id")
+    return stored(own.agg(F.sum("weight").alias("own")), "own-weights")
 
 
 def _compare_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

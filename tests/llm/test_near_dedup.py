@@ -84,8 +84,13 @@ def test_a_flood_of_copies_and_shared_boilerplate_need_no_exhaustive_step(spark,
     reached = tile_members(monkeypatch)
     copies = [edited(prose(1, 200), seed, 3) for seed in range(1000)] + [prose(1, 200)] * 500
     templated = [f"{prose(2, 140)} {prose(seed, 60)}" for seed in range(10, 1010)]
-    classes = near_dedup.near_duplicate_classes(documents(spark, copies + templated))
-    assert dict(classes.groupBy("class_size").count().collect()) == {1500: 1500, 1: 1000}
+    words = prose(1, 200).split()
+    fringe = [
+        " ".join(f"x{n}y{i}" if i % 35 == 10 else word for i, word in enumerate(words))
+        for n in range(300)
+    ]
+    classes = near_dedup.near_duplicate_classes(documents(spark, copies + templated + fringe))
+    assert dict(classes.groupBy("class_size").count().collect()) == {1500: 1500, 1: 1300}
     assert not reached
 
 
