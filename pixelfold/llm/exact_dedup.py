@@ -6,6 +6,7 @@ group. Only digests are shuffled, never texts.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.llm.arrays import joined_bytes
+from pixelfold.llm.arrays import binary_array, joined_bytes
 from pixelfold.llm.frames import lookup, or_empty
 from pixelfold.llm.perfect_hash import PerfectHash
+from pixelfold.llm.tables import LARGE_ROW_OPTIONS
 from pixelfold.runtime.scratch import scratch_location, stored
 from pixelfold.runtime.session import task_slots
 from pixelfold.runtime.shipping import ship_package
@@ -56,30 +58,24 @@ def build_index(history: DataFrame, location: str | None = None) -> DigestIndex:
 
     Of equal texts the longest stays, then the one with the smallest id; a null id comes last.
     """
-    spark = history.sparkSession
-    ship_package(spark)
-    shard_count = max(task_slots(spark), math.ceil(history.count() / SHARD_ROWS))
+    return _write_index(_winners(history), history.count(), location)
 
-    def build_shard(key: tuple[pa.Scalar], winners: pa.Table) -> pa.Table:
-        digests = _as_words(winners["digest"])
-        hashed = PerfectHash.build(digests)
-        by_slot = np.argsort(hashed.slots(digests))
-        return pa.table(
-            {
-                "shard": pa.array(key, pa.int32()),
-                "shard_count": pa.array([shard_count], pa.int32()),
-                "level_sizes": [hashed.level_sizes],
-                "bits": [hashed.words.tobytes()],
-                "digests": [digests[by_slot].tobytes()],
-                "keep_ids": _as_list(winners["keep_id"].take(by_slot)),
-                "group_sizes": _as_list(winners["group_size"].take(by_slot)),
-            }
-        )
 
-    location = location or scratch_location(spark, "digest-index")
-    sharded = _winners(history).withColumn("shard", _shard_of(shard_count)).groupBy("shard")
-    sharded.applyInArrow(build_shard, _SHARD_SCHEMA).write.parquet(location)
-    return load_index(spark, location)
+def extend_index(index: DigestIndex, batch: DataFrame, location: str | None = None) -> DigestIndex:
+    """Write an index that also holds a later ``batch`` of fingerprints. Old winners stay."""
+
+    def slots(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards:
+            digests, _ = joined_bytes(shard["digests"])
+            digests = binary_array(digests, np.arange(0, len(digests) + 1, 32))
+            columns = [digests, shard["keep_ids"].flatten(), shard["group_sizes"].flatten()]
+            yield pa.record_batch(columns, ["digest", "keep_id", "group_size"])
+
+    old = index.shards.mapInArrow(slots, "digest binary, keep_id bigint, group_size bigint")
+    both = old.withColumn("age", F.lit(1)).union(_winners(batch).withColumn("age", F.lit(0)))
+    winners = both.groupBy("digest").agg(F.max_by("keep_id", "age"), F.sum("group_size"))
+    held = index.shards.agg(F.sum(F.size("keep_ids"))).first()[0] or 0
+    return _write_index(winners.toDF(*old.columns), held + batch.count(), location)
 
 
 def load_index(spark: SparkSession, location: str) -> DigestIndex:
@@ -126,6 +122,34 @@ def _winners(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.groupBy("digest").agg(keep_id, size)
 
 
+def _write_index(winners: DataFrame, at_most: int, location: str | None) -> DigestIndex:
+    spark = winners.sparkSession
+    ship_package(spark)
+    shard_count = max(task_slots(spark), math.ceil(at_most / SHARD_ROWS))
+
+    def build_shard(key: tuple[pa.Scalar], held: pa.Table) -> pa.Table:
+        digests = _as_words(held["digest"])
+        hashed = PerfectHash.build(digests)
+        by_slot = np.argsort(hashed.slots(digests))
+        return pa.table(
+            {
+                "shard": pa.array(key, pa.int32()),
+                "shard_count": pa.array([shard_count], pa.int32()),
+                "level_sizes": [hashed.level_sizes],
+                "bits": [hashed.words.tobytes()],
+                "digests": [digests[by_slot].tobytes()],
+                "keep_ids": _as_list(held["keep_id"].take(by_slot)),
+                "group_sizes": _as_list(held["group_size"].take(by_slot)),
+            }
+        )
+
+    location = location or scratch_location(spark, "digest-index")
+    sharded = winners.withColumn("shard", _shard_of(shard_count)).groupBy("shard")
+    shards = sharded.applyInArrow(build_shard, _SHARD_SCHEMA)
+    shards.write.options(**LARGE_ROW_OPTIONS).parquet(location)
+    return load_index(spark, location)
+
+
 def _probe(fingerprints: DataFrame, index: DigestIndex) -> DataFrame:
     """Look every digest up in its shard.
 

@@ -6,6 +6,10 @@ from pixelfold.sources.tables import scan_parquet, table_location
 
 TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
 
+# For tables whose rows are whole shards: small row groups let a reader hold few at a time, and skip
+# to the ones that it needs.
+LARGE_ROW_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with all the columns that it has."""

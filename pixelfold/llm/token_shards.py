@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from pixelfold.llm.arrays import bounds_of, list_array, slices
 from pixelfold.llm.frames import lookup, with_total_before
 from pixelfold.llm.grammar import Grammar, compress
+from pixelfold.llm.tables import LARGE_ROW_OPTIONS
 from pixelfold.llm.tokenizing import Encoder, Vocabulary
 from pixelfold.runtime.bounded import broadcast_model
 from pixelfold.runtime.jvm import source_bytes
@@ -42,9 +43,6 @@ _SHARD_SCHEMA = (
 )
 _PART_SCHEMA = "part int, part_start bigint, part_tokens bigint"
 
-# Small row groups let a reader hold few shards at a time, and skip to the ones that it needs.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
-
 
 def write_token_shards(
     docs: DataFrame, location: str, tokenizer_file: str, end_id: int = 0
@@ -85,7 +83,7 @@ def write_token_shards(
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     by_id = F.asc_nulls_last("doc_id")
     ordered = texts.repartitionByRange(parts, by_id).sortWithinPartitions(by_id, "text")
-    writer = ordered.mapInArrow(write_part, _SHARD_SCHEMA).write.options(**_SMALL_ROW_GROUPS)
+    writer = ordered.mapInArrow(write_part, _SHARD_SCHEMA).write.options(**LARGE_ROW_OPTIONS)
     writer.parquet(child(location, "shards"))
 
     sizes = _shards(spark, location).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))

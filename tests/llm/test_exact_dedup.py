@@ -42,6 +42,12 @@ def test_a_new_batch_is_checked_against_a_stored_index(spark, tmp_path):
     docs = documents(spark, rows)
     assert sorted(exact_dedup.drop_copies(docs, index).collect()) == docs.collect()[2:]
 
+    extended = exact_dedup.extend_index(index, fingerprints(spark, rows))
+    third = fingerprints(spark, [(100, "oldtext"), (101, "new"), (102, "other"), (103, "newer")])
+    expected = [(100, 5, 3, False, True), (101, 3, 2, False, True), (102, 7, 1, False, True)]
+    found = exact_dedup.find_repeats(third, extended)
+    assert_rows(found.select(VERDICT), [*expected, (103, 103, 1, True, False)])
+
 
 @pytest.mark.parametrize("indexed", [True, False])
 def test_odd_rows_and_a_much_copied_text(spark, no_broadcasts, monkeypatch, indexed):
