@@ -50,6 +50,7 @@ def format_chats(turns: DataFrame, turns_per_record: int = TURNS_PER_RECORD) ->
     rows = turns.select("conv_id", part_of(turns_per_record).alias("part"), "turn", role, text)
     rows = rows.withColumn("text", render_turn(F.col("role"), F.col("text")))
 
+    # Ties go by the source text, which is parsed back so that it need not be shuffled too.
     record = Window.partitionBy("conv_id", "part")
     in_order = record.orderBy(F.asc_nulls_last("turn"), "role", _parse_turn(F.col("text"))["text"])
     end = F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))

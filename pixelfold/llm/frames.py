@@ -70,7 +70,7 @@ def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """Give ``doc_id, text`` with one row per id, for operators that refer to documents by id.
+    """Give ``doc_id, text`` with one row per integer id, for operators that refer to documents.
 
     Rows without an id are left out, and the greatest text stands for rows that share one. Only
     the texts of such rows are shuffled.
@@ -84,6 +84,15 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts.join(repeated, "doc_id", "anti").union(merged)
 
 
+def draw_about(rows: DataFrame, count: int) -> DataFrame:
+    """Keep about ``count`` rows, chosen by a hash of their values that is added as ``lot``.
+
+    Taking the lowest lots straight away would send ``count`` rows of every partition to one task.
+    """
+    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 52)) / (1 << 52)
+    return rows.withColumn("lot", lot).where(F.col("lot") < count / max(rows.count(), 1))
+
+
 def split_repeats(rows: DataFrame, place: Column) -> tuple[DataFrame, DataFrame]:
     """Split stored rows into the first of each ``digest`` by ``place``, and the later ones.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.llm import labellers
 from pixelfold.llm.arrays import mix, owners_of
+from pixelfold.llm.frames import draw_about
 from pixelfold.llm.linear import SPARSE_TYPE, SparseRows, minimise, sigmoid
 from pixelfold.llm.words import AS_TOKENS, count_per_text, split_words, text_function
 
@@ -119,8 +120,7 @@ def fit_quality(docs: DataFrame, sample_size: int = 20_000, penalty: float = 0.0
 
     returns = f"struct<pattern:bigint,vector:{SPARSE_TYPE}>"
     examples = text_function(docs.sparkSession, example, returns)("text").alias("example")
-    lot = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)).alias("lot")
-    drawn = docs.select(lot, "text").where(F.col("lot") < sample_size / max(docs.count(), 1))
+    drawn = draw_about(docs.select("doc_id", "text"), sample_size)
     table = drawn.select("lot", examples).select("lot", "example.*").dropDuplicates(["lot"])
     table = table.where(F.col("pattern") > 0).orderBy("lot").limit(sample_size).toArrow()
     rows = SparseRows.from_arrow(table["vector"])

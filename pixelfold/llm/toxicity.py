@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.llm.arrays import list_array, mix, owners_of
+from pixelfold.llm.frames import draw_about
 from pixelfold.llm.linear import SPARSE_TYPE, SparseRows, minimise, sigmoid
 from pixelfold.llm.words import Words, count_per_text, split_words, text_function, text_slices
 from pixelfold.runtime.scratch import stored
@@ -54,9 +55,9 @@ def fit_toxicity(
 ) -> OrdinalModel:
     """Learn the numeric column ``grade`` of ``labels``, which may take any number of levels.
 
-    The model is fitted on at most ``sample_size`` labelled documents, drawn by a hash of their
-    ids. Spark picks the ``max_features`` most telling features from their texts, and only these
-    are fetched. ``penalty`` is the strength of the ridge on the weights.
+    The model is fitted on at most ``sample_size`` labelled documents, drawn by a hash. Spark picks
+    the ``max_features`` most telling features from their texts, and only these are fetched.
+    ``penalty`` is the strength of the ridge on the weights.
 
     Labels with a null id or grade, or with no document, are ignored; of repeated ones the highest
     counts. With a single grade the model predicts that grade, and with no labels it predicts 0.
@@ -64,7 +65,7 @@ def fit_toxicity(
     spark = docs.sparkSession
     known = labels.select("doc_id", F.col(grade).cast("double").alias("grade")).dropna()
     known = known.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
+    drawn = F.broadcast(draw_about(known, sample_size).orderBy("lot").limit(sample_size))
     sample = docs.select("doc_id", "text").join(drawn, "doc_id").groupBy("doc_id", "grade")
     sample = stored(sample.agg(F.max("text").alias("text")), "graded-sample")
 
