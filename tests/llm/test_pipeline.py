@@ -4,10 +4,12 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from pixelfold.runtime.scratch import stored
 from tests.llm.corpora import documents, edited, frame, prose
+from tests.support.faults import lose_executors
 
 ITEM = prose(-1, 40)
 
@@ -49,7 +51,14 @@ def test_an_empty_corpus_passes_through(spark, benchmark_dir):
     assert not any(outputs(spark, documents(spark, []), benchmark_dir).values())
 
 
-def test_the_sample_corpus_becomes_one_gapless_stream(spark, sample_dir):
+def test_the_sample_corpus_becomes_one_stream_even_if_executors_go(spark, sample_dir, monkeypatch):
     rows = corpus_pipeline.run(spark, sample_dir).orderBy("start").collect()
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
     assert [row.doc_id for row in rows] == sorted(row.doc_id for row in rows)
+
+    def followed_by_loss(writer, location, write=DataFrameWriter.parquet):
+        write(writer, location)
+        lose_executors(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", followed_by_loss)
+    assert corpus_pipeline.run(spark, sample_dir).orderBy("start").collect() == rows
