@@ -10,7 +10,7 @@ of a large family of lines are never listed:
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +30,7 @@ from pixelfold.runtime.partials import aggregate_batches
 from pixelfold.runtime.scratch import stored
 from pixelfold.runtime.session import task_slots
 
-# About this many postings are screened together. A word that may have more is split into pieces.
+# About this many postings are screened together. A word that has more is split into pieces.
 GROUP_POSTINGS = 1 << 18
 
 # Words are counted in a hashed table of at most this many slots.
@@ -47,17 +47,16 @@ _CANDIDATE_SCHEMA = "doc_id bigint, line int, distance int, other_doc_id bigint,
 
 
 @dataclass(frozen=True)
-class _Frequencies:
-    """How often the words of each slot occur in the corpus, and how many postings make a piece."""
+class _Tally:
+    """Counts of words in a broadcast table of bounded size, in which some words share a slot."""
 
-    counts: np.ndarray
-    piece_size: float
+    counts: Broadcast
 
-    def of(self, words: np.ndarray) -> np.ndarray:
-        return self.counts[words % len(self.counts)]
+    def slots(self, words: np.ndarray) -> np.ndarray:
+        return (words % len(self.counts.value)).astype(np.int64)
 
-    def pieces(self, words: np.ndarray) -> np.ndarray:
-        return (self.of(words) // self.piece_size).astype(np.int64) + 1
+    def of(self, words: np.ndarray) -> np.ndarray:
+        return self.counts.value[self.slots(words)]
 
 
 def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -90,50 +89,49 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _matches(texts: DataFrame, threshold: Threshold) -> DataFrame:
-    frequencies = _count_words(texts)
-    sets = _line_sets(texts, frequencies, threshold)
+    sets = _line_sets(texts, _tally(texts.select("text"), _words_in_texts), threshold)
     lines, repeats = split_repeats(sets, F.struct(*_LINE))
     repeats = repeats.select(*_LINE, "first.*").toDF(*_LINE, *_OTHER)
+    loads = _tally(lines.select("prefix"), _words_in_prefixes)
 
-    volume = sets.agg(F.sum("size")).first()[0] or 0
-    volume = volume - int(threshold.smallest_partner(volume)) + sets.count()
     everyone = lines.withColumns({"rest": F.col("size"), "seeks": F.lit(True)})
-    offered = _candidates(everyone, volume, frequencies, threshold, exhaustive=False)
-    offer = F.struct("distance", *_OTHER)
-    has_more = F.min(F.struct(*_OTHER)) != F.max(F.struct(*_OTHER))
-    has_more |= F.max("distance") == UNSEEN
-    best = offered.groupBy(_LINE).agg(F.min(offer).alias("best"), has_more.alias("has_more"))
-    tried = stored(best.select(*_LINE, "best.*", "has_more"), "best-candidates")
-    matches = _verified(tried, texts, threshold)
+    tried = _best_of(_candidates(everyone, loads, threshold, exhaustive=False))
+    matches = _verified(tried.where(F.col("distance") < UNSEEN), texts, threshold)
 
     doubtful = tried.where("has_more").select(_LINE).join(matches, _LINE, "anti")
     doubtful = stored(doubtful, "doubtful-lines")
     if not doubtful.isEmpty():
         rivals = _rivals(lines, doubtful, threshold)
-        offered = _candidates(rivals, volume, frequencies, threshold, exhaustive=True)
+        offered = _candidates(rivals, loads, threshold, exhaustive=True)
         tried = stored(offered.drop("distance").distinct(), "all-candidates")
         matches = matches.union(_verified(tried, texts, threshold))
     return repeats.union(matches)
 
 
-def _count_words(texts: DataFrame) -> Broadcast:
-    """Count all words into a table of bounded size. Words that share a slot only seem less rare."""
-    slots = min(MAX_COUNT_SLOTS, max(1 << 16, source_bytes(texts) // 256))
+def _tally(rows: DataFrame, words_in: Callable[[pa.Array], Iterable[np.ndarray]]) -> _Tally:
+    """Count the words of the one column of ``rows``, over all rows."""
+    slots = min(MAX_COUNT_SLOTS, max(1 << 16, source_bytes(rows) // 256))
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(slots, np.float32)
-        for rows in text_slices(batch["text"]):
-            words = _short(split_words(batch["text"][rows]).hashes)
+        for words in words_in(batch[0]):
             np.add.at(counts, (words % slots).astype(np.intp), np.float32(1))
         return counts
 
-    counts = aggregate_batches(texts.select("text"), count, np.add, 4 * slots, max_fan_in=8)
+    counts = aggregate_batches(rows, count, np.add, 4 * slots, max_fan_in=8)
     counts = np.zeros(1, np.float32) if counts is None else counts
-    frequencies = _Frequencies(counts, max(GROUP_POSTINGS, 8 * float(np.median(counts))))
-    return broadcast_model(texts.sparkSession, frequencies, counts.nbytes)
+    return _Tally(broadcast_model(rows.sparkSession, counts, counts.nbytes))
+
+
+def _words_in_texts(texts: pa.Array) -> Iterable[np.ndarray]:
+    return (_short(split_words(texts[rows]).hashes) for rows in text_slices(texts))
 
 
-def _line_sets(texts: DataFrame, frequencies: Broadcast, threshold: Threshold) -> DataFrame:
+def _words_in_prefixes(prefixes: pa.Array) -> Iterable[np.ndarray]:
+    return [prefixes.flatten().to_numpy().view(np.uint32)]
+
+
+def _line_sets(texts: DataFrame, frequencies: _Tally, threshold: Threshold) -> DataFrame:
     """Store what the filters need of each line with words. Its text stays where it is."""
 
     def describe(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -144,7 +142,7 @@ def _line_sets(texts: DataFrame, frequencies: Broadcast, threshold: Threshold) -
         coded = pa.array(words.hashes).dictionary_encode()
         vocabulary = coded.dictionary.to_numpy()
         by_rarity = np.argsort(vocabulary)
-        counts = frequencies.value.of(_short(vocabulary[by_rarity]))
+        counts = frequencies.of(_short(vocabulary[by_rarity]))
         by_rarity = by_rarity[np.argsort(counts, kind="stable")]
         rank = np.empty(len(vocabulary), np.int64)
         rank[by_rarity] = np.arange(len(vocabulary))
@@ -194,23 +192,30 @@ def _rivals(lines: DataFrame, doubtful: DataFrame, threshold: Threshold) -> Data
 
 
 def _candidates(
-    lines: DataFrame, volume: int, frequencies: Broadcast, threshold: Threshold, exhaustive: bool
+    lines: DataFrame, loads: _Tally, threshold: Threshold, exhaustive: bool
 ) -> DataFrame:
     """Bring the postings of each word together, packed to keep the shuffle small, and screen them.
 
-    The postings of a very frequent word are dealt to several groups. If ``exhaustive``, the seeking
-    ones go to all of these; otherwise they report that they have not seen every partner.
+    A word with too many is split into pieces. If ``exhaustive``, every two pieces meet in a group
+    of their own. Otherwise each stays alone, and its postings report that they have more to see.
     """
-    groups = max(task_slots(lines.sparkSession), math.ceil(volume / GROUP_POSTINGS))
+    limit, volume = GROUP_POSTINGS, loads.counts.value.sum(dtype=float)
+    groups = max(task_slots(lines.sparkSession), math.ceil(volume / limit))
+
+    def route(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pieces = np.ceil(loads.of(packed["word"]) / limit).astype(np.int64)
+        own = _short(mix(packed["doc_id"].astype(np.uint64), packed["line"])) % pieces
+        copies = pieces if exhaustive else np.ones_like(pieces)
+        posting = owners_of(copies)
+        slot, own, pieces = loads.slots(packed["word"])[posting], own[posting], pieces[posting]
+        other = (own + ranges(0, copies)) % pieces
+        tile = slot << 38 | np.minimum(own, other) << 19 | np.maximum(own, other)
+        return posting, np.where(pieces > 1, groups + tile, slot % groups)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for length, packed in prefix_filter.postings(_per_posting(batch), threshold):
-                pieces = np.minimum(frequencies.value.pieces(packed["word"]), groups)
-                copies = np.where(packed["seeks"] & exhaustive, pieces, 1)
-                own = _short(mix(packed["doc_id"].astype(np.uint64), packed["line"]))
-                posting = owners_of(copies)
-                group = (packed["word"][posting] + ranges(own, copies) % pieces[posting]) % groups
+                posting, group = route(packed)
                 present, counts = np.unique(group, return_counts=True)
                 order = posting[np.argsort(group, kind="stable")]
                 blobs = prefix_filter.to_planes(packed, order, bounds_of(counts))
@@ -220,8 +225,7 @@ def _candidates(
     def screen(group: pa.Table) -> pa.Table:
         length = group["length_class"][0].as_py()
         packed = prefix_filter.from_planes(group["postings"].to_pylist(), length)
-        is_split = (frequencies.value.pieces(packed["word"]) > 1) & (not exhaustive)
-        unseen = np.flatnonzero(is_split)
+        unseen = np.flatnonzero((loads.of(packed["word"]) > limit) & (not exhaustive))
         found = [(unseen, unseen, np.full(len(unseen), UNSEEN, np.int32))]
         found += prefix_filter.screen(packed, threshold, exhaustive)
         us, them, distance = map(np.concatenate, zip(*found))
@@ -232,6 +236,14 @@ def _candidates(
     return dealt.groupBy(_GROUP).applyInArrow(screen, _CANDIDATE_SCHEMA)
 
 
+def _best_of(candidates: DataFrame) -> DataFrame:
+    """Keep each line's nearest candidate, and tell whether it ``has_more``."""
+    nearest, other = F.min(F.struct("distance", *_OTHER)), F.struct(*_OTHER)
+    has_more = (F.min(other) != F.max(other)) | (F.max("distance") == UNSEEN)
+    best = candidates.groupBy(_LINE).agg(nearest.alias("best"), has_more.alias("has_more"))
+    return stored(best.select(*_LINE, "best.*", "has_more"), "best-candidates")
+
+
 def _per_posting(lines: pa.RecordBatch) -> dict[str, np.ndarray]:
     counts = lines["prefix"].value_lengths().to_numpy()
     line = owners_of(counts)
@@ -247,7 +259,6 @@ def _per_posting(lines: pa.RecordBatch) -> dict[str, np.ndarray]:
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
     """Compare pairs of lines on their real words, and keep the earliest match of each line."""
-    pairs = pairs.where(F.struct(*_OTHER).cast("struct<doc_id:bigint,line:int>") < F.struct(*_LINE))
     wanted = pairs.select(_LINE).union(pairs.select(_OTHER)).groupBy("doc_id")
     wanted = stored(wanted.agg(F.collect_set("line").alias("wanted")), "wanted-lines")
     lines = fetch_texts(texts, wanted).select(
