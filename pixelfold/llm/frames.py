@@ -100,7 +100,11 @@ def split_repeats(rows: DataFrame, place: Column) -> tuple[DataFrame, DataFrame]
     """
     groups = rows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
     repeated = stored(groups.where(F.col("count") > 1).drop("count"), "repeated-digests")
-    marked = lookup(rows, repeated, "digest", "left")
+    if fits_broadcast(repeated):
+        marked = rows.join(F.broadcast(repeated), "digest", "left")
+    else:
+        # Both parts are read several times, and the shuffle should happen once.
+        marked = stored(rows.join(repeated, "digest", "left"), "marked")
     is_repeat = F.coalesce(F.col("first") != place, F.lit(False))
     return marked.where(~is_repeat).drop("digest", "first"), marked.where(is_repeat)
 
