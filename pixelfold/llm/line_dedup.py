@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from pixelfold.llm import prefix_filter
 from pixelfold.llm.arrays import bounds_of, list_array, mix, owners_of, ranges, set_digests
-from pixelfold.llm.frames import ascii_lower, fetch_texts, identified_texts, lookup, split_repeats
+from pixelfold.llm.frames import fetch_texts, identified_texts, lookup, split_repeats
 from pixelfold.llm.prefix_filter import UNSEEN, Threshold
-from pixelfold.llm.words import NEWLINE, WORD_PATTERN, split_words, text_slices
+from pixelfold.llm.words import NEWLINE, split_words, text_slices, word_sets
 from pixelfold.runtime.bounded import broadcast_if_small, broadcast_model
 from pixelfold.runtime.jvm import source_bytes
 from pixelfold.runtime.partials import aggregate_batches
@@ -259,20 +259,22 @@ def _per_posting(lines: pa.RecordBatch) -> dict[str, np.ndarray]:
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
     """Compare pairs of lines on their real words, and keep the earliest match of each line."""
+
+    @F.arrow_udf("boolean")
+    def is_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        sets = zip(word_sets(lefts), word_sets(rights))
+        return pa.array([threshold.is_reached(len(a & b), len(a | b)) for a, b in sets])
+
     wanted = pairs.select(_LINE).union(pairs.select(_OTHER)).groupBy("doc_id")
     wanted = stored(wanted.agg(F.collect_set("line").alias("wanted")), "wanted-lines")
     lines = fetch_texts(texts, wanted).select(
         "doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
-    words = F.array_distinct(F.regexp_extract_all(ascii_lower("text"), F.lit(WORD_PATTERN), 0))
-    lines = lines.where(F.array_contains("wanted", F.col("line")))
-    lines = stored(lines.select(*_LINE, F.array_join(words, " ").alias("words")), "line-words")
-
-    paired = pairs.join(lines, _LINE).join(lines.toDF(*_OTHER, "other_words"), _OTHER)
-    ours, theirs = F.split("words", " "), F.split("other_words", " ")
-    shared, both = F.size(F.array_intersect(ours, theirs)), F.size(ours) + F.size(theirs)
-    reached = threshold.is_reached(shared.cast("long"), (both - shared).cast("long"))
-    earliest = paired.where(reached).groupBy(_LINE).agg(F.min(F.struct(*_OTHER)).alias("other"))
+    lines = stored(lines.where(F.array_contains("wanted", F.col("line"))).drop("wanted"), "lines")
+
+    paired = pairs.join(lines, _LINE).join(lines.toDF(*_OTHER, "other_text"), _OTHER)
+    similar = paired.where(is_similar.asNondeterministic()("text", "other_text"))
+    earliest = similar.groupBy(_LINE).agg(F.min(F.struct(*_OTHER)).alias("other"))
     return stored(earliest.select(*_LINE, "other.*"), "matches")
 
 

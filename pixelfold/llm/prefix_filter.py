@@ -39,7 +39,7 @@ class Threshold:
             raise ValueError(f"A similarity threshold must be above 0 and at most 1, not {value}")
         return cls(*Fraction(value).limit_denominator(10_000).as_integer_ratio())
 
-    def is_reached(self, shared: Column, union: Column) -> Column:
+    def is_reached(self, shared: Column | int, union: Column | int) -> Column | bool:
         """Whether two sets match that have so many words in common and in all."""
         return shared * self.bottom >= union * self.top
 

@@ -1,4 +1,7 @@
-"""Split Arrow batches of text into words and hash them, with no loop over rows."""
+"""Split Arrow batches of text into words and hash them.
+
+A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
+"""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -13,9 +16,6 @@ from pyspark.sql import functions as F
 from pixelfold.llm.arrays import bounds_of, joined_bytes, mix, owners_of, ranges, row_sums, slices
 from pixelfold.runtime.shipping import ship_package
 
-# A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 SPACE, NEWLINE = b" \n"
 
 # Byte translations that turn every separator into a space: for words, and for the tokens between
@@ -92,6 +92,11 @@ def split_words(texts: pa.Array, translation: bytes = AS_WORDS) -> Words:
     return Words(raw, text_bounds, data, starts, ends, np.searchsorted(starts, text_bounds))
 
 
+def word_sets(texts: pa.Array) -> Iterator[set[bytes]]:
+    """Yield the distinct words of each text as they are spelled, for checks that trust no hash."""
+    return (set(text.translate(AS_WORDS).split()) for text in texts.cast(pa.binary()).to_pylist())
+
+
 def count_per_text(
     owners: np.ndarray, hashes: np.ndarray, texts: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
