@@ -71,6 +71,17 @@ def closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squares.argmin(axis=1) for _, squares in blocks])
 
 
+def paired_distances(
+    left: np.ndarray, right: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> np.ndarray:
+    """The exact distance between row ``first[i]`` of one block and ``second[i]`` of the other."""
+    squares = np.empty(len(first))
+    # Blocks this small stay in the processor's cache.
+    for block in _row_blocks(len(first), 16 * left.shape[1]):
+        squares[block] = squared_lengths(left[first[block]] - right[second[block]])
+    return np.sqrt(squares)
+
+
 def nearest_rows(
     queries: np.ndarray, corpus: np.ndarray, k: int, decimals: int | None = None
 ) -> Neighbours:
@@ -89,7 +100,7 @@ def nearest_rows(
         reach = (np.sqrt(kth + rough.error(kth)) + tie_width) ** 2
         query, row = _positions_up_to(rough.squares, reach + rough.error(reach))
         query += rough.start
-        distance = _exact_distances(queries, corpus, query, row)
+        distance = paired_distances(queries, corpus, query, row)
         best, rank = best_per_list(query, distance, row, k, decimals)
         found.append((query[best], eligible[row[best]], rank, distance[best]))
     return Neighbours(*(np.concatenate(part) for part in zip(*found)))
@@ -138,7 +149,7 @@ def pairs_within(
         close = is_whole & (rough.squares[first, second] < radius**2 - error[first])
         first += rough.start
         unsure = ~close
-        close[unsure] = _exact_distances(left, right, first[unsure], second[unsure]) <= radius
+        close[unsure] = paired_distances(left, right, first[unsure], second[unsure]) <= radius
         yield first[close], second[close]
 
 
@@ -204,16 +215,6 @@ def _positions_up_to(values: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray
     return np.divmod(np.flatnonzero(within), values.shape[1])
 
 
-def _exact_distances(
-    left: np.ndarray, right: np.ndarray, first: np.ndarray, second: np.ndarray
-) -> np.ndarray:
-    squares = np.empty(len(first))
-    # Blocks this small stay in the processor's cache.
-    for block in _row_blocks(len(first), 16 * left.shape[1]):
-        squares[block] = squared_lengths(left[first[block]] - right[second[block]])
-    return np.sqrt(squares)
-
-
 def _first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
     """Number the rows that are among the first ``k`` of their value; later copies cannot win."""
     if np.unique_counts(squared_lengths(vectors)).counts.max() <= k:

@@ -120,21 +120,20 @@ def test_the_graph_needs_no_broadcast_of_its_centres(spark, monkeypatch):
     assert recall([(int(a), rank, int(b), d) for a, rank, b, d in edges], table, 5) >= 0.93
 
 
-def count_pairs(spark, monkeypatch, name, *modules):
-    """Have every call of a distance kernel in some modules add its pairs to a counter."""
+def count_pairs(spark, monkeypatch, module, name, pairs_in_call):
+    """Have every call of a distance kernel in a module add its pairs to a counter."""
     pairs, kernel = spark.sparkContext.accumulator(0), getattr(distances, name)
 
-    def counting(left, right, *others):
-        pairs.add(len(left) * len(right))
-        return kernel(left, right, *others)
+    def counting(*arguments):
+        pairs.add(pairs_in_call(*arguments))
+        return kernel(*arguments)
 
-    for module in modules:
-        monkeypatch.setattr(module, name, counting)
+    monkeypatch.setattr(module, name, counting)
     return pairs
 
 
 def test_the_graph_of_one_dense_cloud_takes_nearly_linear_work(spark, monkeypatch):
-    pairs = count_pairs(spark, monkeypatch, "nearest_rows", graph)
+    pairs = count_pairs(spark, monkeypatch, graph, "paired_distances", lambda *call: len(call[-1]))
     compare = cells.compare_within_cells
 
     def counting(visitors, residents, match, schema):
@@ -158,7 +157,10 @@ def test_the_graph_of_one_dense_cloud_takes_nearly_linear_work(spark, monkeypatc
 
 
 def test_linkage_compares_a_falling_share_of_one_dense_cloud(spark, monkeypatch):
-    pairs, shares = count_pairs(spark, monkeypatch, "pairs_within", linkage), []
+    def block_size(left, right, _):
+        return len(left) * len(right)
+
+    pairs, shares = count_pairs(spark, monkeypatch, linkage, "pairs_within", block_size), []
     for rows in (4000, 16000):
         pairs.value = 0
         points = point_frame(spark, clouds.dense(rows))
