@@ -4,12 +4,15 @@ A window is ``window`` consecutive words of a test question or answer, or all th
 one. Entering every window would make the automaton ``window`` times as large as the benchmark. It
 holds each text cut into blocks of half a window instead: every window contains a whole block, so
 comparing the few words around each match finds every occurrence.
+
+A benchmark whose automaton would not fit a worker is cut into parts. Each takes a scan of its own,
+and their hits are united to the same result.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import ahocorasick
@@ -19,21 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.llm.arrays import bounds_of
+from pixelfold.llm.frames import lookup, with_total_before
 from pixelfold.llm.words import SPACE, Words, split_words, text_function
 from pixelfold.runtime.bounded import broadcast_model
+from pixelfold.runtime.scratch import stored
 
 WINDOW = 13
 MIN_HIT_PERCENT = 5
 
-# Each Python worker holds the automaton, which takes some 60 bytes per byte of benchmark text.
-MAX_BENCHMARK_BYTES = 16 << 20
+# Each Python worker holds one automaton, which takes some 60 bytes per byte of benchmark text.
+PART_BYTES = 16 << 20
 
-_OVERLAP_TYPE = (
-    "struct<n_words:bigint,n_hit:bigint,item_ids:array<string>,"
-    "spans:array<struct<start:bigint,end:bigint>>>"
-)
+# A run of hits goes from word ``first`` up to ``last``, and from code point ``start`` to ``end``.
+_RUNS_TYPE = "array<struct<first:bigint,last:bigint,start:bigint,end:bigint>>"
+_RUNS = pa.list_(pa.struct(dict.fromkeys(("first", "last", "start", "end"), pa.int64())))
+_OVERLAP_TYPE = f"struct<n_words:bigint,item_ids:array<string>,runs:{_RUNS_TYPE}>"
 _ITEM_IDS = pa.list_(pa.string())
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def find_contamination(
@@ -42,7 +46,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = WINDOW,
     min_hit_percent: int = MIN_HIT_PERCENT,
-    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Give ``doc_id, n_words, n_hit, item_ids, spans, contaminated`` for every row of ``docs``.
 
@@ -50,16 +54,21 @@ def find_contamination(
     A word is hit if it lies inside an occurrence of a window. ``item_ids`` are those with such an
     occurrence, sorted as strings; ``spans`` are the ``start, end`` of each run of hit words, in
     code points of the original text. A document is contaminated if some words are hit, and at
-    least ``min_hit_percent`` of them.
+    least ``min_hit_percent`` of them. ``docs`` is scanned once per ``part_bytes`` of benchmark.
 
     Null and empty texts have no words, on either side. Rows of one ``item_id`` are one item, and
     an item without an id hits words but is not listed. Each row of ``docs`` is judged on its own,
     whatever its id; other columns are ignored, and either table may be empty.
     """
-    found = _overlap(benchmark, fields, window, max_benchmark_bytes)
-    rows = docs.select("doc_id", found.alias("overlap"))
-    verdict = _is_contaminated(F.col("overlap"), min_hit_percent)
-    return rows.select("doc_id", "overlap.*", verdict.alias("contaminated"))
+    rows = _overlap(docs, F.col("doc_id"), _parts(benchmark, fields, part_bytes), window)
+    return rows.select(
+        F.col("row").alias("doc_id"),
+        "n_words",
+        _hit_words().alias("n_hit"),
+        "item_ids",
+        F.transform("runs", lambda run: run.dropFields("first", "last")).alias("spans"),
+        _is_contaminated(min_hit_percent).alias("contaminated"),
+    )
 
 
 def drop_contaminated(
@@ -68,28 +77,83 @@ def drop_contaminated(
     fields: Sequence[str] = ("text",),
     window: int = WINDOW,
     min_hit_percent: int = MIN_HIT_PERCENT,
-    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Keep the rows, with all their columns, that :func:`find_contamination` would clear."""
-    found = _overlap(benchmark, fields, window, max_benchmark_bytes)
-    rows = docs.select(F.struct("*").alias("row"), found.alias("overlap"))
-    return rows.where(~_is_contaminated(F.col("overlap"), min_hit_percent)).select("row.*")
+    rows = _overlap(docs, F.struct("*"), _parts(benchmark, fields, part_bytes), window)
+    return rows.where(~_is_contaminated(min_hit_percent)).select("row.*")
+
 
+def _hit_words() -> Column:
+    return F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"])
 
-def _is_contaminated(overlap: Column, min_hit_percent: int) -> Column:
-    hit = overlap["n_hit"]
-    return (hit > 0) & (100 * hit >= min_hit_percent * overlap["n_words"])
 
+def _is_contaminated(min_hit_percent: int) -> Column:
+    return (F.size("runs") > 0) & (100 * _hit_words() >= min_hit_percent * F.col("n_words"))
 
-def _overlap(benchmark: DataFrame, fields: Sequence[str], window: int, max_bytes: int) -> Column:
-    spark = benchmark.sparkSession
+
+def _parts(benchmark: DataFrame, fields: Sequence[str], part_bytes: int) -> list[DataFrame]:
+    """Cut the distinct ``item_id, text`` into parts of at most ``part_bytes`` and one more text."""
     item_id = F.col("item_id").cast("string")
     items = benchmark.select(item_id, F.explode(F.array(*fields)).alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"The benchmark has {size} bytes; max_benchmark_bytes is {max_bytes}")
-    shared = broadcast_model(spark, _Scanner(items.toArrow(), window), size)
-    return text_function(spark, lambda texts: shared.value.scan(texts), _OVERLAP_TYPE)("text")
+    sized = items.withColumn("size", F.octet_length(F.concat_ws(" ", *items.columns)))
+    if (sized.agg(F.sum("size")).first()[0] or 0) <= part_bytes:
+        return [items]
+    placed = with_total_before(sized, "size", "before", items.columns)
+    placed = stored(placed.withColumn("part", F.floor(F.col("before") / part_bytes)), "benchmark")
+    numbers = sorted(row.part for row in placed.select("part").distinct().collect())
+    return [placed.where(F.col("part") == number).select(items.columns) for number in numbers]
+
+
+def _overlap(docs: DataFrame, row: Column, parts: list[DataFrame], window: int) -> DataFrame:
+    """Give ``row, n_words, item_ids, runs`` for every row of ``docs``, against all the parts.
+
+    Of all parts but the last only the hits are stored, once per distinct text and by its digest,
+    since ids may be null or repeated.
+    """
+    *earlier, last = parts
+    if not earlier:
+        return _scan(docs, [row.alias("row")], last, window)
+
+    def hits_of(part: DataFrame) -> DataFrame:
+        hits = _scan(docs, [digest], part, window).where(F.size("runs") > 0)
+        return stored(hits.distinct(), "part-hits")
+
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "runs")]
+    hits = reduce(DataFrame.union, map(hits_of, earlier)).groupBy("digest")
+    hits = stored(hits.agg(F.struct(*gathered).alias("earlier")), "benchmark-hits")
+    rows = lookup(_scan(docs, [row.alias("row"), digest], last, window), hits, "digest", "left")
+    item_ids, runs = (F.coalesce(F.concat(x, f"earlier.{x}"), x) for x in ("item_ids", "runs"))
+    return rows.select(
+        "row",
+        "n_words",
+        F.sort_array(F.array_distinct(item_ids)).alias("item_ids"),
+        F.arrow_udf(_united, _RUNS_TYPE).asNondeterministic()(F.sort_array(runs)).alias("runs"),
+    )
+
+
+def _scan(docs: DataFrame, carried: list[Column], items: DataFrame, window: int) -> DataFrame:
+    spark, table = docs.sparkSession, items.toArrow()
+    shared = broadcast_model(spark, _Scanner(table, window), table.nbytes)
+    scan = text_function(spark, lambda texts: shared.value.scan(texts), _OVERLAP_TYPE)
+    rows = docs.select(*carried, scan("text").alias("overlap"))
+    return rows.select("*", "overlap.*").drop("overlap")
+
+
+def _united(sorted_runs: pa.Array) -> pa.Array:
+    """Make one run of those of a text that overlap or touch."""
+
+    def unite(runs: list[dict[str, int]]) -> list[dict[str, int]]:
+        united = runs[:1]
+        for run in runs[1:]:
+            if run["first"] > united[-1]["last"]:
+                united.append(run)
+            elif run["last"] > united[-1]["last"]:
+                united[-1].update(last=run["last"], end=run["end"])
+        return united
+
+    return pa.array([unite(runs) for runs in sorted_runs.to_pylist()], _RUNS)
 
 
 class _Normalised:
@@ -142,9 +206,8 @@ class _Scanner:
         rows = range(len(texts))
         columns = {
             "n_words": words.counts,
-            "n_hit": pa.array([len(hits[row]) for row in rows], pa.int64()),
             "item_ids": pa.array([sorted(items[row] - {None}) for row in rows], _ITEM_IDS),
-            "spans": pa.array([_spans(words, row, hits[row]) for row in rows], _SPANS),
+            "runs": pa.array([_runs(words, row, hits[row]) for row in rows], _RUNS),
         }
         return pa.record_batch(columns).to_struct_array()
 
@@ -179,12 +242,13 @@ def _common(left: Sequence[str], right: Sequence[str]) -> int:
     return next(differing, min(len(left), len(right)))
 
 
-def _spans(words: Words, row: int, hit: set[int]) -> list[tuple[int, int]]:
-    """Map the runs among a text's hit words back to code points of the original."""
+def _runs(words: Words, row: int, hit: set[int]) -> list[tuple[int, int, int, int]]:
+    """Find the runs among a text's hit words, and map them back to code points of the original."""
     if not hit:
         return []
     begin, end = words.text_bounds[row : row + 2]
     code_points = bounds_of(words.raw[begin:end] & 0xC0 != 0x80)
-    starts = words.starts[sorted(word for word in hit if word - 1 not in hit)]
-    ends = words.ends[sorted(word for word in hit if word + 1 not in hit)]
-    return list(zip(code_points[starts - begin], code_points[ends - begin]))
+    firsts = np.sort([word for word in hit if word - 1 not in hit])
+    lasts = np.sort([word for word in hit if word + 1 not in hit])
+    starts, ends = code_points[words.starts[firsts] - begin], code_points[words.ends[lasts] - begin]
+    return list(zip(firsts - words.bounds[row], lasts + 1 - words.bounds[row], starts, ends))

@@ -83,7 +83,32 @@ def test_either_table_may_be_empty(spark):
     assert decontamination.find_contamination(none, benchmark(spark, [(1, "a")])).collect() == []
 
 
-def test_an_oversized_benchmark_is_refused(spark):
-    docs, items = documents(spark, []), benchmark(spark, [(1, prose(1, 50))])
-    with pytest.raises(ValueError, match="max_benchmark_bytes"):
-        decontamination.find_contamination(docs, items, max_benchmark_bytes=100)
+@pytest.mark.parametrize("routes", ["spark", "no_broadcasts"])
+def test_a_benchmark_in_parts_gives_what_one_automaton_gives(spark, routes, request, monkeypatch):
+    request.getfixturevalue(routes)
+    words = f"Où? {prose(1, 399)}".split()
+    # Passages that overlap, lie within another, touch, and stand alone; the last is over a part.
+    cuts = [(0, 20), (10, 35), (15, 30), (35, 50), (60, 74), (80, 94), (200, 320)]
+    passages = [" ".join(words[start:end]) for start, end in cuts]
+    items = [*enumerate(passages, 7), (7, passages[4]), (None, "word"), (3, None)]
+    twice_under_the_limit = f"{passages[4]} {prose(2, 400)} {passages[5]}"
+    rows = [*enumerate(ODD_TEXTS), *[(0, " ".join(words))] * 50, (None, twice_under_the_limit)]
+    docs, table = documents(spark, rows), benchmark(spark, items)
+    whole = decontamination.find_contamination(docs, table)
+
+    held, broadcast = [], decontamination.broadcast_model
+
+    def recording(session, scanner, size):
+        held.append(scanner.items.num_rows)
+        return broadcast(session, scanner, size)
+
+    monkeypatch.setattr(decontamination, "broadcast_model", recording)
+    found = decontamination.find_contamination(docs, table, part_bytes=250)
+    assert len(held) > 2 and sum(held) == len(items)
+    assert_rows(found.drop("spans"), [(i, *brute_force(text, items, 13)) for i, text in rows])
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
+
+    kept = decontamination.drop_contaminated(docs, table, part_bytes=250)
+    clean = [row for row in rows if not brute_force(row[1], items, 13)[-1]]
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), clean)
