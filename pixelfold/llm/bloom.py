@@ -21,6 +21,10 @@ MAX_FILTER_BYTES = 32 << 20
 _LATER_ERROR_RATE = 1 / 16
 
 
+class FilterTooLarge(ValueError):
+    """The keys need a filter of more than ``MAX_FILTER_BYTES``."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """A bit set, as signed 64-bit words, and the seeds of its hash functions."""
@@ -75,9 +79,10 @@ def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) ->
 
 def _build_filter(keys: DataFrame, count: int, error_rate: float, level: int) -> BloomFilter:
     hashes = math.ceil(-math.log2(error_rate))
-    words = [0] * math.ceil(count * hashes / math.log(2) / 64)
-    if 8 * len(words) > MAX_FILTER_BYTES:
-        raise ValueError(f"A filter of {count} keys is over the limit of {MAX_FILTER_BYTES} bytes")
+    size = math.ceil(count * hashes / math.log(2) / 64)
+    if 8 * size > MAX_FILTER_BYTES:
+        raise FilterTooLarge(f"A filter of {count} keys takes over {MAX_FILTER_BYTES} bytes")
+    words = [0] * size
     seeds = [64 * level + number for number in range(hashes)]
     word, bit = _place(F.col("key"), F.col("seed"), len(words))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)

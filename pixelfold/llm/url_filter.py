@@ -3,17 +3,22 @@
 A url yields one key for each shape that rules come in: so many trailing labels of its host, then so
 many leading characters of its path. Two Bloom filter cascades tell exactly which keys are rules and
 which rules block. Pages are thus judged where they lie, with no join, and a hot host costs nothing.
+
+Only a list of so many rules that its filter cannot be sent to every executor is joined instead.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.llm.bloom import build_cascade
-from pixelfold.llm.frames import ascii_lower, or_empty
+from pixelfold.llm.bloom import FilterTooLarge, build_cascade
+from pixelfold.llm.frames import ascii_lower, lookup, or_empty
 from pixelfold.runtime.scratch import stored
 
+log = logging.getLogger(__name__)
+
 ALLOW, BLOCK = "allow", "block"
 
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -51,10 +56,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     rules = stored(_keyed(rules), "url-rules")
     shapes = sorted(map(list, rules.select("labels", "path_length").distinct().collect()))
     located = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
-    keys = F.transform(F.lit(shapes).cast("array<array<int>>"), _key_of_shape)
+    try:
+        judged = _judge_by_cascades(located, rules, shapes)
+    except FilterTooLarge as reason:
+        log.warning("%s, so the rules are joined to the pages", reason)
+        judged = _judge_by_join(located, rules, shapes)
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
+
+def _judge_by_cascades(located: DataFrame, rules: DataFrame, shapes: list[list[int]]) -> DataFrame:
+    keys = _keys(shapes)
     universe = located.select(F.explode(keys).alias("key"))
-    listed = build_cascade(rules.select("key"), universe, pages.count() * len(shapes))
+    listed = build_cascade(rules.select("key"), universe, located.count() * len(shapes))
     blocks = rules.where(F.col("verdict") == BLOCK).select("key")
     blocking = build_cascade(blocks, rules.select("key"), rules.count())
 
@@ -63,10 +76,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     rule = F.aggregate(F.filter(keys, listed.contains), F.lit(None).cast("string"), longer)
     ruled = F.when(blocking.contains(F.col("rule")), BLOCK).otherwise(ALLOW)
-    verdict = F.when(F.col("rule").isNull(), default).otherwise(ruled)
+    verdict = F.when(F.col("rule").isNotNull(), ruled)
     return located.withColumn("rule", rule).withColumn("verdict", verdict)
 
 
+def _judge_by_join(located: DataFrame, rules: DataFrame, shapes: list[list[int]]) -> DataFrame:
+    """Decide once for each distinct host and path, and look up the pages that have a rule."""
+    verdict = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
+    verdicts = stored(rules.groupBy("key", "labels").agg(verdict.alias("verdict")), "url-verdicts")
+    place = F.struct("host", "path").alias("place")
+    places = located.select("host", "path").distinct()
+    fitting = lookup(places.select(place, F.explode(_keys(shapes)).alias("key")), verdicts, "key")
+    best = F.max(F.struct(F.length("key").alias("length"), "labels", "key", "verdict"))
+    ruled = stored(fitting.groupBy("place").agg(best.alias("best")), "ruled-urls")
+    pages = lookup(located.select(place, F.struct("*").alias("page")), ruled, "place", "left")
+    page = F.col("page").withField("rule", F.col("best.key"))
+    page = page.withField("verdict", F.col("best.verdict"))
+    return pages.select(page.alias("page")).select("page.*")
+
+
 def _keyed(rules: DataFrame) -> DataFrame:
     host, path, verdict = ascii_lower("host"), or_empty("path"), F.col("verdict")
     is_path = (path == "") | path.startswith("/")
@@ -80,6 +108,16 @@ def _keyed(rules: DataFrame) -> DataFrame:
     )
 
 
-def _key_of_shape(shape: Column) -> Column:
-    suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
-    return F.concat(suffix, F.left("path", shape[1]))
+def _keys(shapes: list[list[int]]) -> Column:
+    """The keys of ``host, path``, one for each shape that they are long enough for."""
+    host, dot = F.col("host"), F.lit(".")
+    labels = F.octet_length(host) - F.octet_length(F.replace(host, dot)) + 1
+
+    def fits(shape: Column) -> Column:
+        return (shape[1] <= F.octet_length("path")) & (shape[0] <= labels)
+
+    def key(shape: Column) -> Column:
+        suffix = F.call_function("substring_index", host, dot, -shape[0])
+        return F.concat(suffix, F.left("path", shape[1]))
+
+    return F.transform(F.filter(F.lit(shapes).cast("array<array<int>>"), fits), key)

@@ -25,6 +25,15 @@ CASES = [
 ]
 
 
+@pytest.fixture(params=["cascades", "join"])
+def route(request, monkeypatch):
+    """Judge once as usual, and once as if the rules fitted no executor."""
+    if request.param == "join":
+        request.getfixturevalue("no_broadcasts")
+        monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 0)
+    return request.param
+
+
 def pages(spark, urls):
     clashing = {name: F.lit(0) for name in ("host", "path", "rule")}
     return with_clashes(frame(spark, "url string", [(url,) for url in urls])).withColumns(clashing)
@@ -36,13 +45,21 @@ def test_the_sample_pages_match_sql_without_a_join(spark, sample_dir):
     assert not any(step in physical_plan(result) for step in ("Join", "Exchange", "from_json"))
 
 
-def test_odd_and_repeated_urls(spark):
+def test_rules_too_many_for_a_filter_match_the_same_sql(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 0)
+    result = queries.url_verdicts(spark, sample_dir)
+    assert_matches_sql(result, statements.URL_VERDICTS_SQL, sample_dir)
+
+
+def test_odd_and_repeated_urls(spark, route):
     rules = url_filter.rule_table(spark, queries.URL_RULES)
     judged = url_filter.judge_urls(pages(spark, [case[0] for case in CASES * 2]), rules)
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), CASES * 2)
+    assert judged.columns == pages(spark, []).columns
+    assert ("Join" in physical_plan(judged)) == (route == "join")
 
 
-def test_tied_conflicting_and_incomplete_rules(spark):
+def test_tied_conflicting_and_incomplete_rules(spark, route):
     rules = [("allow", "a.bc", "/"), ("block", "bc", "/xy"), ("allow", "d", None)]
     rules += [("block", "D", ""), ("block", None, "/"), (None, "e", "/")]
     table = frame(spark, "verdict string, host string, path string", rules)
@@ -56,7 +73,7 @@ def test_a_malformed_rule_is_refused(spark):
         url_filter.judge_urls(pages(spark, []), url_filter.rule_table(spark, [("deny", "a", "/")]))
 
 
-def test_either_table_may_be_empty(spark):
+def test_either_table_may_be_empty(spark, route):
     rules = url_filter.rule_table(spark, queries.URL_RULES)
     assert url_filter.judge_urls(pages(spark, []), rules).count() == 0
     judged = url_filter.judge_urls(pages(spark, ["x://org/"]), url_filter.rule_table(spark, []))
