@@ -20,6 +20,9 @@ MAX_FILTER_BYTES = 32 << 20
 # The share of foreign keys that each filter after the first lets through.
 _LATER_ERROR_RATE = 1 / 16
 
+# A filter is fetched in rows of this many words.
+_WORDS_PER_ROW = 4096
+
 
 class FilterTooLarge(ValueError):
     """The keys need a filter of more than ``MAX_FILTER_BYTES``."""
@@ -72,8 +75,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) ->
         levels.append(_build_filter(held, count, error_rate, len(levels)))
         mistakes = others.where(levels[-1].passes(key))
         if len(levels) == 1:
-            mistakes = stored(mistakes.distinct().join(listed, "key", "anti"), "false-positives")
-        held, others = mistakes, held
+            mistakes = mistakes.distinct().join(listed, "key", "anti")
+        held, others = stored(mistakes, "false-positives"), held
     return Cascade(levels)
 
 
@@ -87,8 +90,12 @@ def _build_filter(keys: DataFrame, count: int, error_rate: float, level: int) ->
     word, bit = _place(F.col("key"), F.col("seed"), len(words))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     probes = keys.select("key", F.explode(F.lit(seeds)).alias("seed"))
-    for position, bits in probes.groupBy(word).agg(F.bit_or(mask)).collect():
-        words[position] = bits
+    filled = probes.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    blocks = filled.groupBy(F.floor(F.col("word") / _WORDS_PER_ROW))
+    blocks = blocks.agg(F.collect_list(F.struct("word", "bits")).alias("block"))
+    for block in blocks.select("block.word", "block.bits").collect():
+        for position, bits in zip(*block):
+            words[position] = bits
     return BloomFilter(words, seeds)
 
 
