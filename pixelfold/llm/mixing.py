@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.llm.frames import lookup, or_empty, with_total_before
-from pixelfold.runtime.bounded import broadcast_if_small
 from pixelfold.runtime.scratch import stored
 
 # Adds ``weight`` to a table of ``source, source_size``.
@@ -60,14 +59,15 @@ def plan_mix(
     The sources' targets add up to ``share`` of all words, in proportion to their weights. No
     target exceeds ``max_epochs`` times its source; the others share the excess.
 
-    Gives ``doc_id, size, source_size, target, taken, source, copies``. The same input and ``seed``
-    give the same plan, however the input is partitioned. A null source is a source of its own, and
-    a null or empty text has size 0. Rows that are equal in ``source`` and ``doc_id``, null or
-    not, count as one document with the sum of their sizes. Other columns are ignored, and an empty
-    table gives an empty plan.
+    Gives ``doc_id, size, source_size, target, taken, source, copies, text_hash`` for every row. The
+    same input and ``seed`` give the same plan, however the input is partitioned. A null source is a
+    source of its own, and a null or empty text has size 0. Each row is a document, even if its id
+    is null or it repeats another. Other columns are ignored, and no rows give an empty plan.
     """
-    sizes = docs.groupBy("source", "doc_id").agg(F.sum(word_count("text")).alias("size"))
-    sizes = stored(sizes, "sizes")
+    # The serial number only lets a flood of equal rows be cut into ranges like any others.
+    traits = word_count("text"), F.xxhash64("text"), F.monotonically_increasing_id()
+    sizes = docs.select("source", "doc_id", *traits)
+    sizes = stored(sizes.toDF("source", "doc_id", "size", "text_hash", "serial"), "sizes")
     sources = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     targets = _with_targets(stored(weigh(sources), "weights"), share, max_epochs)
 
@@ -77,24 +77,40 @@ def plan_mix(
     rows = lookup(sizes.withColumns(by_source), targets, "key")
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rows = rows.withColumn("expected", F.round(epochs * (1 << _FRACTION_BITS)).cast("long"))
-    rows = with_total_before(rows.drop("key"), "expected", "before", ["size", "doc_id"], ["source"])
+    layout = ["size", "doc_id", "text_hash", "serial"]
+    rows = with_total_before(rows.drop("key"), "expected", "before", layout, ["source"])
 
     start = F.col("before") + F.pmod(F.xxhash64("source", F.lit(seed)), 1 << _FRACTION_BITS)
     end = start + F.col("expected")
     copies = F.shiftright(end, _FRACTION_BITS) - F.shiftright(start, _FRACTION_BITS)
-    taken = (copies * F.col("size")).alias("taken")
-    return rows.select(
-        "doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies")
+    return rows.withColumns({"copies": copies, "taken": copies * F.col("size")}).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies", "text_hash"
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Repeat each row of ``docs``, with all its columns, as often as ``plan`` takes it."""
-    key = F.struct("source", "doc_id")
-    taken = plan.where(F.col("copies") > 0).select(key.alias("key"), "copies")
-    taken = broadcast_if_small(stored(taken, "mix"))
-    whole = docs.select(key.alias("key"), F.struct("*").alias("row")).join(taken, "key")
-    return whole.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+    """Repeat each row of ``docs``, with all its columns, as often as ``plan`` takes it.
+
+    Rows that are equal in source, id and text share their copies out evenly.
+    """
+    taken = plan.groupBy(F.struct("source", "doc_id", "text_hash").alias("key"))
+    taken = taken.agg(F.sum("copies").alias("copies"), F.count("*").alias("equals"))
+    taken = stored(taken.where(F.col("copies") > 0), "mix")
+    key = F.struct("source", "doc_id", F.xxhash64("text").alias("text_hash"))
+    whole = docs.select(key.alias("key"), F.struct("*").alias("row"))
+
+    is_single = F.col("equals") == 1
+    rows = lookup(whole, taken.where(is_single).drop("equals"), "key").select("row", "copies")
+    if not (repeated := taken.where(~is_single)).isEmpty():
+        rows = rows.union(_share_out(lookup(whole, repeated, "key")))
+    return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+
+
+def _share_out(rows: DataFrame) -> DataFrame:
+    """Give ``row, copies``, dividing the ``copies`` of each ``key`` among its ``equals`` rows."""
+    rows = rows.withColumns({"serial": F.monotonically_increasing_id(), "one": F.lit(1)})
+    ranked = with_total_before(stored(rows, "equal-rows"), "one", "rank", ["serial"], ["key"])
+    return ranked.selectExpr("row", "(copies + rank) DIV equals AS copies")
 
 
 def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pixelfold.llm import mixing, queries, statements
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, documents
@@ -62,12 +63,30 @@ def test_odd_rows_are_mixed_with_all_their_columns(spark):
     docs = documents(spark, [*rows, (22, "long " * 200_000, "z")])
     plan = mixing.plan_mix(docs, CYCLE)
     planned = {row.doc_id: row for row in plan.collect()}
-    assert_sound(planned.values())
-    assert [planned[i].size for i in (0, 1, 2, 6, 20, None, 22)] == [0, 0, 0, 3, 4, 1, 200_000]
+    assert_sound(plan.collect())
+    assert plan.count() == docs.count()
+    assert [planned[i].size for i in (0, 1, 2, 6, 20, None, 22)] == [0, 0, 0, 3, 2, 1, 200_000]
     mixed = mixing.apply_mix(docs, plan)
     assert mixed.columns == docs.columns
-    expected = Counter({i: row.copies * (1 + (i == 20)) for i, row in planned.items()})
-    assert Counter(row.doc_id for row in mixed.collect()) == +expected
+    expected = Counter(row.doc_id for row in plan.collect() for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == expected
+
+
+def test_floods_of_null_ids_and_equal_rows_meet_their_targets(spark, no_broadcasts):
+    rows = [(7, "the same row", "a")] * 300 + [(8, "another row", None)] * 500
+    rows += [(None, "w " * (i % 9) + str(i), "b") for i in range(200)]
+    docs = documents(spark, rows).withColumn("serial", F.monotonically_increasing_id())
+    plan = mixing.plan_mix(docs, CYCLE)
+    planned = plan.collect()
+    assert_sound(planned)
+    assert Counter(planned) == Counter(mixing.plan_mix(docs.repartition(3), CYCLE).collect())
+
+    mixed = mixing.apply_mix(docs, plan).collect()
+    expected = Counter((row.source, row.size) for row in planned for _ in range(row.copies))
+    assert Counter((row.source, len(row.text.split())) for row in mixed) == expected
+    thinned = Counter(row.serial for row in mixed if row.source is None)
+    # An eighth of all 2893 words, in rows of two.
+    assert len(thinned) in (180, 181) and set(thinned.values()) == {1}
 
 
 def test_named_weights_leave_other_sources_out(spark):
