@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pixelfold.llm import frames
 from pixelfold.llm.words import split_words
+from pixelfold.runtime.scratch import stored
+from pixelfold.runtime.session import default_settings
 from tests.llm.corpora import words_of
 from tests.support.compare import assert_rows, physical_plan
 
@@ -36,3 +38,17 @@ def test_unwanted_texts_are_sieved_out_before_a_shuffle(spark, no_broadcasts):
     fetched = frames.fetch_texts(texts, spark.range(0, 9000, 50).toDF("doc_id"))
     assert physical_plan(fetched).index("Exchange") < physical_plan(fetched).index("is_marked")
     assert_rows(fetched, [(i, str(i)) for i in range(0, 5000, 50)])
+
+
+def test_a_shuffled_lookup_splits_a_hot_key(spark, no_broadcasts):
+    keys = spark.range(0, 90_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha(hex(id))")
+    table = stored(spark.range(90_000).selectExpr("id AS key", "-id AS value"), "values")
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with default_settings(spark, small_tasks):
+        joined = frames.lookup(keys, table, "key", "left")
+        tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert len(tasks) == 90_000 and max(tasks.value_counts().field("counts").to_pylist()) < 15_000
