@@ -34,17 +34,25 @@ def read_bmp(content):
 
 def png(levels, palette=None):
     """Encode grey, grey and alpha, RGB or RGBA levels of 8 or 16 bits, or palette numbers."""
+    height, width, channels = levels.shape
+    colour_type = {1: 0, 2: 4, 3: 2, 4: 6}[channels] if palette is None else 3
+    rows = b"".join(b"\0" + row.astype(f">u{levels.itemsize}").tobytes() for row in levels)
+    return _png_file((width, height, 8 * levels.itemsize, colour_type), rows, palette)
+
+
+def black_png(side):
+    """A square of one-bit pixels, which takes little memory however large it is."""
+    return _png_file((side, side, 1, 0), bytes(side * (1 + (side + 7) // 8)))
 
+
+def _png_file(header, rows, palette=None):
     def chunk(kind, data):
         checksum = struct.pack(">I", zlib.crc32(kind + data))
         return struct.pack(">I", len(data)) + kind + data + checksum
 
-    height, width, channels = levels.shape
-    colour_type = {1: 0, 2: 4, 3: 2, 4: 6}[channels] if palette is None else 3
-    rows = b"".join(b"\0" + row.astype(f">u{levels.itemsize}").tobytes() for row in levels)
     return (
         b"\x89PNG\r\n\x1a\n"
-        + chunk(b"IHDR", struct.pack(">IIBB3x", width, height, 8 * levels.itemsize, colour_type))
+        + chunk(b"IHDR", struct.pack(">IIBB3x", *header))
         + (b"" if palette is None else chunk(b"PLTE", palette.tobytes()))
         + chunk(b"IDAT", zlib.compress(rows))
         + chunk(b"IEND", b"")

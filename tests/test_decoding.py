@@ -11,6 +11,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_rows, physical_plan
 from tests.support.pictures import (
     NOT_AN_IMAGE,
+    black_png,
     bmp,
     finest_jpeg,
     jpeg,
@@ -95,6 +96,15 @@ def test_a_very_large_image_is_sound(spark):
     assert_rows(sizes, [("whole", 3 * 12000**2), ("cut", None)])
 
 
+def test_an_image_too_large_for_a_value_fails_the_job_but_not_the_session(spark):
+    content = black_png(24000)
+    files = spark.createDataFrame([("huge", "black", content)], ["path", "label", "content"])
+    assert list_invalid_images(files).isEmpty()
+    with pytest.raises(Exception, match="A sound PNG of 24000 by 24000 pixels"):
+        decode(spark, [content])
+    assert decode(spark, [content[:-100] + content[-12:]]) == [None]
+
+
 def test_a_file_cut_anywhere_is_invalid(spark):
     rgb = picture(2, 17, 9)
     cut = [whole[:n] for whole in (jpeg(spark, rgb), png(rgb), bmp(rgb)) for n in range(len(whole))]
