@@ -27,6 +27,11 @@ AS_TOKENS = bytes(SPACE if 9 <= b <= 13 else b for b in range(256))
 SLICE_BYTES = 1 << 20
 ROW_BITS = 10
 
+# Spark holds an Arrow batch outside its heap, several times over and in buffers that grow by
+# doubling. Batches of this size stay within 8 MB buffers; its standard of 64 MB takes 128 MB ones.
+BATCH_BYTES = 7 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -120,7 +125,11 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
-    """Make a column function of ``compute``, which maps a slice of texts to one value each."""
+    """Make a column function of ``compute``, which maps a slice of texts to one value each.
+
+    The column is evaluated later, so the session's Arrow batches are limited to ``BATCH_BYTES``
+    from here on, unless the user has set a limit.
+    """
 
     @F.arrow_udf(returns)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -129,5 +138,7 @@ def text_function(
                 yield compute(texts[rows])
 
     ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     # Otherwise Spark copies the call into every filter on its result.
     return over_slices.asNondeterministic()

@@ -3,12 +3,13 @@
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pixelfold.llm import frames
-from pixelfold.llm.words import split_words
+from pixelfold.llm.words import BATCH_BYTES, BATCH_BYTES_SETTING, split_words, text_function
 from pixelfold.runtime.scratch import stored
 from pixelfold.runtime.session import default_settings
 from tests.llm.corpora import words_of
@@ -52,3 +53,23 @@ def test_a_shuffled_lookup_splits_a_hot_key(spark, no_broadcasts):
         joined = frames.lookup(keys, table, "key", "left")
         tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert len(tasks) == 90_000 and max(tasks.value_counts().field("counts").to_pylist()) < 15_000
+
+
+def test_long_texts_reach_python_in_small_batches_unless_the_user_says_otherwise(spark):
+    texts = spark.range(0, 300, 1, 1).selectExpr("rpad(string(id), 100000, '.') AS text")
+
+    @F.arrow_udf("bigint")
+    def batch_bytes(batch: pa.Array) -> pa.Array:
+        return pa.repeat(batch.nbytes, len(batch))
+
+    def largest_batch():
+        length = text_function(spark, pc.binary_length, "int")
+        rows = texts.select(length("text").alias("length"), batch_bytes("text").alias("batch"))
+        total, largest = rows.agg(F.sum("length"), F.max("batch")).first()
+        assert total == 30_000_000
+        return largest
+
+    spark.conf.set(BATCH_BYTES_SETTING, "20m")
+    assert largest_batch() > 2 * BATCH_BYTES
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    assert largest_batch() < BATCH_BYTES + 200_000
