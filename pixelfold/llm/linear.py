@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pixelfold.llm.arrays import list_array, owners_of
+from pixelfold.llm.arrays import bounds_of, list_array, owners_of, slices
 
 SPARSE_TYPE = "struct<columns:array<int>,values:array<float>>"
 
 _REMEMBERED_STEPS = 12
+_BLOCK_ENTRIES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,45 @@ class SparseRows:
         return np.bincount(self.columns, slopes[self.rows] * self.values, width)
 
 
+class RowBlocks:
+    """A large sparse matrix without empty rows, in blocks that each fit a core's cache."""
+
+    def __init__(self) -> None:
+        self._size = 0
+        self._blocks: list[tuple[slice, np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def extend(self, vectors: pa.ChunkedArray) -> None:
+        """Append the rows of a column of ``SPARSE_TYPE``."""
+        lists = vectors.flatten()
+        counts = pc.list_value_length(lists[0]).to_numpy()
+        for run in slices(counts, _BLOCK_ENTRIES):
+            rows = slice(self._size + run.start, self._size + run.stop)
+            columns, values = (pc.list_flatten(x[run]).to_numpy().copy() for x in lists)
+            self._blocks.append((rows, bounds_of(counts[run]), columns, values))
+        self._size += len(counts)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Multiply by one weight per column."""
+        scores = np.empty(self._size)
+        for rows, bounds, columns, values in self._blocks:
+            scores[rows] = np.add.reduceat(weights.take(columns) * values, bounds[:-1])
+        return scores
+
+    def least(self, ranks: np.ndarray) -> np.ndarray:
+        """Return for each row the lowest rank among its columns."""
+        least = np.empty(self._size, ranks.dtype)
+        for rows, bounds, columns, _ in self._blocks:
+            least[rows] = np.minimum.reduceat(ranks.take(columns), bounds[:-1])
+        return least
+
+    def totals(self, amounts: np.ndarray, width: int, power: int = 0) -> np.ndarray:
+        """Sum by column the amount of each entry's row, times the entry to the given power."""
+        totals = np.zeros(width)
+        for rows, bounds, columns, values in self._blocks:
+            np.add.at(totals, columns, np.repeat(amounts[rows], np.diff(bounds)) * values**power)
+        return totals
+
+
 def sigmoid(scores: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -scores))

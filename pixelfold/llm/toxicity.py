@@ -2,7 +2,8 @@
 
 One weight vector gives each text a score, and ordered thresholds cut the scale into grades:
 ``P(grade <= k) = sigmoid(threshold[k] - score)``. Features are all the words of a text and their
-stems, so that unseen inflections of an insult count too.
+stems, so that unseen inflections of an insult count too. They are hashed into a vector of fixed
+width, and none is left out: the less a bucket tells of the grade, the more its weight is shrunk.
 """
 
 from collections.abc import Iterator
@@ -10,38 +11,51 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.llm.arrays import list_array, mix, owners_of
-from pixelfold.llm.frames import draw_about
-from pixelfold.llm.linear import SPARSE_TYPE, SparseRows, minimise, sigmoid
-from pixelfold.llm.words import Words, count_per_text, split_words, text_function, text_slices
+from pixelfold.llm.frames import draw_about, or_empty
+from pixelfold.llm.linear import SPARSE_TYPE, RowBlocks, SparseRows, minimise, sigmoid
+from pixelfold.llm.words import Words, count_per_text, split_words, text_function
 from pixelfold.runtime.scratch import stored
-from pixelfold.runtime.shipping import ship_package
+
+HASH_BUCKETS = 1 << 18
+
+# The column after the buckets holds the length of the text.
+_WIDTH = HASH_BUCKETS + 1
 
 # A word's stems are its first so many bytes.
 _STEM_BYTES = (4, 5, 7)
 
-# A feature is used if its texts' mean grade is this many standard errors off the overall mean.
-_MIN_EVIDENCE = 4.0
+# A bucket's evidence is by how many standard errors its texts' mean grade is off the overall mean.
+# Its weight has half the full leeway at this evidence, and the least leeway at none.
+_HALF_EVIDENCE = 4.0
+_LEAST_LEEWAY = 0.01
+
+# Texts are near copies if they agree in all the MinHashes of one band.
+_BANDS, _BAND_HASHES = 4, 8
+
+# About how much one text bends the loss of a fitted model. This sets the speed, not the optimum.
+_TEXT_CURVATURE = 2e-4
+
+# The vectors of about so much text are fetched at a time.
+_FETCH_BYTES = 16 << 20
 
 _GRADED_TYPE = "struct<severity:double,grade:double,toxic:boolean,probabilities:array<double>>"
 
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """Feature hashes, their weights and one for length, the grades and the thresholds between."""
+    """A weight for each bucket and one for length, the grades and the thresholds between."""
 
-    features: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Return the probability of each grade for each text of a slice."""
-        scores = _vectors(texts, self.features).scores(self.weights)
+        scores = _vectors(texts).scores(self.weights)
         return np.diff(sigmoid(self.thresholds - scores[:, None]), prepend=0, append=1)
 
 
@@ -50,35 +64,26 @@ def fit_toxicity(
     labels: DataFrame,
     grade: str = "grade",
     sample_size: int = 50_000,
-    max_features: int = 1024,
     penalty: float = 0.3,
 ) -> OrdinalModel:
     """Learn the numeric column ``grade`` of ``labels``, which may take any number of levels.
 
-    The model is fitted on at most ``sample_size`` labelled documents, drawn by a hash. Spark picks
-    the ``max_features`` most telling features from their texts, and only these are fetched.
-    ``penalty`` is the strength of the ridge on the weights.
+    The model is fitted on at most ``sample_size`` distinct labelled texts, drawn by a hash after
+    copies are merged. ``penalty`` is the strength of the ridge on the most telling weights.
 
-    Labels with a null id or grade, or with no document, are ignored; of repeated ones the highest
-    counts. With a single grade the model predicts that grade, and with no labels it predicts 0.
+    Labels with a null id or grade, or with no document, are ignored; of several for one text the
+    highest counts. With a single grade the model predicts that grade, and with no labels 0.
     """
-    spark = docs.sparkSession
     known = labels.select("doc_id", F.col(grade).cast("double").alias("grade")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    drawn = F.broadcast(draw_about(known, sample_size).orderBy("lot").limit(sample_size))
-    sample = docs.select("doc_id", "text").join(drawn, "doc_id").groupBy("doc_id", "grade")
-    sample = stored(sample.agg(F.max("text").alias("text")), "graded-sample")
-
-    features = _telling_features(sample, max_features)
-    vector = text_function(spark, lambda texts: _vectors(texts, features).to_arrow(), SPARSE_TYPE)
-    table = sample.select("doc_id", "grade", vector("text").alias("vector")).toArrow()
-    table = table.sort_by("doc_id")
-    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
+    rows, given = RowBlocks(), []
+    for table in _fetch_vectors(_distinct_sample(docs, known, sample_size)):
+        rows.extend(table["vector"])
+        given.append(table["grade"].to_numpy())
+    grades, levels = np.unique(np.concatenate(given), return_inverse=True)
     if len(grades) < 2:
-        return OrdinalModel(features[:0], np.zeros(1), np.append(grades, 0.0)[:1], np.zeros(0))
-    rows = SparseRows.from_arrow(table["vector"])
-    weights, thresholds = _fit_cumulative_link(rows, levels, len(features) + 1, penalty)
-    return OrdinalModel(features, weights, grades, thresholds)
+        return OrdinalModel(np.zeros(_WIDTH), np.append(grades, 0.0)[:1], np.zeros(0))
+    weights, thresholds = _fit_cumulative_link(rows, levels, penalty / _leeway(rows, levels) ** 2)
+    return OrdinalModel(weights, grades, thresholds)
 
 
 def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
@@ -105,6 +110,30 @@ def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def _distinct_sample(docs: DataFrame, known: DataFrame, sample_size: int) -> DataFrame:
+    """Draw ``digest, grade, text``, one row per text. Only the drawn texts are shuffled."""
+    digest = F.unhex(F.sha2(or_empty("text"), 256))
+    known = known.groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    copies = docs.select("doc_id", digest.alias("digest")).join(known, "doc_id").groupBy("digest")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
+    drawn = draw_about(stored(distinct, "graded-texts"), sample_size)
+    drawn = F.broadcast(drawn.orderBy("lot").limit(sample_size))
+    texts = docs.select("doc_id", "text").join(drawn, "doc_id").where(digest == F.col("digest"))
+    sample = texts.groupBy("digest", "grade").agg(F.max("text").alias("text"))
+    return stored(sample, "graded-sample")
+
+
+def _fetch_vectors(sample: DataFrame) -> Iterator[pa.Table]:
+    """Yield the ``grade`` and ``vector`` of every text, in one order however it is stored."""
+    spark = sample.sparkSession
+    vector = text_function(spark, lambda texts: _vectors(texts).to_arrow(), SPARSE_TYPE)
+    pages = (sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _FETCH_BYTES + 1
+    for page in range(pages):
+        texts = sample.where(F.pmod(F.xxhash64("digest"), F.lit(pages)) == page)
+        table = texts.select("digest", "grade", vector("text").alias("vector")).toArrow()
+        yield table.sort_by("digest")
+
+
 def _count_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owners, hashes = [words.owners], [words.hashes]
     for size in _STEM_BYTES:
@@ -114,47 +143,53 @@ def _count_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return count_per_text(np.concatenate(owners), np.concatenate(hashes), len(words.counts))
 
 
-def _vectors(texts: pa.Array, features: np.ndarray) -> SparseRows:
+def _vectors(texts: pa.Array) -> SparseRows:
     """Give the logarithms of the features' counts and of the length, which explains chance hits."""
     words = split_words(texts)
     hashes, counts, bounds = _count_features(words)
-    columns = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-    columns = np.insert(columns, bounds[1:], len(features))
+    buckets = (hashes % np.uint64(HASH_BUCKETS)).astype(np.int64)
+    columns = np.insert(buckets, bounds[1:], HASH_BUCKETS)
     counts = np.insert(counts, bounds[1:], words.counts)
-    used = np.flatnonzero(columns >= 0)
-    rows = owners_of(np.diff(bounds) + 1)[used]
-    return SparseRows(len(texts), rows, columns[used], np.log1p(counts[used]))
-
-
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                hashes, _, bounds = _count_features(split_words(batch["text"][rows]))
-                grades = np.repeat(batch["grade"][rows].to_numpy(), np.diff(bounds))
-                held = pa.table({"feature": hashes.view(np.int64), "grade": grades})
-                sums = [("grade", "count"), ("grade", "sum")]
-                yield from held.group_by("feature", use_threads=False).aggregate(sums).to_batches()
-
-    ship_package(sample.sparkSession)
-    mean, spread = sample.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    if not spread:
-        return np.zeros(0, np.uint64)
-    tallies = sample.mapInArrow(tally, "feature bigint, grade_count bigint, grade_sum double")
-    texts = F.sum("grade_count")
-    evidence = F.abs(F.sum("grade_sum") - texts * mean) / (spread * F.sqrt(texts))
-    rated = tallies.groupBy("feature").agg(evidence.alias("evidence"))
-    best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature")
-    return best.limit(max_features).toArrow()["feature"].to_numpy().astype(np.uint64)
+    return SparseRows(len(texts), owners_of(np.diff(bounds) + 1), columns, np.log1p(counts))
+
+
+def _leeway(rows: RowBlocks, levels: np.ndarray) -> np.ndarray:
+    """Tell how far each weight is expected to be from 0, up to 1 for the most telling ones.
+
+    Under an even ridge the many ordinary words would learn the sample by heart, in place of the
+    few insults. Near copies share one vote, since they are not independent evidence.
+    """
+    votes = 1 / _near_copies(rows, levels)
+    off = levels - np.average(levels, weights=votes)
+    by_chance = rows.totals(votes, _WIDTH) * np.average(off**2, weights=votes)
+    squared = rows.totals(votes * off, _WIDTH) ** 2 / np.where(by_chance > 0, by_chance, 1)
+    leeway = np.maximum(squared / (squared + _HALF_EVIDENCE**2), _LEAST_LEEWAY)
+    leeway[HASH_BUCKETS] = 1
+    return leeway
+
+
+def _near_copies(rows: RowBlocks, levels: np.ndarray) -> np.ndarray:
+    """Estimate for each text how many of its grade have nearly its features, itself included."""
+    columns, most = np.arange(_WIDTH, dtype=np.uint64), np.ones(len(levels))
+    for salts in np.arange(_BANDS * _BAND_HASHES).reshape(_BANDS, -1) + 1:
+        band = levels.astype(np.uint64)
+        for salt in salts:
+            band = mix(band + rows.least(mix(columns, salt)))
+        _, groups, sizes = np.unique(band, return_inverse=True, return_counts=True)
+        most = np.maximum(most, sizes[groups])
+    return most
 
 
 def _fit_cumulative_link(
-    rows: SparseRows, levels: np.ndarray, width: int, penalty: float
+    rows: RowBlocks, levels: np.ndarray, ridge: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Maximise the penalised likelihood, which is concave wherever the thresholds are in order."""
+    # In these units all weights bend the loss about equally, so the descent takes fewer steps.
+    units = (ridge + _TEXT_CURVATURE * rows.totals(np.ones(len(levels)), _WIDTH, 2)) ** -0.5
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, cuts = point[:width], np.concatenate([[-np.inf], point[width:], [np.inf]])
+        weights = point[:_WIDTH] * units
+        cuts = np.concatenate([[-np.inf], point[_WIDTH:], [np.inf]])
         if (np.diff(cuts) <= 0).any():
             return np.inf, point
         scores, gap = rows.scores(weights), np.diff(cuts)[levels]
@@ -163,9 +198,9 @@ def _fit_cumulative_link(
         squeeze = np.exp(-gap) / -np.expm1(-gap)
         by_above, by_below = -sigmoid(-above) - squeeze, sigmoid(below) + squeeze
         by_cut = np.bincount(levels, by_above)[:-1] + np.bincount(levels, by_below)[1:]
-        by_weight = rows.gradient(-by_above - by_below, width) + penalty * weights
-        return losses.sum() + penalty / 2 * weights @ weights, np.concatenate([by_weight, by_cut])
+        by_weight = rows.totals(-by_above - by_below, _WIDTH, 1) + ridge * weights
+        return losses.sum() + ridge @ weights**2 / 2, np.concatenate([by_weight * units, by_cut])
 
     shares = np.bincount(levels).cumsum()[:-1] / len(levels)
-    fitted = minimise(objective, np.concatenate([np.zeros(width), np.log(shares / (1 - shares))]))
-    return fitted[:width], fitted[width:]
+    fitted = minimise(objective, np.concatenate([np.zeros(_WIDTH), np.log(shares / (1 - shares))]))
+    return fitted[:_WIDTH] * units, fitted[_WIDTH:]
