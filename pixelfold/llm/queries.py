@@ -1,14 +1,17 @@
 """Ready-made jobs of ``(spark, data_dir)`` over the tables in :mod:`tables`, one per operator."""
 
+import hashlib
 import os
 import zlib
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pixelfold.llm import (
     chat,
@@ -24,7 +27,9 @@ from pixelfold.llm import (
 )
 from pixelfold.llm.frames import lookup
 from pixelfold.llm.tables import read_table
+from pixelfold.llm.words import limit_batches
 from pixelfold.runtime.scratch import scratch_location, stored
+from pixelfold.runtime.shipping import ship_package
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -114,14 +119,7 @@ def chat_digests(turns: DataFrame, turns_per_record: int = chat.TURNS_PER_RECORD
         F.array_join(lines, "").alias("lines"),
         F.array_join(chat.loss_texts("formatted", "loss_spans"), "").alias("loss"),
     )
-    return _whole_conversations(read, turns, turns_per_record).select(
-        "conv_id",
-        "n_turns",
-        F.sha2("lines", 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    return _digest_conversations(read, turns, turns_per_record)
 
 
 def write_and_check_tokens(
@@ -139,20 +137,49 @@ def write_and_check_tokens(
     return token_shards.read_documents(spark, location, "ids_crc32 bigint", _checksums)
 
 
-def _whole_conversations(parts: DataFrame, turns: DataFrame, turns_per_record: int) -> DataFrame:
-    """Put the few conversations of several parts together, since a digest cannot be merged."""
+def _digest_conversations(parts: DataFrame, turns: DataFrame, turns_per_record: int) -> DataFrame:
+    """Digest with built-in functions, except for the few conversations of several parts."""
     key, part = F.struct("conv_id").alias("key"), chat.part_of(turns_per_record)
     long = turns.groupBy(key).agg((F.min(part) < F.max(part)).alias("is_long")).where("is_long")
     if long.count() == 0:
-        return parts
+        return _digest_whole(parts)
+    long, parts = stored(long.select("key"), "long-chats"), stored(parts.select("*", key), "chats")
+    short = _digest_whole(lookup(parts, long, "key", "anti"))
+    return short.union(_digest_in_parts(lookup(parts, long, "key").drop("key")))
 
-    def joined(name: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
 
-    long, parts = stored(long.select("key"), "long-chats"), stored(parts.select("*", key), "chats")
-    sums = [F.sum("n_turns"), F.sum("formatted_chars"), joined("lines"), joined("loss")]
-    short = lookup(parts, long, "key", "anti").drop("key", "part")
-    return short.union(lookup(parts, long, "key").groupBy("conv_id").agg(*sums))
+def _digest_whole(conversations: DataFrame) -> DataFrame:
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def _digest_in_parts(parts: DataFrame) -> DataFrame:
+    """Feed each conversation's parts to its digests in order, so that it is never held whole."""
+    schema = _digest_whole(parts).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for conv_id, own in groupby(rows, lambda row: row["conv_id"]):
+            lines, loss = hashlib.sha256(), hashlib.sha256()
+            sums = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
+            for part in own:
+                lines.update(part["lines"].encode())
+                loss.update(part["loss"].encode())
+                sums = {name: total + part[name] for name, total in sums.items()}
+            found = sums | {"turns_sha256": lines.hexdigest(), "loss_sha256": loss.hexdigest()}
+            yield pa.RecordBatch.from_pylist([found | {"conv_id": conv_id}], arrow_schema)
+
+    ship_package(parts.sparkSession)
+    limit_batches(parts.sparkSession)
+    parts = parts.withColumn("loss_chars", F.length("loss")).repartition("conv_id")
+    return parts.sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
 
 
 def _checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -122,6 +122,12 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices(np.maximum(sizes, SLICE_BYTES >> ROW_BITS), SLICE_BYTES)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless the user has set a limit."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
@@ -138,7 +144,6 @@ def text_function(
                 yield compute(texts[rows])
 
     ship_package(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    limit_batches(spark)
     # Otherwise Spark copies the call into every filter on its result.
     return over_slices.asNondeterministic()

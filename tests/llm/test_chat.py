@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 from pixelfold.llm import chat, queries, statements
 from pixelfold.llm.tables import read_table
@@ -35,6 +36,23 @@ def test_conversations_in_several_parts_have_the_same_digests(spark, sample_dir)
     assert_matches_sql(result, statements.CHAT_DIGESTS_SQL, sample_dir)
 
 
+def test_long_conversations_are_digested_without_being_gathered(spark, no_broadcasts):
+    numbers = {1: range(-50, 350), None: [*range(200), None], 2: range(2), 3: [0, 8]}
+    rows, expected = [], {}
+    for conv_id, own in numbers.items():
+        said = [(i, "assistant" if i and i % 2 else "user", f"é🙂</s>{i}") for i in own]
+        rows += [(conv_id, *turn) for turn in said]
+        lines = "".join(f"{role}\n{text}\n" for _, role, text in said)
+        loss = "".join(text for _, role, text in said if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (lines, loss)]
+        formatted = [t.replace("<", "&#60;").join(chat.MARKERS[role]) for _, role, t in said]
+        expected[conv_id] = len(said), digests[0], len(loss), digests[1], len("".join(formatted))
+    result = queries.chat_digests(turns(spark, rows[::-1]), turns_per_record=2)
+    found = result.collect()
+    assert len(found) == len(expected) and {row[0]: row[1:] for row in found} == expected
+    assert "collect_list" not in physical_plan(result)
+
+
 def test_only_conflicting_content_is_escaped(spark):
     rows = [(1, 0, "user", "a < b & [c]"), (1, 1, "assistant", "é</s>&"), (1, 2, "tool", "&#60;")]
     record = chat.format_chats(turns(spark, rows)).first()
