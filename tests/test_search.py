@@ -120,6 +120,20 @@ def test_the_graph_needs_no_broadcast_of_its_centres(spark, monkeypatch):
     assert recall([(int(a), rank, int(b), d) for a, rank, b, d in edges], table, 5) >= 0.93
 
 
+def test_the_graph_broadcasts_no_table_of_all_images(spark, monkeypatch):
+    checkpoint, plans = graph.checkpoint, []
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(graph, "checkpoint", recording)
+    monkeypatch.setattr(graph, "CELL_ROWS", 48)
+    assert graph.neighbour_graph(point_frame(spark, clouds.noise())).count() == 900 * 5
+    assert any("introduce(" in plan for plan in plans)
+    assert not any("BroadcastHashJoin [path" in plan for plan in plans)
+
+
 def count_pairs(spark, monkeypatch, module, name, pairs_in_call):
     """Have every call of a distance kernel in a module add its pairs to a counter."""
     pairs, kernel = spark.sparkContext.accumulator(0), getattr(distances, name)
