@@ -11,6 +11,7 @@ from Hadoop's settings.
 import logging
 import math
 import re
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,21 +22,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from pixelfold.functions.paths import is_hidden, name_matches
+from pixelfold.functions.paths import IMAGE_GLOB, is_hidden, name_matches
 from pixelfold.runtime.jvm import split_bytes
 from pixelfold.runtime.scratch import stored
 from pixelfold.runtime.session import task_slots
 from pixelfold.runtime.shipping import ship_package
-from pixelfold.runtime.storage import to_uri
-from pixelfold.sources.tree import IMAGE_GLOB, OPEN_COST_BYTES, path_prefix
+from pixelfold.runtime.storage import path_prefix, to_uri
 
 log = logging.getLogger(__name__)
 
 INVENTORY_SCHEMA = "path string"
 
+# What opening a file counts for when files are packed into tasks.
+OPEN_COST_BYTES = 16 << 10
+
 # Fetching a small object is nearly all waiting, so each task keeps several requests open.
 _CONCURRENT_READS = 16
 
+# On a fast disk threads cost more than they save, so they only take over a slice after this long.
+_PATIENCE_SECONDS = 0.01
+
 # Files that a task holds in memory at one time, and that it looks up in all.
 _SLICE_ROWS = 128
 _LOOKUPS_PER_TASK = 100_000
@@ -101,11 +107,17 @@ def _of_each_file(root: str, fetch: Callable[[FileSystem, str], object], returns
         def fetch_one(name: str) -> object:
             return fetch(file_system, f"{folder.rstrip('/')}/{name}")
 
+        def fetch_slice(names: list[str]) -> list[object]:
+            found, deadline = [], time.monotonic() + _PATIENCE_SECONDS
+            while len(found) < len(names) and time.monotonic() < deadline:
+                found.append(fetch_one(names[len(found)]))
+            return [*found, *pool.map(fetch_one, names[len(found) :])]
+
         with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
             for batch in batches:
                 for start in range(0, len(batch), _SLICE_ROWS):
                     names = batch.slice(start, _SLICE_ROWS).to_pylist()
-                    yield pa.array(list(pool.map(fetch_one, names)), arrow_type)
+                    yield pa.array(fetch_slice(names), arrow_type)
 
     # Otherwise a filter on the result would make Spark fetch every file twice.
     return fetch_all.asNondeterministic()("path")

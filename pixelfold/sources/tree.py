@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.functions.paths import IMAGE_SUFFIX, has_image_name, is_hidden, parent_folder
+from pixelfold.functions.paths import IMAGE_GLOB, has_image_name, is_hidden, parent_folder
 from pixelfold.runtime.frames import small_frame
 from pixelfold.runtime.jvm import empty_files
 from pixelfold.runtime.session import default_settings, task_slots
-from pixelfold.runtime.storage import escape_glob, qualified
+from pixelfold.runtime.storage import escape_glob, path_prefix
+from pixelfold.sources.inventory import OPEN_COST_BYTES, read_listed_files
 from pixelfold.sources.tables import ANY_FILE_AGE
-
-IMAGE_GLOB = f"*{IMAGE_SUFFIX}"
-
-# What opening a file counts for when files are packed into tasks.
-OPEN_COST_BYTES = 16 << 10
+from pixelfold.sources.walk import is_large_mounted_tree, walk_tree
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -26,8 +23,11 @@ def scan_files(
     """Read every matching file below ``source`` as ``path, modification_time, length, content``.
 
     Empty files and anything in or named like a hidden folder are skipped. Paths are full URIs,
-    unless ``relative_to`` names a folder at or above ``source`` to cut off.
+    unless ``relative_to`` names a folder at or above ``source`` to cut off. A large tree on a
+    mounted file system is listed by the executors, and its listing stays with them.
     """
+    if is_large_mounted_tree(spark, source):
+        return _walked_files(spark, source, glob, relative_to).where("length > 0")
     return _visible_files(_load(spark, source, glob), source, relative_to).where("length > 0")
 
 
@@ -35,6 +35,8 @@ def scan_tree(
     spark: SparkSession, source: str, glob: str = IMAGE_GLOB, relative_to: str | None = None
 ) -> DataFrame:
     """Like :func:`scan_files`, with the empty files too, whose times tell when an image went."""
+    if is_large_mounted_tree(spark, source):
+        return _walked_files(spark, source, glob, relative_to)
     files = _load(spark, source, glob)
     if empty := empty_files(files):
         skipped = small_frame(spark, "path string, millis bigint", *zip(*empty))
@@ -89,13 +91,10 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def path_prefix(spark: SparkSession, source: str, relative_to: str | None = None) -> str:
-    """Return what the paths of the files below ``source`` start with, up to the slash."""
-    root = qualified(spark, source).rstrip("/") + "/"
-    cut_off = "" if relative_to is None else path_prefix(spark, relative_to)
-    if not root.startswith(cut_off):
-        raise ValueError(f"{source} does not lie in {relative_to}")
-    return root.removeprefix(cut_off)
+def _walked_files(
+    spark: SparkSession, source: str, glob: str, relative_to: str | None
+) -> DataFrame:
+    return read_listed_files(walk_tree(spark, source), source, glob, relative_to)
 
 
 def _load(spark: SparkSession, source: str, glob: str) -> DataFrame:
