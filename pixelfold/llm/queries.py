@@ -27,8 +27,8 @@ from pixelfold.llm import (
 )
 from pixelfold.llm.frames import lookup
 from pixelfold.llm.tables import read_table
-from pixelfold.llm.words import limit_batches
 from pixelfold.runtime.scratch import scratch_location, stored
+from pixelfold.runtime.session import limit_batches
 from pixelfold.runtime.shipping import ship_package
 
 SOURCE_WEIGHTS = (5, 2, 1)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.llm.arrays import bounds_of, joined_bytes, mix, owners_of, ranges, row_sums, slices
+from pixelfold.runtime.session import limit_batches
 from pixelfold.runtime.shipping import ship_package
 
 SPACE, NEWLINE = b" \n"
@@ -27,11 +28,6 @@ AS_TOKENS = bytes(SPACE if 9 <= b <= 13 else b for b in range(256))
 SLICE_BYTES = 1 << 20
 ROW_BITS = 10
 
-# Spark holds an Arrow batch outside its heap, several times over and in buffers that grow by
-# doubling. Batches of this size stay within 8 MB buffers; its standard of 64 MB takes 128 MB ones.
-BATCH_BYTES = 7 << 20
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -122,12 +118,6 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices(np.maximum(sizes, SLICE_BYTES >> ROW_BITS), SLICE_BYTES)
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless the user has set a limit."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-
-
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:

@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pixelfold.llm import frames
-from pixelfold.llm.words import BATCH_BYTES, BATCH_BYTES_SETTING, split_words, text_function
+from pixelfold.llm.words import split_words, text_function
 from pixelfold.runtime.scratch import stored
-from pixelfold.runtime.session import default_settings
+from pixelfold.runtime.session import BATCH_BYTES, BATCH_BYTES_SETTING, default_settings
 from tests.llm.corpora import words_of
 from tests.support.compare import assert_rows, physical_plan
 
