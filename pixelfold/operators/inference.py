@@ -19,7 +19,7 @@ from pixelfold.operators.sampling import rebalance
 from pixelfold.runtime.bounded import broadcast_model
 from pixelfold.runtime.jvm import is_plain_scan
 from pixelfold.runtime.partitioning import full_splits
-from pixelfold.runtime.session import task_slots
+from pixelfold.runtime.session import limit_batches, task_slots
 from pixelfold.runtime.shipping import ship_package
 from pixelfold.sources.network import Forward, Network
 
@@ -52,6 +52,7 @@ def batch_infer(
     if batch_size < 1:
         raise ValueError(f"The batch size must be positive, not {batch_size}")
     ship_package(images.sparkSession)
+    limit_batches(images.sparkSession)
     weights = broadcast_model(images.sparkSession, network.model, len(network.model))
     without_weights = replace(network, model=b"")
 

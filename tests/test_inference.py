@@ -65,6 +65,13 @@ def test_resized_batches_fill_up_across_arrow_batches(spark, at_scale):
     assert_rows(scored, expected, tolerance=1e-6)
 
 
+def test_pictures_reach_the_network_in_arrow_batches_of_few_bytes(spark, network):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    batch_infer(image_frame(spark, [picture(0)]), network)
+    assert int(spark.conf.get(setting).removesuffix("b")) < 8 << 20
+
+
 def test_a_large_table_is_embedded_without_a_shuffle(spark, network, odd_dir, at_scale):
     images = read_table(spark, odd_dir, "packed_images")
     assert "Exchange" not in physical_plan(embed_images(images, network))
