@@ -158,6 +158,18 @@ def test_a_file_limit_does_not_narrow_the_work_on_a_large_export(spark, tmp_path
     assert "Coalesce" not in physical_plan(at_most_partitions(rows, 1))
 
 
+@pytest.mark.parametrize("files", [1, 2])
+def test_a_stored_table_is_exported_to_few_files_without_a_shuffle(
+    spark, tmp_path, at_scale, files
+):
+    spark.range(0, 60, numPartitions=6).write.parquet(str(tmp_path / "table"))
+    rows = scan_parquet(spark, str(tmp_path / "table"))
+    assert "Exchange" not in physical_plan(at_most_partitions(rows, files))
+    write_features(rows, str(tmp_path / "export"), files)
+    assert len(list(tmp_path.glob("export/part-*"))) == files
+    assert_rows(scan_parquet(spark, str(tmp_path / "export")), list(zip(range(60))))
+
+
 def test_every_file_count_setting_exports_the_whole_table(spark, odd_dir):
     outcomes = [("", None, False, 3), (" AUTO ", None, False, 3), ("4", 4, False, 3)]
     outcomes += [("0", 1, False, 1), ("many", None, True, 3)]
