@@ -133,18 +133,28 @@ class _Scorer:
         An Arrow batch may hold just one large photograph. Each is shrunk as it comes, so the
         network gets full batches without a task ever holding a batch of originals.
         """
-        tensors = np.empty((self.batch_size, 3, *self.network.input_size), np.float32)
         pictures = chain.from_iterable(pixels.unpack_images(batches, self.batch_size))
         while True:
-            taken, rows = 0, []
+            taken, rows, features = 0, [], {}
             for planes in islice(pictures, self.batch_size):
                 if planes is not None:
-                    self._fill(tensors[len(rows)], planes)
+                    self._fill(self._tensors[len(rows)], planes)
                     rows.append(taken)
+                    if len(rows) == len(self._tensors):
+                        features |= self._features_by_row(rows, self._tensors)
+                        rows = []
                 taken += 1
             if taken == 0:
                 return
-            yield _feature_column(self._features_by_row(rows, tensors[: len(rows)]), taken)
+            if rows:
+                features |= self._features_by_row(rows, self._tensors[: len(rows)])
+            yield _feature_column(features, taken)
+
+    @cached_property
+    def _tensors(self) -> np.ndarray:
+        """Room for the stretched pictures of one call of the network."""
+        wanted = getattr(self._forward, "images_per_call", None) or self.batch_size
+        return np.empty((min(wanted, self.batch_size), 3, *self.network.input_size), np.float32)
 
     @cached_property
     def _forward(self) -> Forward:
@@ -155,9 +165,7 @@ class _Scorer:
         pixels.normalize(tensor, self.network.mean, self.network.std)
 
     def _features_by_row(self, rows: list[int], tensors: np.ndarray) -> dict[int, np.ndarray]:
-        if not rows:
-            return {}
-        outputs = np.asarray(self._forward(tensors), np.float32)
+        outputs = np.array(self._forward(tensors), np.float32)
         return {row: output.ravel() for row, output in zip(rows, outputs, strict=True)}
 
 

@@ -28,6 +28,7 @@ _CPU = "CPUExecutionProvider"
 _CPU_IMAGES_PER_CALL = 4
 
 # Maps a float32 batch of shape (images, 3, height, width) to one row of features per image.
+# One that gains nothing from whole batches may ask for fewer by an attribute ``images_per_call``.
 Forward = Callable[[np.ndarray], np.ndarray]
 
 
@@ -49,15 +50,17 @@ def onnx_forward(model: bytes) -> Forward:
     if gpu and not on_gpu:
         log.warning("This task has a GPU, but ONNX Runtime cannot use it and runs on the CPU")
     images = session.get_inputs()[0]
+    images_per_call = None if on_gpu else _CPU_IMAGES_PER_CALL
+    # Unless told otherwise, exporters fix the batch at the one image that they were shown.
+    if images.shape[0] == 1:
+        images_per_call = 1
 
     def forward(batch: np.ndarray) -> np.ndarray:
-        step = len(batch) if on_gpu else _CPU_IMAGES_PER_CALL
-        # Unless told otherwise, exporters fix the batch at the one image that they were shown.
-        if images.shape[0] == 1:
-            step = 1
+        step = images_per_call or len(batch)
         parts = (batch[start : start + step] for start in range(0, len(batch), step))
         return np.concatenate([session.run(None, {images.name: part})[0] for part in parts])
 
+    forward.images_per_call = images_per_call
     return forward
 
 

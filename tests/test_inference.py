@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from pixelfold.functions.pixels import pack_images
 from pixelfold.operators.features import drop_invalid
 from pixelfold.operators.inference import (
     MAX_IMAGES_PER_TASK,
     MIN_IMAGES_PER_TASK,
+    _Scorer,
     batch_infer,
     embed_images,
     inference_tasks,
@@ -22,6 +24,7 @@ from pixelfold.sources.onnx_graph import convolution_model
 from pixelfold.sources.tables import read_table, table_location
 from tests.support import brute_force, networks
 from tests.support.compare import assert_rows, physical_plan
+from tests.support.memory import with_peak_bytes
 from tests.support.pictures import image_frame, picture
 
 
@@ -65,6 +68,20 @@ def test_resized_batches_fill_up_across_arrow_batches(spark, at_scale):
     assert_rows(scored, expected, tolerance=1e-6)
 
 
+def test_a_cpu_holds_only_the_stretched_pictures_of_one_call(network):
+    images = [None if i % 7 == 0 else picture(i % 5) for i in range(150)]
+    column = pack_images(None if rgb is None else rgb.transpose(2, 0, 1) for rgb in images)
+
+    def score(batch_size):
+        return list(_Scorer(network, batch_size).score_resized([column]))
+
+    singly = [batch[0].as_py() for batch in score(1)]
+    batches, peak = with_peak_bytes(lambda: score(128))
+    assert [len(batch) for batch in batches] == [128, 22] and peak < 8 << 20
+    found = [vector for batch in batches for vector in batch.to_pylist()]
+    assert found == [vector and pytest.approx(vector, abs=1e-6) for vector in singly]
+
+
 def test_pictures_reach_the_network_in_arrow_batches_of_few_bytes(spark, network):
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     spark.conf.unset(setting)
