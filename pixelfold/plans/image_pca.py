@@ -14,20 +14,21 @@ from pixelfold.operators.quality import invalid_summary, random_preview, worst_l
 from pixelfold.operators.sampling import dataset_summary, smallest_label, stratified_sample
 from pixelfold.operators.scaling import NotEnoughData, feature_width
 from pixelfold.plans.reduction import audit_export, score_table
+from pixelfold.plans.resumable import start_feature_table, with_origin
 from pixelfold.plans.settings import Settings
 from pixelfold.runtime.frames import cached, side_by_side, small_frame
 from pixelfold.runtime.session import task_slots
-from pixelfold.runtime.storage import require_apart
+from pixelfold.runtime.storage import child_names, require_apart
 from pixelfold.sources.compaction import IMAGE_COLUMNS, LoadedImages, load_or_compact
 from pixelfold.sources.export import write_features
 from pixelfold.sources.network import load_network
-from pixelfold.sources.tables import scan_parquet
+from pixelfold.sources.tables import DATA_FILE, scan_parquet
 
 log = logging.getLogger(__name__)
 
 _COMPONENTS_LOGGED = 5
 _READ_LOCATIONS = ("source", "network", "inventory")
-_WRITTEN_LOCATIONS = ("compacted", "output", "model", "quarantine")
+_WRITTEN_LOCATIONS = ("compacted", "output", "model", "quarantine", "features")
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,9 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
         refresh=settings.refresh,
     )
     census = _take_census(loaded, settings.per_label)
-    sample = stratified_sample(loaded.rows, settings.per_label).select(*IMAGE_COLUMNS)
+    sample = stratified_sample(loaded.rows, settings.per_label)
+    starts_table = _can_start_table(loaded, settings.features)
+    sample = with_origin(sample) if starts_table else sample.select(*IMAGE_COLUMNS)
     tasks = settings.partitions or inference_tasks(spark, census.total_images)
     log.info("Embedding the sample in %d tasks", tasks)
     explain = settings.quarantine is not None
@@ -104,6 +107,8 @@ def run_image_pca(spark: SparkSession, settings: Settings) -> RunReport:
             skipped.hint("rebalance").write.mode("overwrite").parquet(settings.quarantine)
         model = METHODS[settings.method](features, settings.k, feature_width(features))
         write_features(score_table(features, model), settings.output, settings.target_files)
+        if starts_table:
+            start_feature_table(features.drop("reason"), loaded.rows, settings.features)
     if settings.model is not None:
         model.save(spark, settings.model)
     _log_variance(model)
@@ -123,6 +128,16 @@ def _log_header(spark: SparkSession, settings: Settings, locations: dict[str, st
     )
 
 
+def _can_start_table(loaded: LoadedImages, location: str | None) -> bool:
+    """A feature table refers to the files of a compacted copy, and one that exists is kept."""
+    if location is None:
+        return False
+    if DATA_FILE not in loaded.rows.columns or child_names(loaded.rows.sparkSession, location):
+        log.warning("No features are stored: %s is in use, or there is no compacted copy", location)
+        return False
+    return True
+
+
 def _take_census(loaded: LoadedImages, per_label: int) -> Row:
     smallest = smallest_label(loaded.images).toDF("smallest_label", "smallest_count")
     census = side_by_side(smallest, dataset_summary(loaded.images, per_label)).first()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.operators.inference import BATCH_SIZE, embed_in_place
 from pixelfold.runtime import storage
+from pixelfold.runtime.bounded import broadcast_if_small
 from pixelfold.runtime.frames import empty_frame
 from pixelfold.runtime.partitioning import spread
 from pixelfold.runtime.scratch import stored
@@ -88,7 +89,7 @@ def embed_collection(
             if (done := next(chunks_done)) == max_chunks:
                 log.info("Run %d stops after %d chunks, with more to do", run_no, done)
                 return False
-            store(embed_in_place(spread(_with_origin(images, run_no)), network, batch_size))
+            store(embed_in_place(spread(with_origin(images, run_no)), network, batch_size))
             log.info("Run %d has stored %d chunks", run_no, done + 1)
         return True
 
@@ -109,6 +110,29 @@ def embed_collection(
     return True
 
 
+def with_origin(images: DataFrame, run_no: int = 1) -> DataFrame:
+    """Give images of a copy the columns that a feature table stores beside their vectors."""
+    return images.select(
+        "path",
+        "label",
+        "content",
+        F.lit(run_no).alias("run_no"),
+        F.sha2("content", 256).alias("content_sha256"),
+        F.col(DATA_FILE).alias("source_file"),
+    )
+
+
+def start_feature_table(features: DataFrame, copy: DataFrame, output: str) -> None:
+    """Store vectors that are at hand as the first chunk of a new table, to be resumed from there.
+
+    ``features`` are images of ``copy`` that were embedded :func:`with_origin`. Of a repeated path,
+    :func:`embed_collection` has to choose the row, so those are left to it.
+    """
+    repeated = stored(copy.groupBy("path").count().where("count > 1").select("path"), "repeated")
+    single = features.join(broadcast_if_small(repeated), "path", "left_anti")
+    single.where(F.isnotnull("path")).write.parquet(chunk_folder(output, 0))
+
+
 def is_unfinished(spark: SparkSession, output: str) -> bool:
     """Tell whether the last run that wrote to ``output`` stopped before its end."""
     if not storage.is_committed(spark, output):
@@ -185,17 +209,6 @@ def _in_chunks(places: DataFrame, files: DataFrame, files_per_chunk: int) -> Ite
         remaining = bitmaps.where(F.col("stretch") > last)
 
 
-def _with_origin(images: DataFrame, run_no: int) -> DataFrame:
-    return images.select(
-        "path",
-        "label",
-        "content",
-        F.lit(run_no).alias("run_no"),
-        F.sha2("content", 256).alias("content_sha256"),
-        F.col(DATA_FILE).alias("source_file"),
-    )
-
-
 def _committed_chunks(spark: SparkSession, output: str) -> list[str]:
     chunks: list[str] = []
     while storage.is_committed(spark, folder := chunk_folder(output, len(chunks))):

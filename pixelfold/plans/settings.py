@@ -39,6 +39,7 @@ class Settings:
     model: str | None = _setting("where to save the fitted scaler and components", None)
     quarantine: str | None = _setting("where to list the skipped images with the reasons", None)
     method: str = _setting("how to fit: 'exact', or 'randomized' for very wide features", "exact")
+    features: str | None = _setting("a new feature table to start with the sample's vectors", None)
 
     def __post_init__(self) -> None:
         if self.method not in METHODS:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import has_image_name
 from pixelfold.operators.changes import upload_changes
-from pixelfold.plans import refresh, resumable
+from pixelfold.plans import image_pca, refresh, resumable
+from pixelfold.plans.settings import Settings
 from pixelfold.queries import updates
 from pixelfold.runtime import bounded
 from pixelfold.runtime.storage import SPARK_ERRORS
@@ -167,3 +168,24 @@ def test_leftovers_are_discarded_even_if_nothing_is_due(spark, odd_dir, tmp_path
     Path(resumable.chunk_folder(output, 1), "_SUCCESS").unlink()
     assert resumable.embed_collection(spark, compacted, output, network)
     assert_rows(spark.read.parquet(output).select("path"), [("0.jpg",), ("1.jpg",)])
+
+
+def test_the_sample_of_a_run_is_not_embedded_again(spark, odd_dir, tmp_path, counted, monkeypatch):
+    network, scored = counted
+    monkeypatch.setattr(image_pca, "load_network", lambda *_: network)
+    compacted, scores, output = (str(tmp_path / name) for name in ("copy", "scores", "features"))
+    contents = {file["content"] for file in brute_force.image_files(odd_dir)}
+    sound = sorted(content for content in contents if features_of(content))[:9]
+    rows = [(f"{i}.jpg", "ab"[i % 2], content) for i, content in enumerate([None, *sound])]
+    images = spark.createDataFrame([*rows, rows[1]], "path string, label string, content binary")
+    images.write.parquet(compacted)
+    settings = Settings("/nowhere", compacted, scores, "/network", 4, 2, features=output)
+
+    image_pca.run_image_pca(spark, settings)
+    assert scored.value == 7 and resumable.is_unfinished(spark, output)
+    assert resumable.embed_collection(spark, compacted, output, network)
+    # Three paths lie outside the sample, and one is repeated.
+    assert scored.value == 7 + 3 + 1
+    image_pca.run_image_pca(spark, settings)
+    stored = resumable.read_embedded(spark, output).select("path", "label", "features")
+    assert_rows(stored, [(*row[:2], features_of(row[2])) for row in rows], tolerance=1e-3)
