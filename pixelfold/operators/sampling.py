@@ -43,6 +43,11 @@ def dataset_summary(images: DataFrame, per_label: int | None = None) -> DataFram
     )
 
 
+def sampled_vector_bytes(features: DataFrame, per_label: int, dim: int) -> int:
+    """Tell how much the ``dim``-wide vectors of a sample take in memory, without drawing it."""
+    return 4 * dim * dataset_summary(features, per_label).first().total_images
+
+
 def stratified_sample(
     df: DataFrame,
     per_label: int = PER_LABEL,

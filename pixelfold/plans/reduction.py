@@ -8,7 +8,7 @@ from pixelfold.operators.features import valid_vectors, widen_vector
 from pixelfold.operators.listings import file_size_report
 from pixelfold.operators.pca import COMPONENTS, PCAModel, fit_pca, project_pca
 from pixelfold.operators.quality import audit_scores
-from pixelfold.operators.sampling import PER_LABEL, stratified_sample
+from pixelfold.operators.sampling import PER_LABEL, sampled_vector_bytes, stratified_sample
 from pixelfold.operators.scaling import NotEnoughData
 from pixelfold.plans.resumable import feature_table, is_unfinished
 from pixelfold.runtime.frames import cached, side_by_side
@@ -35,7 +35,7 @@ def reduce_features(
     An invalid row uses up its place in the sample, as a corrupt image does in the whole job.
     """
     sample = stratified_sample(features, per_label).select("path", "label", "features")
-    with cached(sample):
+    with cached(sample, sampled_vector_bytes(features, per_label, dim)):
         model = fit_pca(sample, k, dim)
         write_features(score_table(sample, model), output, target_files)
     return model
